@@ -12,7 +12,6 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 
 def quoted(name: str) -> str:
@@ -29,9 +28,10 @@ def number(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
-def array_literal(values: Sequence[Any], element_type: DataType) -> Column:
-    """A constant array of any length; Spark parses it once, while planning."""
-    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
+def array_of(values: Sequence[Any], element_type: str) -> str:
+    """A constant array of any length as SQL text; Spark evaluates it once, while planning."""
+    text = json.dumps(list(values)).replace("'", r"\u0027").replace("$", r"\u0024")
+    return f"from_json(r'{text}', 'array<{element_type}>')"
 
 
 def linear_combination(columns: Sequence[str], weights: Sequence[float], intercept: float = 0.0) -> Column:

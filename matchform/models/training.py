@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from matchform.functions.hashing import uniform
 from matchform.operators.moments import Moments, grouped_moments
 from matchform.operators.splits import with_stratified_folds
-from matchform.session import parallelism
+from matchform.session import task_count
 
 NO_FOLD = -1
 """As the held-out fold of a fit: use all training rows."""
@@ -140,8 +140,7 @@ class TrainingSet:
             raise ValueError("there are no training rows")
         if n_folds > 1:
             rows = with_stratified_folds(rows.select(key, label, *features), label, n_folds, key, n_rows=self.n_rows)
-        busy = min(parallelism(self.spark), math.ceil(self.n_rows / _MIN_PARTITION_ROWS))
-        self.n_partitions = max(2, busy, math.ceil(self.n_rows / _MAX_PARTITION_ROWS))
+        self.n_partitions = task_count(self.spark, self.n_rows, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
         about = [
             F.col(key).alias("id"),
             (F.col("fold") if n_folds > 1 else F.lit(0)).alias("fold"),

@@ -91,7 +91,8 @@ class Nodes(NamedTuple):
         ids = np.zeros(len(self.depth), np.int64)
         ids[: self.n_trees] = root_id
         for inner in self.splits_by_depth():
-            ids[self.left[inner]], ids[self.left[inner] + 1] = 2 * ids[inner], 2 * ids[inner] + 1
+            attached = inner[ids[inner] > 0]
+            ids[self.left[attached]], ids[self.left[attached] + 1] = 2 * ids[attached], 2 * ids[attached] + 1
         return ids
 
     def leaves(self, bins: np.ndarray, roots: Sequence[int]) -> np.ndarray:

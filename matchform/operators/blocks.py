@@ -15,28 +15,30 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from matchform.functions.hashing import uniform
-from matchform.functions.literals import array_literal
+from matchform.functions.literals import array_of, quoted
 from matchform.session import TASK_ROWS, parallelism
 
 BLOCK = "_block"
 # These bound what is gathered to place the cuts, whatever the size of the table.
 MAX_BLOCKS = 50_000
 SAMPLES_PER_BLOCK = 20
-_MIN_BLOCK_ROWS = 1_000
+_MIN_BLOCK_ROWS = 10_000
 _UNCUT = -1
 
 
-def _place(keys: Sequence[str], at: Column) -> Column:
-    key = F.struct(*keys) if keys else F.lit(0)
-    return F.struct(key.alias("key"), at.alias("at"))
+def _struct(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(map(quoted, columns)) or '0 AS whole_table'})"
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Where the large keys of a table are cut. ``order`` is ascending and must be unique within a key."""
+    """Where the large keys of a table are cut. ``order`` is ascending and must be unique within a key.
+
+    ``starts`` lists the first place of every block of a cut key, and ``spans`` the block numbers of each such key.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -65,12 +67,12 @@ class Blocks:
         fair_share = max(n_rows // (2 * parallelism(spark)), _MIN_BLOCK_ROWS)
         stride = max(SAMPLES_PER_BLOCK, min_rows)
         block_rows = max(block_rows or min(fair_share, TASK_ROWS.of(spark)), n_rows // MAX_BLOCKS, stride)
-        places = df.select(_place(keys, F.struct(*order)).alias("place"))
+        places = df.selectExpr(f"{_struct(keys)} AS key", f"{_struct(order)} AS at")
         cuts = []
         if n_rows > block_rows:
-            sample = places.where(uniform("place") < stride / block_rows)
+            sample = places.where(uniform("key", "at") < stride / block_rows)
             fills_a_block = f"i % {stride} = 0 AND p.key <=> get(sample, i - {stride}).key"
-            chosen = sample.selectExpr("sort_array(collect_list(place)) AS sample").selectExpr(
+            chosen = sample.selectExpr("sort_array(collect_list(struct(key, at))) AS sample").selectExpr(
                 f"to_json(filter(sample, (p, i) -> {fills_a_block}))"
             )
             cuts = json.loads(chosen.first()[0])
@@ -79,7 +81,7 @@ class Blocks:
             first = len(starts)
             starts += [{"key": key, "at": None}, *own_cuts]
             spans.append(range(first, len(starts)))
-        return cls(keys, order, starts, spans, places.schema[0].dataType, stride)
+        return cls(keys, order, starts, spans, places.schema, stride)
 
     @property
     def window(self) -> WindowSpec:
@@ -90,34 +92,32 @@ class Blocks:
         """The number of blocks of the largest key."""
         return max(map(len, self.spans), default=1)
 
-    @property
-    def number_in_key(self) -> Column:
-        """For tagged rows: how many blocks of the same key come earlier."""
-        numbers = [block - span.start for span in self.spans for block in span]
-        return F.coalesce(self._per_block(numbers, IntegerType()), F.lit(0))
-
-    @property
-    def key_is_cut(self) -> Column:
-        """For any table with the key columns: whether that key has several blocks."""
-        no_place = F.lit(None).cast(self.place_type["at"].dataType)
-        return self._search(_place(self.keys, no_place)) != _UNCUT
-
     def tag(self, df: DataFrame) -> DataFrame:
-        """Add each row's block."""
-        if BLOCK in df.columns:
-            return df
-        return df.withColumn(BLOCK, self._search(_place(self.keys, F.struct(*self.order))))
-
-    def _search(self, place: Column) -> Column:
-        """Binary search for the last block that starts at or before ``place``, provided that it has the same key."""
-        starts = array_literal(self.starts, self.place_type)
-        steps = [1 << power for power in reversed(range(len(self.starts).bit_length()))]
-        return F.aggregate(
-            array_literal(steps, IntegerType()),
-            F.lit(_UNCUT),
-            lambda at, step: F.when(F.get(starts, at + step) <= place, at + step).otherwise(at),
-            lambda at: F.when(F.get(starts, at)["key"] == place["key"], at).otherwise(_UNCUT),
-        )
+        """Add each row's block, unless it has one."""
+        return df if BLOCK in df.columns else self._search(df, _struct(self.order))
+
+    def of_cut_keys(self, df: DataFrame) -> DataFrame:
+        """The rows of any table with the key columns whose key has several blocks."""
+        nowhere = f"get({array_of([], self.place_type.simpleString())}, 0).at"
+        return self._search(df, nowhere).where(f"{BLOCK} != {_UNCUT}").drop(BLOCK)
+
+    def _search(self, df: DataFrame, at: str) -> DataFrame:
+        """Binary search for the last start at or before each row, as one compiled comparison per step."""
+        columns, kind = list(map(quoted, df.columns)), self.place_type.simpleString()
+        block = str(_UNCUT)
+        if self.starts:
+            df = df.selectExpr("*", f"struct({_struct(self.keys)} AS key, {at} AS at) AS _place", "0 AS _passed")
+            for power in reversed(range(len(self.starts).bit_length())):
+                pivots = array_of(self.starts[(1 << power) - 1 :: 2 << power], kind)
+                df = df.withColumn("_passed", F.expr(f"2 * _passed + if(get({pivots}, _passed) <= _place, 1, 0)"))
+            block = f"if(get({array_of(self.starts, kind)}, _passed - 1).key = _place.key, _passed - 1, {_UNCUT})"
+        # Filters are not pushed through a generator. Pushed through the steps, they would double in size with each.
+        return df.selectExpr(*columns, f"explode(array({block})) AS {BLOCK}")
+
+    def numbered(self, df: DataFrame, name: str) -> DataFrame:
+        """Add how many blocks of the row's key come before its own."""
+        numbers = [block - span.start for span in self.spans for block in span]
+        return self.tag(df).withColumn(name, F.expr(f"coalesce({_per_block(numbers, 'int')}, 0)")).drop(BLOCK)
 
     def running_totals(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add, for each named value, its sum up to and including the row, and as ``<name>_total`` the key's sum.
@@ -126,12 +126,12 @@ class Blocks:
         """
         df = self.tag(df)
         sums = [F.sum(value).alias(name) for name, value in values.items()]
-        of_blocks = df.where(F.col(BLOCK) != _UNCUT).groupBy(BLOCK).agg(*sums)
+        of_blocks = df.where(f"{BLOCK} != {_UNCUT}").groupBy(BLOCK).agg(*sums)
         known = {row[BLOCK]: row for row in of_blocks.collect()} if self.spans else {}
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {}
-        for name, value in values.items():
+        for (name, value), (_, kind) in zip(values.items(), of_blocks.dtypes[1:]):
             earlier, others = [], []
             for span in self.spans:
                 own = [known[block][name] if block in known else 0 for block in span]
@@ -139,38 +139,45 @@ class Blocks:
                 earlier += before
                 others += [total - part for part in own]
             for column, frame, elsewhere in ((name, so_far, earlier), (f"{name}_total", whole, others)):
-                carried = F.coalesce(self._per_block(elsewhere, of_blocks.schema[name].dataType), F.lit(0))
-                columns[column] = F.sum(value).over(frame) + carried
+                columns[column] = F.sum(value).over(frame) + F.expr(f"coalesce({_per_block(elsewhere, kind)}, 0)")
         return df.withColumns(columns)
 
     def with_neighbours(
         self, df: DataFrame, columns: Mapping[str, Column], before: int = 0, after: int = 0
     ) -> DataFrame:
         """Add ``columns``: expressions over ``window`` that look at most ``before`` rows back and ``after`` ahead."""
-        if max(before, after) > self.min_rows:
-            raise ValueError(f"plan the blocks with min_rows={max(before, after)} to look that far")
         df = self.tag(df)
         padded = df.withColumn("_borrowed", F.lit(False))
         for count, step in ((before, 1), (after, -1)):
             if count and self.spans:
-                padded = padded.unionByName(self._lend(df, count, step))
+                padded = padded.unionByName(self.edge_rows(df, count, step).withColumn("_borrowed", F.lit(True)))
         return padded.withColumns(dict(columns)).where("NOT _borrowed").drop("_borrowed")
 
-    def _lend(self, df: DataFrame, count: int, step: int) -> DataFrame:
-        """Copies of each block's ``count`` rows nearest to the adjacent block, moved into that block."""
+    def edge_rows(self, df: DataFrame, count: int, step: int = 1) -> DataFrame:
+        """Each block's last ``count`` rows moved to the next block or, with a ``step`` of -1, its first ones back."""
+        if count > self.min_rows:
+            raise ValueError(f"plan the blocks with min_rows={count} to look that far")
         has_adjacent = [block + step in span for span in self.spans for block in span]
         from_edge = Window.partitionBy(BLOCK).orderBy(*map(F.desc if step > 0 else F.asc, self.order))
         return (
-            df.where(self._per_block(has_adjacent, BooleanType()))
+            self.tag(df)
+            .where(_per_block(has_adjacent, "boolean"))
             .withColumn("_from_edge", F.row_number().over(from_edge))
             .where(f"_from_edge <= {count}")
             .drop("_from_edge")
-            .withColumns({BLOCK: F.col(BLOCK) + step, "_borrowed": F.lit(True)})
+            .withColumn(BLOCK, F.col(BLOCK) + step)
         )
 
-    @staticmethod
-    def _per_block(values: Sequence, kind: DataType) -> Column:
-        return F.get(array_literal(values, kind), BLOCK)
+    def earlier_totals(self, df: DataFrame, by: Sequence[str], summed: Sequence[str]) -> DataFrame:
+        """Each block's totals per value of ``by``, copied to all later blocks of its key."""
+        last_block = _per_block([span[-1] for span in self.spans for _ in span], "int")
+        sums = [F.sum(name).alias(name) for name in summed]
+        totals = self.tag(df).where(f"{BLOCK} < {last_block}").groupBy(*self.keys, BLOCK, *by).agg(*sums)
+        return totals.withColumn(BLOCK, F.expr(f"explode(sequence({BLOCK} + 1, {last_block}))"))
+
+
+def _per_block(values: Sequence, kind: str) -> str:
+    return f"get({array_of(values, kind)}, {BLOCK})"
 
 
 def with_position(

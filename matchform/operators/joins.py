@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchform.session import BROADCAST_ROWS, TASK_ROWS, materialize, parallelism
 
@@ -41,25 +44,6 @@ def with_group_values(
     return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT], "left").drop(_SALT)
 
 
-def as_of(
-    probes: DataFrame, history: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str, value: str
-) -> DataFrame:
-    """Give each probe the ``value`` of its key's latest history row dated strictly before the probe, or null.
-
-    ``order`` starts with the date column, which both tables have. Both sides are first reduced to one row per key and
-    day, so the calendar bounds the window of even the busiest key.
-    """
-    date = order[0]
-    closing = history.groupBy(*keys, date).agg(F.max_by(value, F.struct(*order)).alias(value))
-    earlier_days = Window.partitionBy(*keys).orderBy(F.unix_date(date)).rangeBetween(Window.unboundedPreceding, -1)
-
-    def look_back(days: DataFrame) -> DataFrame:
-        merged = days.unionByName(closing, allowMissingColumns=True)
-        return merged.withColumn(value, F.last(value, ignorenulls=True).over(earlier_days))
-
-    return with_group_values(probes, [*keys, date], row_id, [], look_back)
-
-
 def probe_cells(
     contents: DataFrame,
     probes: DataFrame,
@@ -77,9 +61,10 @@ def probe_cells(
     spark = probes.sparkSession
     probes = materialize(probes)
     load = F.count("*") if probe_rows is None else F.sum(probe_rows)
-    cells, loads = (column.to_numpy() for column in probes.groupBy("cell").agg(load).toArrow().columns)
+    counted = probes.groupBy("cell").agg(F.count("*").alias("count"), load.alias("load")).toArrow()
+    cells, counts, loads = (column.to_numpy() for column in counted.columns)
     share = min(TASK_ROWS.of(spark), max(int(loads.sum()) // parallelism(spark), 1_000))
-    visits = -(-loads // share)
+    visits = np.minimum(-(-loads // share), counts)
     plan = pa.table({"cell": cells, "_first": visits.cumsum() - visits, "_visits": visits})
     plan = F.broadcast(spark.createDataFrame(plan))
     tasks = max(min(int(visits.sum()), parallelism(spark)), int(loads.sum()) // share, 1)
@@ -89,6 +74,7 @@ def probe_cells(
         numbered = numbered.selectExpr(*rows.columns, "int(_first + _offset) AS _visit")
         return numbered.repartitionById(tasks, "_visit").groupBy("_visit")
 
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     copies = by_visit(contents, F.expr("explode(sequence(0L, _visits - 1))"))
     shares = by_visit(probes, F.pmod(F.xxhash64(probe_id), "_visits"))
-    return copies.cogroup(shares).applyInArrow(visit, schema)
+    return copies.cogroup(shares).applyInArrow(lambda cell, own: visit(cell, own) if len(own) else nothing, schema)

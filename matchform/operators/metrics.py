@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from matchform.functions.literals import array_literal, quoted
+from matchform.functions.literals import array_of, quoted
 from matchform.operators.blocks import Blocks
 from matchform.session import materialize
 from matchform.sources.schemas import LABEL
@@ -19,7 +18,7 @@ _TOTAL = "(tp + fp + fn + tn)"
 
 def _share(part: str, whole: str) -> str:
     """SQL for a ratio that is 0 where there is nothing to divide by."""
-    return f"nvl(try_divide({part}, {whole}), 0D)"
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
 def _class_scores(hits: str, false_calls: str, misses: str) -> dict[str, str]:
@@ -121,7 +120,7 @@ def approximate_areas(
     Each class of each group is stood in for by evenly spaced quantiles. The error is in ranks, so it does not depend
     on how the scores are spread.
     """
-    shares = array_literal([(at + 0.5) / resolution for at in range(resolution)], DoubleType())
+    shares = F.expr(array_of([(at + 0.5) / resolution for at in range(resolution)], "double"))
     rows = scored.selectExpr(*by, f"{quoted(label)} AS label", f"{quoted(score)} AS score")
     stand_ins = (
         rows.where("label IS NOT NULL AND score IS NOT NULL")

@@ -24,9 +24,10 @@ from pyspark.sql.types import StructType
 
 from matchform.operators.blocks import BLOCK, Blocks
 from matchform.operators.cleaning import RESULT_ORDER
-from matchform.session import TASK_ROWS, materialize, new_folder
+from matchform.session import TASK_ROWS, materialize, new_folder, task_count
 
 _STATE = "_state"
+_MIN_TASK_ROWS = 10_000
 
 
 class Rule(Protocol):
@@ -115,33 +116,36 @@ class Replay:
         if start is not None:
             fields = ", ".join(StructType.fromDDL(self.rule.state).names)
             start = start.selectExpr(self.group, "player_id AS winner_id", f"struct({fields}) AS {_STATE}")
-        slices = Blocks.plan(matches, [self.group], self.order, n_rows, TASK_ROWS.of(matches.sparkSession))
+        spark, n_rows = matches.sparkSession, matches.count() if n_rows is None else n_rows
+        slices = Blocks.plan(matches, [self.group], self.order, n_rows, TASK_ROWS.of(spark))
+        n_tasks = task_count(spark, n_rows, _MIN_TASK_ROWS, max(TASK_ROWS.of(spark), _MIN_TASK_ROWS))
         if slices.most_blocks == 1:
-            return self._play(matches, start, matches=not want_states, states=want_states)
-        results = self._play_slices(matches, start, slices, keep_matches=not want_states)
+            return self._play(matches, start, n_tasks, matches=not want_states, states=want_states)
+        results = self._play_slices(matches, start, slices, n_tasks, keep_matches=not want_states)
         if not want_states:
             return results.where(f"{_STATE} IS NULL").drop("slice")
         states = results.where(f"{_STATE} IS NOT NULL")
         return states.groupBy(self.group, "winner_id").agg(F.max_by(_STATE, "slice").alias(_STATE))
 
-    def _play_slices(self, rows: DataFrame, start: DataFrame | None, slices: Blocks, keep_matches: bool) -> DataFrame:
+    def _play_slices(
+        self, rows: DataFrame, start: DataFrame | None, slices: Blocks, n_tasks: int, keep_matches: bool
+    ) -> DataFrame:
         spark, player = rows.sparkSession, [self.group, "winner_id"]
         folder = new_folder(spark, "replay")
-        numbered = slices.tag(rows).withColumn("slice", slices.number_in_key).drop(BLOCK)
-        numbered.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder}/in")
+        slices.numbered(rows, "slice").hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder}/in")
         carried = start
         for number in range(slices.most_blocks):
             part = spark.read.schema(rows.schema).parquet(f"{folder}/in/slice={number}")
-            played = self._play(part, carried, matches=keep_matches, states=True)
+            played = self._play(part, carried, n_tasks, matches=keep_matches, states=True)
             played.write.parquet(f"{folder}/out/slice={number}")
-            if number + 1 < slices.most_blocks:
+            if n_tasks := sum(len(span) > number + 1 for span in slices.spans):
                 fresh = spark.read.schema(played.schema).parquet(f"{folder}/out/slice={number}")
                 fresh = fresh.where(f"{_STATE} IS NOT NULL").select(*player, _STATE)
                 carried = fresh if carried is None else fresh.unionByName(carried.join(fresh, player, "left_anti"))
-                carried = materialize(carried.where(slices.key_is_cut))
+                carried = materialize(slices.of_cut_keys(carried))
         return spark.read.parquet(f"{folder}/out")
 
-    def _play(self, rows: DataFrame, start: DataFrame | None, matches: bool, states: bool) -> DataFrame:
+    def _play(self, rows: DataFrame, start: DataFrame | None, n_tasks: int, matches: bool, states: bool) -> DataFrame:
         events = rows.withColumn(_STATE, F.lit(None).cast(StructType.fromDDL(self.rule.state)))
         if start is not None:
             present = rows.selectExpr(self.group, "explode(array(winner_id, loser_id)) AS winner_id").distinct()
@@ -157,4 +161,5 @@ class Replay:
             states=states,
         )
         # Starting states have no place in the order, and nulls sort first.
-        return events.repartition(self.group).sortWithinPartitions(self.group, *self.order).mapInArrow(task, schema)
+        ordered = events.repartition(n_tasks, self.group).sortWithinPartitions(self.group, *self.order)
+        return ordered.mapInArrow(task, schema)

@@ -1,6 +1,6 @@
 """Exact order statistics without sorting or shuffling the table.
 
-A first scan counts the values in fixed cells on a logarithmic scale. Each further scan divides only the cells that
+A first scan counts the values in fixed cells that widen with magnitude. Each further scan divides only the cells that
 hold a wanted rank, so a trillion rows need about four scans. Only cell counts leave the tasks, and their number is
 fixed by the grid, whereas Spark's exact ``percentile`` gathers every distinct value in one buffer.
 """
@@ -14,11 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchform.functions.literals import number, quoted
 from matchform.session import TASK_ROWS, concurrently
 
-_CELLS_PER_E_FOLD = 512
+# The sixteenth root spaces cells about 0.2% of their value apart, like a logarithm at a fraction of its cost.
+_FIRST_CELL = """if(abs(double(value)) = double('inf'), value,
+    signum(value) * rint(8192 * sqrt(sqrt(sqrt(sqrt(least(abs(double(value)), 1e19)))))))"""
 _SUBCELLS = 4096
 _MAX_SORTED_ROWS = 10_000
 
@@ -61,18 +64,14 @@ class _Histogram(NamedTuple):
 def _count_cells(df: DataFrame, columns: Sequence[str], values: Sequence[str], cell: str) -> list[_Histogram]:
     stacked = df.selectExpr(f"posexplode(array({', '.join(values)})) AS (slot, value)")
     cells = stacked.where("value IS NOT NULL AND NOT isnan(value)").selectExpr("*", f"{cell} AS cell")
-    counts = df.sparkSession.sql(
-        "SELECT slot, min(value) AS low, max(value) AS high, count(*) AS size FROM {cells} GROUP BY slot, cell",
-        cells=cells,
-    )
+    counts = cells.groupBy("slot", "cell").agg(F.min("value").alias("low"), F.max("value"), F.count("*")).drop("cell")
     table = counts.toArrow().sort_by("low")
     slots, *parts = (column.to_numpy() for column in table.columns)
     return [_Histogram(name, *(part[slots == slot] for part in parts)) for slot, name in enumerate(columns)]
 
 
 def _first_scan(df: DataFrame, columns: Sequence[str]) -> list[_Histogram]:
-    cell = f"signum(value) * rint(log1p(abs(double(value))) * {_CELLS_PER_E_FOLD})"
-    return _count_cells(df, columns, [quoted(name) for name in columns], cell)
+    return _count_cells(df, columns, [quoted(name) for name in columns], _FIRST_CELL)
 
 
 def _holds(cell: _Cell) -> str:

@@ -69,7 +69,7 @@ def split_by_time(
         n_warmup = min(warmup, int(n * Fraction(str(max_warmup_share))))
         return n_warmup, n_warmup + int((n - n_warmup) * Fraction(str(train_share)))
 
-    rows = df.withColumn(DAY_NUMBER, F.expr(f"nvl(unix_date({quoted(date)}), {_UNDATED})"))
+    rows = df.withColumn(DAY_NUMBER, F.expr(f"coalesce(unix_date({quoted(date)}), {_UNDATED})"))
     n, keys = keys_at_ranks(rows, TIME_ORDER, lambda n: [rank for rank in boundaries(n) if 0 < rank < n])
 
     def precedes(rank: int) -> str:

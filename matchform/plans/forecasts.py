@@ -52,7 +52,7 @@ def forecast_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models by the exact area under their ROC curves. One that saw a single outcome has no place."""
     areas = materialize(_roc(spark, data_dir).areas())
-    ranked = with_position(areas.withColumn("_shortfall", F.expr("nvl(-auc, 1D)")), ["_shortfall", *_MODEL])
+    ranked = with_position(areas.withColumn("_shortfall", F.expr("coalesce(-auc, 1D)")), ["_shortfall", *_MODEL])
     return ranked.selectExpr(*areas.columns, "if(auc IS NULL, NULL, int(position + 1)) AS place")
 
 

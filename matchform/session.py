@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -52,6 +53,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
+    """Enough tasks to keep each under ``max_rows``, and to use the whole cluster as far as each gets ``min_rows``."""
+    return max(2, min(parallelism(spark), math.ceil(n_rows / min_rows)), math.ceil(n_rows / max_rows))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()

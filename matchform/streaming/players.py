@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from matchform.functions.parsing import parse_decimal
 from matchform.operators.cleaning import RESULT_ORDER, usable_matches
-from matchform.operators.form import latest_matches, serve_rates
+from matchform.operators.form import ServeForm
 from matchform.operators.joins import broadcast_if_small
 from matchform.operators.ratings import POOL, RESULT_COLUMNS, rating_ledger, revise_ledger, standings
 from matchform.operators.sides import SERVE_MEASURES, to_appearances
-from matchform.operators.workload import STANDARD_SPANS, merge_spells, trailing_sum
+from matchform.operators.workload import merge_spells, with_trailing_total
 from matchform.sources.schemas import RAW_MATCHES, SERVE_COLUMNS
 from matchform.streaming.runner import StreamRun
 
@@ -53,7 +53,7 @@ def stream_trailing_workload(spark: SparkSession, data_dir: str, output: str | N
         return rows.groupBy("player_id", "tourney_date").agg(*totals)
 
     def with_trailing_minutes(rows: DataFrame) -> DataFrame:
-        return by_day(rows).withColumn("minutes_10d", trailing_sum("day_minutes", STANDARD_SPANS.fatigue, "tourney_date"))
+        return with_trailing_total(by_day(rows), "minutes_10d", "day_minutes", "tourney_date")
 
     appearances = to_appearances(matches, ["tourney_date", "n_matches", "day_minutes"])
     return _keep_per_player(stream, "workload", appearances, by_day, with_trailing_minutes)
@@ -78,15 +78,15 @@ def stream_serve_form(spark: SparkSession, data_dir: str, output: str | None = N
     counted = usable_matches(stream.read(RAW_MATCHES)).dropna(subset=SERVE_COLUMNS)
     widened = counted.withColumns({name: F.expr(f"double({name})") for name in SERVE_COLUMNS})
 
+    def latest(appearances: DataFrame) -> DataFrame:
+        return ServeForm().latest_matches(appearances, RESULT_ORDER)
+
     def with_rates(players: DataFrame) -> DataFrame:
-        latest = latest_matches(players.selectExpr("player_id", "inline(recent)"), RESULT_ORDER)
-        return latest.withColumns({"n_recent": F.size("recent"), **serve_rates("recent")})
+        merged = latest(players.selectExpr("player_id", "inline(recent)"))
+        return ServeForm().with_rates(merged.withColumn("n_recent", F.size("recent")))
 
     appearances = to_appearances(widened, RESULT_ORDER, SERVE_MEASURES)
-    form = _keep_per_player(
-        stream, "serve_form", appearances, lambda batch: latest_matches(batch, RESULT_ORDER), with_rates
-    )
-    return form.drop("recent")
+    return _keep_per_player(stream, "serve_form", appearances, latest, with_rates).drop("recent")
 
 
 def stream_ratings(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
