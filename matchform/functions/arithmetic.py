@@ -36,7 +36,7 @@ def weighted_ratio(recent: str, part: str, whole: str, length: int, default: flo
     weights = [f"(size({entries}) - {age})" if favour == "newest" else age + 1 for age in range(length)]
 
     def total(field: str) -> str:
-        terms = (f"{weight} * coalesce(get({entries}, {age}).{quoted(field)}, 0D)" for age, weight in enumerate(weights))
-        return " + ".join(terms)
+        values = (f"coalesce(get({entries}, {age}).{quoted(field)}, 0D)" for age in range(length))
+        return " + ".join(f"{weight} * {value}" for weight, value in zip(weights, values))
 
     return F.expr(f"coalesce(try_divide({total(part)}, greatest({total(whole)}, 0D)), {number(default)})")

@@ -26,12 +26,13 @@ def parse_compact_date(text: Column | str) -> Column:
 
 def parse_decimal(text: Column | str) -> Column:
     """A plain decimal number, perhaps signed or padded with spaces. ``95 min``, ``1e3`` and ``NaN`` are not."""
-    return F.regexp_extract(text, _PLAIN_DECIMAL, 0).try_cast("double")
+    return F.when(F.rlike(text, F.lit(_PLAIN_DECIMAL)), as_column(text)).cast("double")
 
 
 def extract_number(text: Column | str) -> Column:
     """The first run of digits once commas and slashes are gone: ``1,85`` and ``185.5 cm`` both give 185."""
-    return F.regexp_extract(F.translate(text, ",/", ""), "[0-9]+", 0).try_cast("double")
+    joined = F.replace(F.replace(text, F.lit(",")), F.lit("/"))
+    return F.regexp_substr(joined, F.lit("[0-9]+")).cast("double")
 
 
 def finite(value: Column | str) -> Column:

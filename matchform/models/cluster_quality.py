@@ -8,6 +8,7 @@ from functools import partial
 from math import comb
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from matchform.models.geometry import distances
@@ -107,7 +108,7 @@ def label_agreement(rows: TrainingSet, sets: Sequence[CentreSet]) -> DataFrame:
     return small_table(rows.spark, table, "k int, n_rows bigint, mutual_info double, adjusted_rand double")
 
 
-def _silhouette_sums(assignment: _Assignment, sizes: np.ndarray, peers, batch: Batch) -> np.ndarray:
+def _silhouette_sums(assignment: _Assignment, sizes: np.ndarray, peers: Broadcast, batch: Batch) -> np.ndarray:
     """Per set, the summed scores of a batch. ``peers`` holds rows, and each one's weight in each cluster's mean."""
     points, weights = peers.value
     sums, clusters = np.zeros(len(assignment.sets)), assignment.clusters(batch.x).T

@@ -53,7 +53,7 @@ def _shrunk(covariance: np.ndarray, share: float) -> np.ndarray:
 
 
 def _ledoit_wolf(of: Moments, fourth_powers: float) -> np.ndarray:
-    """A covariance shrunk by the share that Ledoit and Wolf (2004) derive, judged on standardized features."""
+    """A covariance shrunk by the share that Ledoit and Wolf (2004) derive, worked out on standardized features."""
     standard = of.standardized().scatter / of.n
     noise = (fourth_powers / of.n - (standard**2).sum()) / of.n
     structure = ((standard - _shrunk(standard, 1.0)) ** 2).sum()

@@ -8,6 +8,7 @@ import numpy as np
 
 METRICS = ("euclidean", "manhattan")
 _UNDIVIDED = -1
+_PAIRS_AT_ONCE = 8_192
 
 
 def _summed_differences(rows: np.ndarray, others: np.ndarray, term: np.ufunc) -> np.ndarray:
@@ -72,12 +73,17 @@ class Boxes(NamedTuple):
 
     def within(self, rows: np.ndarray, radii: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a row and an undivided box that comes within the row's radius."""
-        row, box, found = np.arange(len(rows)), np.zeros(len(rows), int), []
-        while not found or len(row):
+        pending, found = [(np.arange(len(rows)), np.zeros(len(rows), int))], []
+        while pending:
+            row, box = pending.pop()
+            if len(row) > _PAIRS_AT_ONCE:
+                pending += zip(np.array_split(row, 2), np.array_split(box, 2))
+                continue
             gap = np.maximum(np.maximum(self.low[box] - rows[row], rows[row] - self.high[box]), 0.0)
             is_near = np.linalg.norm(gap, 1 if metric == "manhattan" else 2, axis=1) <= radii[row] * (1 + 1e-12)
             is_final = self.feature[box] == _UNDIVIDED
             found.append((row[is_near & is_final], box[is_near & is_final]))
             row, lower = row[is_near & ~is_final], self.lower_half[box[is_near & ~is_final]]
-            row, box = np.concatenate([row, row]), np.concatenate([lower, lower + 1])
+            if len(row):
+                pending.append((np.concatenate([row, row]), np.concatenate([lower, lower + 1])))
         return tuple(map(np.concatenate, zip(*found)))

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchform.functions.hashing import uniform
@@ -28,7 +28,8 @@ CANDIDATES = grid(metric=["euclidean", "manhattan"], k=range(1, 26, 2), weightin
 
 CELL_ROWS = Setting("spark.matchform.neighbourCellRows", 2_048)
 # Cells grow beyond the setting rather than become more than this many, which bounds the sample that places them.
-MAX_CELLS = 16_384
+MAX_CELLS = 100_000
+_SAMPLED_PER_CELL = 40
 _TILE_ROWS = 512
 _QUERIES_AT_ONCE = 64
 
@@ -95,10 +96,9 @@ class NeighbourIndex:
         copy_no = F.row_number().over(Window.partitionBy("fold", *self.features).orderBy("id"))
         rows = training.rows.withColumn("_copy", copy_no).where(f"_copy <= {k}")
         self.points = materialize(rows.select("id", "fold", "label", *self.features))
-        sampled_per_cell = 8 * max(k, 8)
         cell_rows = max(CELL_ROWS.of(training.spark), 2 * training.n_rows // MAX_CELLS)
-        sample = self.points.where(uniform("id") < sampled_per_cell / cell_rows).select(*self.features)
-        self.cells = Boxes.around(as_matrix(sample.toArrow().columns), sampled_per_cell)
+        sample = self.points.where(uniform("id") < _SAMPLED_PER_CELL / cell_rows).select(*self.features)
+        self.cells = Boxes.around(as_matrix(sample.toArrow().columns), _SAMPLED_PER_CELL)
 
     def _sent_to_cells(self, rows: DataFrame, metric: str | None = None) -> DataFrame:
         """``rows`` with their own ``cell`` or, given a metric, once for every cell within their ``radius``."""
@@ -141,7 +141,7 @@ class NeighbourIndex:
         bounded = probe_cells(points, self._sent_to_cells(queries), "id", bound, bounded_schema)
         pair_schema = "id long, fold int, label int, neighbour_id long, neighbour_label int, distance double"
         pairs = probe_cells(points, self._sent_to_cells(bounded, metric), "id", match, pair_schema)
-        ranked = pairs.withColumn("neighbour_no", F.row_number().over(_by_distance()))
+        ranked = pairs.withColumn("neighbour_no", F.row_number().over(_nearest_first("id")))
         return ranked.where(f"neighbour_no <= {self.k}")
 
     def nearest_to_new(self, df: DataFrame, metric: str = "euclidean", reach: float = 1.0) -> DataFrame:
@@ -150,8 +150,8 @@ class NeighbourIndex:
         return self.nearest(queries, metric, reach).drop("fold", "label").withColumnRenamed("id", self.key)
 
 
-def _by_distance():
-    return Window.partitionBy("id").orderBy("distance", "neighbour_id")
+def _nearest_first(key: str) -> WindowSpec:
+    return Window.partitionBy(key).orderBy("distance", "neighbour_id")
 
 
 def _with_vote_shares(neighbours: DataFrame, key: str) -> DataFrame:
@@ -159,9 +159,9 @@ def _with_vote_shares(neighbours: DataFrame, key: str) -> DataFrame:
 
     Weights are inverse distances, except that neighbours at distance 0, if there are any, share the whole vote.
     """
-    in_order = Window.partitionBy(key).orderBy("distance", "neighbour_id")
+    in_order = _nearest_first(key)
 
-    def total(value: str):
+    def total(value: str) -> Column:
         return F.sum(F.expr(value)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     of_twins = F.try_divide(total("if(distance = 0, neighbour_label, 0)"), total("int(distance = 0)"))
@@ -198,16 +198,16 @@ def search_neighbours(training: TrainingSet, candidates: Sequence[Candidate] = C
     metrics, counts, weightings = (sorted({own[name] for own in candidates}) for name in ("metric", "k", "weighting"))
     index = NeighbourIndex(training, max(counts))
 
-    def judge(metric: str) -> list:
+    def count_hits(metric: str) -> list:
         votes = _with_vote_shares(index.nearest(training.rows, metric), "id")
         deciding = votes.withColumn("k", F.explode(F.lit(counts))).where(_decides("k"))
         right = [F.expr(f"count_if(int({name}_share > 0.5) = label) AS {name}") for name in weightings]
         return deciding.groupBy("k", "fold").agg(*right).collect()
 
-    judged = dict(zip(metrics, concurrently(training.spark, (partial(judge, metric) for metric in metrics))))
+    by_metric = dict(zip(metrics, concurrently(training.spark, (partial(count_hits, metric) for metric in metrics))))
     hits = np.zeros((len(candidates), training.n_folds), np.int64)
     for at, candidate in enumerate(candidates):
-        for row in judged[candidate["metric"]]:
+        for row in by_metric[candidate["metric"]]:
             if row.k == candidate["k"]:
                 hits[at, row.fold] = row[candidate["weighting"]]
     return Search(training, candidates, hits, lambda at: NeighbourClassifier(index, **candidates[at]))

@@ -71,7 +71,7 @@ class Tuning(Protocol):
 
 @dataclass
 class Search:
-    """``hits`` counts the held-out rows called right, by candidate and fold; ``fit`` gives a candidate's final model."""
+    """``hits`` counts right calls on held-out rows by candidate and fold; ``fit`` gives a candidate's final model."""
 
     training: TrainingSet
     candidates: Sequence[Candidate]

@@ -89,7 +89,8 @@ class Forest:
             cell, rows = parcels["cell"][0].as_py(), trunks.unpack(parcels)
             bundle, bins = trunks.bundles[trunks.bundle_of[cell]], np.ascontiguousarray(rows["bins"])
             branches = _unpacked(stored["branches"][0]) if len(stored) else []
-            votes = np.full(len(rows), 0.0 if branches else bundle.n_trees * bundle.growth.share(trunks.nodes.tally[cell]))
+            as_leaf = bundle.n_trees * bundle.growth.share(trunks.nodes.tally[cell])
+            votes = np.full(len(rows), 0.0 if branches else as_leaf)
             for nodes in branches:
                 votes += sum(bundle.growth.share(nodes.tally)[nodes.leaves(bins, range(nodes.n_trees))])
             return pa.table({key: np.ascontiguousarray(rows["id"]), "votes": votes})

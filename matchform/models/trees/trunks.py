@@ -42,7 +42,8 @@ def fit_thresholds(training: TrainingSet) -> list[np.ndarray]:
         values, counts = np.unique(sampled, return_counts=True)
         below = np.arange(len(values) - 1)
         if len(values) > N_BINS:
-            below = np.intersect1d(below, np.searchsorted(counts.cumsum(), len(sampled) * np.arange(1, N_BINS) / N_BINS))
+            ranks = len(sampled) * np.arange(1, N_BINS) / N_BINS
+            below = np.intersect1d(below, np.searchsorted(counts.cumsum(), ranks))
         thresholds.append(values[below] / 2 + values[below + 1] / 2)
     return thresholds
 
@@ -122,7 +123,8 @@ def _choose_split(trunks: Trunks, counted: pa.Table) -> pa.Table:
     right = left[:, -1:] - left
     is_allowed = np.minimum(left[..., :2].sum(axis=2), right[..., :2].sum(axis=2)) >= growth.min_leaf
     cost = np.where(is_allowed, sum(growth.cost(side[..., 0], side[..., 1]) for side in (left, right)), np.inf)
-    offered = np.sort(np.random.default_rng([seed, trunks.ids[node]]).permutation(n_features)[: growth.features_per_split])
+    random = np.random.default_rng([seed, trunks.ids[node]])
+    offered = np.sort(random.permutation(n_features)[: growth.features_per_split])
     if not is_allowed[offered].any():
         offered = np.arange(n_features)
     choice, cut = np.unravel_index(cost[offered].argmin(), (len(offered), N_BINS))

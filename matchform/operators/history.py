@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.literals import quoted
 from matchform.operators.blocks import BLOCK, Blocks
 from matchform.operators.joins import with_group_values
 
@@ -59,18 +60,21 @@ class Timeline:
 
     def before_events(self, events: DataFrame, features: Mapping[str, Feature]) -> DataFrame:
         """Add each feature as it stands just before the event."""
-        return self._look_back(events, features).where(f"_role = {_OWN}").selectExpr(*events.columns, *features)
+        known = self._look_back(events, features).where(f"_role = {_OWN}")
+        return known.selectExpr(*map(quoted, [*events.columns, *features]))
 
     def as_of(self, probes: DataFrame, probe_id: str, events: DataFrame, features: Mapping[str, Feature]) -> DataFrame:
         """Add to each probe, a key and a date, the features as they stand before any event of that date."""
 
         def look_up(days: DataFrame) -> DataFrame:
             known = self._look_back(events, features, days).where(f"_role = {_PROBE}")
-            return known.selectExpr(*days.columns, *features)
+            return known.selectExpr(*map(quoted, [*days.columns, *features]))
 
         return with_group_values(probes, [*self.keys, self.date], probe_id, [], look_up)
 
-    def _look_back(self, events: DataFrame, features: Mapping[str, Feature], days: DataFrame | None = None) -> DataFrame:
+    def _look_back(
+        self, events: DataFrame, features: Mapping[str, Feature], days: DataFrame | None = None
+    ) -> DataFrame:
         events_back = max(feature.events_back for feature in features.values())
         summed = sorted({feature.summed for feature in features.values() if feature.summed})
         blocks = Blocks.plan(events, self.keys, self.order, min_rows=events_back)

@@ -6,15 +6,16 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchform.session import BROADCAST_ROWS, TASK_ROWS, materialize, parallelism
+from matchform.session import BROADCAST_ROWS, TASK_ROWS, materialize, task_count
 
 SALTS = 1024
 _SALT = "_salt"
+_MIN_VISIT_ROWS = 1_000
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -63,13 +64,13 @@ def probe_cells(
     load = F.count("*") if probe_rows is None else F.sum(probe_rows)
     counted = probes.groupBy("cell").agg(F.count("*").alias("count"), load.alias("load")).toArrow()
     cells, counts, loads = (column.to_numpy() for column in counted.columns)
-    share = min(TASK_ROWS.of(spark), max(int(loads.sum()) // parallelism(spark), 1_000))
-    visits = np.minimum(-(-loads // share), counts)
+    n_rows = int(loads.sum())
+    tasks = task_count(spark, n_rows, _MIN_VISIT_ROWS, TASK_ROWS.of(spark))
+    visits = np.minimum(np.ceil(loads * (tasks / max(n_rows, 1))).astype(np.int64), counts)
     plan = pa.table({"cell": cells, "_first": visits.cumsum() - visits, "_visits": visits})
     plan = F.broadcast(spark.createDataFrame(plan))
-    tasks = max(min(int(visits.sum()), parallelism(spark)), int(loads.sum()) // share, 1)
 
-    def by_visit(rows: DataFrame, offset: Column):
+    def by_visit(rows: DataFrame, offset: Column) -> GroupedData:
         numbered = rows.join(plan, "cell").withColumn("_offset", offset)
         numbered = numbered.selectExpr(*rows.columns, "int(_first + _offset) AS _visit")
         return numbered.repartitionById(tasks, "_visit").groupBy("_visit")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,11 @@ class DrawDepth:
     writes = "depth int"
     state = "next_depth int"
 
-    def play(self, players: dict, winner: int, loser: int) -> tuple[int]:
-        depth = max(players.get(winner, 0), players.get(loser, 0))
-        players[winner] = players[loser] = depth + 1
-        return (depth,)
+    def play(self, players: dict, matches: Iterable[tuple]) -> Iterator[tuple]:
+        for winner, loser in matches:
+            depth = max(players.get(winner, 0), players.get(loser, 0))
+            players[winner] = players[loser] = depth + 1
+            yield (depth,)
 
     def load(self, fields: dict) -> int:
         return fields["next_depth"]

@@ -6,23 +6,25 @@ rule, holding only the players of the current group.
 
 A group too large for one task is cut into consecutive slices. The first slices of all groups run together, then all
 second slices, and so on; player states pass between them as a table. Every slice's result is written to the shared
-folder, so a lost executor costs one slice and no task grows with the size of a group.
+folder, so a lost executor costs one slice, and no task is ever given a whole large group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 from typing import Any, Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchform.operators.blocks import BLOCK, Blocks
+from matchform.operators.blocks import Blocks
 from matchform.operators.cleaning import RESULT_ORDER
 from matchform.session import TASK_ROWS, materialize, new_folder, task_count
 
@@ -36,12 +38,12 @@ class Rule(Protocol):
     reads: Sequence[str]
     """The columns that ``play`` needs besides the two ids."""
     writes: str
-    """The schema of the values that ``play`` returns."""
+    """The schema of the numbers that ``play`` yields."""
     state: str
     """The schema of one player's state at rest."""
 
-    def play(self, players: dict, winner: int, loser: int, *values: Any) -> tuple:
-        """Update ``players`` in place and return the match's new columns."""
+    def play(self, players: dict, matches: Iterable[tuple]) -> Iterator[tuple]:
+        """For each winner, loser and ``reads``: yield the match's new columns and update ``players`` in place."""
 
     def load(self, fields: dict) -> Any:
         """A player's entry in ``players``, from the state at rest."""
@@ -68,21 +70,23 @@ def _play_partition(
         return pa.record_batch(columns, schema)
 
     for batch in batches:
-        written = schema.types[batch.num_columns :]
-        blank, results = (None,) * len(written), []
-        starting_states = iter(batch[_STATE].drop_null().to_pylist())
-        columns = [batch[_STATE].is_valid(), *batch.select([group, "winner_id", "loser_id", *rule.reads]).columns]
-        is_player, keys, *arguments = (column.to_numpy(zero_copy_only=False).tolist() for column in columns)
-        for has_state, key, values in zip(is_player, keys, zip(*arguments)):
+        keys, is_player = (part.to_numpy(zero_copy_only=False) for part in (batch[group], batch[_STATE].is_valid()))
+        played, starting = batch.filter(~is_player), batch.select(["winner_id", _STATE]).filter(is_player)
+        arguments = played.select(["winner_id", "loser_id", *rule.reads]).columns
+        to_play = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in arguments))
+        to_load, results = zip(*starting.to_pydict().values()), []
+        runs = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (is_player[1:] != is_player[:-1])])
+        for key, has_states, length in zip(keys[runs].tolist(), is_player[runs], np.diff(runs, append=len(keys))):
             if key != current:
                 close_group()
                 current = key
-            if has_state:
-                players[values[0]] = rule.load(next(starting_states))
-            results.append(blank if has_state else rule.play(players, *values))
+            if has_states:
+                players.update((player, rule.load(fields)) for player, fields in islice(to_load, length))
+            else:
+                results.extend(chain.from_iterable(rule.play(players, islice(to_play, length))))
         if matches and results:
-            played = pa.record_batch([*batch.columns, *map(pa.array, zip(*results), written)], schema)
-            yield played.filter(batch[_STATE].is_null())
+            written = map(pa.array, np.reshape(results, (len(played), -1)).T, schema.types[batch.num_columns :])
+            yield pa.record_batch([*played.columns, *written], schema)
         if finished:
             yield finished_players()
     close_group()
@@ -149,8 +153,7 @@ class Replay:
         events = rows.withColumn(_STATE, F.lit(None).cast(StructType.fromDDL(self.rule.state)))
         if start is not None:
             present = rows.selectExpr(self.group, "explode(array(winner_id, loser_id)) AS winner_id").distinct()
-            needed = start.join(present, present.columns, "left_semi").withColumn("loser_id", F.col("winner_id"))
-            events = events.unionByName(needed, allowMissingColumns=True)
+            events = events.unionByName(start.join(present, present.columns, "left_semi"), allowMissingColumns=True)
         schema = StructType([*events.schema, *StructType.fromDDL(self.rule.writes)]).toNullable()
         task = partial(
             _play_partition,

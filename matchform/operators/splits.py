@@ -13,6 +13,7 @@ from matchform.functions.hashing import DEFAULT_SEED, shuffle_key
 from matchform.functions.literals import number, quoted
 from matchform.operators.blocks import with_position
 from matchform.operators.selection import keys_at_ranks
+from matchform.session import materialize
 
 DAY_NUMBER = "_day_number"
 TIME_ORDER = (DAY_NUMBER, "match_num", "match_id")
@@ -93,9 +94,19 @@ def top_rows(df: DataFrame, order: Sequence[str], count: int, name: str, descend
     return ranked.selectExpr("col.row.*", f"pos + 1 AS {quoted(name)}")
 
 
-def sample_exact(df: DataFrame, size: int = 10_000, key: str = "match_id", seed: int = DEFAULT_SEED) -> DataFrame:
-    """A repeatable sample of exactly ``size`` rows, or all rows if there are no more, numbered by ``sample_no``."""
+def sample_exact(
+    df: DataFrame, size: int = 10_000, key: str = "match_id", seed: int = DEFAULT_SEED, n_rows: int | None = None
+) -> DataFrame:
+    """A repeatable sample of exactly ``size`` rows, or all rows if there are no more, numbered by ``sample_no``.
+
+    These are the rows with the smallest shuffle keys. Keys are spread evenly, so only those under a generous bound are
+    ranked; should the bound leave too few, all rows are.
+    """
     shuffled = df.withColumn("_shuffle", shuffle_key(key, seed))
+    share = (3 * size + 100) / max(df.count() if n_rows is None else n_rows, 1)
+    if share < 1:
+        likely = materialize(shuffled.where(F.col("_shuffle") < f"{int(share * 16**32):032x}"))
+        shuffled = likely if likely.count() >= size else shuffled
     return top_rows(shuffled, ["_shuffle", key], size, "sample_no").drop("_shuffle")
 
 

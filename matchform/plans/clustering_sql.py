@@ -26,7 +26,8 @@ SELECT match_id, (row_number() OVER (ORDER BY md5('42:' || match_id), match_id))
 FROM {TRAINING_ROWS} QUALIFY sample_no <= 10000"""
 
 NEAREST_CENTRES = f"""
-SELECT match_id, centroid_id, squared_distance FROM {_assigned("reduced_rows", "(FROM start_centroids WHERE k = 12)")}"""
+SELECT match_id, centroid_id, squared_distance
+FROM {_assigned("reduced_rows", "(FROM start_centroids WHERE k = 12)")}"""
 
 SEPARATION_INDICES = f"""
 WITH assigned AS MATERIALIZED {_assigned(TRAINING_ROWS)},

@@ -1,4 +1,4 @@
-"""Jobs that judge the calls and scores of outside models."""
+"""Jobs that evaluate the calls and scores of outside models."""
 
 from __future__ import annotations
 

@@ -19,8 +19,8 @@ from matchform.operators.feed import latest_deliveries, standing_results
 from matchform.operators.imputation import fill_report
 from matchform.operators.sides import SERVE_MEASURES, orient, to_appearances, with_points_share
 from matchform.session import materialize
-from matchform.sources.csv_files import parse_lines, read_lines
-from matchform.sources.schemas import MATCH_CSV_LINES, RAW_MATCHES, RESULT_FEED
+from matchform.sources.csv_files import parse_lines, read_csv, read_lines
+from matchform.sources.schemas import MATCH_CSV_LINES, RAW_MATCHES, RESULT_FEED, Table
 from matchform.sources.stored import Output
 from matchform.sources.tables import holds, load
 
@@ -45,6 +45,17 @@ def ingest_match_csv(spark: SparkSession, data_dir: str, output: str | None = No
     return parsed.drop("line_no", "line")
 
 
+def import_archive(spark: SparkSession, data_dir: str, output: str | None = None, *, pool_id: int = 1) -> DataFrame:
+    """Store CSV files of one circuit's past results, which have no match or pool ids, as ``raw_matches``.
+
+    Columns are found by name, in any order or case, and others are ignored. Every match is given a new id.
+    """
+    given = {name: kind for name, kind in RAW_MATCHES.columns.items() if name not in ("match_id", "pool_id")}
+    results = read_csv(spark, data_dir, Table("archive", given))
+    keyed = results.selectExpr("monotonically_increasing_id() AS match_id", f"{pool_id:d}L AS pool_id", "*")
+    return Output(spark, output, "archive").publish(raw_matches=keyed)
+
+
 def merge_result_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert, replace and delete rows of the stored match table as the newest delivery of each match says.
 

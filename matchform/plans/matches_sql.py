@@ -171,8 +171,8 @@ split AS (
         if(field LIKE '"%', replace(regexp_replace(field, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), field)
         FOR field IN regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1)] AS found
     FROM lines WHERE line <> '' AND NOT starts_with(line, 'match_id,')),
-judged AS (
+checked AS (
     SELECT *, if(len(found) = 48 AND regexp_full_match(line, '([^"]|"[^"]*")*'), found, NULL) AS fields FROM split)
 SELECT line_id, file_name, if(fields IS NULL, 'rejected', 'ok') AS status,
     {", ".join(f"{_csv_field(at, kind)} AS {name}" for at, (name, kind) in enumerate(RAW_MATCHES.columns.items(), 1))}
-FROM judged"""
+FROM checked"""

@@ -47,7 +47,8 @@ FROM cells i JOIN cells j USING (match_id) GROUP BY i.feature, j.feature"""
 
 CATEGORY_INDICATORS = f"""
 WITH cells AS (
-    SELECT match_id, split, unnest(['rusty_diff', 'best_of']) AS category, unnest([rusty_diff, best_of])::BIGINT AS value
+    SELECT match_id, split, unnest(['rusty_diff', 'best_of']) AS category,
+        unnest([rusty_diff, best_of])::BIGINT AS value
     FROM {_SPLIT} WHERE split <> 'warmup'),
 learned AS (
     SELECT category, value FROM cells WHERE split = 'train' AND value IS NOT NULL GROUP BY category, value

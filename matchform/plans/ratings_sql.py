@@ -84,7 +84,8 @@ FROM {_RATED} GROUP BY pool_id, player_id, surface"""
 RATINGS_BEFORE_AND_AFTER_FEED = f"""
 SELECT pool_id, player_id, coalesce(b.rating, 1500) AS rating_before, coalesce(b.n_matches, 0) AS matches_before,
     coalesce(a.rating, 1500) AS rating_after, coalesce(a.n_matches, 0) AS matches_after
-FROM ({final_ratings("raw_matches")}) b FULL JOIN ({final_ratings(f"({MERGED_MATCHES})")}) a USING (pool_id, player_id)"""
+FROM ({final_ratings("raw_matches")}) b
+    FULL JOIN ({final_ratings(f"({MERGED_MATCHES})")}) a USING (pool_id, player_id)"""
 
 PAIRING_ODDS = f"""
 WITH asked AS (

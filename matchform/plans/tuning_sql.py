@@ -19,7 +19,8 @@ NAIVE_BAYES_PARAMETERS = """
     avg(x) FILTER (log_target = 1) AS mean1, var_pop(x) FILTER (log_target = 1) AS variance1"""
 NAIVE_BAYES_LOG_ODDS = """max(prior) + sum(
     ln((variance0 + smoothing * widest) / (variance1 + smoothing * widest))
-    + pow(x - mean0, 2) / (variance0 + smoothing * widest) - pow(x - mean1, 2) / (variance1 + smoothing * widest)) / 2"""
+    + pow(x - mean0, 2) / (variance0 + smoothing * widest)
+    - pow(x - mean1, 2) / (variance1 + smoothing * widest)) / 2"""
 
 STRATIFIED_FOLDS = f"SELECT match_id, log_target, fold FROM {_FOLDED}"
 

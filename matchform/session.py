@@ -38,8 +38,9 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-TASK_ROWS = Setting("spark.matchform.taskRows", 1_000_000)
+TASK_ROWS = Setting("spark.matchform.taskRows", 250_000)
 BROADCAST_ROWS = Setting("spark.matchform.broadcastRows", 1_000_000)
+MAX_TASKS = 100_000
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,8 +55,8 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
-    """Enough tasks to keep each under ``max_rows``, and to use the whole cluster as far as each gets ``min_rows``."""
-    return max(2, min(parallelism(spark), math.ceil(n_rows / min_rows)), math.ceil(n_rows / max_rows))
+    """Enough tasks to keep each near ``max_rows``, and to use the whole cluster as far as each gets ``min_rows``."""
+    return max(2, min(parallelism(spark), math.ceil(n_rows / min_rows)), min(math.ceil(n_rows / max_rows), MAX_TASKS))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -20,7 +20,7 @@ MISSING = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A field runs to the next comma outside quotes. Nothing backtracks, so long lines are matched in linear time.
 _FIELD = r'(?:[^",]++|"[^"]*+")*+'
-_REAL_NUMBER = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_NUMBER = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def _typed(text: str, name: str, kind: str, missing: Sequence[str]) -> str:
@@ -28,8 +28,9 @@ def _typed(text: str, name: str, kind: str, missing: Sequence[str]) -> str:
     if kind == "string":
         spellings = ", ".join(f"'{spelling}'" for spelling in missing)
         return f"if({text} IN ({spellings}), NULL, {text}) AS {quoted(name)}"
-    if kind == "double":
-        text = f"regexp_extract({text}, r'{_REAL_NUMBER}', 0)"
+    if kind in ("int", "bigint", "double"):
+        # A failed cast is slow, and would accept words such as "Infinity".
+        text = f"if({text} RLIKE r'{_NUMBER}', {text}, NULL)"
     return f"try_cast({text} AS {kind}) AS {quoted(name)}"
 
 
@@ -45,6 +46,9 @@ def read_csv(
     header = {name.lower(): quoted(name) for name in text.columns}
     if absent := [name for name in table.columns if name not in header]:
         raise SchemaError(f"{path} lacks the columns {', '.join(absent)}")
+    # Tools without nullable integers write 5 as 5.0 in any column that has a gap.
+    counts = [name for name, kind in table.columns.items() if kind in ("int", "bigint")]
+    header |= {name: f"regexp_replace({header[name]}, '[.]0+$', '')" for name in counts}
     return text.selectExpr(*(_typed(header[name], name, kind, missing) for name, kind in table.columns.items()))
 
 

@@ -1,4 +1,4 @@
-"""Streams of deliveries, forecasts and matches to be scored."""
+"""Streams of deliveries, forecasts and matches to be scored. ``pace`` takes the options of ``StreamRun``."""
 
 from __future__ import annotations
 

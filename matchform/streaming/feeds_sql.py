@@ -1,6 +1,6 @@
 """What the delivery and forecast streams hold once all rows have arrived, stated in DuckDB's SQL."""
 
-from matchform.plans.forecasts_sql import CONFUSION_CELLS, JUDGED_CALLS
+from matchform.plans.forecasts_sql import CONFUSION_CELLS, COUNTED_CALLS
 from matchform.plans.matches_sql import NEWEST_DELIVERIES
 from matchform.sources.schemas import RAW_MATCHES
 
@@ -9,4 +9,4 @@ SELECT {", ".join(RAW_MATCHES.columns)}, delivery_id, sent_at FROM ({NEWEST_DELI
 
 DAILY_CONFUSION_COUNTS = f"""
 SELECT model_name, make_timestamp(epoch_us(scored_at))::DATE AS score_date, {CONFUSION_CELLS}
-FROM {JUDGED_CALLS} GROUP BY model_name, score_date"""
+FROM {COUNTED_CALLS} GROUP BY model_name, score_date"""

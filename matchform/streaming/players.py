@@ -1,14 +1,14 @@
 """Per-player results that stay current while matches stream in.
 
 The stored result doubles as the state. A batch is first reduced to a few rows per player, then merged with the stored
-rows of just those players, and only their rows are written.
+rows of just those players, and only their rows are written. ``pace`` takes the options of ``StreamRun``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.parsing import parse_decimal
@@ -17,28 +17,30 @@ from matchform.operators.form import ServeForm
 from matchform.operators.joins import broadcast_if_small
 from matchform.operators.ratings import POOL, RESULT_COLUMNS, rating_ledger, revise_ledger, standings
 from matchform.operators.sides import SERVE_MEASURES, to_appearances
-from matchform.operators.workload import merge_spells, with_trailing_total
+from matchform.operators.workload import FATIGUE_DAYS, merge_spells
 from matchform.sources.schemas import RAW_MATCHES, SERVE_COLUMNS
+from matchform.sources.stored import StoredTable
 from matchform.streaming.runner import StreamRun
 
 
 def _keep_per_player(
     stream: StreamRun,
-    name: str,
+    stored: StoredTable,
     appearances: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """``summarize`` reduces a batch; ``merge`` makes a player's result from those rows and the player's stored ones."""
-    stored = stream.results.table(name, key=["player_id"])
+    """``summarize`` reduces a batch; ``merge`` gets those rows, marked ``is_new``, and their players' stored ones."""
 
     def update(batch: DataFrame, _: int) -> DataFrame:
         news = summarize(batch)
+        rows = news.selectExpr("*", "TRUE AS is_new")
         if stored.exists():
-            news = news.unionByName(stored.read().join(news, "player_id", "left_semi").select(*news.columns))
-        return merge(news)
+            known = stored.read().join(news, "player_id", "left_semi")
+            rows = rows.unionByName(known.selectExpr(*news.columns, "FALSE AS is_new"))
+        return merge(rows)
 
-    return stream.fold_into(stored, appearances, update)
+    return stream.apply(stored, appearances, update)
 
 
 def stream_trailing_workload(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
@@ -47,16 +49,18 @@ def stream_trailing_workload(spark: SparkSession, data_dir: str, output: str | N
     matches = usable_matches(stream.read(RAW_MATCHES)).withColumns(
         {"n_matches": F.lit(1), "day_minutes": F.coalesce(parse_decimal("minutes"), F.lit(0.0))}
     )
+    day, totals = ["player_id", "tourney_date"], [F.sum(name).alias(name) for name in ("n_matches", "day_minutes")]
 
-    def by_day(rows: DataFrame) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in ("n_matches", "day_minutes")]
-        return rows.groupBy("player_id", "tourney_date").agg(*totals)
-
-    def with_trailing_minutes(rows: DataFrame) -> DataFrame:
-        return with_trailing_total(by_day(rows), "minutes_10d", "day_minutes", "tourney_date")
+    def changed_days(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy(*day).agg(*totals, F.max("is_new").alias("is_new"))
+        calendar = Window.partitionBy("player_id").orderBy(F.unix_date("tourney_date"))
+        trailing = F.coalesce(F.sum("day_minutes").over(calendar.rangeBetween(-FATIGUE_DAYS, -1)), F.lit(0.0))
+        is_affected = F.max("is_new").over(calendar.rangeBetween(-FATIGUE_DAYS, 0))
+        return days.withColumns({"minutes_10d": trailing, "is_new": is_affected}).where("is_new").drop("is_new")
 
     appearances = to_appearances(matches, ["tourney_date", "n_matches", "day_minutes"])
-    return _keep_per_player(stream, "workload", appearances, by_day, with_trailing_minutes)
+    stored = stream.results.table("workload", key=day)
+    return _keep_per_player(stream, stored, appearances, lambda batch: batch.groupBy(*day).agg(*totals), changed_days)
 
 
 def stream_active_spells(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
@@ -69,7 +73,8 @@ def stream_active_spells(spark: SparkSession, data_dir: str, output: str | None
         return counted.withColumn("last_date", F.col("first_date"))
 
     appearances = to_appearances(usable_matches(stream.read(RAW_MATCHES)), ["tourney_date"])
-    return _keep_per_player(stream, "spells", appearances, one_day_spells, merge_spells)
+    stored = stream.results.table("spells", key=["player_id"])
+    return _keep_per_player(stream, stored, appearances, one_day_spells, merge_spells)
 
 
 def stream_serve_form(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
@@ -86,7 +91,8 @@ def stream_serve_form(spark: SparkSession, data_dir: str, output: str | None = N
         return ServeForm().with_rates(merged.withColumn("n_recent", F.size("recent")))
 
     appearances = to_appearances(widened, RESULT_ORDER, SERVE_MEASURES)
-    return _keep_per_player(stream, "serve_form", appearances, latest, with_rates).drop("recent")
+    stored = stream.results.table("serve_form", key=["player_id"])
+    return _keep_per_player(stream, stored, appearances, latest, with_rates).drop("recent")
 
 
 def stream_ratings(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
@@ -104,4 +110,4 @@ def stream_ratings(spark: SparkSession, data_dir: str, output: str | None = None
         return standings(ledger.read().join(broadcast_if_small(batch.select(POOL).distinct()), POOL, "left_semi"))
 
     matches = usable_matches(stream.read(RAW_MATCHES)).select(*RESULT_COLUMNS)
-    return stream.fold_into(stream.results.table("ratings", key=[POOL, "player_id"]), matches, update)
+    return stream.apply(stream.results.table("ratings", key=[POOL, "player_id"]), matches, update)

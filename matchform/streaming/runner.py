@@ -5,12 +5,13 @@ No job sets a watermark: results may be loaded years late, and must still count
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchform.session import materialize
+from matchform.session import materialize, parallelism
 from matchform.sources.files import escaped
 from matchform.sources.schemas import Table
 from matchform.sources.stored import Output, StoredTable
@@ -19,6 +20,19 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, just for the block. A query copies them as it starts."""
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
 class StreamRun:
     """One run of a streaming job. Running again with the same ``output`` goes on where the last run stopped.
 
@@ -45,17 +59,14 @@ class StreamRun:
         return reader.parquet(f"{escaped(self._data_dir.rstrip('/'))}/{{{table.name}.parquet}}")
 
     def run(self, writer: DataStreamWriter) -> None:
-        """Run a query to its end. State never expires, so it is kept on disk unless the session says otherwise."""
+        """Run a query to its end.
+
+        Unless the session says otherwise, state is kept on disk, as it never expires, in one partition per core.
+        """
         pace = {"processingTime": f"{self._poll_seconds} seconds"} if self._poll_seconds else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.results.path("_checkpoint")).trigger(**pace)
-        has_preference = self.spark.conf.get(_STATE_STORE, None) is not None
-        try:
-            if not has_preference:
-                self.spark.conf.set(_STATE_STORE, _ON_DISK)
+        with _defaults(self.spark, {_STATE_STORE: _ON_DISK, "spark.sql.shuffle.partitions": parallelism(self.spark)}):
             query = writer.start()
-        finally:
-            if not has_preference:
-                self.spark.conf.unset(_STATE_STORE)
         try:
             query.awaitTermination()
         finally:
@@ -75,7 +86,7 @@ class StreamRun:
         self.run(aggregate.writeStream.outputMode("update").foreachBatch(write))
         return stored.read()
 
-    def fold_into(self, stored: StoredTable, rows: DataFrame, update: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    def apply(self, stored: StoredTable, rows: DataFrame, update: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
         """Upsert what ``update`` makes of each batch. The table records the batch's number, so none counts twice."""
 
         def write(batch: DataFrame, batch_id: int) -> None:

@@ -77,7 +77,7 @@ def _dirty_result(chance: random.Random, match_id: int) -> dict:
         score=mostly("6-4 7-6(5)", "W/O", "", "6-1 2-6\t[10-8] ", "6-4 (3-1 ret"),
         minutes=mostly(str(chance.randrange(50, 200)), "95 min", " 80.5 ", "NaN", "1e2", "-3"),
         best_of=mostly(chance.choice([3, 5])),
-        **{name: mostly(chance.randrange(60 if "svpt" in name else 0, 30 + 60 * ("svpt" in name))) for name in SERVE_COLUMNS},
+        **{name: mostly(chance.randrange(30) + 60 * ("svpt" in name)) for name in SERVE_COLUMNS},
     )
     for side in ("winner", "loser"):
         row[f"{side}_name"] = mostly("Zoë Madeup", "", "NA")
@@ -161,7 +161,8 @@ def crowded_tables() -> dict[str, list[dict]]:
         "raw_matches": [_dirty_result(chance, match_id) for match_id in range(600)],
         "result_feed": feed + feed[:10],
         "match_csv_lines": [
-            {"line_id": at, "file_name": "made-up.csv", "line_no": at + 1, "line": line} for at, line in enumerate(lines)
+            {"line_id": at, "file_name": "made-up.csv", "line_no": at + 1, "line": line}
+            for at, line in enumerate(lines)
         ],
         "upcoming_matches": pairings,
         "feature_rows": model_rows,

@@ -53,16 +53,16 @@ def test_workload_at_the_edges_of_its_spans(spark, tmp_path):
         for at, (day, season, minutes, _) in enumerate(career)
     ]
     folder = write_tables(tmp_path, raw_matches=raw)
-    both = history.recent_workload(spark, folder).join(history.season_workload(spark, folder), ["match_id", "player_id"])
-    found = of_player(both.drop("pseudo_date"), "last_minutes", "fatigue_10d", "rusty", "year_fatigue")
+    season = history.season_workload(spark, folder)
+    both = history.recent_workload(spark, folder).join(season, ["match_id", "player_id", "pseudo_date"])
+    found = of_player(both, "last_minutes", "fatigue_10d", "rusty", "year_fatigue")
     assert_close(found, [expected for *_, expected in career])
 
 
 @pytest.mark.parametrize(("name", "days"), [("Wimbledon", [7, 9, 11]), ("wimbledon", [7, 8, 9]), (None, [7, 8, 9])])
 def test_a_player_with_a_bye_waits_for_the_opponent(spark, tmp_path, name, days):
-    raw = [
-        result(at, *players, tourney_id="2019-1", tourney_name=name) for at, players in enumerate([(1, 2), (3, 1), (3, 4)])
-    ]
+    draw = [(1, 2), (3, 1), (3, 4)]
+    raw = [result(at, *players, tourney_id="2019-1", tourney_name=name) for at, players in enumerate(draw)]
     dated = frame(history.infer_match_dates(spark, write_tables(tmp_path, raw_matches=raw)))
     assert (list(dated.depth), [day.day for day in dated.pseudo_date]) == ([0, 1, 2], days)
 

@@ -129,7 +129,8 @@ def test_the_rounded_hinge_comes_close_to_the_optimum_of_spark_ml(spark):
     def objective(intercept, weights):
         return np.maximum(1 - (2 * labels - 1) * (x @ weights + intercept), 0).sum() + weights @ weights / 2
 
-    assert objective(fit.weights[0], fit.weights[1:]) < 1.002 * objective(theirs.intercept, theirs.coefficients.toArray())
+    optimum = objective(theirs.intercept, theirs.coefficients.toArray())
+    assert objective(fit.weights[0], fit.weights[1:]) < 1.002 * optimum
 
 
 def assert_separates_new_rings(spark, model):

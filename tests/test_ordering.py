@@ -103,6 +103,7 @@ def test_a_sample_has_its_exact_size_for_any_partitioning(spark):
     sample = rows(sample_exact(matches, 40))
     assert sorted(number for _, number in sample) == list(range(1, 41))
     assert rows(sample_exact(matches.repartition(7), 40)) == sample
+    assert rows(sample_exact(matches, 40, n_rows=10**9)) == sample
 
 
 def test_a_crowded_cell_is_visited_in_shares(spark, configure):

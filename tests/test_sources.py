@@ -1,5 +1,6 @@
 """Schemas, CSV files and stored tables. The CSV lines, broken ones included, are made up."""
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,7 +10,7 @@ from matchform.sources.csv_files import export_csv, read_csv, read_export
 from matchform.sources.schemas import RAW_MATCHES, REDUCED_ROWS, SchemaError, Table
 from matchform.sources.stored import StoredTable
 from matchform.sources.tables import load
-from tests.comparing import assert_same, rows, stored
+from tests.comparing import assert_close, assert_same, frame, rows, stored
 
 PEOPLE = Table("people", {"id": "bigint", "name": "string", "age": "double"})
 
@@ -34,7 +35,8 @@ def test_missing_and_mistyped_columns_are_named(spark, small_dir, tmp_path, job,
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "people.csv").write_text('Age,unused,ID,name\r\n30.5,x,1,"Made, Up"\r\nNaN,x,2,N/A\r\n7x,x,three, pad \r\n')
+    lines = ["Age,unused,ID,name", '30.5,x,1.0,"Made, Up"', "NaN,x,2,N/A", "7x,x,three, pad "]
+    (tmp_path / "people.csv").write_text("\r\n".join(lines))
     assert rows(load(spark, str(tmp_path), PEOPLE)) == [(1, "Made, Up", 30.5), (2, None, None), (None, " pad ", None)]
 
 
@@ -56,7 +58,7 @@ def test_an_export_replaces_the_earlier_one_and_must_be_complete(spark, crowded_
 def test_a_folder_of_delivered_files_is_ingested_line_by_line(spark, tmp_path):
     header, rest = ",".join(RAW_MATCHES.columns), "," * 44
     files = {
-        "a.csv": [header, f'1,1,2019-1,"Made ""Up"", Cup"{rest}', f'2,1,"2019-1,never closed{rest}', "", f"3,x,NA,{rest}"],
+        "a.csv": [header, f'1,1,2019-1,"Made ""Up"", Cup"{rest}', f'2,1,"2019-1,open{rest}', "", f"3,x,NA,{rest}"],
         "b.csv": [header + "\r", f"4,1,2019-2,Other{rest}\r", header, "5,1,cut"],
     }
     for name, lines in files.items():
@@ -73,6 +75,16 @@ def test_a_folder_of_delivered_files_is_ingested_line_by_line(spark, tmp_path):
     assert rows(rejected) == [("a.csv", 3, files["a.csv"][2]), ("b.csv", 4, "5,1,cut")]
 
 
+def test_an_archive_without_ids_gets_them(spark, small_dir, tmp_path):
+    archive = pd.read_parquet(f"{small_dir}/raw_matches.parquet").drop(columns=["match_id", "pool_id"])
+    archive.iloc[:, ::-1].rename(columns=str.upper).assign(draw_size=32).to_csv(tmp_path / "old.csv", index=False)
+    imported = frame(matches.import_archive(spark, str(tmp_path / "old.csv"), str(tmp_path / "out"), pool_id=7))
+    assert imported.match_id.is_unique and set(imported.pool_id) == {7}
+    numbers = archive.select_dtypes("number")
+    assert_close(imported[numbers.columns], numbers)
+    assert load(spark, str(tmp_path / "out"), RAW_MATCHES).count() == len(archive)
+
+
 def test_validation_stores_every_row_exactly_once(spark, crowded_dir, tmp_path):
     matches.validate_matches(spark, crowded_dir, str(tmp_path))
     both = stored(spark, tmp_path, "raw_matches").unionByName(stored(spark, tmp_path, "quarantine").drop("problems"))
@@ -89,7 +101,8 @@ def test_updates_replace_all_rows_of_a_key_and_survive_compaction(spark, tmp_pat
         gone = spark.createDataFrame([(key,) for key in deleted], "id long")
         table.upsert(spark.createDataFrame(values, "id long, letter string"), gone, progress=step)
         expected = {key: letters for key, letters in (expected | written).items() if key not in deleted}
-        assert rows(StoredTable(spark, path).read()) == [(key, own) for key in sorted(expected) for own in expected[key]]
+        reopened = StoredTable(spark, path).read()
+        assert rows(reopened) == [(key, letter) for key in sorted(expected) for letter in expected[key]]
         assert table.has_reached(step) and not table.has_reached(step + 1)
     assert (len(table.versions.current()), len(table.versions.superseded())) == (2, 4)
 

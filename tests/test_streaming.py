@@ -78,7 +78,8 @@ def test_matches_that_arrive_in_order_cause_no_replay(spark, tmp_path):
 def test_later_rows_are_scored_once_by_the_first_model(spark, crowded_dir, tmp_path):
     first, second = shuffled_parts(crowded_dir, "reduced_rows", 2)
     arrive(tmp_path, "reduced_rows", first)
-    early, model = rows(run(feeds.stream_match_scoring, spark, tmp_path)), rows(stored(spark, tmp_path / "out", "model"))
+    early = rows(run(feeds.stream_match_scoring, spark, tmp_path))
+    model = rows(stored(spark, tmp_path / "out", "model"))
     arrive(tmp_path, "reduced_rows", second)
     scores = rows(run(feeds.stream_match_scoring, spark, tmp_path))
     assert [row[0] for row in scores] == sorted(first["match_id"].to_pylist() + second["match_id"].to_pylist())
