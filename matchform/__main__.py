@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from matchform import plans, streaming
 from matchform.session import get_session
+from matchform.sources.csv_files import export_csv
 from matchform.sources.stored import Output
 
 
@@ -51,6 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=known, metavar="JOB")
     parser.add_argument("--input", required=True, help="the folder of the input tables, or an earlier job's output")
     parser.add_argument("--output", help="the folder in which to store the job's tables")
+    parser.add_argument("--csv", metavar="FOLDER", help="also export the result there as headered CSV")
     parser.add_argument(
         "--set", action="append", default=[], type=_option, metavar="NAME=VALUE", help="a job option, as JSON or text"
     )
@@ -61,6 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(spark, chosen.input, *([chosen.output] if stores_itself else []), **options)
     if chosen.output and not stores_itself:
         result = Output(spark, chosen.output, chosen.job).publish(**{chosen.job: result})
+    if chosen.csv:
+        print(f"exported to {export_csv(result, chosen.csv)}")
     result.show(truncate=40)
 
 

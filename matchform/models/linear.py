@@ -6,6 +6,7 @@ corrected by BFGS updates, so a well-posed problem settles in about ten passes a
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -175,6 +176,8 @@ def minimize(
         for group, measured in zip(groups.values(), training.total(partial(_measure, trials, loss))):
             for descent, *measurements in zip(group, *measured):
                 descent.advance(*measurements)
+    if unsettled := sum(not descent.is_done for descent in descents):
+        warnings.warn(f"{unsettled} of {len(descents)} fits had not settled after {max_passes} passes", stacklevel=2)
     return descents
 
 

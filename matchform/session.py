@@ -24,12 +24,15 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many short queries, and these three cut the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 class Setting(NamedTuple):
-    """A whole-number tuning knob that is read from the session. None of them changes what a job computes."""
+    """A whole number, read from the session, that says how work is divided among tasks."""
 
     key: str
     default: int

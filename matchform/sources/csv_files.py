@@ -12,7 +12,7 @@ from matchform.operators.blocks import with_position
 from matchform.session import materialize
 from matchform.sources.files import escaped
 from matchform.sources.schemas import SchemaError, Table
-from matchform.sources.stored import Versions
+from matchform.sources.stored import Versions, marking_writer
 
 # The spellings of a missing value in delivered files.
 MISSING = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
@@ -55,7 +55,7 @@ def read_csv(
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as headered files that supersede any earlier export to ``path``, and return their folder."""
     folder = Versions(df.sparkSession, path).following().path
-    df.write.options(**_DIALECT, emptyValue="").csv(folder)
+    marking_writer(df).options(**_DIALECT, emptyValue="").csv(folder)
     return folder
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,11 @@ MAX_CHANGE_SETS = 16
 _FOLDER = re.compile(r"/v(\d+)(-changes)?(?:-through(\d+))?$")
 
 
+def marking_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the ``_SUCCESS`` file even on a cluster that turns it off."""
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 class Version(NamedTuple):
     number: int
     path: str
@@ -106,7 +111,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
         for name in self.key:
             rows = rows.withMetadata(name, {"key": True})
-        rows.write.parquet(self.versions.following(progress=progress).path)
+        marking_writer(rows).parquet(self.versions.following(progress=progress).path)
         self._schema = rows.schema
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, progress: int | None = None) -> None:
@@ -122,7 +127,7 @@ class StoredTable:
             removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         version = self.versions.following(is_full=False, progress=progress)
-        changes.withColumn("_version", F.lit(version.number).cast("long")).write.parquet(version.path)
+        marking_writer(changes.withColumn("_version", F.lit(version.number).cast("long"))).parquet(version.path)
         if len(current) >= MAX_CHANGE_SETS:
             self.replace(self.read(), progress)
 

@@ -27,6 +27,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 STAND_IN = 2**62 + 1
+_AWKWARD_NAMES = [None, "", " ", " Padded ", 'Ann "Ace" Made, Jr.', '"', "NA", "#1", "slash\\", "two\nlines", "a\r\nb"]
 
 
 def as_table(name: str, rows: list[dict]) -> pa.Table:
@@ -106,7 +107,7 @@ def _model_row(chance: random.Random, match_id: int) -> dict:
         "match_id": match_id,
         "pseudo_date": day if chance.random() < 0.97 else None,
         "match_num": 1 if crowded_day else chance.randrange(5),
-        "playera_name": chance.choice([None, "", " Padded ", 'Ann "Ace" Made, Jr.', "NA", "back\\slash", "two\nlines"]),
+        "playera_name": chance.choice(_AWKWARD_NAMES),
         **dict(zip(NUMERIC_FEATURES, values)),
         **dict(zip(COMPONENTS, values)),
         "raw_age_diff": values[5] if chance.random() < 0.97 else None,

@@ -20,6 +20,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.log.level": "ERROR",
+        "spark.python.unix.domain.socket.enabled": "true",
     }
     return get_session("local[*]", settings)
 
