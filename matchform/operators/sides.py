@@ -85,6 +85,16 @@ def orient(matches: DataFrame, paired: Paired = PLAYER_ATTRIBUTES, a_is_winner:
     return oriented
 
 
+def by_outcome(oriented: DataFrame, shared: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """The reverse of ``orient``: ``shared``, and the per-side values as ``winner_<name>`` and ``loser_<name>``."""
+    values = [
+        f"if({LABEL} = {a_won}, playera_{name}, playerb_{name}) AS {side}_{name}"
+        for name in names
+        for side, a_won in (("winner", 1), ("loser", 0))
+    ]
+    return oriented.selectExpr(*shared, *values)
+
+
 def side_columns(names: Iterable[str]) -> list[str]:
     """All of side A's columns, then all of side B's."""
     names = list(names)

@@ -15,7 +15,8 @@ from matchform.functions.parsing import parse_decimal
 from matchform.operators.cleaning import RESULT_ORDER, usable_matches
 from matchform.operators.form import ServeForm
 from matchform.operators.joins import broadcast_if_small
-from matchform.operators.ratings import POOL, RESULT_COLUMNS, rating_ledger, revise_ledger, standings
+from matchform.operators.ratings import POOL, RESULT_COLUMNS, rating_ledger, standings
+from matchform.operators.revisions import revise_ledger
 from matchform.operators.sides import SERVE_MEASURES, to_appearances
 from matchform.operators.workload import FATIGUE_DAYS, merge_spells
 from matchform.sources.schemas import RAW_MATCHES, SERVE_COLUMNS

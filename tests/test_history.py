@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from matchform.operators.cleaning import usable_matches
+from matchform.operators.ratings import with_surface_ratings
+from matchform.operators.revisions import BY_SURFACE, revise_ledger
 from matchform.operators.sides import orient, pairs, with_side_differences
 from matchform.plans import history, matches, ratings
 from matchform.session import TASK_ROWS, small_table
-from tests.building import result, write_tables
-from tests.comparing import assert_close, frame, rows
+from tests.building import as_table, result, write_tables
+from tests.comparing import assert_close, assert_same, frame, rows
 
 
 def of_player(df, *columns, player=1):
@@ -93,6 +96,22 @@ def test_the_overall_rating_stands_in_for_three_matches_on_a_surface(spark, tmp_
     assert_close(found, expected, tolerance=1e-7)
 
 
+def test_a_pool_is_rated_again_only_from_its_first_real_change(spark):
+    def usable(raw):
+        return usable_matches(spark.createDataFrame(as_table("raw_matches", raw)))
+
+    def played(at, **others):
+        return result(at, at % 3, 3 + at % 2, pool_id=at // 30, surface=["Clay", "Hard"][at // 4 % 2]) | others
+
+    loaded = [played(at) for at in range(60)]
+    corrected = [played(3, winner_name="Made Up"), played(25, surface="Grass")]
+    removed = small_table(spark, [(3,), (25,), (27,)], "match_id long")
+    revision = revise_ledger(with_surface_ratings(usable(loaded)), usable(corrected), removed, BY_SURFACE)
+    assert rows(revision.rerated.select("match_id")) == [(25,), (26,), (28,), (29,)]
+    current = [row for row in loaded if row["match_id"] not in (3, 25, 27)] + corrected
+    assert_same(revision.ledger, with_surface_ratings(usable(current)))
+
+
 def test_later_matches_change_no_earlier_rating_even_across_slices(spark, tmp_path, configure):
     raw = [result(at, at % 7, 7 + at % 5, f"2019{1 + at // 20:02d}01") for at in range(200)]
     early = rows(ratings.global_ratings(spark, write_tables(tmp_path / "early", raw_matches=raw[:120])))
