@@ -87,26 +87,15 @@ class Blocks:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
-    @property
-    def most_blocks(self) -> int:
-        """The number of blocks of the largest key."""
-        return max(map(len, self.spans), default=1)
-
     def tag(self, df: DataFrame) -> DataFrame:
-        """Add each row's block, unless it has one."""
-        return df if BLOCK in df.columns else self._search(df, _struct(self.order))
-
-    def of_cut_keys(self, df: DataFrame) -> DataFrame:
-        """The rows of any table with the key columns whose key has several blocks."""
-        nowhere = f"get({array_of([], self.place_type.simpleString())}, 0).at"
-        return self._search(df, nowhere).where(f"{BLOCK} != {_UNCUT}").drop(BLOCK)
-
-    def _search(self, df: DataFrame, at: str) -> DataFrame:
-        """Binary search for the last start at or before each row, as one compiled comparison per step."""
+        """Add each row's block, unless it has one: a binary search for the last start at or before the row."""
+        if BLOCK in df.columns:
+            return df
         columns, kind = list(map(quoted, df.columns)), self.place_type.simpleString()
         block = str(_UNCUT)
         if self.starts:
-            df = df.selectExpr("*", f"struct({_struct(self.keys)} AS key, {at} AS at) AS _place", "0 AS _passed")
+            place = f"struct({_struct(self.keys)} AS key, {_struct(self.order)} AS at)"
+            df = df.selectExpr("*", f"{place} AS _place", "0 AS _passed")
             for power in reversed(range(len(self.starts).bit_length())):
                 pivots = array_of(self.starts[(1 << power) - 1 :: 2 << power], kind)
                 df = df.withColumn("_passed", F.expr(f"2 * _passed + if(get({pivots}, _passed) <= _place, 1, 0)"))
@@ -114,10 +103,12 @@ class Blocks:
         # Filters are not pushed through a generator. Pushed through the steps, they would double in size with each.
         return df.selectExpr(*columns, f"explode(array({block})) AS {BLOCK}")
 
-    def numbered(self, df: DataFrame, name: str) -> DataFrame:
-        """Add how many blocks of the row's key come before its own."""
-        numbers = [block - span.start for span in self.spans for block in span]
-        return self.tag(df).withColumn(name, F.expr(f"coalesce({_per_block(numbers, 'int')}, 0)")).drop(BLOCK)
+    def separate(self, df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of uncut keys, and those of cut keys with their block's number within the key as ``name``."""
+        tagged = self.tag(df)
+        number = F.expr(_per_block([block - span.start for span in self.spans for block in span], "int"))
+        cut = tagged.where(f"{BLOCK} != {_UNCUT}").withColumn(name, number)
+        return tagged.where(f"{BLOCK} = {_UNCUT}").drop(BLOCK), cut.drop(BLOCK)
 
     def running_totals(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Add, for each named value, its sum up to and including the row, and as ``<name>_total`` the key's sum.

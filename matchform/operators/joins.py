@@ -18,13 +18,22 @@ _SALT = "_salt"
 _MIN_VISIT_ROWS = 1_000
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute the narrow table ``df`` and mark it for broadcast only if its counted size allows.
+def _is_small(df: DataFrame) -> bool:
+    return df.count() <= BROADCAST_ROWS.of(df.sparkSession)
 
-    A larger one is shuffled afresh by the join, which lets adaptive execution split skewed partitions.
-    """
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute the narrow table ``df``, and mark it for broadcast only if its counted size allows."""
     df = materialize(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS.of(df.sparkSession) else df.hint("rebalance")
+    return F.broadcast(df) if _is_small(df) else df.hint("merge")
+
+
+def lookup_in(table: DataFrame, key: str, row_id: str) -> Callable[[DataFrame], DataFrame]:
+    """A left join to ``table``, which has one narrow row per ``key``: by broadcast if it is small, else salted."""
+    table = materialize(table)
+    if _is_small(table):
+        return lambda rows: rows.join(F.broadcast(table), key, "left")
+    return lambda rows: with_group_values(rows, [key], row_id, [], lambda groups: groups.join(table, key))
 
 
 def with_group_values(

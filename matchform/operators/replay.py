@@ -4,8 +4,8 @@ No window can express this, because a player's next value depends on the opponen
 state (rating pools, tournaments) are shuffled apart and sorted by Spark, and each task streams its matches past a small
 rule, holding only the players of the current group.
 
-A group too large for one task is cut into consecutive slices. The first slices of all groups run together, then all
-second slices, and so on; player states pass between them as a table. Every slice's result is written to the shared
+A group too large for one task is cut into consecutive slices. The first slices of all such groups run together, then
+the second ones, and so on; player states pass between them as a table. Every slice's result is written to the shared
 folder, so a lost executor costs one slice, and no task is ever given a whole large group.
 """
 
@@ -121,39 +121,46 @@ class Replay:
             fields = ", ".join(StructType.fromDDL(self.rule.state).names)
             start = start.selectExpr(self.group, "player_id AS winner_id", f"struct({fields}) AS {_STATE}")
         spark, n_rows = matches.sparkSession, matches.count() if n_rows is None else n_rows
-        slices = Blocks.plan(matches, [self.group], self.order, n_rows, TASK_ROWS.of(spark))
+        blocks = Blocks.plan(matches, [self.group], self.order, n_rows, TASK_ROWS.of(spark))
         n_tasks = task_count(spark, n_rows, _MIN_TASK_ROWS, max(TASK_ROWS.of(spark), _MIN_TASK_ROWS))
-        if slices.most_blocks == 1:
-            return self._play(matches, start, n_tasks, matches=not want_states, states=want_states)
-        results = self._play_slices(matches, start, slices, n_tasks, keep_matches=not want_states)
-        if not want_states:
-            return results.where(f"{_STATE} IS NULL").drop("slice")
-        states = results.where(f"{_STATE} IS NOT NULL")
-        return states.groupBy(self.group, "winner_id").agg(F.max_by(_STATE, "slice").alias(_STATE))
+        whole, sliced = blocks.separate(matches, "slice") if blocks.spans else (matches, None)
+        played = self._play(whole, start, n_tasks, matches=not want_states, states=want_states)
+        if sliced is None:
+            return played
+        results = self._play_slices(sliced, start, list(map(len, blocks.spans)), keep_matches=not want_states)
+        if want_states:
+            latest = results.groupBy(self.group, "winner_id").agg(F.max_by(_STATE, "slice").alias(_STATE))
+            return played.select(*latest.columns).unionByName(latest)
+        return played.unionByName(results.where(f"{_STATE} IS NULL").drop("slice"))
 
     def _play_slices(
-        self, rows: DataFrame, start: DataFrame | None, slices: Blocks, n_tasks: int, keep_matches: bool
+        self, rows: DataFrame, start: DataFrame | None, slices_per_group: Sequence[int], keep_matches: bool
     ) -> DataFrame:
         spark, player = rows.sparkSession, [self.group, "winner_id"]
         folder = new_folder(spark, "replay")
-        slices.numbered(rows, "slice").hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder}/in")
-        carried = start
-        for number in range(slices.most_blocks):
-            part = spark.read.schema(rows.schema).parquet(f"{folder}/in/slice={number}")
-            played = self._play(part, carried, n_tasks, matches=keep_matches, states=True)
+        rows.repartition(sum(slices_per_group), self.group, "slice").write.partitionBy("slice").parquet(f"{folder}/in")
+        carried = None if start is None else materialize(self._of_players_in(rows, start))
+        for number in range(max(slices_per_group)):
+            part = spark.read.schema(rows.drop("slice").schema).parquet(f"{folder}/in/slice={number}")
+            n_groups = sum(count > number for count in slices_per_group)
+            played = self._play(part, carried, 2 * n_groups, matches=keep_matches, states=True)
             played.write.parquet(f"{folder}/out/slice={number}")
-            if n_tasks := sum(len(span) > number + 1 for span in slices.spans):
+            if number + 1 < max(slices_per_group):
                 fresh = spark.read.schema(played.schema).parquet(f"{folder}/out/slice={number}")
                 fresh = fresh.where(f"{_STATE} IS NOT NULL").select(*player, _STATE)
-                carried = fresh if carried is None else fresh.unionByName(carried.join(fresh, player, "left_anti"))
-                carried = materialize(slices.of_cut_keys(carried))
+                if carried is not None:
+                    fresh = materialize(fresh.unionByName(carried.join(fresh, player, "left_anti")).hint("rebalance"))
+                carried = fresh
         return spark.read.parquet(f"{folder}/out")
 
+    def _of_players_in(self, rows: DataFrame, states: DataFrame) -> DataFrame:
+        present = rows.selectExpr(self.group, "explode(array(winner_id, loser_id)) AS winner_id").distinct()
+        return states.join(present, present.columns, "left_semi")
+
     def _play(self, rows: DataFrame, start: DataFrame | None, n_tasks: int, matches: bool, states: bool) -> DataFrame:
         events = rows.withColumn(_STATE, F.lit(None).cast(StructType.fromDDL(self.rule.state)))
         if start is not None:
-            present = rows.selectExpr(self.group, "explode(array(winner_id, loser_id)) AS winner_id").distinct()
-            events = events.unionByName(start.join(present, present.columns, "left_semi"), allowMissingColumns=True)
+            events = events.unionByName(self._of_players_in(rows, start), allowMissingColumns=True)
         schema = StructType([*events.schema, *StructType.fromDDL(self.rule.writes)]).toNullable()
         task = partial(
             _play_partition,

@@ -14,7 +14,7 @@ from matchform.models.search import Candidate
 from matchform.models.training import TrainingSet
 from matchform.models.trees.forest import fit_tree
 from matchform.models.trees.nodes import Growth
-from matchform.models.trees.pruning import pruning_path
+from matchform.models.trees.pruning import PrunedTreeSearch, pruning_path
 from matchform.models.trees.tuning import FOREST_CANDIDATES, search_forest
 from matchform.operators.splits import Split, with_stratified_folds
 from matchform.plans.classification import N_FOLDS, folded
@@ -86,6 +86,12 @@ def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
         return pruning_path(training)
 
 
+def pruning_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate a fully grown tree at every pruning strength of its path, to show where it stops overfitting."""
+    with folded(load_model_table(spark, data_dir)) as training:
+        return PrunedTreeSearch(training).table()
+
+
 def approx_nearest_matches(spark: SparkSession, data_dir: str, *, k: int = 25, reach: float = 0.6) -> DataFrame:
     """Find nearly all of the ``k`` most similar training matches of every test match, visiting only nearby cells."""
     split = load_model_table(spark, data_dir)

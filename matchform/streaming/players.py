@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchform.functions.parsing import parse_decimal
 from matchform.operators.cleaning import RESULT_ORDER, usable_matches
 from matchform.operators.form import ServeForm
-from matchform.operators.joins import broadcast_if_small
+from matchform.operators.joins import lookup_in
 from matchform.operators.ratings import POOL, RESULT_COLUMNS, rating_ledger, standings
 from matchform.operators.revisions import revise_ledger
 from matchform.operators.sides import SERVE_MEASURES, to_appearances
@@ -108,7 +108,9 @@ def stream_ratings(spark: SparkSession, data_dir: str, output: str | None = None
         if not ledger.has_reached(batch_id):
             rated = revise_ledger(ledger.read(), batch).rerated if ledger.exists() else rating_ledger(batch)
             ledger.upsert(rated, progress=batch_id)
-        return standings(ledger.read().join(broadcast_if_small(batch.select(POOL).distinct()), POOL, "left_semi"))
+        with_news = lookup_in(batch.groupBy(POOL).agg(F.min("tourney_date").alias("changed_from")), POOL, "match_id")
+        touched_pools = with_news(ledger.read()).where("changed_from IS NOT NULL")
+        return standings(touched_pools, by=["changed_from"]).where("last_date >= changed_from").drop("changed_from")
 
     matches = usable_matches(stream.read(RAW_MATCHES)).select(*RESULT_COLUMNS)
     return stream.apply(stream.results.table("ratings", key=[POOL, "player_id"]), matches, update)

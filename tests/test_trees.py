@@ -119,6 +119,11 @@ def test_pruning_is_cross_validated_at_every_price(spark, lattice):
     assert model.node_table().where("feature IS NULL").count() == len(final.leaves())
 
 
+def test_the_validation_curve_covers_the_path_but_for_its_last_price(spark, crowded_dir):
+    path = frame(tuning.tree_pruning_path(spark, crowded_dir))
+    assert list(frame(tuning.pruning_validation_curve(spark, crowded_dir)).alpha) == sorted(set(path.alpha[:-1]))
+
+
 @pytest.mark.usefixtures("any_cell_size")
 def test_the_node_table_counts_exactly_the_rows_that_reach_each_node(spark, medium_dir):
     reaching = {1: model_table(medium_dir)[0]}
