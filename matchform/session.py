@@ -27,7 +27,7 @@ _SESSION_DEFAULTS = {
     # Jobs run many short queries, and these three cut the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "500",
 }
 
 
