@@ -93,6 +93,7 @@ def fit_discriminant(
 
 
 def search_discriminant(training: TrainingSet, candidates: Sequence[Candidate] = DISCRIMINANT_CANDIDATES) -> Search:
+    """Cross-validate estimates of the shared covariance."""
     folds = range(training.n_folds)
     fits = {held_out: class_moments(training, held_out) for held_out in (*folds, NO_FOLD)}
     covariances = [candidate["covariance"] for candidate in candidates]
@@ -133,6 +134,7 @@ def fit_naive_bayes(classes: Classes, smoothing: float) -> ColumnClassifier:
 
 
 def search_naive_bayes(training: TrainingSet, candidates: Sequence[Candidate] = NAIVE_BAYES_CANDIDATES) -> Search:
+    """Cross-validate amounts of variance smoothing."""
     smoothings = np.array([candidate["smoothing"] for candidate in candidates])
     fits = (class_moments(training, fold) for fold in range(training.n_folds))
     hits = _held_out_hits(training, [partial(_naive_bayes_log_odds, classes, smoothings) for classes in fits])

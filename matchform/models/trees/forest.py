@@ -143,6 +143,7 @@ class Forest:
 def fit_tree(
     training: TrainingSet, growth: Growth, seed: int = DEFAULT_SEED, thresholds: Sequence[np.ndarray] | None = None
 ) -> Forest:
+    """Grow one tree on all training rows."""
     return Forest.grow(training, grow_trunks(training, thresholds or fit_thresholds(training), [Bundle(growth, seed)]))
 
 
@@ -153,6 +154,7 @@ def fit_forest(
     seed: int = DEFAULT_SEED,
     thresholds: Sequence[np.ndarray] | None = None,
 ) -> Forest:
+    """Grow ``n_trees`` trees, each on its own bootstrap of the training rows."""
     bundles = [
         Bundle(growth, seed + first, n_trees=min(TREES_PER_TRUNK, n_trees - first), bootstrap=True)
         for first in range(0, n_trees, TREES_PER_TRUNK)

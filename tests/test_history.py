@@ -1,9 +1,12 @@
 """Cleaning, histories and ratings on cases that were worked out by hand."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from matchform.operators.cleaning import usable_matches
+from matchform.operators.history import Timeline, inactivity_flag, trailing_sum
 from matchform.operators.ratings import with_surface_ratings
 from matchform.operators.revisions import BY_SURFACE, revise_ledger
 from matchform.operators.sides import orient, pairs, with_side_differences
@@ -70,6 +73,16 @@ def test_a_player_with_a_bye_waits_for_the_opponent(spark, tmp_path, name, days)
     assert (list(dated.depth), [day.day for day in dated.pseudo_date]) == ([0, 1, 2], days)
 
 
+def test_a_timeline_serves_any_keys_and_columns(spark):
+    played = [("Madeup FC", date(2020, 1, day), day, km) for day, km in ((1, 5), (8, 7), (14, 1), (16, 2))]
+    games = small_table(spark, played, "team string, day date, game_id int, km int")
+    by_team = Timeline(keys=["team"], order=["day", "game_id"])
+    features = {"travel_14d": trailing_sum("km", 14), "rested": inactivity_flag(6)}
+    known = by_team.before_events(games, features)
+    assert rows(known.select("game_id", *features)) == [(1, 0, 1), (8, 5, 1), (14, 12, 0), (16, 8, 0)]
+    assert_same(by_team.as_of(games, "game_id", games, features), known)
+
+
 def test_a_rivalry_remembers_ten_meetings(spark, tmp_path):
     raw = [result(at, *((1, 2) if at < 2 else (2, 1))) for at in range(13)]
     rates = of_player(history.head_to_head(spark, write_tables(tmp_path, raw_matches=raw)), "h2h_win_pct")[:, 0]
