@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -59,6 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     chosen = parser.parse_args(arguments)
     job, options = known[chosen.job], dict(chosen.set)
     stores_itself = "output" in inspect.signature(job).parameters
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("matchform").setLevel(logging.INFO)
     spark = get_session()
     result = job(spark, chosen.input, *([chosen.output] if stores_itself else []), **options)
     if chosen.output and not stores_itself:

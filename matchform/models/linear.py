@@ -6,6 +6,7 @@ corrected by BFGS updates, so a well-posed problem settles in about ten passes a
 
 from __future__ import annotations
 
+import logging
 import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from matchform.functions.literals import linear_combination
 from matchform.models.training import NO_FOLD, Batch, TrainingSet
 from matchform.session import small_table
 
+_log = logging.getLogger(__name__)
+
 Basis = Callable[[Batch], np.ndarray]
 """Maps a batch to the features that a linear model weighs."""
 
@@ -169,6 +172,7 @@ def minimize(
                 groups.setdefault(descent.problem.basis, []).append(descent)
         if not groups:
             break
+        _log.info("%d of %d linear fits are still improving", sum(map(len, groups.values())), len(descents))
         trials = [
             (bases[at], np.array([own.trial for own in group]), np.array([own.problem.held_out for own in group]))
             for at, group in groups.items()

@@ -10,6 +10,7 @@ starts at the cells, since it hardly moves the splits of larger nodes.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from matchform.models.training import NO_FOLD, TrainingSet, in_batches
 from matchform.models.trees.nodes import LEAF, MAX_DRAWS, N_BINS, Growth, Nodes, children_of, grow, to_bins
 from matchform.session import Setting, parallelism
 
+_log = logging.getLogger(__name__)
+
 CELL_ROWS = Setting("spark.matchform.treeCellRows", 65_536)
 # Cells grow beyond the setting rather than become more than this many, which bounds the trunks that tasks are sent.
 MAX_CELLS = 1_000_000
@@ -149,6 +152,7 @@ def grow_trunks(training: TrainingSet, thresholds: Sequence[np.ndarray], bundles
             is_open[own] = bundle.growth.may_split(nodes.depth[own], nodes.tally[own])
         if not is_open.any():
             return trunks
+        _log.info("splitting %d large nodes at depth %d", is_open.sum(), len(levels) - 1)
         chosen = (
             training.rows.mapInArrow(partial(_count_bins, trunks, is_open), "slot long, count long")
             .groupBy("slot")

@@ -91,10 +91,15 @@ class Timeline:
             (part.withColumn("_role", F.lit(role)) for role, part in parts.items()),
         )
         # Features over events come first, since their sort also serves those over days.
-        for name, feature in sorted(features.items(), key=lambda item: (bool(item[1].summed), bool(item[1].by_season))):
-            rows = self._by_period(rows, feature.by_season) if feature.by_season else rows
-            rows = rows.withColumn(name, F.expr(feature.sql(self)))
-            rows = rows.where("_asks").drop("_period", "_counts", "_asks") if feature.by_season else rows
+        stages = {}
+        for name, feature in features.items():
+            stages.setdefault((feature.by_season or "", bool(feature.summed)), {})[name] = F.expr(feature.sql(self))
+        for (season, _), columns in sorted(stages.items()):
+            if season:
+                rows = self._by_period(rows, season).withColumns(columns).where("_asks")
+                rows = rows.drop("_period", "_counts", "_asks")
+            else:
+                rows = rows.withColumns(columns)
         return rows
 
     def _by_period(self, rows: DataFrame, season: str) -> DataFrame:

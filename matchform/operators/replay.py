@@ -11,6 +11,7 @@ folder, so a lost executor costs one slice, and no task is ever given a whole la
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,6 +29,8 @@ from matchform.operators.blocks import Blocks
 from matchform.operators.cleaning import RESULT_ORDER
 from matchform.session import TASK_ROWS, materialize, new_folder, task_count
 
+_log = logging.getLogger(__name__)
+
 _STATE = "_state"
 _MIN_TASK_ROWS = 10_000
 
@@ -143,6 +146,7 @@ class Replay:
         for number in range(max(slices_per_group)):
             part = spark.read.schema(rows.drop("slice").schema).parquet(f"{folder}/in/slice={number}")
             n_groups = sum(count > number for count in slices_per_group)
+            _log.info("replaying slice %d of %d, of %d groups", number + 1, max(slices_per_group), n_groups)
             played = self._play(part, carried, 2 * n_groups, matches=keep_matches, states=True)
             played.write.parquet(f"{folder}/out/slice={number}")
             if number + 1 < max(slices_per_group):

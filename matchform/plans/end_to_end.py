@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -9,24 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.models.gaussian import search_discriminant
 from matchform.models.search import predict
+from matchform.operators.preparation import Preparation
+from matchform.operators.splits import split_by_time
 from matchform.plans.classification import folded
 from matchform.plans.features import store_features
-from matchform.plans.preparation import load_model_table, load_preparation, store_model_tables
-from matchform.sources.schemas import FEATURE_ROWS, LABEL, RAW_MATCHES, REDUCED_ROWS
+from matchform.plans.preparation import store_model_tables
+from matchform.sources.schemas import FEATURE_ROWS, LABEL, RAW_MATCHES, REDUCED_ROWS, Table
 from matchform.sources.stored import Output
 from matchform.sources.tables import load
 
+_log = logging.getLogger(__name__)
+
+
+def _handed_over(results: Output, table: Table) -> DataFrame:
+    return table.check(results.table(table.name).read())
+
 
 def _build_features(data_dir: str, results: Output, stamp: int) -> None:
     store_features(load(results.spark, data_dir, RAW_MATCHES), results, stamp)
 
 
 def _prepare(data_dir: str, results: Output, stamp: int) -> None:
-    store_model_tables(load_preparation(results.spark, results.location), results, stamp)
+    store_model_tables(Preparation(_handed_over(results, FEATURE_ROWS)), results, stamp)
 
 
 def _predict(data_dir: str, results: Output, stamp: int) -> None:
-    split = load_model_table(results.spark, results.location)
+    split = split_by_time(_handed_over(results, REDUCED_ROWS))
     with folded(split) as training:
         scored = predict(search_discriminant(training).best_model, split.test)
     players = results.table(FEATURE_ROWS.name).read().select("match_id", "playera_id", "playerb_id")
@@ -63,6 +72,7 @@ def predict_winners_from_raw(
     for name, (product, run) in STAGES.items():
         table = results.table(product)
         if name == stage or (stage is None and table.progress() != input_version):
+            _log.info("running stage %s into %s", name, results.location)
             run(data_dir, results, input_version)
         if name == stage:
             break

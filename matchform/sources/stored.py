@@ -65,8 +65,9 @@ class Versions:
 class StoredTable:
     """A Parquet table that is replaced as a whole or updated by key.
 
-    An update writes only the changed rows, and readers lay them over the last full version. ``progress`` records how
-    far a loader has come (a year, a micro-batch) in the same atomic step as the rows, so a repeated load can tell.
+    An update writes only the changed rows, and readers, which need not be told the key, lay them over the last full
+    version. ``progress`` records how far a loader has come (a year, a micro-batch) in the same atomic step as the rows,
+    so a repeated load can tell.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
@@ -100,7 +101,7 @@ class StoredTable:
         self._schema = rows.schema
         if not change_sets:
             return rows
-        key = self.key or [field.name for field in rows.schema if field.metadata.get("key")]
+        key = self.key or self.spark.read.parquet(change_sets[-1]).schema["_version"].metadata["key"]
         layout = StructType(list(rows.schema)).add("_version", "long").add("_deleted", "boolean")
         changes = self.spark.read.schema(layout).parquet(*change_sets)
         recency = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
@@ -109,8 +110,6 @@ class StoredTable:
         return latest.drop("_recency", "_version", "_deleted").unionByName(kept)
 
     def replace(self, rows: DataFrame, progress: int | None = None) -> None:
-        for name in self.key:
-            rows = rows.withMetadata(name, {"key": True})
         marking_writer(rows).parquet(self.versions.following(progress=progress).path)
         self._schema = rows.schema
 
@@ -127,7 +126,8 @@ class StoredTable:
             removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         version = self.versions.following(is_full=False, progress=progress)
-        marking_writer(changes.withColumn("_version", F.lit(version.number).cast("long"))).parquet(version.path)
+        number = F.lit(version.number).cast("long").alias("_version", metadata={"key": self.key})
+        marking_writer(changes.select("*", number)).parquet(version.path)
         if len(current) >= MAX_CHANGE_SETS:
             self.replace(self.read(), progress)
 

@@ -94,6 +94,7 @@ def test_validation_stores_every_row_exactly_once(spark, crowded_dir, tmp_path):
 def test_updates_replace_all_rows_of_a_key_and_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_module, "MAX_CHANGE_SETS", 3)
     path, expected = str(tmp_path / "odd [name]"), {}
+    StoredTable(spark, path).replace(spark.createDataFrame([], "id long, letter string"))
     table = StoredTable(spark, path, key=["id"])
     updates = [({1: "ab", 2: "c"}, []), ({1: "d"}, [2]), ({2: "ef"}, [9]), ({3: "g"}, [1]), ({}, [3])]
     for step, (written, deleted) in enumerate(updates):
@@ -104,7 +105,7 @@ def test_updates_replace_all_rows_of_a_key_and_survive_compaction(spark, tmp_pat
         reopened = StoredTable(spark, path).read()
         assert rows(reopened) == [(key, letter) for key in sorted(expected) for letter in expected[key]]
         assert table.has_reached(step) and not table.has_reached(step + 1)
-    assert (len(table.versions.current()), len(table.versions.superseded())) == (2, 4)
+    assert (len(table.versions.current()), len(table.versions.superseded())) == (3, 4)
 
 
 def test_an_unfinished_write_is_invisible(spark, tmp_path, crash_while_writing):
