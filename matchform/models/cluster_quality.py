@@ -150,6 +150,7 @@ def silhouette(
         return np.array([assignment.total(clusters), assignment.total(clusters, radii)])
 
     sizes, summed_radii = rows.total(extent)
+    # Wanting twice a cluster's size makes every row's chance 1, which is the exact case.
     wanted = 2 * sizes if n_peers is None else np.maximum(n_peers * sizes / rows.n_rows, min_peers_per_cluster)
 
     def choose_peers(batch: Batch) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -8,12 +8,13 @@ import numpy as np
 
 METRICS = ("euclidean", "manhattan")
 _UNDIVIDED = -1
+_ROUNDING = 1e-12
 _PAIRS_AT_ONCE = 8_192
 
 
 def _summed_differences(rows: np.ndarray, others: np.ndarray, term: np.ufunc) -> np.ndarray:
     """Adding feature by feature gives equal rows exactly equal distances, which a matrix product would not."""
-    total, difference = np.zeros((2, len(rows), len(others)))
+    total, difference = np.zeros((2, len(rows), len(others)), rows.dtype)
     for own, other in zip(rows.T, np.ascontiguousarray(others.T)):
         total += term(np.subtract(own[:, None], other, out=difference), out=difference)
     return total
@@ -29,6 +30,30 @@ def distances(rows: np.ndarray, others: np.ndarray, metric: str = "euclidean") -
     return np.sqrt(squared_distances(rows, others))
 
 
+def _may_be_within(rows: np.ndarray, radii: np.ndarray, others: np.ndarray, metric: str) -> np.ndarray:
+    """A cheap test of all pairs, by a matrix product or on a coarse grid, that errs only towards true."""
+    rows, others = rows - others[:1], others - others[:1]
+    if metric == "manhattan":
+        extent = max(abs(rows).max(initial=0), abs(others).max(initial=0)) or 1.0
+        step = 2 * extent / (np.iinfo(np.int16).max // rows.shape[1] - 1)
+        steps_apart = distances(*(np.rint(x / step).astype(np.int16) for x in (rows, others)), metric)
+        allowed = np.minimum(radii / step + rows.shape[1] + 1, np.iinfo(np.int16).max).astype(np.int16)
+        return steps_apart <= allowed[:, None]
+    own_squares, other_squares = ((x * x).sum(axis=1) * (1 - _ROUNDING) for x in (rows, others))
+    return (-2 * rows) @ others.T + other_squares <= (radii**2 - own_squares)[:, None]
+
+
+def pairs_within(
+    rows: np.ndarray, radii: np.ndarray, others: np.ndarray, metric: str
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row, other row and exact distance for which the distance is at most the row's radius."""
+    row, other = np.divmod(np.flatnonzero(_may_be_within(rows, radii, others, metric)), len(others))
+    gaps = rows.T.take(row, axis=1) - others.T.take(other, axis=1)
+    apart = sum(abs(gaps)) if metric == "manhattan" else np.sqrt(sum(gaps * gaps))
+    is_within = np.flatnonzero(apart <= radii[row])
+    return row[is_within], other[is_within], apart[is_within]
+
+
 def _even_cut(points: np.ndarray, min_side: int) -> tuple[int, float] | None:
     """A feature of wide spread and a value near its median that leaves ``min_side`` points on either side."""
     for feature in np.argsort(-points.var(axis=0), kind="stable"):
@@ -80,7 +105,7 @@ class Boxes(NamedTuple):
                 pending += zip(np.array_split(row, 2), np.array_split(box, 2))
                 continue
             gap = np.maximum(np.maximum(self.low[box] - rows[row], rows[row] - self.high[box]), 0.0)
-            is_near = np.linalg.norm(gap, 1 if metric == "manhattan" else 2, axis=1) <= radii[row] * (1 + 1e-12)
+            is_near = np.linalg.norm(gap, 1 if metric == "manhattan" else 2, axis=1) <= radii[row] * (1 + _ROUNDING)
             is_final = self.feature[box] == _UNDIVIDED
             found.append((row[is_near & is_final], box[is_near & is_final]))
             row, lower = row[is_near & ~is_final], self.lower_half[box[is_near & ~is_final]]

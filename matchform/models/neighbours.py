@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchform.functions.hashing import uniform
-from matchform.models.geometry import METRICS, Boxes, distances
+from matchform.models.geometry import METRICS, Boxes, distances, pairs_within
 from matchform.models.search import Candidate, Search, grid
 from matchform.models.training import NO_FOLD, TrainingSet, as_matrix
 from matchform.operators.joins import probe_cells
@@ -26,59 +27,68 @@ from matchform.session import Setting, concurrently, materialize
 # The distance, the number of neighbours, and whether nearer ones weigh more.
 CANDIDATES = grid(metric=["euclidean", "manhattan"], k=range(1, 26, 2), weighting=["uniform", "distance"])
 
-CELL_ROWS = Setting("spark.matchform.neighbourCellRows", 2_048)
+CELL_ROWS = Setting("spark.matchform.neighbourCellRows", 8_192)
 # Cells grow beyond the setting rather than become more than this many, which bounds the sample that places them.
 MAX_CELLS = 100_000
 _SAMPLED_PER_CELL = 40
 _TILE_ROWS = 512
-_QUERIES_AT_ONCE = 64
+_QUERIES_AT_ONCE = 256
+
+
+class _Pairs(NamedTuple):
+    query: np.ndarray
+    point: np.ndarray
+    distance: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> _Pairs:
+        return _Pairs(*(part[chosen] for part in self))
+
+    def kth_distances(self, k: int, n_queries: int) -> np.ndarray:
+        """Each query's k-th smallest distance; infinite if it has fewer pairs."""
+        nearest_first, counts = self.distance.argsort(), np.bincount(self.query, minlength=n_queries)
+        ranks = np.sort(self.query[nearest_first] * len(self.query) + np.arange(len(self.query)))
+        kth = np.full(n_queries, np.inf)
+        kth_ranks = ranks[(counts.cumsum() - counts + k - 1)[counts >= k]] % len(self.query)
+        kth[counts >= k] = self.distance[nearest_first[kth_ranks]]
+        return kth
 
 
 class _CellSearch:
     """One cell's rows, cut into tiles in the same way that the table is cut into cells, and the queries sent to it."""
 
-    def __init__(self, points: pa.Table, queries: pa.Table, features: Sequence[str], metric: str, k: int):
+    def __init__(self, cell: pa.Table, queries: pa.Table, features: Sequence[str], metric: str, k: int):
         self.metric, self.k = metric, k
-        self.points, self.queries = (as_matrix(rows.select(features).columns) for rows in (points, queries))
-        self.point_folds, self.query_folds = points["fold"].to_numpy(), queries["fold"].to_numpy()
+        self.points, self.queries = (as_matrix(rows.select(features).columns) for rows in (cell, queries))
+        self.point_folds, self.query_folds = cell["fold"].to_numpy(), queries["fold"].to_numpy()
         self.tiles = Boxes.around(self.points, max(_TILE_ROWS, 8 * k))
-        self.tile_of_point = self.tiles.containing(self.points)
+        self.members = dict(_grouped(np.arange(len(self.points)), self.tiles.containing(self.points)))
 
-    def _measure(self, asking: np.ndarray, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Queries, the points of a tile they ask about, and their distances: infinite within one fold."""
-        members = dict(_grouped(np.arange(len(self.points)), self.tile_of_point))
+    def _meetings(self, asking: np.ndarray, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few queries at a time, with the points of a tile that they ask about."""
         for tile, own in _grouped(asking, tiles):
-            inside = members.get(tile, own[:0])
             for start in range(0, len(own), _QUERIES_AT_ONCE):
-                some = own[start : start + _QUERIES_AT_ONCE]
-                apart = distances(self.queries[some], self.points[inside], self.metric)
-                apart[self.query_folds[some, None] == self.point_folds[inside]] = np.inf
-                yield some, inside, apart
-
-    def _kth(self, apart: np.ndarray) -> np.ndarray | float:
-        return np.partition(apart, self.k - 1, axis=1)[:, self.k - 1] if apart.shape[1] >= self.k else np.inf
+                yield own[start : start + _QUERIES_AT_ONCE], self.members[tile]
 
     def radii(self) -> np.ndarray:
-        """For each query, a distance within which it has k neighbours."""
-        radii = np.empty(len(self.queries))
-        for some, _, apart in self._measure(np.arange(len(radii)), self.tiles.containing(self.queries)):
-            radii[some] = self._kth(apart)
-        query, _, distance = self.pairs(radii)
-        ranked = np.lexsort((distance, query))
-        found, first, count = np.unique(query[ranked], return_index=True, return_counts=True)
-        radii[found[count >= self.k]] = distance[ranked[first[count >= self.k] + self.k - 1]]
-        return radii
-
-    def pairs(self, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Queries, points and distances that include each query's k nearest points within its radius."""
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for some, inside, apart in self._measure(*self.tiles.within(self.queries, radii, self.metric)):
-            limit = np.minimum(radii[some], np.finfo(float).max)
-            crowded = np.count_nonzero(apart <= limit[:, None], axis=1) > self.k
-            limit[crowded] = self._kth(apart[crowded])
-            query, point = np.nonzero(apart <= limit[:, None])
-            found.append((some[query], inside[point], apart[query, point]))
-        return tuple(map(np.concatenate, zip(*found)))
+        """For each query, the distance of its k-th neighbour within this cell; infinite if there are fewer."""
+        radii = np.full(len(self.queries), np.inf)
+        for some, inside in self._meetings(np.arange(len(radii)), self.tiles.containing(self.queries)):
+            if len(inside) >= self.k:
+                apart = distances(self.queries[some], self.points[inside], self.metric)
+                apart[self.query_folds[some, None] == self.point_folds[inside]] = np.inf
+                radii[some] = np.partition(apart, self.k - 1, axis=1)[:, self.k - 1]
+        return self.pairs(radii).kth_distances(self.k, len(radii))
+
+    def pairs(self, radii: np.ndarray) -> _Pairs:
+        """From every tile, each query's k nearest points of other folds within its radius, and any tied with them."""
+        found = [_Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for some, inside in self._meetings(*self.tiles.within(self.queries, radii, self.metric)):
+            near = _Pairs(*pairs_within(self.queries[some], radii[some], self.points[inside], self.metric))
+            near = near.take(self.query_folds[some[near.query]] != self.point_folds[inside[near.point]])
+            if np.bincount(near.query, minlength=1).max() > self.k:
+                near = near.take(near.distance <= near.kth_distances(self.k, len(some))[near.query])
+            found.append(_Pairs(some[near.query], inside[near.point], near.distance))
+        return _Pairs(*map(np.concatenate, zip(*found)))
 
 
 def _grouped(values: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

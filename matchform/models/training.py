@@ -122,7 +122,8 @@ class TrainingSet:
     """Rows with complete ``features``, cached for repeated passes while the ``with`` block lasts.
 
     With a 0/1 ``label``, rows are also dealt into stratified folds. Partitions are filled by a hash of the key and
-    sorted by it, so they are even in size and a lost one is rebuilt exactly.
+    sorted by it, so they are even in size and a lost one is rebuilt exactly. For just a pass or two that is not worth
+    a shuffle, and ``in_place`` leaves the rows where the scan puts them.
     """
 
     def __init__(
@@ -133,6 +134,7 @@ class TrainingSet:
         n_folds: int = 1,
         key: str = "match_id",
         n_rows: int | None = None,
+        in_place: bool = False,
     ):
         self.spark, self.features, self.key, self.n_folds = rows.sparkSession, tuple(features), key, n_folds
         self.n_rows = rows.count() if n_rows is None else n_rows
@@ -140,15 +142,18 @@ class TrainingSet:
             raise ValueError("there are no training rows")
         if n_folds > 1:
             rows = with_stratified_folds(rows.select(key, label, *features), label, n_folds, key, n_rows=self.n_rows)
-        self.n_partitions = task_count(self.spark, self.n_rows, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
         about = [
             F.col(key).alias("id"),
             (F.col("fold") if n_folds > 1 else F.lit(0)).alias("fold"),
             (F.col(label) if label else F.lit(0)).alias("label"),
             uniform(key).alias("draw"),
         ]
-        spread = rows.select(*about, *features).repartition(self.n_partitions, "id")
-        self.rows = spread.sortWithinPartitions("id")
+        self.rows = rows.select(*about, *features)
+        if in_place:
+            self.n_partitions = self.rows.rdd.getNumPartitions()
+        else:
+            self.n_partitions = task_count(self.spark, self.n_rows, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
+            self.rows = self.rows.repartition(self.n_partitions, "id").sortWithinPartitions("id")
 
     def __enter__(self) -> TrainingSet:
         self.rows.persist()

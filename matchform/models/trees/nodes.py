@@ -152,6 +152,8 @@ def _best_splits(
     keys |= members.node.astype(kind) << 16 | members.draws
     keys.sort(axis=1)
 
+    # The cost of cutting behind each row, from the draws to its left and right within its node. No cut may leave a
+    # side too small or divide a bin.
     sizes, ends = tally[:, 0], tally.cumsum(axis=0, dtype=np.int32).T
     starts = ends - tally.T
     before, through = np.repeat(starts, sizes, axis=1), np.repeat(ends, sizes, axis=1)
@@ -162,6 +164,7 @@ def _best_splits(
     cost += _FORBIDDEN * (np.minimum(position - before[0], through[0] - position) < growth.min_leaf)
     cost[:, :-1] += _FORBIDDEN * (keys[:, :-1] ^ keys[:, 1:] < N_BINS)
 
+    # Each node's first cheapest cut, placed midway between the bins on either side.
     lowest = cost.min(axis=0)
     best = np.minimum.reduceat(lowest, starts[0])
     ties = np.flatnonzero(lowest == np.repeat(best, sizes))
@@ -193,12 +196,14 @@ def grow(
         if n_offered < n_features:
             offered = random.permuted(offered, axis=0)
         feature, cut, left_tally = _best_splits(bins, members, tally, offered[:n_offered], growth)
+        # A node whose drawn features allow no cut tries the others before it becomes a leaf.
         stuck = np.flatnonzero(feature == LEAF)
         if n_offered < n_features and len(stuck):
             feature[stuck], cut[stuck], left_tally[stuck] = _best_splits(
                 bins, members.within(stuck, len(opened)), tally[stuck], offered[n_offered:, stuck], growth
             )
         levels[-1][0][opened], levels[-1][1][opened] = feature, cut
+        # Members move to one of two places per open node; only the places under a split are nodes of the next level.
         goes_right = bins.take(members.start + feature.take(members.node)) > cut.take(members.node)
         members = members._replace(node=2 * members.node + goes_right)
         places, n_places = np.flatnonzero(np.repeat(feature != LEAF, 2)), 2 * len(opened)

@@ -71,6 +71,7 @@ class Blocks:
         cuts = []
         if n_rows > block_rows:
             sample = places.where(uniform("key", "at") < stride / block_rows)
+            # Every stride-th sampled row is a cut, provided that its key reaches a whole stride back.
             fills_a_block = f"i % {stride} = 0 AND p.key <=> get(sample, i - {stride}).key"
             chosen = sample.selectExpr("sort_array(collect_list(struct(key, at))) AS sample").selectExpr(
                 f"to_json(filter(sample, (p, i) -> {fills_a_block}))"

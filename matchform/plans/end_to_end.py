@@ -12,8 +12,8 @@ from matchform.models.gaussian import search_discriminant
 from matchform.models.search import predict
 from matchform.operators.preparation import Preparation
 from matchform.operators.splits import split_by_time
-from matchform.plans.classification import folded
 from matchform.plans.features import store_features
+from matchform.plans.model_table import folded
 from matchform.plans.preparation import store_model_tables
 from matchform.sources.schemas import FEATURE_ROWS, LABEL, RAW_MATCHES, REDUCED_ROWS, Table
 from matchform.sources.stored import Output

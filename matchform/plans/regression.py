@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchform.models.regression import LeastSquares, eliminate_backward
 from matchform.operators.splits import TIME_ORDER, Split
-from matchform.plans.preparation import load_model_table
+from matchform.plans.model_table import load_model_table
 from matchform.session import concurrently
 from matchform.sources.schemas import MODEL_FEATURES, POINTS_SHARE
 from matchform.sources.stored import Output

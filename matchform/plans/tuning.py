@@ -11,23 +11,16 @@ from matchform.models.gaussian import search_discriminant, search_naive_bayes
 from matchform.models.logistic import coefficient_path
 from matchform.models.neighbours import NeighbourIndex, search_neighbours
 from matchform.models.search import Candidate
-from matchform.models.training import TrainingSet
 from matchform.models.trees.forest import fit_tree
 from matchform.models.trees.nodes import Growth
 from matchform.models.trees.pruning import PrunedTreeSearch, pruning_path
 from matchform.models.trees.tuning import FOREST_CANDIDATES, search_forest
-from matchform.operators.splits import Split, with_stratified_folds
-from matchform.plans.classification import N_FOLDS, folded
-from matchform.plans.preparation import load_model_table
+from matchform.operators.splits import with_stratified_folds
+from matchform.plans.model_table import N_FOLDS, folded, load_model_table, unfolded
 from matchform.session import small_table
 from matchform.sources.schemas import LABEL, MODEL_FEATURES
 
 
-def unfolded(split: Split) -> TrainingSet:
-    """The training rows, for fits that need no cross-validation."""
-    return TrainingSet(split.train, MODEL_FEATURES, LABEL, n_rows=split.n_train)
-
-
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the training rows into five shuffled folds that keep the class proportions."""
     split = load_model_table(spark, data_dir)
@@ -95,5 +88,5 @@ def pruning_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_matches(spark: SparkSession, data_dir: str, *, k: int = 25, reach: float = 0.6) -> DataFrame:
     """Find nearly all of the ``k`` most similar training matches of every test match, visiting only nearby cells."""
     split = load_model_table(spark, data_dir)
-    nearest = NeighbourIndex(unfolded(split), k).nearest_to_new(split.test, reach=reach)
+    nearest = NeighbourIndex(unfolded(split, in_place=True), k).nearest_to_new(split.test, reach=reach)
     return nearest.select("match_id", "neighbour_no", "neighbour_id", "neighbour_label", "distance")

@@ -12,7 +12,7 @@ from matchform.operators.feed import latest_deliveries
 from matchform.operators.metrics import confusion_counts, with_accuracy
 from matchform.operators.moments import moments_by_class
 from matchform.plans.forecasts import distinct_forecasts
-from matchform.plans.preparation import load_model_table
+from matchform.plans.model_table import load_model_table
 from matchform.sources.schemas import FORECASTS, LABEL, MODEL_FEATURES, RAW_MATCHES, REDUCED_ROWS, RESULT_FEED
 from matchform.streaming.runner import StreamRun
 
