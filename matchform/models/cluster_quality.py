@@ -109,8 +109,11 @@ def label_agreement(rows: TrainingSet, sets: Sequence[CentreSet]) -> DataFrame:
 
 
 def _silhouette_sums(assignment: _Assignment, sizes: np.ndarray, peers: Broadcast, batch: Batch) -> np.ndarray:
-    """Per set, the summed scores of a batch. ``peers`` holds rows, and each one's weight in each cluster's mean."""
-    points, weights = peers.value
+    """Per set, the summed scores of a batch. ``peers`` holds rows with their cluster and weight in each set."""
+    points, peer_clusters, peer_weights = peers.value
+    weights = np.zeros((len(points), assignment.n_clusters))
+    np.put_along_axis(weights, peer_clusters, peer_weights, axis=1)
+    weights /= np.maximum(weights.sum(axis=0), 1.0)
     sums, clusters = np.zeros(len(assignment.sets)), assignment.clusters(batch.x).T
     for start in range(0, len(batch.x), _ROWS_AT_ONCE):
         x, own = batch.x[start : start + _ROWS_AT_ONCE], clusters[start : start + _ROWS_AT_ONCE]
@@ -153,19 +156,17 @@ def silhouette(
     # Wanting twice a cluster's size makes every row's chance 1, which is the exact case.
     wanted = 2 * sizes if n_peers is None else np.maximum(n_peers * sizes / rows.n_rows, min_peers_per_cluster)
 
-    def choose_peers(batch: Batch) -> list[tuple[np.ndarray, np.ndarray]]:
+    def choose_peers(batch: Batch) -> list[tuple[np.ndarray, ...]]:
         clusters, radii = locate(batch.x)
         remoteness = radii / np.maximum(summed_radii[clusters], np.finfo(float).tiny)
         chances = np.minimum(wanted[clusters] * (1 / sizes[clusters] + remoteness) / 2, 1.0)
-        chosen = (batch.draws < chances).any(axis=0)
-        weights = np.zeros((chosen.sum(), assignment.n_clusters))
-        np.put_along_axis(weights, clusters.T[chosen], ((batch.draws < chances) / chances).T[chosen], axis=1)
-        return [(batch.x[chosen], weights)] if chosen.any() else []
+        weights = ((batch.draws < chances) / chances).T.astype(np.float32)
+        chosen = weights.any(axis=1)
+        return [(batch.x[chosen], clusters.T[chosen].astype(np.int32), weights[chosen])] if chosen.any() else []
 
     sums = np.zeros(0)
     if sets:
-        points, weights = map(np.concatenate, zip(*rows.total(choose_peers)))
-        peers = rows.spark.sparkContext.broadcast((points, weights / np.maximum(weights.sum(axis=0), 1.0)))
+        peers = rows.spark.sparkContext.broadcast(tuple(map(np.concatenate, zip(*rows.total(choose_peers)))))
         sums = rows.total(partial(_silhouette_sums, assignment, sizes, peers))
         peers.unpersist()
     table = [

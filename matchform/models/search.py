@@ -107,11 +107,11 @@ class Search:
 
     def table(self, **parameters: str) -> DataFrame:
         """One row per candidate. ``parameters`` names the settings to show as columns, with their SQL types."""
-        rows = [
-            (at, describe(candidate), *map(candidate.get, parameters), self.accuracy[at], at == self.best, folds)
-            for at, (candidate, by_fold) in enumerate(zip(self.candidates, self.fold_accuracy))
-            for folds in [list(zip(range(len(by_fold)), self.fold_sizes, by_fold))]
-        ]
+        rows = []
+        for at, candidate in enumerate(self.candidates):
+            folds = list(zip(range(self.training.n_folds), self.fold_sizes, self.fold_accuracy[at]))
+            shown = map(candidate.get, parameters)
+            rows.append((at, describe(candidate), *shown, self.accuracy[at], at == self.best, folds))
         settings = "".join(f"{name} {kind}, " for name, kind in parameters.items())
         return small_table(
             self.training.spark,

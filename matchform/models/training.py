@@ -169,10 +169,9 @@ class TrainingSet:
             self.rows, self.n_partitions, lambda arrivals: map(summarize, in_batches(arrivals, features))
         )
 
-    def sample(self, size: int) -> np.ndarray:
-        """The features of about ``size`` repeatably drawn rows, for placing bins, cells and landmarks."""
-        drawn = self.rows.where(F.col("draw") < size / self.n_rows).toArrow().sort_by("draw")
-        return as_matrix(drawn.select(self.features).columns)
+    def sample(self, size: int) -> DataFrame:
+        """About ``size`` repeatably drawn rows, for placing bins and landmarks."""
+        return self.rows.where(F.col("draw") < size / self.n_rows)
 
     @cached_property
     def counts(self) -> np.ndarray:

@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.models.training import NO_FOLD, TrainingSet, in_batches
@@ -39,16 +39,29 @@ _TASK_WORK = 1_000_000
 
 
 def fit_thresholds(training: TrainingSet) -> list[np.ndarray]:
-    """Per feature, the values at which a node may be split: between neighbouring values at even quantiles."""
-    thresholds = []
-    for sampled in training.sample(_THRESHOLD_SAMPLE).T:
-        values, counts = np.unique(sampled, return_counts=True)
-        below = np.arange(len(values) - 1)
-        if len(values) > N_BINS:
-            ranks = len(sampled) * np.arange(1, N_BINS) / N_BINS
-            below = np.intersect1d(below, np.searchsorted(counts.cumsum(), ranks))
-        thresholds.append(values[below] / 2 + values[below + 1] / 2)
-    return thresholds
+    """Per feature, the values at which a node may be split.
+
+    They lie between neighbouring values of a sample of fixed size: between all of them if there are few, and otherwise
+    at even quantiles.
+    """
+    sampled = training.sample(_THRESHOLD_SAMPLE).select(F.posexplode(F.array(*training.features)).alias("at", "value"))
+    feature = Window.partitionBy("at")
+    ranked = (
+        sampled.groupBy("at", "value")
+        .count()
+        .withColumns(
+            {
+                "above": F.lead("value").over(feature.orderBy("value")),
+                "rank": F.sum("count").over(feature.orderBy("value")),
+                "n_rows": F.sum("count").over(feature),
+                "n_values": F.count("*").over(feature),
+            }
+        )
+    )
+    ends_a_bin = f"rank * {N_BINS} DIV n_rows > (rank - count) * {N_BINS} DIV n_rows"
+    chosen = ranked.where(f"above IS NOT NULL AND (n_values <= {N_BINS} OR {ends_a_bin})")
+    found = chosen.selectExpr("at", "value / 2 + above / 2").collect()
+    return [np.sort([threshold for own, threshold in found if own == at]) for at in range(len(training.features))]
 
 
 class Bundle(NamedTuple):

@@ -60,7 +60,8 @@ def merge_result_feed(spark: SparkSession, data_dir: str, output: str | None = N
     """Insert, replace and delete rows of the stored match table as the newest delivery of each match says.
 
     The first run copies the loaded results to ``raw_matches`` under ``output``; a merge itself writes only the
-    delivered matches. Returns the merged table with each row's ``origin``: kept, updated or inserted.
+    delivered matches. Deliveries are compared only within the feed, so it should keep the earlier ones. Returns the
+    merged table with each row's ``origin``: kept, updated or inserted.
     """
     raw, feed = load(spark, data_dir, RAW_MATCHES), load(spark, data_dir, RESULT_FEED)
     stored = Output(spark, output, "merge").table(RAW_MATCHES.name, key=["match_id"])

@@ -1,9 +1,13 @@
 """Streams end with the batch result for any order of arrival, across stops and crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from matchform.sources.stored import StoredTable
 from matchform.streaming import feeds, feeds_sql, players, players_sql
 from tests.building import as_table, delivery, result
 from tests.comparing import assert_same, rows, run_sql, stored
@@ -12,7 +16,8 @@ from tests.comparing import assert_same, rows, run_sql, stored
 def arrive(folder, name, table):
     files = folder / "in" / f"{name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, files / f"part-{len(list(files.iterdir()))}.parquet")
+    pq.write_table(table, folder / "incoming.parquet")
+    (folder / "incoming.parquet").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def shuffled_parts(source, name, count):
@@ -54,6 +59,28 @@ def test_shuffled_batches_with_a_crash_in_between(
     assert_same(run(job, spark, tmp_path), run_sql(crowded_dir, sql))
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    spells = StoredTable(spark, str(tmp_path / "out" / "spells"))
+
+    def wait_for(batch_id):
+        deadline = time.monotonic() + 300
+        while not (spells.has_reached(batch_id) or running.done() or time.monotonic() > deadline):
+            time.sleep(0.2)
+
+    arrive(tmp_path, "raw_matches", as_table("raw_matches", [result(1, 1, 2)]))
+    with ThreadPoolExecutor(1) as pool:
+        folders = str(tmp_path / "in"), str(tmp_path / "out")
+        running = pool.submit(players.stream_active_spells, spark, *folders, poll_seconds=1)
+        try:
+            wait_for(0)
+            arrive(tmp_path, "raw_matches", as_table("raw_matches", [result(2, 1, 2)]))
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows(running.result().select("player_id", "n_wins")) == [(1, 2), (2, 0)]
+
+
 def test_a_late_match_unites_two_spells(spark, tmp_path):
     for days, spells in ((["20190101", "20190501"], [(1,), (1,)]), (["20190302"], [(3,)])):
         arrive(tmp_path, "raw_matches", as_table("raw_matches", [result(int(day), 1, 2, day) for day in days]))
