@@ -14,7 +14,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    """The time zone is far from UTC on purpose: no result may depend on it."""
+    """Failed tasks are retried, as on a cluster. The time zone is far from UTC, since no result may depend on it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -22,7 +22,7 @@ def spark():
         "spark.log.level": "ERROR",
         "spark.python.unix.domain.socket.enabled": "true",
     }
-    return get_session("local[*]", settings)
+    return get_session("local[*,2]", settings)
 
 
 @pytest.fixture

@@ -1,14 +1,35 @@
 """Jobs that keep tables give the same result however often they are stopped and repeated."""
 
 import pytest
+from pyspark import TaskContext
 
-from matchform.plans import features, features_sql, matches, matches_sql, ratings, ratings_sql
+from matchform.plans import features, features_sql, matches, matches_sql, ratings, ratings_sql, tuning
 from matchform.plans.classification import lda_classifier
 from matchform.plans.end_to_end import predict_winners_from_raw
+from matchform.session import TASK_ROWS
 from matchform.sources.stored import StoredTable
 from tests.comparing import assert_same, run_sql, stored
 
 
+@pytest.mark.parametrize("job", [ratings.surface_ratings, tuning.logistic_coefficient_path, tuning.tree_pruning_path])
+def test_tasks_that_die_after_partial_output_change_no_result(spark, crowded_dir, configure, monkeypatch, job):
+    configure(TASK_ROWS, 100)
+    undisturbed = job(spark, crowded_dir)
+    expected, map_in_arrow = undisturbed.toArrow(), type(undisturbed).mapInArrow
+
+    def dying_once(df, task, schema):
+        def run(batches):
+            for batch in task(batches):
+                yield batch
+                if TaskContext.get().attemptNumber() == 0:
+                    raise OSError("simulated crash")
+
+        return map_in_arrow(df, run, schema)
+
+    monkeypatch.setattr(type(undisturbed), "mapInArrow", dying_once)
+    assert_same(job(spark, crowded_dir), expected)
+
+
 def test_a_stopped_merge_leaves_the_earlier_table(spark, crowded_dir, tmp_path, crash_while_writing):
     with crash_while_writing("changes"):
         matches.merge_result_feed(spark, crowded_dir, str(tmp_path))
