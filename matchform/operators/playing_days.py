@@ -30,8 +30,8 @@ class DrawDepth:
     def load(self, fields: dict) -> int:
         return fields["next_depth"]
 
-    def dump(self, entry: int) -> tuple[int]:
-        return (entry,)
+    def dump(self, entry: int) -> dict:
+        return {"next_depth": entry}
 
 
 def with_playing_days(matches: DataFrame, keep: Sequence[str] = (), days_apart: Column | None = None) -> DataFrame:

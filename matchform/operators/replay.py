@@ -11,6 +11,7 @@ folder, so a lost executor costs one slice, and no task is ever given a whole la
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from matchform.session import TASK_ROWS, materialize, new_folder, task_count
 
 _log = logging.getLogger(__name__)
 
+# States travel as JSON text, because Spark is very slow to hand a nested column of mostly nulls to Arrow.
 _STATE = "_state"
 _MIN_TASK_ROWS = 10_000
 
@@ -51,7 +53,7 @@ class Rule(Protocol):
     def load(self, fields: dict) -> Any:
         """A player's entry in ``players``, from the state at rest."""
 
-    def dump(self, entry: Any) -> tuple:
+    def dump(self, entry: Any) -> dict:
         """The reverse of ``load``."""
 
 
@@ -63,7 +65,7 @@ def _play_partition(
 
     def close_group() -> None:
         if states:
-            finished.extend((current, player, rule.dump(entry)) for player, entry in players.items())
+            finished.extend((current, player, json.dumps(rule.dump(entry))) for player, entry in players.items())
         players.clear()
 
     def finished_players() -> pa.RecordBatch:
@@ -84,7 +86,7 @@ def _play_partition(
                 close_group()
                 current = key
             if has_states:
-                players.update((player, rule.load(fields)) for player, fields in islice(to_load, length))
+                players.update((player, rule.load(json.loads(state))) for player, state in islice(to_load, length))
             else:
                 results.extend(chain.from_iterable(rule.play(players, islice(to_play, length))))
         if matches and results:
@@ -117,12 +119,13 @@ class Replay:
         """The state table of the players of ``matches``, after their last one."""
         narrow = matches.select(self.group, *self.order, "winner_id", "loser_id", *self.rule.reads)
         states = self._run(narrow, start, n_rows, want_states=True)
-        return states.selectExpr(self.group, "winner_id AS player_id", f"{_STATE}.*")
+        parsed = states.withColumn(_STATE, F.from_json(_STATE, self.rule.state, {"mode": "FAILFAST"}))
+        return parsed.selectExpr(self.group, "winner_id AS player_id", f"{_STATE}.*")
 
     def _run(self, matches: DataFrame, start: DataFrame | None, n_rows: int | None, want_states: bool) -> DataFrame:
         if start is not None:
-            fields = ", ".join(StructType.fromDDL(self.rule.state).names)
-            start = start.selectExpr(self.group, "player_id AS winner_id", f"struct({fields}) AS {_STATE}")
+            state = F.to_json(F.struct(*StructType.fromDDL(self.rule.state).names), {"ignoreNullFields": "false"})
+            start = start.select(self.group, F.col("player_id").alias("winner_id"), state.alias(_STATE))
         spark, n_rows = matches.sparkSession, matches.count() if n_rows is None else n_rows
         blocks = Blocks.plan(matches, [self.group], self.order, n_rows, TASK_ROWS.of(spark))
         n_tasks = task_count(spark, n_rows, _MIN_TASK_ROWS, max(TASK_ROWS.of(spark), _MIN_TASK_ROWS))
@@ -162,7 +165,7 @@ class Replay:
         return states.join(present, present.columns, "left_semi")
 
     def _play(self, rows: DataFrame, start: DataFrame | None, n_tasks: int, matches: bool, states: bool) -> DataFrame:
-        events = rows.withColumn(_STATE, F.lit(None).cast(StructType.fromDDL(self.rule.state)))
+        events = rows.withColumn(_STATE, F.lit(None).cast("string"))
         if start is not None:
             events = events.unionByName(self._of_players_in(rows, start), allowMissingColumns=True)
         schema = StructType([*events.schema, *StructType.fromDDL(self.rule.writes)]).toNullable()
