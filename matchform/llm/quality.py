@@ -61,11 +61,9 @@ def _words_in_repeated_phrases(words: Column) -> Column:
 
 
 def _n_insults(text: Column) -> Column:
-    return F.size(F.filter(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda word: word.isin(_INSULT_FORMS)))
+    return F.size(F.filter(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda word: F.lower(word).isin(INSULTS)))
 
 
-_INSULT_FORMS = [form for word in INSULTS for form in (word, word.capitalize(), word.upper())]
-
 # What the rules can ask of a text and its words.
 MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
