@@ -109,4 +109,6 @@ def with_computed(
             computed = [pa.array(values, kind) for values, kind in zip(compute(chunk), kinds, strict=True)]
             yield pa.record_batch([*(chunk.column(place) for place in kept), *computed], names=names)
 
-    return rows.mapInArrow(extend, schema)
+    # PySpark looks the input columns up by name, which fails for names with dots or backticks.
+    plain_names = (name if name.isidentifier() else f"column {place}" for place, name in enumerate(rows.columns))
+    return rows.toDF(*plain_names).mapInArrow(extend, schema)
