@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions.literals import quoted
 from matchform.llm.decontamination import decontaminate
 from matchform.llm.jobs import read_table
 from matchform.llm.packing import cut_into_pieces, pack_pieces
@@ -22,7 +23,7 @@ PASSAGE_WORDS = 20
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text, with the other columns put where no column that an operator adds can replace them."""
-    others = (docs[place] for place, name in enumerate(docs.columns) if name != "text")
+    others = (F.col(quoted(name)) for name in docs.columns if name != "text")
     return docs.select("doc_id", "text", F.struct(*others).alias("others"))
 
 
