@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +24,10 @@ def fair_coin(key: Column | str, seed: int = DEFAULT_SEED) -> Column:
 def uniform(*keys: Column | str, seed: int = DEFAULT_SEED) -> Column:
     """A number spread evenly over [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers, for use within tasks. The constants are those of SplitMix64."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)

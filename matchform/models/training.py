@@ -6,6 +6,7 @@ and adds up the model-sized summaries that come back. A whole search thus costs
 
 from __future__ import annotations
 
+import io
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -55,6 +56,21 @@ def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
 
 
+def to_bytes(arrays: Iterable[np.ndarray]) -> bytes:
+    """Arrays in NumPy's file format, one after another. Unlike a pickle, that is safe to read from storage."""
+    stream = io.BytesIO()
+    for array in arrays:
+        np.save(stream, array, allow_pickle=False)
+    return stream.getvalue()
+
+
+def from_bytes(content: bytes) -> list[np.ndarray]:
+    stream, arrays = io.BytesIO(content), []
+    while stream.tell() < len(content):
+        arrays.append(np.load(stream))
+    return arrays
+
+
 def in_batches(arrivals: Iterator[pa.RecordBatch], features: Sequence[str], min_rows: int = 1) -> Iterator[Batch]:
     """A partition as batches; all but the last have at least ``min_rows`` rows."""
     waiting = []
@@ -170,7 +186,7 @@ class TrainingSet:
         )
 
     def sample(self, size: int) -> DataFrame:
-        """About ``size`` repeatably drawn rows, for placing bins and landmarks."""
+        """About ``size`` repeatably drawn rows, for placing landmarks."""
         return self.rows.where(F.col("draw") < size / self.n_rows)
 
     @cached_property

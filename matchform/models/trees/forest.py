@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.hashing import DEFAULT_SEED
-from matchform.models.training import TrainingSet, as_matrix
-from matchform.models.trees.nodes import LEAF, N_BINS, Growth, Nodes, to_bins
-from matchform.models.trees.trunks import Bundle, Cell, Trunks, fit_thresholds, grow_trunks, visit_cells
+from matchform.models.training import Batch, TrainingSet, from_bytes, in_batches, to_bytes
+from matchform.models.trees.cuts import Quantiles
+from matchform.models.trees.histograms import Tree, Trees
+from matchform.models.trees.nodes import LEAF, VOTE, Growth, Nodes, to_votes
+from matchform.models.trees.trunks import NO_VISIT, PARCELS, Branches, Trunks, grow_trunks, visit_cells
 from matchform.operators.joins import probe_cells
 from matchform.session import materialize, small_table
+from matchform.sources.stored import StoredTable
 
-TREES_PER_TRUNK = 20
+_STORED = "cell int, arrays binary"
+_VOTES = "id long, votes long, unseen_votes long, n_unseen long"
 
 
-def _unpacked(branches: pa.BinaryScalar) -> list[Nodes]:
-    return [Nodes(*arrays) for arrays in pickle.loads(branches.as_buffer())]
+def _unpacked(stored: pa.Table | pa.RecordBatch) -> Iterator[Branches]:
+    for packed in stored["arrays"]:
+        cells, *nodes = from_bytes(packed.as_py())
+        yield Branches(cells, Nodes(*nodes))
 
 
 def split_gains(nodes: Nodes, growth: Growth) -> np.ndarray:
@@ -34,7 +40,7 @@ def split_gains(nodes: Nodes, growth: Growth) -> np.ndarray:
 
 
 def _gain_by_feature(trunks: Trunks, nodes: Nodes) -> np.ndarray:
-    gains = split_gains(nodes, trunks.bundles[0].growth)
+    gains = split_gains(nodes, trunks.trees.growths[0])
     return np.bincount(nodes.feature.clip(min=0), gains, minlength=len(trunks.features))
 
 
@@ -42,66 +48,113 @@ def _node_rows(trunks: Trunks, nodes: Nodes, ids: np.ndarray) -> pa.Table:
     """The nodes that have an id, in readable form."""
     at = np.flatnonzero(ids)
     feature, (size, zeros, ones) = nodes.feature[at], nodes.tally[at, :3].astype(np.int64).T
-    thresholds = np.array([np.pad(own, (0, N_BINS - len(own))) for own in trunks.thresholds])
     return pa.table(
         {
             "node_id": pa.array(ids[at], pa.int32()),
             "depth": pa.array(nodes.depth[at], pa.int32()),
             "feature": pa.array(np.array(trunks.features)[feature], pa.string(), mask=feature == LEAF),
-            "threshold": pa.array(thresholds[feature, nodes.cut[at]], mask=feature == LEAF),
+            "threshold": pa.array(nodes.threshold[at], mask=feature == LEAF),
             "n_class0": zeros,
             "n_class1": ones,
-            "impurity": trunks.bundles[0].growth.cost(zeros, ones).clip(min=0) / size,
+            "impurity": trunks.trees.growths[0].cost(zeros, ones).clip(min=0) / size,
         }
     )
 
 
+def _votes(trunks: Trunks, rows: Batch, all_branches: Iterable[Branches]) -> pa.Table:
+    """Per row, the votes of these branches: of all, and of those whose bootstrap would miss its id."""
+    votes, unseen_votes, n_unseen = np.zeros((3, len(rows.ids)), np.int64)
+    for cells, nodes in all_branches:
+        cell, row = trunks.members(cells, rows.x)
+        cast = to_votes(trunks.trees.growths[0].share(nodes.tally)).take(nodes.descend(rows.x, row, cell))
+        is_unseen = (trunks.trees.draws(trunks.tree_of[cells][cell], rows.ids[row]) == 0).astype(np.int64)
+        for total, values in ((votes, cast), (unseen_votes, cast * is_unseen), (n_unseen, is_unseen)):
+            np.add.at(total, row, values)
+    return pa.table({"id": rows.ids, "votes": votes, "unseen_votes": unseen_votes, "n_unseen": n_unseen})
+
+
 @dataclass(frozen=True)
 class Forest:
-    """``branches`` has one row per cell of the trunks. Rows to be scored need a unique whole number in ``key``."""
+    """Trees of one growth. Rows to be scored need a unique whole number in ``key``."""
 
     trunks: Trunks
     branches: DataFrame
     key: str
 
     @classmethod
-    def grow(cls, training: TrainingSet, trunks: Trunks, prune: Callable[[Nodes], Nodes] = lambda own: own) -> Forest:
-        def pack(cell: Cell) -> pa.Table:
-            branches = pickle.dumps([tuple(prune(nodes)) for nodes in cell.branches()])
-            return pa.table({"cell": pa.array([cell.index], pa.int32()), "branches": [branches]})
+    def grow(
+        cls,
+        training: TrainingSet,
+        trees: Sequence[Tree],
+        quantiles: Quantiles | None = None,
+        prune: Callable[[Nodes], Nodes] = lambda nodes: nodes,
+    ) -> Forest:
+        quantiles = quantiles or Quantiles.fit(training)
+        trunks = grow_trunks(training, quantiles, trees)
+
+        def pack(_: Batch, grown: Iterable[Branches]) -> pa.Table:
+            packed = ((trunks.visit_of[cells[0]], to_bytes([cells, *prune(nodes)])) for cells, nodes in grown)
+            return pa.table(list(map(pa.array, zip(*packed))), names=["cell", "arrays"])
+
+        return cls(trunks, materialize(visit_cells(training, quantiles, trunks, pack, _STORED)), training.key)
+
+    def save(self, table: StoredTable) -> None:
+        """Store the branches, and beside them one row with the trunks, the settings and the feature names."""
+        trunks = self.trunks
+        trees = [tree._asdict() | {"growth": asdict(tree.growth)} for tree in trunks.trees.each]
+        settings = json.dumps({"key": self.key, "features": trunks.features, "trees": trees})
+        arrays = to_bytes([trunks.tree_of, trunks.keys, trunks.visit_of, trunks.sides, *trunks.nodes])
+        head = small_table(table.spark, [(NO_VISIT, arrays, settings)], f"{_STORED}, settings string")
+        table.replace(head.unionByName(self.branches, allowMissingColumns=True))
 
-        return cls(trunks, materialize(visit_cells(training, trunks, pack, "cell int, branches binary")), training.key)
+    @classmethod
+    def load(cls, table: StoredTable) -> Forest:
+        stored = table.read()
+        (head,) = stored.where(f"cell = {NO_VISIT}").collect()
+        settings, arrays, trees = json.loads(head.settings), from_bytes(head.arrays), []
+        for tree in settings["trees"]:
+            growth = Growth(**tree["growth"] | {"class_weights": tuple(tree["growth"]["class_weights"])})
+            trees.append(Tree(**tree | {"growth": growth}))
+        trunks = Trunks(settings["features"], Trees(trees), Nodes(*arrays[4:]), *arrays[:4])
+        return cls(trunks, stored.where(f"cell != {NO_VISIT}").drop("settings"), settings["key"])
 
     def collapsed(self, trunk_nodes: Sequence[int]) -> Forest:
         return replace(self, trunks=replace(self.trunks, nodes=self.trunks.nodes.collapsed(trunk_nodes)))
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the mean class-1 share of the leaves that a row reaches. Rows travel to the branches of their cells."""
-        trunks, key = self.trunks, self.key
+        """Add ``probability``, the mean class-1 share of the leaves that a row reaches."""
+        return self.transform_out_of_bag(df).drop("oob_trees", "oob_probability")
+
+    def transform_out_of_bag(self, df: DataFrame) -> DataFrame:
+        """As ``transform``, with how many trees would not draw the row's key, and their mean alone.
+
+        For a training row those are the trees that have never seen it. Rows travel to the branches of their cells.
+        """
+        trunks, bare = self.trunks, self.trunks.bare_ends()
 
         def send(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for arrival in arrivals:
-                rows = np.zeros(len(arrival), trunks.row_type)
-                rows["id"], rows["bins"] = arrival[key], to_bins(as_matrix(arrival.columns[1:]), trunks.thresholds)
-                yield from map(pa.record_batch, trunks.parcels(rows))
+            for batch in in_batches(arrivals, trunks.features):
+                yield from trunks.parcels(batch)
+
+        def vote_in_place(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_batches(arrivals, trunks.features):
+                yield from _votes(trunks, batch, bare).to_batches()
 
         def vote(stored: pa.Table, parcels: pa.Table) -> pa.Table:
-            cell, rows = parcels["cell"][0].as_py(), trunks.unpack(parcels)
-            bundle, bins = trunks.bundles[trunks.bundle_of[cell]], np.ascontiguousarray(rows["bins"])
-            branches = _unpacked(stored["branches"][0]) if len(stored) else []
-            as_leaf = bundle.n_trees * bundle.growth.share(trunks.nodes.tally[cell])
-            votes = np.full(len(rows), 0.0 if branches else as_leaf)
-            for nodes in branches:
-                votes += sum(bundle.growth.share(nodes.tally)[nodes.leaves(bins, range(nodes.n_trees))])
-            return pa.table({key: np.ascontiguousarray(rows["id"]), "votes": votes})
-
-        parcels = df.select(key, *trunks.features).mapInArrow(send, "cell int, rows binary")
+            return _votes(trunks, trunks.unpack(parcels), _unpacked(stored))
+
+        blanks = (F.lit(0).alias(name) for name in ("fold", "label", "draw"))
+        rows = df.select(F.col(self.key).cast("long").alias("id"), *blanks, *trunks.features)
         n_rows = F.expr(f"length(rows) DIV {trunks.row_type.itemsize}")
-        votes = probe_cells(self.branches, parcels, "rows", vote, f"{key} long, votes double", n_rows)
-        # Decimal sums do not depend on the order of their terms, so equal rows get equal probabilities.
-        total = F.sum(F.col("votes").cast("decimal(28, 18)")).cast("double")
-        probability = total / sum(bundle.n_trees for bundle in trunks.bundles)
-        return df.join(votes.groupBy(key).agg(probability.alias("probability")), key)
+        votes = probe_cells(self.branches, rows.mapInArrow(send, PARCELS), "rows", vote, _VOTES, n_rows)
+        if bare:
+            votes = votes.union(rows.mapInArrow(vote_in_place, _VOTES))
+        means = votes.groupBy(F.col("id").alias(self.key)).agg(
+            (F.sum("votes") / (VOTE * len(trunks.trees.each))).alias("probability"),
+            F.sum("n_unseen").cast("int").alias("oob_trees"),
+            F.try_divide(F.sum("unseen_votes"), VOTE * F.sum("n_unseen")).alias("oob_probability"),
+        )
+        return df.join(means, self.key)
 
     def importances(self) -> DataFrame:
         """The features, ranked by their share of all the impurity that the forest's splits remove."""
@@ -109,15 +162,12 @@ class Forest:
 
         def gains(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for arrival in arrivals:
-                for nodes in (nodes for packed in arrival["branches"] for nodes in _unpacked(packed)):
-                    yield pa.record_batch({"feature": trunks.features, "gain": _gain_by_feature(trunks, nodes)})
+                own = sum(_gain_by_feature(trunks, nodes) for _, nodes in _unpacked(arrival))
+                yield pa.record_batch({"feature": trunks.features, "gain": own})
 
         in_branches = self.branches.mapInArrow(gains, "feature string, gain double").groupBy("feature").sum("gain")
         in_branches = dict(in_branches.collect())
-        totals = np.array([in_branches.get(name, 0.0) for name in trunks.features])
-        for at, bundle in enumerate(trunks.bundles):
-            own_trunk = trunks.nodes.collapsed(np.flatnonzero(trunks.bundle_of != at))
-            totals += bundle.n_trees * _gain_by_feature(trunks, own_trunk)
+        totals = _gain_by_feature(trunks, trunks.nodes) + [in_branches.get(name, 0.0) for name in trunks.features]
         ranking = np.argsort(-totals, kind="stable")
         rows = [(place, trunks.features[at], totals[at] / (totals.sum() or 1)) for place, at in enumerate(ranking, 1)]
         return small_table(self.branches.sparkSession, rows, "place int, feature string, importance double")
@@ -125,41 +175,30 @@ class Forest:
     def node_table(self) -> DataFrame:
         """A single tree's splits, class counts and impurities. Node i sends rows at most ``threshold`` to node 2i."""
         trunks = self.trunks
-        if [bundle.n_trees for bundle in trunks.bundles] != [1]:
+        if len(trunks.trees.each) != 1:
             raise ValueError("only a single tree has a node table")
-        grown = self.branches.sparkSession.createDataFrame(
-            _node_rows(trunks, trunks.nodes, trunks.ids * ~trunks.has_branches)
-        )
+        above = _node_rows(trunks, trunks.nodes, trunks.ids * (trunks.visit_of == NO_VISIT))
+        above = self.branches.sparkSession.createDataFrame(above)
 
         def list_nodes(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for arrival in arrivals:
-                for root_id, packed in zip(trunks.ids[arrival["cell"].to_numpy()], arrival["branches"]):
-                    for nodes in _unpacked(packed) if root_id else ():
-                        yield from _node_rows(trunks, nodes, nodes.ids(root_id)).to_batches()
+            for cells, nodes in (branches for arrival in arrivals for branches in _unpacked(arrival)):
+                yield from _node_rows(trunks, nodes, nodes.ids(trunks.ids[cells])).to_batches()
 
-        return grown.unionByName(self.branches.mapInArrow(list_nodes, grown.schema))
+        return above.unionByName(self.branches.mapInArrow(list_nodes, above.schema))
 
 
 def fit_tree(
-    training: TrainingSet, growth: Growth, seed: int = DEFAULT_SEED, thresholds: Sequence[np.ndarray] | None = None
+    training: TrainingSet, growth: Growth, seed: int = DEFAULT_SEED, quantiles: Quantiles | None = None
 ) -> Forest:
     """Grow one tree on all training rows."""
-    return Forest.grow(training, grow_trunks(training, thresholds or fit_thresholds(training), [Bundle(growth, seed)]))
+    return Forest.grow(training, [Tree(growth, seed)], quantiles)
 
 
 def fit_forest(
-    training: TrainingSet,
-    growth: Growth,
-    n_trees: int,
-    seed: int = DEFAULT_SEED,
-    thresholds: Sequence[np.ndarray] | None = None,
+    training: TrainingSet, growth: Growth, n_trees: int, seed: int = DEFAULT_SEED, quantiles: Quantiles | None = None
 ) -> Forest:
     """Grow ``n_trees`` trees, each on its own bootstrap of the training rows."""
-    bundles = [
-        Bundle(growth, seed + first, n_trees=min(TREES_PER_TRUNK, n_trees - first), bootstrap=True)
-        for first in range(0, n_trees, TREES_PER_TRUNK)
-    ]
-    return Forest.grow(training, grow_trunks(training, thresholds or fit_thresholds(training), bundles))
+    return Forest.grow(training, [Tree(growth, seed, number, bootstrap=True) for number in range(n_trees)], quantiles)
 
 
 def balanced_weights(training: TrainingSet) -> list[float | None]:
@@ -167,7 +206,7 @@ def balanced_weights(training: TrainingSet) -> list[float | None]:
     return [training.n_rows / (2 * int(size)) if size else None for size in training.counts.sum(axis=0)]
 
 
-def fit_balanced_forest(training: TrainingSet, n_trees: int = 300) -> Forest:
+def fit_balanced_forest(training: TrainingSet, n_trees: int = 300, seed: int = DEFAULT_SEED) -> Forest:
     """The untuned baseline: deep Gini trees on balanced classes, with the root of the feature count per split."""
     growth = Growth(
         min_split=5,
@@ -175,4 +214,4 @@ def fit_balanced_forest(training: TrainingSet, n_trees: int = 300) -> Forest:
         features_per_split=int(np.sqrt(len(training.features))),
         class_weights=tuple(weight or 1.0 for weight in balanced_weights(training)),
     )
-    return fit_forest(training, growth, n_trees)
+    return fit_forest(training, growth, n_trees, seed)

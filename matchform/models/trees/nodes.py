@@ -1,24 +1,35 @@
-"""The array form of binary trees, and their growth on the bounded rows of one task."""
+"""The array form of binary trees, and the rules by which they grow."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-N_BINS = 256
-MAX_DEPTH = 30
+from matchform.functions.hashing import scramble
+
+MAX_NUMBERED_DEPTH = 30
+UNLIMITED_DEPTH = 2**31 - 1
 MAX_DRAWS = 15
 LEAF = -1
+VOTE = 1 << 42
+"""Shares are added up as whole multiples of 1 / ``VOTE``, so that the order of the trees does not matter."""
+
 _TINY = 1e-12
-_FORBIDDEN = np.float32(1e30)
+_POISSON_LIMITS = np.cumsum([2**53 / math.e / math.factorial(count) for count in range(MAX_DRAWS)]).astype(np.uint64)
+
 
+def bootstrap_draws(tree_keys: np.ndarray, row_ids: np.ndarray) -> np.ndarray:
+    """How often each tree draws each row: a Poisson number with mean 1 that the pair alone determines."""
+    return np.searchsorted(_POISSON_LIMITS, scramble(tree_keys + row_ids.astype(np.uint64)) >> 11)
 
-def to_bins(x: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
-    """Each value's bin, such that a value is at most ``thresholds[b]`` exactly if its bin is at most b."""
-    return np.column_stack([np.searchsorted(own, values) for own, values in zip(thresholds, x.T)]).astype(np.uint8)
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """A node's key is a hash of its tree's key and its path. These are the keys of both children of each node."""
+    return scramble(keys[:, None] + np.array([1, 2], np.uint64)).ravel()
 
 
 @dataclass(frozen=True)
@@ -26,7 +37,7 @@ class Growth:
     """How splits are chosen and when growth stops. A node's ``tally`` is its rows, then its draws of either class."""
 
     criterion: str = "gini"
-    max_depth: int = MAX_DEPTH
+    max_depth: int = MAX_NUMBERED_DEPTH
     min_split: int = 2
     min_leaf: int = 1
     features_per_split: int | None = None
@@ -35,8 +46,6 @@ class Growth:
     def __post_init__(self):
         if self.criterion not in ("gini", "entropy"):
             raise ValueError(f"criterion must be 'gini' or 'entropy', not {self.criterion!r}")
-        if self.max_depth > MAX_DEPTH:
-            raise ValueError(f"trees are at most {MAX_DEPTH} deep")
 
     def _weighed(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.class_weights == (1.0, 1.0):
@@ -51,6 +60,21 @@ class Growth:
             return 2 * zeros * share
         return -(ones * np.log(share + _TINY) + zeros * np.log(1 - share + _TINY))
 
+    def cut_cost(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+        """What cuts are compared by, given the draws of either class on both sides.
+
+        Of equally cheap cuts, that with the fewest rows on its left wins, and then that on the feature offered first.
+        """
+        left_cost, right_cost = (self.cost(*(draws.astype(np.float32) for draws in side)) for side in (left, right))
+        return left_cost + right_cost
+
+    def offers(self, keys: np.ndarray, n_features: int) -> list[np.ndarray]:
+        """One column per node: the features drawn for it, and those it tries only if these allow no cut."""
+        features = np.arange(n_features, dtype=np.uint64)[:, None]
+        if (self.features_per_split or n_features) >= n_features:
+            return np.split(np.repeat(features.astype(np.int64), len(keys), axis=1), [n_features])
+        return np.split(scramble(keys - features).argsort(axis=0), [self.features_per_split])
+
     def share(self, tally: np.ndarray) -> np.ndarray:
         """The probability of class 1 that nodes predict."""
         zeros, ones = self._weighed(tally[..., 1], tally[..., 2])
@@ -61,22 +85,33 @@ class Growth:
         return is_large & (depth < self.max_depth) & (tally[..., 1] > 0) & (tally[..., 2] > 0)
 
 
+class Level(NamedTuple):
+    """The nodes of one depth, as the children of the level before in their parents' order."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    tally: np.ndarray
+
+    @classmethod
+    def of_leaves(cls, tally: np.ndarray) -> Level:
+        return cls(np.full(len(tally), LEAF, np.int16), np.zeros(len(tally)), tally)
+
+
 class Nodes(NamedTuple):
-    """Trees laid out level by level, roots first. Rows with ``feature`` in a bin above ``cut`` go to ``left + 1``."""
+    """Trees laid out level by level, roots first. Rows with ``feature`` above ``threshold`` go to ``left + 1``."""
 
     depth: np.ndarray
     feature: np.ndarray
-    cut: np.ndarray
+    threshold: np.ndarray
     tally: np.ndarray
     left: np.ndarray
 
     @classmethod
-    def from_levels(cls, levels: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]], first_depth: int = 0) -> Nodes:
-        """Each level is (feature, cut, tally), and lists the children of the level before in their parents' order."""
-        feature, cut, tally = map(np.concatenate, zip(*levels))
-        sizes = [len(level[0]) for level in levels]
-        depth = np.repeat(np.arange(first_depth, first_depth + len(levels), dtype=np.int8), sizes)
-        return cls(depth, feature, cut, tally, sizes[0] + 2 * np.cumsum(feature != LEAF, dtype=np.int32) - 2)
+    def from_levels(cls, levels: Sequence[Level], first_depth: int = 0) -> Nodes:
+        feature, threshold, tally = map(np.concatenate, zip(*levels))
+        sizes = [len(level.tally) for level in levels]
+        depth = np.repeat(np.arange(first_depth, first_depth + len(levels), dtype=np.int32), sizes)
+        return cls(depth, feature, threshold, tally, sizes[0] + 2 * np.cumsum(feature != LEAF, dtype=np.int32) - 2)
 
     @property
     def n_trees(self) -> int:
@@ -86,125 +121,56 @@ class Nodes(NamedTuple):
         inner = np.flatnonzero(self.feature != LEAF)
         return np.split(inner, np.flatnonzero(np.diff(self.depth[inner])) + 1)
 
-    def ids(self, root_id: int = 1) -> np.ndarray:
+    def ids(self, root_ids: np.ndarray | int = 1) -> np.ndarray:
         """Node numbers by which i has the children 2i and 2i + 1; 0 for nodes that pruning has cut off."""
+        if self.depth[-1] > MAX_NUMBERED_DEPTH:
+            raise ValueError(f"only trees at most {MAX_NUMBERED_DEPTH} deep have node numbers")
         ids = np.zeros(len(self.depth), np.int64)
-        ids[: self.n_trees] = root_id
+        ids[: self.n_trees] = root_ids
         for inner in self.splits_by_depth():
             attached = inner[ids[inner] > 0]
             ids[self.left[attached]], ids[self.left[attached] + 1] = 2 * ids[attached], 2 * ids[attached] + 1
         return ids
 
-    def leaves(self, bins: np.ndarray, roots: Sequence[int]) -> np.ndarray:
-        """The leaf that each row reaches, by root and row."""
-        reached = np.repeat(roots, len(bins))
-        moving, at = np.arange(len(reached)), reached
+    def descend(self, x: np.ndarray, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf that each of the ``rows`` of ``x`` reaches from the root beside it."""
+        reached, moving = roots.astype(np.int64), np.arange(len(roots))
+        at, starts = roots, rows * x.shape[1]
         while len(moving):
             going_on = np.flatnonzero(self.feature.take(at) != LEAF)
             moving, at = moving.take(going_on), at.take(going_on)
-            own_bins = bins.take(moving % len(bins) * bins.shape[1] + self.feature.take(at))
-            reached[moving] = at = self.left.take(at) + (own_bins > self.cut.take(at))
-        return reached.reshape(len(roots), len(bins))
+            values = x.take(starts.take(moving) + self.feature.take(at))
+            reached[moving] = at = self.left.take(at) + (values > self.threshold.take(at))
+        return reached
+
+    def leaves(self, x: np.ndarray, roots: Sequence[int]) -> np.ndarray:
+        """The leaf that every row reaches, by root and row."""
+        reached = self.descend(x, np.tile(np.arange(len(x)), len(roots)), np.repeat(roots, len(x)))
+        return reached.reshape(len(roots), len(x))
 
     def collapsed(self, nodes: Sequence[int]) -> Nodes:
         feature = self.feature.copy()
         feature[list(nodes)] = LEAF
         return self._replace(feature=feature)
 
-    def shares_under(self, growth: Growth) -> np.ndarray:
-        """What would be predicted for the rows of each node if growth had stopped at the stricter limits ``growth``."""
-        shares, stopped = growth.share(self.tally), ~growth.may_split(self.depth, self.tally)
-        for inner in self.splits_by_depth():
-            ended = inner[stopped[inner]]
-            shares[self.left[ended]] = shares[self.left[ended] + 1] = shares[ended]
-        return shares
+    def parents(self) -> np.ndarray:
+        """Each node's parent. A root is its own."""
+        return np.r_[: self.n_trees, np.repeat(np.flatnonzero(self.feature != LEAF), 2)]
+
+    def ends_under(self, growth: Growth, reached: np.ndarray, parents: np.ndarray) -> np.ndarray:
+        """Where the rows that ``reached`` some nodes would have ended under the stricter limits ``growth``."""
+        ends, rising = reached.copy(), np.arange(len(reached))
+        while len(rising):
+            above = parents.take(ends.take(rising))
+            stops = ~growth.may_split(self.depth.take(above), self.tally.take(above, axis=0)) & (above != ends[rising])
+            rising = rising[stops]
+            ends[rising] = above[stops]
+        return ends
 
 
 def children_of(tally: np.ndarray, left_tally: np.ndarray) -> np.ndarray:
     return np.stack([left_tally, tally - left_tally], axis=1).reshape(-1, tally.shape[1])
 
 
-class _Members(NamedTuple):
-    """Rows in the open nodes of a level: the node, where the row's bins start, and its draws (class 1 shifted by 4)."""
-
-    node: np.ndarray
-    start: np.ndarray
-    draws: np.ndarray
-
-    def within(self, nodes: np.ndarray, n_nodes: int) -> _Members:
-        """The members of ``nodes``, which are renumbered from 0."""
-        numbers = np.full(n_nodes, -1)
-        numbers[nodes] = np.arange(len(nodes))
-        node = numbers.take(self.node)
-        kept = np.flatnonzero(node >= 0)
-        return _Members(node.take(kept), self.start.take(kept), self.draws.take(kept))
-
-
-def _best_splits(
-    bins: np.ndarray, members: _Members, tally: np.ndarray, features: np.ndarray, growth: Growth
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best feature (or ``LEAF``), cut and left tally; ``features`` has one column of choices per node.
-
-    Node, bin and draws are packed into one integer, so a single sort lines up the rows of all nodes.
-    """
-    kind = np.uint32 if len(tally) <= 1 << 16 else np.uint64
-    keys = bins.take(members.start + features.take(members.node, axis=1)).astype(kind) << 8
-    keys |= members.node.astype(kind) << 16 | members.draws
-    keys.sort(axis=1)
-
-    # The cost of cutting behind each row, from the draws to its left and right within its node. No cut may leave a
-    # side too small or divide a bin.
-    sizes, ends = tally[:, 0], tally.cumsum(axis=0, dtype=np.int32).T
-    starts = ends - tally.T
-    before, through = np.repeat(starts, sizes, axis=1), np.repeat(ends, sizes, axis=1)
-    position = np.arange(1, keys.shape[1] + 1, dtype=np.int32)
-    zeros, ones = ((keys >> shift & MAX_DRAWS).cumsum(axis=1, dtype=np.uint32).view(np.int32) for shift in (0, 4))
-    cost = growth.cost((zeros - before[1]).astype(np.float32), (ones - before[2]).astype(np.float32))
-    cost += growth.cost((through[1] - zeros).astype(np.float32), (through[2] - ones).astype(np.float32))
-    cost += _FORBIDDEN * (np.minimum(position - before[0], through[0] - position) < growth.min_leaf)
-    cost[:, :-1] += _FORBIDDEN * (keys[:, :-1] ^ keys[:, 1:] < N_BINS)
-
-    # Each node's first cheapest cut, placed midway between the bins on either side.
-    lowest = cost.min(axis=0)
-    best = np.minimum.reduceat(lowest, starts[0])
-    ties = np.flatnonzero(lowest == np.repeat(best, sizes))
-    at = ties[np.searchsorted(ties, starts[0])]
-    choice = cost[:, at].argmin(axis=0)
-    below, above = (keys[choice, np.minimum(at + step, keys.shape[1] - 1)] >> 8 & (N_BINS - 1) for step in (0, 1))
-    feature = np.where(best < _FORBIDDEN / 2, features[choice, np.arange(len(tally))], LEAF)
-    left_tally = np.column_stack([position[at], zeros[choice, at], ones[choice, at]]) - starts.T
-    return feature, ((below + above - 1) // 2).astype(np.uint8), left_tally
-
-
-def grow(
-    bins: np.ndarray, labels: np.ndarray, draws: np.ndarray, growth: Growth, depth: int, random: np.random.Generator
-) -> Nodes:
-    """Grow trees from ``depth`` downwards, all together level by level. ``draws`` weighs the rows for each tree."""
-    n_features = bins.shape[1]
-    tree, row = np.nonzero(draws)
-    members = _Members(tree, row * n_features, (draws[tree, row] << 4 * labels[row]).astype(np.uint8))
-    tally = np.column_stack([np.count_nonzero(draws, axis=1), draws @ (1 - labels), draws @ labels]).astype(np.int32)
-    places, n_places, levels = np.arange(len(tally)), len(tally), []
-    while True:
-        levels.append((np.full(len(tally), LEAF, np.int16), np.zeros(len(tally), np.uint8), tally))
-        opened = np.flatnonzero(growth.may_split(depth + len(levels) - 1, tally))
-        if not len(opened):
-            return Nodes.from_levels(levels, depth)
-        members, tally = members.within(places[opened], n_places), tally[opened]
-        offered = np.broadcast_to(np.arange(n_features)[:, None], (n_features, len(opened)))
-        n_offered = growth.features_per_split or n_features
-        if n_offered < n_features:
-            offered = random.permuted(offered, axis=0)
-        feature, cut, left_tally = _best_splits(bins, members, tally, offered[:n_offered], growth)
-        # A node whose drawn features allow no cut tries the others before it becomes a leaf.
-        stuck = np.flatnonzero(feature == LEAF)
-        if n_offered < n_features and len(stuck):
-            feature[stuck], cut[stuck], left_tally[stuck] = _best_splits(
-                bins, members.within(stuck, len(opened)), tally[stuck], offered[n_offered:, stuck], growth
-            )
-        levels[-1][0][opened], levels[-1][1][opened] = feature, cut
-        # Members move to one of two places per open node; only the places under a split are nodes of the next level.
-        goes_right = bins.take(members.start + feature.take(members.node)) > cut.take(members.node)
-        members = members._replace(node=2 * members.node + goes_right)
-        places, n_places = np.flatnonzero(np.repeat(feature != LEAF, 2)), 2 * len(opened)
-        tally = children_of(tally, left_tally)[places]
+def to_votes(shares: np.ndarray) -> np.ndarray:
+    return np.rint(shares * VOTE).astype(np.int64)

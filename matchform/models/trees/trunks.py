@@ -1,227 +1,277 @@
-"""Grow trees over a table of any size, in two stages (Panda et al., 2009; Gieseke and Igel, 2018).
+"""Grow trees over a table of any size, in two stages (after Panda et al., 2009).
 
-The *trunk* consists of the nodes that are too large for one task. They are split level by level on class counts per
-bin, which Spark adds up over all rows. Each end of the trunk is a *cell*: its rows are shuffled to one task, which
-grows the *branches* below it.
+A tree's *trunk* is its root and all nodes that are too large for one task. They are split level by level on counts that
+Spark adds up, in passes that all trees share. The ends of a trunk are *cells*, whose rows are shuffled to a *visit*: a
+task that grows the *branches* below them. Every tree has its own bootstrap and feature draws from the root on, and both
+stages weigh the same cuts, so the trees do not depend on where their trunks end.
 
-The trees of a *bundle* share one trunk, so the rows are shuffled once per bundle and not once per tree. Bootstrapping
-starts at the cells, since it hardly moves the splits of larger nodes.
+Cells of many trees often lie on the same side of a cut that few enough rows lie on. Those share visits, to which that
+side's rows travel once. Any other cell has a visit of its own.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchform.models.training import NO_FOLD, TrainingSet, in_batches
-from matchform.models.trees.nodes import LEAF, MAX_DRAWS, N_BINS, Growth, Nodes, children_of, grow, to_bins
-from matchform.session import Setting, parallelism
+from matchform.models.training import Batch, TrainingSet, in_batches
+from matchform.models.trees.branches import Grower, Members
+from matchform.models.trees.cuts import N_BINS, Quantiles
+from matchform.models.trees.histograms import ROUTED_ROWS, Tree, Trees, answer
+from matchform.models.trees.nodes import LEAF, Level, Nodes, child_keys, children_of
+from matchform.session import Setting, parallelism, task_count
 
 _log = logging.getLogger(__name__)
 
-CELL_ROWS = Setting("spark.matchform.treeCellRows", 65_536)
+CELL_ROWS = Setting("spark.matchform.treeCellRows", 250_000)
 # Cells grow beyond the setting rather than become more than this many, which bounds the trunks that tasks are sent.
 MAX_CELLS = 1_000_000
-_THRESHOLD_SAMPLE = 20_000
-_ROUTED_ROWS = 100_000
-_GROWN_TOGETHER = 50_000
-_TASK_WORK = 1_000_000
+NO_VISIT = -1
+PARCELS = "cell int, rows binary"
+_GROWN_TOGETHER = 30_000
+_VISIT_WORK = 1_000_000
+# The side of a cut on which a node lies: of all cuts above it, the one with the fewest rows of the table on that side.
+_SIDE = np.dtype([("feature", np.int16), ("is_above", bool), ("threshold", float), ("n_rows", np.int64)])
 
 
-def fit_thresholds(training: TrainingSet) -> list[np.ndarray]:
-    """Per feature, the values at which a node may be split.
+class Branches(NamedTuple):
+    """The subtrees below some ``cells`` of one depth, whose trees have the same growth and held-out fold."""
 
-    They lie between neighbouring values of a sample of fixed size: between all of them if there are few, and otherwise
-    at even quantiles.
-    """
-    sampled = training.sample(_THRESHOLD_SAMPLE).select(F.posexplode(F.array(*training.features)).alias("at", "value"))
-    feature = Window.partitionBy("at")
-    ranked = (
-        sampled.groupBy("at", "value")
-        .count()
-        .withColumns(
-            {
-                "above": F.lead("value").over(feature.orderBy("value")),
-                "rank": F.sum("count").over(feature.orderBy("value")),
-                "n_rows": F.sum("count").over(feature),
-                "n_values": F.count("*").over(feature),
-            }
-        )
-    )
-    ends_a_bin = f"rank * {N_BINS} DIV n_rows > (rank - count) * {N_BINS} DIV n_rows"
-    chosen = ranked.where(f"above IS NOT NULL AND (n_values <= {N_BINS} OR {ends_a_bin})")
-    found = chosen.selectExpr("at", "value / 2 + above / 2").collect()
-    return [np.sort([threshold for own, threshold in found if own == at]) for at in range(len(training.features))]
-
-
-class Bundle(NamedTuple):
-    """Trees with the same settings and trunk. Without ``bootstrap`` it is one tree on all its rows."""
-
-    growth: Growth
-    seed: int
-    held_out: int = NO_FOLD
-    n_trees: int = 1
-    bootstrap: bool = False
+    cells: np.ndarray
+    nodes: Nodes
 
 
 @dataclass(frozen=True)
 class Trunks:
-    """The trunks of several bundles. Here a node's tally goes on with its held-out rows of either class."""
+    """The trunks of several trees. Here a node's tally goes on with its held-out rows of either class.
+
+    ``visit_of`` gives each cell's visit. The first visits are the shared ones, each for one of the ``sides``.
+    """
 
     features: Sequence[str]
-    thresholds: Sequence[np.ndarray]
-    bundles: Sequence[Bundle]
+    trees: Trees
     nodes: Nodes
-    bundle_of: np.ndarray
-    cell_rows: int
+    tree_of: np.ndarray
+    keys: np.ndarray
+    visit_of: np.ndarray
+    sides: np.ndarray
 
     @cached_property
     def ids(self) -> np.ndarray:
         return self.nodes.ids()
 
     @cached_property
-    def n_rows(self) -> np.ndarray:
-        return self.nodes.tally[:, 1:].sum(axis=1)
-
-    @cached_property
-    def has_branches(self) -> np.ndarray:
-        """True for cells that fit a task. A larger one could not be split, for instance if all its rows are equal."""
-        return (self.nodes.feature == LEAF) & (self.n_rows <= self.cell_rows)
+    def parents(self) -> np.ndarray:
+        return self.nodes.parents()
 
     @property
     def row_type(self) -> np.dtype:
-        bins = ("bins", np.uint8, (len(self.features),))
-        return np.dtype([("id", np.int64), ("fold", np.int8), ("label", np.int8), bins])
-
-    def parcels(self, rows: np.ndarray) -> Iterator[dict[str, pa.Array]]:
-        """Per bundle: the cells that ``rows`` reach, and for each cell its rows as one binary value."""
-        bins = np.ascontiguousarray(rows["bins"])
-        for bundle in range(len(self.bundles)):
-            (reached,) = self.nodes.leaves(bins, [bundle])
-            cells, sizes = np.unique(reached, return_counts=True)
-            offsets = (np.r_[0, sizes.cumsum()] * rows.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.take(reached.argsort(kind="stable")).tobytes())]
-            yield {"cell": pa.array(cells, pa.int32()), "rows": pa.Array.from_buffers(pa.binary(), len(cells), buffers)}
-
-    def unpack(self, parcels: pa.Table) -> np.ndarray:
+        return np.dtype([("id", np.int64), ("fold", np.int32), ("label", np.int32), ("x", float, (len(self.features),))])
+
+    def tree_above(self, branches: Branches) -> Tree:
+        return self.trees.each[self.tree_of[branches.cells[0]]]
+
+    def alike(self, cells: np.ndarray) -> Iterator[np.ndarray]:
+        """``cells`` in small sets that can be grown together."""
+        trees = self.tree_of[cells]
+        kinds = zip(self.trees.growth_of[trees], self.trees.held_out[trees], self.nodes.depth[cells])
+        for _, own in groupby(sorted(zip(kinds, cells)), lambda pair: pair[0]):
+            own = np.array([cell for _, cell in own])
+            work = np.maximum(self.nodes.tally[own, 0], _GROWN_TOGETHER // 100).cumsum() // _GROWN_TOGETHER
+            yield from np.split(own, np.flatnonzero(np.diff(work)) + 1)
+
+    def bare_ends(self) -> list[Branches]:
+        """The leaves of the trunks that are no cells, as when very many rows are equal, as branches of one node."""
+        ends = np.flatnonzero((self.nodes.feature == LEAF) & (self.visit_of == NO_VISIT))
+        return [
+            Branches(own, Nodes.from_levels([Level.of_leaves(self.nodes.tally[own, :3])], self.nodes.depth[own[0]]))
+            for own in self.alike(ends)
+        ]
+
+    def members(self, cells: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a place in ``cells`` and a row of ``x`` that lies in that cell."""
+        return np.nonzero(self.nodes.leaves(x, self.tree_of[cells]) == cells[:, None])
+
+    def parcels(self, batch: Batch) -> Iterator[pa.RecordBatch]:
+        """For each visit, called ``cell`` here, the rows that it needs as one binary value."""
+        rows = np.rec.fromarrays([batch.ids, batch.folds, batch.labels, batch.x], self.row_type)
+
+        def wrapped(visits: Sequence[int], contents: Iterable[np.ndarray]) -> pa.RecordBatch:
+            packed = pa.array([rows.take(own).tobytes() for own in contents], pa.binary())
+            return pa.record_batch({"cell": pa.array(visits, pa.int32()), "rows": packed})
+
+        for visit, (feature, is_above, threshold, _) in enumerate(self.sides):
+            if len(chosen := np.flatnonzero((batch.x[:, feature] > threshold) == is_above)):
+                yield wrapped([visit], [chosen])
+        for tree in np.unique(self.tree_of[self.visit_of >= len(self.sides)]):
+            visits = self.visit_of[self.nodes.leaves(batch.x, [tree])[0]]
+            if len(chosen := np.flatnonzero(visits >= len(self.sides))):
+                chosen = chosen[visits[chosen].argsort()]
+                distinct, starts = np.unique(visits[chosen], return_index=True)
+                yield wrapped(distinct, np.split(chosen, starts[1:]))
+
+    def unpack(self, parcels: pa.Table) -> Batch:
         rows = np.frombuffer(b"".join(parcels["rows"].to_pylist()), self.row_type)
-        return rows.take(rows["id"].argsort())
-
-
-def _count_bins(trunks: Trunks, is_open: np.ndarray, arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of the open nodes by feature, bin, label and whether they are held out, as one number per combination."""
-    n_features = len(trunks.features)
-    for batch in in_batches(arrivals, trunks.features, _ROUTED_ROWS):
-        bins = to_bins(batch.x, trunks.thresholds)
-        for bundle in np.unique(trunks.bundle_of[is_open]):
-            (node,) = trunks.nodes.leaves(bins, [bundle])
-            kind = batch.labels + 2 * (batch.folds == trunks.bundles[bundle].held_out)
-            slots = ((node[:, None] * n_features + np.arange(n_features)) * N_BINS + bins) * 4 + kind[:, None]
-            yield pa.record_batch(list(np.unique(slots[is_open[node]], return_counts=True)), names=["slot", "count"])
-
-
-def _choose_split(trunks: Trunks, counted: pa.Table) -> pa.Table:
-    node, n_features = counted["node"][0].as_py(), len(trunks.features)
-    growth, seed, *_ = trunks.bundles[trunks.bundle_of[node]]
-    counts = np.zeros((n_features, N_BINS, 4), np.int64)
-    counts.flat[counted["slot"].to_numpy() % counts.size] = counted["count"].to_numpy()
-    left = counts.cumsum(axis=1)
-    right = left[:, -1:] - left
-    is_allowed = np.minimum(left[..., :2].sum(axis=2), right[..., :2].sum(axis=2)) >= growth.min_leaf
-    cost = np.where(is_allowed, sum(growth.cost(side[..., 0], side[..., 1]) for side in (left, right)), np.inf)
-    random = np.random.default_rng([seed, trunks.ids[node]])
-    offered = np.sort(random.permutation(n_features)[: growth.features_per_split])
-    if not is_allowed[offered].any():
-        offered = np.arange(n_features)
-    choice, cut = np.unravel_index(cost[offered].argmin(), (len(offered), N_BINS))
-    feature = offered[choice]
-    tally = [left[feature, cut, :2].sum(), *left[feature, cut]]
-    return pa.table({"split": [[node, feature if is_allowed[feature, cut] else LEAF, cut, *tally]]})
-
-
-def grow_trunks(training: TrainingSet, thresholds: Sequence[np.ndarray], bundles: Sequence[Bundle]) -> Trunks:
-    """Split all nodes that are too large for a task, with one pass per level for all bundles together."""
-    cell_rows = max(CELL_ROWS.of(training.spark), 2 * training.n_rows * len(bundles) // MAX_CELLS)
-    held = np.array([training.counts[own.held_out] * (own.held_out != NO_FOLD) for own in bundles])
-    fitted = training.counts.sum(axis=0) - held
-    tally, owners, levels = np.column_stack([fitted.sum(axis=1), fitted, held]), [np.arange(len(bundles))], []
+        ids, folds, labels, x = (np.ascontiguousarray(rows[name]) for name in self.row_type.names)
+        return Batch(ids, folds, labels, np.zeros(len(rows)), x)
+
+
+def _split_level(
+    training: TrainingSet, quantiles: Quantiles, trees: Trees, levels: Sequence[Level], opened: np.ndarray, about: tuple
+) -> np.ndarray:
+    """Give the ``opened`` nodes of the last level their best cuts, and return the left tallies of all its nodes."""
+    (tree_of, keys), level, nodes = about, levels[-1], Nodes.from_levels(levels)
+    left_tally, first = np.zeros_like(level.tally), len(nodes.depth) - len(level.tally)
+    for attempt in range(2):
+        stuck, asked = opened[level.feature[opened] == LEAF], []
+        for number, growth in enumerate(trees.growths):
+            own = stuck[trees.growth_of[tree_of[stuck]] == number]
+            features = growth.offers(keys[own], len(training.features))[attempt]
+            asked.append((np.repeat(own, len(features)), features.T.ravel()))
+        node, feature = map(np.concatenate, zip(*asked))
+        if not len(node):
+            break
+        in_order = node.argsort(kind="stable")
+        node, feature = node[in_order], feature[in_order]
+        found = answer(training, quantiles, trees, nodes, (tree_of[node], first + node, feature))
+        ranking = np.lexsort((found.left_tally[:, 0], found.cost, node))
+        best = ranking[np.unique(node[ranking], return_index=True)[1]]
+        best = best[np.isfinite(found.cost[best])]
+        level.feature[node[best]], level.threshold[node[best]] = feature[best], found.threshold[best]
+        left_tally[node[best]] = found.left_tally[best]
+    return left_tally
+
+
+def _child_sides(quantiles: Quantiles, level: Level, sides: np.ndarray) -> np.ndarray:
+    is_split = level.feature != LEAF
+    feature, threshold = level.feature[is_split], level.threshold[is_split]
+    n_rows = quantiles.most_rows_beside(feature, threshold).ravel()
+    own = np.rec.fromarrays([feature.repeat(2), np.arange(len(n_rows)) % 2, threshold.repeat(2), n_rows], _SIDE)
+    inherited = sides[is_split].repeat(2)
+    return np.where(n_rows < inherited["n_rows"], own, inherited)
+
+
+def _plan_visits(
+    trees: Trees, tree_of: np.ndarray, work: np.ndarray, sides: np.ndarray, shares: np.ndarray, n_cores: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The visit of each cell, and the side that each shared visit is sent. Only cells marked in ``shares`` share."""
+    visit_of, widest = np.empty(len(work), np.int32), []
+    visit_work = min(_VISIT_WORK, work.sum() // (2 * n_cores) + 1)
+    in_order = np.lexsort((sides["n_rows"], trees.held_out[tree_of], trees.growth_of[tree_of]))
+    in_order = in_order[shares[in_order]]
+    directions = 2 * sides["feature"][in_order] + sides["is_above"][in_order]
+    for direction in np.unique(directions):
+        nested = in_order[directions == direction]
+        for cells in np.split(nested, np.flatnonzero(np.diff(work[nested].cumsum() // visit_work)) + 1):
+            visit_of[cells] = len(widest)
+            widest.append(cells[sides["n_rows"][cells].argmax()])
+    visit_of[~shares] = len(widest) + np.arange(np.count_nonzero(~shares))
+    return visit_of, sides[widest]
+
+
+def grow_trunks(training: TrainingSet, quantiles: Quantiles, each: Sequence[Tree]) -> Trunks:
+    """Split nodes until each fits a task and no visit gets most of the table, unless that is just a few rows."""
+    trees, n_rows = Trees(each), training.n_rows
+    cell_rows = max(CELL_ROWS.of(training.spark), 2 * n_rows * len(each) // MAX_CELLS)
+    side_rows, own_rows = min(cell_rows, max(3 * n_rows // 4, N_BINS)), min(cell_rows, n_rows // 16)
+    held = np.vstack([training.counts, [0, 0]])[trees.held_out]
+    levels = [Level.of_leaves(np.column_stack([_root_tallies(training, trees), held]))]
+    about = [(np.arange(len(each)), trees.keys, np.array([(0, False, np.inf, n_rows)] * len(each), _SIDE))]
+
+    def is_cell(tally: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        return (sides["n_rows"] <= side_rows) | (tally[:, 1:].sum(axis=1) <= own_rows) | (tally[:, 0] <= N_BINS)
+
     while True:
-        levels.append((np.full(len(tally), LEAF, np.int16), np.zeros(len(tally), np.uint8), tally))
-        nodes = Nodes.from_levels(levels)
-        trunks = Trunks(training.features, thresholds, bundles, nodes, np.concatenate(owners), cell_rows)
-        is_open = (nodes.depth == len(levels) - 1) & ~trunks.has_branches
-        for at, bundle in enumerate(bundles):
-            own = np.flatnonzero(is_open & (trunks.bundle_of == at))
-            is_open[own] = bundle.growth.may_split(nodes.depth[own], nodes.tally[own])
-        if not is_open.any():
-            return trunks
-        _log.info("splitting %d large nodes at depth %d", is_open.sum(), len(levels) - 1)
-        chosen = (
-            training.rows.mapInArrow(partial(_count_bins, trunks, is_open), "slot long, count long")
-            .groupBy("slot")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("node", F.expr(f"slot DIV {len(training.features) * N_BINS * 4}"))
-            .groupBy("node")
-            .applyInArrow(lambda counted: _choose_split(trunks, counted), "split array<long>")
-        )
-        splits = np.array(sorted(chosen.toArrow()["split"].to_pylist()))
-        splits = splits[splits[:, 1] != LEAF]
-        in_level = splits[:, 0] - (len(nodes.depth) - len(tally))
-        levels[-1][0][in_level], levels[-1][1][in_level] = splits[:, 1], splits[:, 2]
-        tally = children_of(tally[in_level], splits[:, 3:])
-        owners.append(np.repeat(owners[-1][in_level], 2))
-
-
-class Cell:
-    """One end of a trunk with its rows, as a task sees it."""
-
-    def __init__(self, trunks: Trunks, parcels: pa.Table):
-        self.trunks, self.index = trunks, parcels["cell"][0].as_py()
-        self.bundle_no, self.root_id = int(trunks.bundle_of[self.index]), int(trunks.ids[self.index])
-        self.bundle = trunks.bundles[self.bundle_no]
-        rows = trunks.unpack(parcels)
-        is_held = rows["fold"] == self.bundle.held_out
-        self.fitted, self.held = rows[~is_held], rows[is_held]
-
-    def branches(self) -> Iterator[Nodes]:
-        """The bundle's trees below this cell, a few at a time. A bootstrap draws each row a Poisson number of times."""
-        if not self.trunks.has_branches[self.index]:
-            return
-        bins, labels = np.ascontiguousarray(self.fitted["bins"]), self.fitted["label"].astype(int)
-        random = np.random.default_rng([self.bundle.seed, self.root_id])
-        together = max(_GROWN_TOGETHER // max(len(labels), 1), 1)
-        for done in range(0, self.bundle.n_trees, together):
-            shape = (min(together, self.bundle.n_trees - done), len(labels))
-            draws = random.poisson(1.0, shape).clip(max=MAX_DRAWS) if self.bundle.bootstrap else np.ones(shape, int)
-            yield grow(bins, labels, draws, self.bundle.growth, int(self.trunks.nodes.depth[self.index]), random)
-
-
-def visit_cells(training: TrainingSet, trunks: Trunks, visit: Callable[[Cell], pa.Table], schema: str) -> DataFrame:
-    """Shuffle the training rows to their cell in every trunk, and call ``visit`` for each cell.
-
-    A cell without branches has no size limit, so it is visited separately for the rows of each source partition.
-    """
+        level, (tree_of, keys, sides) = levels[-1], about[-1]
+        may_split = np.array([growth.may_split(len(levels) - 1, level.tally) for growth in trees.growths])
+        may_split = may_split[trees.growth_of[tree_of], np.arange(len(tree_of))]
+        opened = np.flatnonzero(may_split & ~is_cell(level.tally, sides))
+        if not len(opened):
+            break
+        _log.info("splitting %d large nodes at depth %d", len(opened), len(levels) - 1)
+        left_tally = _split_level(training, quantiles, trees, levels, opened, (tree_of, keys))
+        is_split = level.feature != LEAF
+        levels.append(Level.of_leaves(children_of(level.tally[is_split], left_tally[is_split])))
+        about.append((tree_of[is_split].repeat(2), child_keys(keys[is_split]), _child_sides(quantiles, level, sides)))
+
+    nodes, (tree_of, keys, sides) = Nodes.from_levels(levels), map(np.concatenate, zip(*about))
+    cells, visit_of = np.flatnonzero(is_cell(nodes.tally, sides)), np.full(len(keys), NO_VISIT, np.int32)
+    shares, cores = sides["n_rows"][cells] <= side_rows, parallelism(training.spark)
+    visit_of[cells], shared = _plan_visits(trees, tree_of[cells], nodes.tally[cells, 0], sides[cells], shares, cores)
+    return Trunks(training.features, trees, nodes, tree_of, keys, visit_of, shared)
+
+
+def _root_tallies(training: TrainingSet, trees: Trees) -> np.ndarray:
+    """Each tree's rows and its draws of either class. Trees that differ only in growth or fold are counted once."""
+    samples = {}
+    for at, tree in enumerate(trees.each):
+        samples.setdefault((tree.seed, tree.number, tree.bootstrap), (len(samples), at))
+    examples, n_groups = [at for _, at in samples.values()], 2 * training.n_folds
+
+    def count(batch: Batch) -> np.ndarray:
+        groups = 2 * batch.folds + batch.labels
+        all_draws = (trees.draws(np.array([at]), batch.ids) for at in examples)
+        return np.array([[np.bincount(groups, own, n_groups) for own in (draws > 0, draws)] for draws in all_draws])
+
+    if any(tree.bootstrap for tree in trees.each):
+        counts = training.total(count).astype(np.int64).reshape(len(samples), 2, -1, 2)
+    else:
+        counts = np.broadcast_to(training.counts, (len(samples), 2, training.n_folds, 2))
+    counts = counts[[samples[tree.seed, tree.number, tree.bootstrap][0] for tree in trees.each]]
+    is_fitted = np.arange(training.n_folds) != trees.held_out[:, None]
+    rows, draws = np.einsum("tkfc,tf->ktc", counts, is_fitted)
+    return np.column_stack([rows.sum(axis=1), draws])
+
+
+def _grown(trunks: Trunks, quantiles: Quantiles, visit: int, rows: Batch) -> Iterator[Branches]:
+    grower = Grower(rows.x, quantiles)
+    for cells in trunks.alike(np.flatnonzero(trunks.visit_of == visit)):
+        tree = trunks.trees.each[trunks.tree_of[cells[0]]]
+        cell, row = trunks.members(cells, rows.x)
+        draws = trunks.trees.draws(trunks.tree_of[cells][cell], rows.ids[row]) * (rows.folds[row] != tree.held_out)
+        drawn = np.flatnonzero(draws)
+        cell, row = cell[drawn], row[drawn]
+        members = Members(cell, row * rows.x.shape[1], (draws[drawn] << 4 * rows.labels[row]).astype(np.uint8))
+        tally, depth = trunks.nodes.tally[cells, :3].astype(np.int32), int(trunks.nodes.depth[cells[0]])
+        yield Branches(cells, grower.grow(members, tally, trunks.keys[cells], tree.growth, depth))
+
+
+Visitor = Callable[[Batch, Iterable[Branches]], pa.Table]
+
+
+def visit_cells(training: TrainingSet, quantiles: Quantiles, trunks: Trunks, visitor: Visitor, schema: str) -> DataFrame:
+    """Shuffle the training rows to the visits, and call ``visitor`` with each one's rows and the branches it grows."""
 
     def send(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_batches(arrivals, trunks.features, _ROUTED_ROWS):
-            parts = [batch.ids, batch.folds, batch.labels, to_bins(batch.x, trunks.thresholds)]
-            for parcels in trunks.parcels(np.rec.fromarrays(parts, trunks.row_type)):
-                cells = parcels["cell"].to_numpy()
-                lanes = cells + ~trunks.has_branches[cells] * TaskContext.get().partitionId()
-                yield pa.record_batch({**parcels, "lane": pa.array(lanes, pa.int32())})
-
-    work = training.n_rows * sum(bundle.n_trees for bundle in trunks.bundles)
-    n_visits = np.where(trunks.has_branches, 1, training.n_partitions)[trunks.nodes.feature == LEAF].sum()
-    n_tasks = min(max(parallelism(training.spark), math.ceil(work / _TASK_WORK)), int(n_visits))
-    parcels = training.rows.mapInArrow(send, "cell int, rows binary, lane int").repartitionById(n_tasks, "lane")
-    return parcels.groupBy("lane", "cell").applyInArrow(lambda own: visit(Cell(trunks, own)), schema)
+        for batch in in_batches(arrivals, trunks.features, ROUTED_ROWS):
+            yield from trunks.parcels(batch)
+
+    def visit(parcels: pa.Table) -> pa.Table:
+        rows = trunks.unpack(parcels)
+        return visitor(rows, _grown(trunks, quantiles, parcels["cell"][0].as_py(), rows))
+
+    work = training.n_rows * len(trunks.trees.each)
+    n_tasks = min(task_count(training.spark, work, 1, 4 * _VISIT_WORK), int(trunks.visit_of.max()) + 1)
+    parcels = training.rows.mapInArrow(send, PARCELS).repartitionById(max(n_tasks, 1), "cell")
+    return parcels.groupBy("cell").applyInArrow(visit, schema)
+
+
+def visit_all_ends(
+    training: TrainingSet, quantiles: Quantiles, trunks: Trunks, visitor: Visitor, schema: str
+) -> DataFrame:
+    """As ``visit_cells``, and also for the bare ends. Those have no size limit, so they come to the rows."""
+    visited, bare = visit_cells(training, quantiles, trunks, visitor, schema), trunks.bare_ends()
+
+    def visit(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_batches(arrivals, trunks.features):
+            yield from visitor(batch, bare).to_batches()
+
+    return visited.union(training.rows.mapInArrow(visit, schema)) if bare else visited

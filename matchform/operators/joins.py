@@ -22,10 +22,15 @@ def _is_small(df: DataFrame) -> bool:
     return df.count() <= BROADCAST_ROWS.of(df.sparkSession)
 
 
+def to_join_side(df: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table of ``n_rows`` rows for broadcast if that size allows, and else keep it from being one."""
+    return F.broadcast(df) if n_rows <= BROADCAST_ROWS.of(df.sparkSession) else df.hint("merge")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute the narrow table ``df``, and mark it for broadcast only if its counted size allows."""
     df = materialize(df)
-    return F.broadcast(df) if _is_small(df) else df.hint("merge")
+    return to_join_side(df, df.count())
 
 
 def lookup_in(table: DataFrame, key: str, row_id: str) -> Callable[[DataFrame], DataFrame]:
@@ -66,10 +71,10 @@ def probe_cells(
 
     The caller bounds the number of cells and the contents of each. Probes may pile up anywhere, so a cell with more
     of them than suits one task is visited several times, each time with all its contents and a share of its probes.
-    ``probe_rows`` says how many rows a probe stands for.
+    ``probe_rows`` says how many rows a probe stands for. Probes are often copies, so they are computed twice, to be
+    counted and to be sent, rather than stored.
     """
     spark = probes.sparkSession
-    probes = materialize(probes)
     load = F.count("*") if probe_rows is None else F.sum(probe_rows)
     counted = probes.groupBy("cell").agg(F.count("*").alias("count"), load.alias("load")).toArrow()
     cells, counts, loads = (column.to_numpy() for column in counted.columns)
@@ -77,7 +82,7 @@ def probe_cells(
     tasks = task_count(spark, n_rows, _MIN_VISIT_ROWS, TASK_ROWS.of(spark))
     visits = np.minimum(np.ceil(loads * (tasks / max(n_rows, 1))).astype(np.int64), counts)
     plan = pa.table({"cell": cells, "_first": visits.cumsum() - visits, "_visits": visits})
-    plan = F.broadcast(spark.createDataFrame(plan))
+    plan = to_join_side(spark.createDataFrame(plan), len(plan))
 
     def by_visit(rows: DataFrame, offset: Column) -> GroupedData:
         numbered = rows.join(plan, "cell").withColumn("_offset", offset)

@@ -20,7 +20,7 @@ from matchform.functions.literals import number, quoted
 from matchform.session import TASK_ROWS, concurrently
 
 # The sixteenth root spaces cells about 0.2% of their value apart, like a logarithm at a fraction of its cost.
-_FIRST_CELL = """if(abs(double(value)) = double('inf'), value,
+FIRST_CELL = """if(abs(double(value)) = double('inf'), value,
     signum(value) * rint(8192 * sqrt(sqrt(sqrt(sqrt(least(abs(double(value)), 1e19)))))))"""
 _SUBCELLS = 4096
 _MAX_SORTED_ROWS = 10_000
@@ -71,7 +71,7 @@ def _count_cells(df: DataFrame, columns: Sequence[str], values: Sequence[str], c
 
 
 def _first_scan(df: DataFrame, columns: Sequence[str]) -> list[_Histogram]:
-    return _count_cells(df, columns, [quoted(name) for name in columns], _FIRST_CELL)
+    return _count_cells(df, columns, [quoted(name) for name in columns], FIRST_CELL)
 
 
 def _holds(cell: _Cell) -> str:

@@ -1,4 +1,4 @@
-"""Trees and forests against a plain recursive tree, with and without a distributed trunk."""
+"""Trees and forests against a plain recursive tree, with short and long trunks."""
 
 from __future__ import annotations
 
@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 
 from matchform.models.search import grid, predict
-from matchform.models.trees.forest import fit_balanced_forest, fit_forest, fit_tree
-from matchform.models.trees.nodes import Growth
+from matchform.models.trees.forest import Forest, fit_balanced_forest, fit_forest, fit_tree
+from matchform.models.trees.nodes import UNLIMITED_DEPTH, Growth
 from matchform.models.trees.pruning import PrunedTreeSearch, pruning_path
 from matchform.models.trees.trunks import CELL_ROWS
 from matchform.models.trees.tuning import search_forest, search_tree
 from matchform.plans import tuning
+from matchform.sources.stored import StoredTable
 from tests.building import feature_frame, folds_of, model_table, rings, training_set
-from tests.comparing import assert_close, frame
+from tests.comparing import assert_close, assert_same, frame
 
 
 def cost(labels, criterion="gini"):
@@ -68,7 +69,7 @@ def lattice():
     return x, (chance.random(4_500) < 0.2 + 0.15 * x[:, 0] + 0.2 * (x[:, 1] == x[:, 2])).astype(int)
 
 
-@pytest.fixture(params=[100_000, 500], ids=["one cell", "trunk"])
+@pytest.fixture(params=[100_000, 500], ids=["large cells", "small cells"])
 def any_cell_size(request, configure):
     configure(CELL_ROWS, request.param)
 
@@ -139,7 +140,6 @@ def test_the_node_table_counts_exactly_the_rows_that_reach_each_node(spark, medi
     assert not reaching
 
 
-@pytest.mark.usefixtures("any_cell_size")
 def test_a_forest_finds_the_features_that_matter(spark):
     def with_noise(x, labels):
         return np.column_stack([x, np.random.default_rng(len(x)).normal(size=len(x)), np.zeros(len(x))]), labels
@@ -180,3 +180,56 @@ def test_a_tree_does_not_depend_on_how_its_rows_arrive(spark):
         training.rows, training.n_partitions = training.rows.repartition(n_partitions), n_partitions
         tables.append(sorted(fit_tree(training, Growth(features_per_split=1)).node_table().collect()))
     assert tables[0] == tables[1]
+
+
+def test_a_forest_is_the_same_wherever_its_trunks_end(spark, configure):
+    """One feature is a flag, one has an outlier, and the values of one differ only in their last digits."""
+    chance = np.random.default_rng(3)
+    x = chance.normal(size=(3_000, 4))
+    labels = (x.sum(axis=1) + chance.normal(size=len(x)) > 0).astype(int)
+    x[:, 0], x[0, 1], x[:, 2] = x[:, 0] > 0, 1e12, 1e9 + x[:, 2] / 1e3
+    candidates = grid(n_trees=[3, 6], max_features=["sqrt"], max_depth=[2, None], criterion=["gini", "entropy"])
+    found = []
+    with training_set(spark, x, labels, n_folds=3) as training:
+        for cell_rows in (1_000_000, 500):
+            configure(CELL_ROWS, cell_rows)
+            search = search_forest(training, candidates)
+            forest = search.fit(len(candidates) - 1)
+            scored = frame(forest.transform(feature_frame(spark, x + 1e-4, labels)))
+            found.append((len(forest.trunks.keys), search.hits, scored.probability, forest.importances()))
+    (few_nodes, *short), (many_nodes, *long) = found
+    assert many_nodes > 2 * few_nodes
+    assert (short[0] == long[0]).all() and (short[1] == long[1]).all()
+    assert_same(short[2], long[2])
+
+
+def test_no_visit_gets_most_of_the_table(spark):
+    with training_set(spark, *rings(2_000, seed=0)) as training:
+        trunks = fit_forest(training, Growth(max_depth=6, features_per_split=1), n_trees=10).trunks
+    assert (trunks.nodes.feature[:10] >= 0).all() and trunks.sides["n_rows"].max() <= 1_500
+    assert len({tuple(root) for root in trunks.nodes.tally[:10]}) == 10
+
+
+def test_a_full_tree_separates_thousands_of_distinct_values(spark):
+    chance = np.random.default_rng(1)
+    x, labels = np.column_stack([chance.normal(size=8_000), np.zeros(8_000)]), chance.integers(0, 2, 8_000)
+    with training_set(spark, x, labels) as training:
+        path, tree = frame(pruning_path(training)), fit_tree(training, Growth(max_depth=UNLIMITED_DEPTH))
+    assert path.impurity.iloc[0] < 0.75 * path.impurity.iloc[-1]
+    assert_close(frame(tree.transform(feature_frame(spark, x, labels))).probability, labels)
+
+
+def test_a_reloaded_forest_scores_alike_and_knows_which_trees_missed_a_row(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    x, labels = chance.normal(size=(600, 3)), chance.integers(0, 2, 600)
+    with training_set(spark, x, labels) as training:
+        forest = fit_forest(training, Growth(), n_trees=60)
+    forest.save(StoredTable(spark, str(tmp_path)))
+    rows = feature_frame(spark, x, labels)
+    scored = frame(Forest.load(StoredTable(spark, str(tmp_path))).transform_out_of_bag(rows))
+    assert (scored.probability == frame(forest.transform(rows)).probability).all()
+    assert scored.oob_trees.mean() == pytest.approx(60 / np.e, rel=0.05)
+    # A full tree is right on every row that it drew, and can only guess the others.
+    from_those_that_saw = 60 * scored.probability - scored.oob_trees * scored.oob_probability
+    assert np.isclose(from_those_that_saw, (60 - scored.oob_trees) * labels).mean() > 0.95
+    assert ((scored.oob_probability > 0.5) == labels).mean() < 0.58
