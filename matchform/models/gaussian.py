@@ -88,7 +88,9 @@ def fit_discriminant(
         shared = sum(estimates, np.zeros_like(within)) / n
     else:
         shared = _shrunk(within / n, 0.0 if covariance == "plain" else float(covariance))
-    weights = np.linalg.pinv(shared, rcond=1e-14, hermitian=True) @ (one.mean - zero.mean)
+    scale = np.sqrt(np.where(shared.diagonal() > 0, shared.diagonal(), 1.0))
+    precision = np.linalg.pinv(shared / np.outer(scale, scale), rcond=1e-14, hermitian=True)
+    weights = precision @ ((one.mean - zero.mean) / scale) / scale
     return LinearClassifier(zero.columns, weights, _prior_log_odds(classes) - weights @ (zero.mean + one.mean) / 2)
 
 

@@ -7,14 +7,13 @@ corrected by BFGS updates, so a well-posed problem settles in about ten passes a
 from __future__ import annotations
 
 import logging
-import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from matchform.functions.arithmetic import sigmoid
 from matchform.functions.literals import linear_combination
@@ -35,8 +34,11 @@ class LinearClassifier:
     weights: np.ndarray
     intercept: float
 
+    def probability(self) -> Column:
+        return sigmoid(linear_combination(self.features, self.weights, self.intercept))
+
     def transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("probability", sigmoid(linear_combination(self.features, self.weights, self.intercept)))
+        return df.withColumn("probability", self.probability())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         row = (list(self.features), self.weights, self.intercept)
@@ -156,9 +158,12 @@ def minimize(
     loss: Loss = LOG_LOSS,
     bases: Sequence[Basis] = (lambda batch: batch.x,),
     tolerance: float = 1e-10,
-    max_passes: int = 200,
+    max_passes: int = 2_000,
 ) -> list[Descent]:
-    """Solve all problems in shared passes, each until it can improve by less than ``tolerance`` of its objective."""
+    """Solve all problems in shared passes, each until it can improve by less than ``tolerance`` of its objective.
+
+    A problem that has not settled after ``max_passes`` is an error, so that no unfinished fit is ever published.
+    """
     grams = training.total(partial(_grams, bases))
     share = {True: 1.0, False: 1.0 - 1.0 / max(training.n_folds, 2)}
     descents = [
@@ -181,7 +186,7 @@ def minimize(
             for descent, *measurements in zip(group, *measured):
                 descent.advance(*measurements)
     if unsettled := sum(not descent.is_done for descent in descents):
-        warnings.warn(f"{unsettled} of {len(descents)} fits had not settled after {max_passes} passes", stacklevel=2)
+        raise RuntimeError(f"{unsettled} of {len(descents)} fits had not settled after {max_passes} passes")
     return descents
 
 

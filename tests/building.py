@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import random
 from datetime import UTC, date, datetime, timedelta
@@ -208,5 +209,11 @@ def model_table(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     return rows[: len(rows) * 4 // 5], rows[len(rows) * 4 // 5 :]
 
 
+def plain_folds(train: pd.DataFrame) -> np.ndarray:
+    """Each class is dealt out in the order of the MD5 digests of its ids."""
+    dealt = train.sort_values("match_id", key=lambda ids: [hashlib.md5(f"42:{i}".encode()).hexdigest() for i in ids])
+    return (dealt.groupby("log_target").cumcount() % 5)[train.index].to_numpy()
+
+
 def features_of(rows: pd.DataFrame) -> np.ndarray:
     return rows[list(MODEL_FEATURES)].to_numpy()

@@ -1,23 +1,22 @@
 """Gaussian, logistic, kernel and network classifiers against direct calculations and planted structure."""
 
-import hashlib
-
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import VectorAssembler
 
 from matchform.models.gaussian import search_discriminant, search_naive_bayes
 from matchform.models.linear import Problem, minimize
 from matchform.models.logistic import search_logistic
-from matchform.models.network import Network, search_network
+from matchform.models.network import Network, Schedule, fit_network, search_network
 from matchform.models.search import draw, grid, predict
 from matchform.models.svm import HINGE_LOSS, search_svm
 from matchform.models.training import sum_over_partitions
 from matchform.plans import classification, tuning
 from matchform.sources.schemas import MODEL_FEATURES
 from matchform.streaming.feeds import stream_match_scoring
-from tests.building import feature_frame, features_of, folds_of, model_table, rings, training_set
+from tests.building import feature_frame, features_of, folds_of, model_table, plain_folds, rings, training_set
 from tests.comparing import assert_close, frame
 
 
@@ -53,12 +52,11 @@ def discriminant_posterior(x, labels, candidate, new):
 def test_the_discriminant_fold_by_fold_and_refitted(spark, request, folder):
     folder = request.getfixturevalue(folder)
     train, test = model_table(folder)
-    train = train.sort_values("match_id", key=lambda ids: [hashlib.md5(f"42:{i}".encode()).hexdigest() for i in ids])
-    x, labels, folds = features_of(train), train.log_target.to_numpy(), train.groupby("log_target").cumcount() % 5
+    x, labels, folds = features_of(train), train.log_target.to_numpy(), plain_folds(train)
     table = tuning.lda_cross_validation(spark, folder).collect()
     assert len(table) == 30
     for row in table:
-        held = (folds == row.fold).to_numpy()
+        held = folds == row.fold
         calls = discriminant_posterior(x[~held], labels[~held], row.candidate, x[held]) > 0.5
         assert (row.n_rows, row.accuracy) == pytest.approx((held.sum(), (calls == labels[held]).mean()))
     (best,) = {row.candidate for row in table if row.is_best}
@@ -68,6 +66,31 @@ def test_the_discriminant_fold_by_fold_and_refitted(spark, request, folder):
         assert_close(found.probability, discriminant_posterior(x, labels, candidate, features_of(test)))
 
 
+def naive_bayes_posterior(x, labels, smoothing, new):
+    def log_joint(own):
+        variance = own.var(axis=0) + smoothing * x.var(axis=0).max()
+        return np.log(len(own)) - ((new - own.mean(axis=0)) ** 2 / variance + np.log(variance)).sum(axis=1) / 2
+
+    return sigmoid(log_joint(x[labels == 1]) - log_joint(x[labels == 0]))
+
+
+def test_naive_bayes_fold_by_fold_and_refitted(spark, small_dir):
+    train, test = model_table(small_dir)
+    x, labels, folds = features_of(train), train.log_target.to_numpy(), np.eye(5)[:, plain_folds(train)] > 0
+    table = frame(tuning.naive_bayes_grid_search(spark, small_dir))
+    for row in table.itertuples():
+        calls = [(naive_bayes_posterior(x[~held], labels[~held], row.smoothing, x) > 0.5) for held in folds]
+        assert row.cv_accuracy == pytest.approx(np.mean([(own == labels)[held].mean() for own, held in zip(calls, folds)]))
+    found = frame(classification.naive_bayes_classifier(spark, small_dir)).set_index("match_id").loc[test.match_id]
+    best = table.smoothing[table.cv_accuracy.round(12).idxmax()]
+    assert_close(found.probability, naive_bayes_posterior(x, labels, best, features_of(test)))
+
+
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="had not settled"):
+        minimize(training_set(spark, *rings(50, seed=0)), [Problem(c=1.0)], max_passes=1)
+
+
 def test_automatic_shrinkage_gives_the_published_estimate(spark):
     chance = np.random.default_rng(0)
     x, labels = chance.normal(size=(80, 9)) @ chance.normal(size=(9, 9)), (chance.random(80) < 0.3).astype(int)
@@ -156,6 +179,24 @@ def test_a_network_separates_rings(spark, activation):
         assert_separates_new_rings(spark, search_network(training, candidates).best_model)
 
 
+def test_a_network_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    candidates = grid(hidden_layers=[(8,)], activation=["tanh", "relu"], l2=[1e-4], learning_rate=[0.01])
+    found = []
+    for n_cores in (3, 4, 11):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        with training_set(spark, *rings(12_000, seed=3), n_folds=2) as training:
+            search = search_network(training, candidates, Schedule(shard_rows=2_500, max_epochs=3))
+            found.append((search.hits.tolist(), search.best_model.parameters.tolist()))
+    assert found[0] == found[1] == found[2]
+
+
+def test_the_final_network_also_learns_from_the_rows_that_its_trial_only_watched(spark):
+    settings = {"hidden_layers": (8,), "activation": "tanh", "l2": 1e-4, "learning_rate": 0.01}
+    with training_set(spark, *rings(400, seed=3)) as training:
+        fits = [fit_network(training, settings, Schedule(max_epochs=1, watched_share=share)) for share in (0.1, 0.9)]
+    assert fits[0].parameters.tolist() == fits[1].parameters.tolist()
+
+
 @pytest.mark.parametrize("activation", ["tanh", "relu"])
 def test_the_network_gradient_equals_finite_differences(activation):
     (x, labels), network = rings(20, seed=0), Network(2, (4, 3), activation, l2=0.3, learning_rate=0.01)
