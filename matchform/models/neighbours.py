@@ -1,8 +1,8 @@
 """Exact nearest neighbours as a spatial join, and the classifier that votes among them.
 
 The feature space is cut into boxes that hold about equally many rows. A query first visits its own box, which tells it
-how far its k-th neighbour can be at most, and then only the boxes within that distance. The work per query therefore
-stays about constant as the table grows.
+how far its k-th neighbour can be at most, and then only the boxes within that distance. In nine dimensions their
+number still grows with the table, though far more slowly, so the boxes are as large as a task can take.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ from matchform.session import Setting, concurrently, materialize
 # The distance, the number of neighbours, and whether nearer ones weigh more.
 CANDIDATES = grid(metric=["euclidean", "manhattan"], k=range(1, 26, 2), weighting=["uniform", "distance"])
 
-CELL_ROWS = Setting("spark.matchform.neighbourCellRows", 8_192)
+CELL_ROWS = Setting("spark.matchform.neighbourCellRows", 250_000)
 # Cells grow beyond the setting rather than become more than this many, which bounds the sample that places them.
-MAX_CELLS = 100_000
+MAX_CELLS = 20_000
+_MIN_CELLS = 3
 _SAMPLED_PER_CELL = 40
 _TILE_ROWS = 512
 _QUERIES_AT_ONCE = 256
+_QUERIES_PER_SWEEP = 8_192
 
 
 class _Pairs(NamedTuple):
@@ -52,6 +54,12 @@ class _Pairs(NamedTuple):
         kth[counts >= k] = self.distance[nearest_first[kth_ranks]]
         return kth
 
+    def nearest(self, k: int, n_queries: int) -> _Pairs:
+        """Each query's k nearest pairs, and any tied with them."""
+        if np.bincount(self.query, minlength=1).max() <= k:
+            return self
+        return self.take(self.distance <= self.kth_distances(k, n_queries)[self.query])
+
 
 class _CellSearch:
     """One cell's rows, cut into tiles in the same way that the table is cut into cells, and the queries sent to it."""
@@ -62,6 +70,7 @@ class _CellSearch:
         self.point_folds, self.query_folds = cell["fold"].to_numpy(), queries["fold"].to_numpy()
         self.tiles = Boxes.around(self.points, max(_TILE_ROWS, 8 * k))
         self.members = dict(_grouped(np.arange(len(self.points)), self.tiles.containing(self.points)))
+        self.home_tiles = self.tiles.containing(self.queries)
 
     def _meetings(self, asking: np.ndarray, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """A few queries at a time, with the points of a tile that they ask about."""
@@ -72,7 +81,7 @@ class _CellSearch:
     def radii(self) -> np.ndarray:
         """For each query, the distance of its k-th neighbour within this cell; infinite if there are fewer."""
         radii = np.full(len(self.queries), np.inf)
-        for some, inside in self._meetings(np.arange(len(radii)), self.tiles.containing(self.queries)):
+        for some, inside in self._meetings(np.arange(len(radii)), self.home_tiles):
             if len(inside) >= self.k:
                 apart = distances(self.queries[some], self.points[inside], self.metric)
                 apart[self.query_folds[some, None] == self.point_folds[inside]] = np.inf
@@ -80,15 +89,19 @@ class _CellSearch:
         return self.pairs(radii).kth_distances(self.k, len(radii))
 
     def pairs(self, radii: np.ndarray) -> _Pairs:
-        """From every tile, each query's k nearest points of other folds within its radius, and any tied with them."""
+        """Each query's k nearest points of other folds within its radius, and any tied with them."""
+        sweeps = np.array_split(self.home_tiles.argsort(), len(radii) // _QUERIES_PER_SWEEP + 1)
+        return _Pairs(*map(np.concatenate, zip(*(self._sweep(asking, radii) for asking in sweeps))))
+
+    def _sweep(self, asking: np.ndarray, radii: np.ndarray) -> _Pairs:
         found = [_Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for some, inside in self._meetings(*self.tiles.within(self.queries, radii, self.metric)):
+        query, tile = self.tiles.within(self.queries[asking], radii[asking], self.metric)
+        for some, inside in self._meetings(asking[query], tile):
             near = _Pairs(*pairs_within(self.queries[some], radii[some], self.points[inside], self.metric))
             near = near.take(self.query_folds[some[near.query]] != self.point_folds[inside[near.point]])
-            if np.bincount(near.query, minlength=1).max() > self.k:
-                near = near.take(near.distance <= near.kth_distances(self.k, len(some))[near.query])
+            near = near.nearest(self.k, len(some))
             found.append(_Pairs(some[near.query], inside[near.point], near.distance))
-        return _Pairs(*map(np.concatenate, zip(*found)))
+        return _Pairs(*map(np.concatenate, zip(*found))).nearest(self.k, len(radii))
 
 
 def _grouped(values: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -106,7 +119,8 @@ class NeighbourIndex:
         copy_no = F.row_number().over(Window.partitionBy("fold", *self.features).orderBy("id"))
         rows = training.rows.withColumn("_copy", copy_no).where(f"_copy <= {k}")
         self.points = materialize(rows.select("id", "fold", "label", *self.features))
-        cell_rows = max(CELL_ROWS.of(training.spark), 2 * training.n_rows // MAX_CELLS)
+        cell_rows = min(CELL_ROWS.of(training.spark), max(training.n_rows // _MIN_CELLS, _TILE_ROWS))
+        cell_rows = max(cell_rows, 2 * training.n_rows // MAX_CELLS)
         sample = self.points.where(uniform("id") < _SAMPLED_PER_CELL / cell_rows).select(*self.features)
         self.cells = Boxes.around(as_matrix(sample.toArrow().columns), _SAMPLED_PER_CELL)
 
@@ -148,7 +162,7 @@ class NeighbourIndex:
             return pa.table({**about, **neighbour, "distance": distance})
 
         bounded_schema = f"{queries.schema.toNullable().toDDL()}, limit double, radius double"
-        bounded = probe_cells(points, self._sent_to_cells(queries), "id", bound, bounded_schema)
+        bounded = materialize(probe_cells(points, self._sent_to_cells(queries), "id", bound, bounded_schema))
         pair_schema = "id long, fold int, label int, neighbour_id long, neighbour_label int, distance double"
         pairs = probe_cells(points, self._sent_to_cells(bounded, metric), "id", match, pair_schema)
         ranked = pairs.withColumn("neighbour_no", F.row_number().over(_nearest_first("id")))
