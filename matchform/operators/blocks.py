@@ -25,6 +25,7 @@ BLOCK = "_block"
 # These bound what is gathered to place the cuts, whatever the size of the table.
 MAX_BLOCKS = 50_000
 SAMPLES_PER_BLOCK = 20
+_CUTS_PER_TASK = 500
 _MIN_BLOCK_ROWS = 10_000
 _UNCUT = -1
 
@@ -33,6 +34,15 @@ def _struct(columns: Sequence[str]) -> str:
     return f"struct({', '.join(map(quoted, columns)) or '0 AS whole_table'})"
 
 
+def _evenly_spaced(sample: DataFrame, stride: int, n_ranges: int) -> list[dict]:
+    """Every ``stride``-th place of each range of the sample, provided that its key reaches a whole stride back."""
+    ranged = sample.repartitionByRange(n_ranges, "key", "at").withColumn("range", F.spark_partition_id())
+    lists = ranged.groupBy("range").agg(F.expr("sort_array(collect_list(struct(key, at))) AS sample"))
+    fills_a_block = f"i % {stride} = 0 AND p.key <=> get(sample, i - {stride}).key"
+    chosen = lists.selectExpr("range", f"to_json(filter(sample, (p, i) -> {fills_a_block}))").collect()
+    return [cut for _, cuts in sorted(chosen) for cut in json.loads(cuts)]
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Where the large keys of a table are cut. ``order`` is ascending and must be unique within a key.
@@ -71,12 +81,7 @@ class Blocks:
         cuts = []
         if n_rows > block_rows:
             sample = places.where(uniform("key", "at") < stride / block_rows)
-            # Every stride-th sampled row is a cut, provided that its key reaches a whole stride back.
-            fills_a_block = f"i % {stride} = 0 AND p.key <=> get(sample, i - {stride}).key"
-            chosen = sample.selectExpr("sort_array(collect_list(struct(key, at))) AS sample").selectExpr(
-                f"to_json(filter(sample, (p, i) -> {fills_a_block}))"
-            )
-            cuts = json.loads(chosen.first()[0])
+            cuts = _evenly_spaced(sample, stride, n_rows // block_rows // _CUTS_PER_TASK + 1)
         starts, spans = [], []
         for key, own_cuts in groupby(cuts, lambda cut: cut["key"]):
             first = len(starts)
@@ -104,11 +109,17 @@ class Blocks:
         # Filters are not pushed through a generator. Pushed through the steps, they would double in size with each.
         return df.selectExpr(*columns, f"explode(array({block})) AS {BLOCK}")
 
-    def separate(self, df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """The rows of uncut keys, and those of cut keys with their block's number within the key as ``name``."""
-        tagged = self.tag(df)
-        number = F.expr(_per_block([block - span.start for span in self.spans for block in span], "int"))
-        cut = tagged.where(f"{BLOCK} != {_UNCUT}").withColumn(name, number)
+    def separate(self, df: DataFrame, block: str, rank: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of uncut keys, and those of cut keys with two more columns of the given names.
+
+        These hold the block's number within its key, and the key's rank by falling number of blocks, both from 0.
+        """
+        tagged, ranks = self.tag(df), {span: at for at, span in enumerate(sorted(self.spans, key=len, reverse=True))}
+        numbers = {
+            block: F.expr(_per_block([own - span.start for span in self.spans for own in span], "int")),
+            rank: F.expr(_per_block([ranks[span] for span in self.spans for _ in span], "int")),
+        }
+        cut = tagged.where(f"{BLOCK} != {_UNCUT}").withColumns(numbers)
         return tagged.where(f"{BLOCK} = {_UNCUT}").drop(BLOCK), cut.drop(BLOCK)
 
     def running_totals(self, df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -160,12 +171,22 @@ class Blocks:
             .withColumn(BLOCK, F.col(BLOCK) + step)
         )
 
-    def earlier_totals(self, df: DataFrame, by: Sequence[str], summed: Sequence[str]) -> DataFrame:
-        """Each block's totals per value of ``by``, copied to all later blocks of its key."""
-        last_block = _per_block([span[-1] for span in self.spans for _ in span], "int")
-        sums = [F.sum(name).alias(name) for name in summed]
-        totals = self.tag(df).where(f"{BLOCK} < {last_block}").groupBy(*self.keys, BLOCK, *by).agg(*sums)
-        return totals.withColumn(BLOCK, F.expr(f"explode(sequence({BLOCK} + 1, {last_block}))"))
+    @property
+    def last_of_key(self) -> str:
+        """SQL for the last block of a row's key; null for an uncut key."""
+        return _per_block([span[-1] for span in self.spans for _ in span], "int")
+
+    def earlier_totals(self, df: DataFrame, by: Sequence[str], summed: Sequence[str], through: str) -> DataFrame:
+        """For each block and value of ``by``, one row with the totals of the tagged rows in the key's earlier blocks.
+
+        ``through`` is SQL for the last block that needs a value of ``by``.
+        """
+        totals = df.groupBy(*self.keys, BLOCK, *by).agg(*(F.sum(name).alias(name) for name in summed))
+        in_order = Window.partitionBy(*self.keys, *by).orderBy(BLOCK)
+        holds_until = F.coalesce(F.lead(BLOCK).over(in_order), F.expr(through))
+        running = totals.withColumns({**{name: F.sum(name).over(in_order) for name in summed}, "_until": holds_until})
+        served = F.expr(f"explode(sequence({BLOCK} + 1, _until))")
+        return running.where(f"_until > {BLOCK}").withColumn(BLOCK, served).drop("_until")
 
 
 def _per_block(values: Sequence, kind: str) -> str:

@@ -1,7 +1,8 @@
 """What is known of a key, such as a player or a pair of players, just before each of its events.
 
 Any number of features share one shuffle. A key with very many events is cut into blocks, and each block also receives
-the last few events before it and the daily totals of all earlier blocks, which is all that the features look at.
+the last few events before it, the totals of the last few days, and yearly totals of all earlier ones. That is all that
+the features look at.
 """
 
 from __future__ import annotations
@@ -20,19 +21,20 @@ from matchform.operators.joins import with_group_values
 
 PLAYING_ORDER = ("pseudo_date", "match_num", "match_id")
 
-# The roles of the rows in a block: its own events, copies of earlier events, earlier daily totals, and look-ups.
+# The roles of the rows in a block: its own events, copies of earlier events, earlier totals, and look-ups.
 _OWN, _COPY, _TOTAL, _PROBE = range(4)
 
 
 class Feature(NamedTuple):
     """A window expression, with how many events it looks back, or which column it sums over earlier days.
 
-    ``by_season`` names the column by which a row chooses the calendar year to sum over.
+    A sum is over ``days_back`` days, or over the calendar year that a row chooses by its column ``by_season``.
     """
 
     sql: Callable[[Timeline], str]
     events_back: int = 0
     summed: str | None = None
+    days_back: int = 0
     by_season: str | None = None
 
 
@@ -64,10 +66,14 @@ class Timeline:
         return known.selectExpr(*map(quoted, [*events.columns, *features]))
 
     def as_of(self, probes: DataFrame, probe_id: str, events: DataFrame, features: Mapping[str, Feature]) -> DataFrame:
-        """Add to each probe, a key and a date, the features as they stand before any event of that date."""
+        """Add to each probe, a key and a date, the features as they stand before any event of that date.
+
+        A probe's season is the year of its date.
+        """
+        seasons = {own.by_season: F.expr(f"string(year({self.date}))") for own in features.values() if own.by_season}
 
         def look_up(days: DataFrame) -> DataFrame:
-            known = self._look_back(events, features, days).where(f"_role = {_PROBE}")
+            known = self._look_back(events, features, days.withColumns(seasons)).where(f"_role = {_PROBE}")
             return known.selectExpr(*map(quoted, [*days.columns, *features]))
 
         return with_group_values(probes, [*self.keys, self.date], probe_id, [], look_up)
@@ -82,10 +88,10 @@ class Timeline:
         if blocks.spans and events_back:
             parts[_COPY] = blocks.edge_rows(parts[_OWN], events_back)
         if blocks.spans and summed:
-            parts[_TOTAL] = blocks.earlier_totals(parts[_OWN], [self.date], summed)
+            days_back = max(feature.days_back for feature in features.values())
+            parts[_TOTAL] = self._earlier_totals(blocks, parts[_OWN], summed, days_back)
         if days is not None:
-            first_of_day = {name: F.lit(None).cast(events.schema[name].dataType) for name in self.order[1:]}
-            parts[_PROBE] = blocks.tag(days.withColumns(first_of_day))
+            parts[_PROBE] = blocks.tag(days.withColumns(self._first_of_day(events)))
         rows = reduce(
             lambda all_rows, more: all_rows.unionByName(more, allowMissingColumns=True),
             (part.withColumn("_role", F.lit(role)) for role, part in parts.items()),
@@ -102,6 +108,20 @@ class Timeline:
                 rows = rows.withColumns(columns)
         return rows
 
+    def _earlier_totals(self, blocks: Blocks, events: DataFrame, summed: Sequence[str], days_back: int) -> DataFrame:
+        """A day's total goes to the blocks that may look back to that day. Later ones get it as part of its year's."""
+        daily = events.where(f"{BLOCK} < {blocks.last_of_key}").groupBy(*self.keys, BLOCK, self.date)
+        daily = daily.agg(*(F.sum(name).alias(name) for name in summed)).withColumnRenamed(BLOCK, "_own_block")
+        out_of_reach = {"_day": F.col(self.date), self.date: F.date_add(self.date, days_back + 1)}
+        expiring = blocks.tag(daily.withColumns({**out_of_reach, **self._first_of_day(events)}))
+        recent = expiring.selectExpr(*self.keys, f"_own_block {BLOCK}", f"_day {self.date}", f"{BLOCK} _last", *summed)
+        by_day = blocks.earlier_totals(recent, [self.date, "_last"], summed, "_last").drop("_last")
+        distant = expiring.withColumn(self.date, F.trunc("_day", "year"))
+        return by_day.unionByName(blocks.earlier_totals(distant, [self.date], summed, blocks.last_of_key))
+
+    def _first_of_day(self, events: DataFrame) -> dict[str, Column]:
+        return {name: F.lit(None).cast(events.schema[name].dataType) for name in self.order[1:]}
+
     def _by_period(self, rows: DataFrame, season: str) -> DataFrame:
         """A row counts towards its calendar year but asks about its season; where they differ it appears twice."""
         year = f"string(year({self.date}))"
@@ -139,7 +159,7 @@ def inactivity_flag(days: int) -> Feature:
 
 def trailing_sum(column: str, days: int) -> Feature:
     """The total of ``column`` from ``days`` days to one day before, or 0. The day itself does not count."""
-    return Feature(lambda line: line.sum_before(column, days), summed=column)
+    return Feature(lambda line: line.sum_before(column, days), summed=column, days_back=days)
 
 
 def season_to_date_sum(column: str, season: str = "season") -> Feature:

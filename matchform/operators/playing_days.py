@@ -34,13 +34,18 @@ class DrawDepth:
         return {"next_depth": entry}
 
 
-def with_playing_days(matches: DataFrame, keep: Sequence[str] = (), days_apart: Column | None = None) -> DataFrame:
+def usual_days_apart() -> Column:
+    return F.when(F.col("tourney_name").isin(*MAJORS), 2).otherwise(1)
+
+
+def with_playing_days(
+    matches: DataFrame, keep: Sequence[str] = (), days_apart: Column | None = None, n_rows: int | None = None
+) -> DataFrame:
     """Usable matches with their ``depth`` in the draw and ``pseudo_date``, the start plus ``days_apart`` per depth.
 
     Besides ids, tournament and order, only the ``keep`` columns are carried along.
     """
-    if days_apart is None:
-        days_apart = F.when(F.col("tourney_name").isin(*MAJORS), 2).otherwise(1)
+    days_apart = usual_days_apart() if days_apart is None else days_apart
     narrow = matches.select("tourney_id", *RESULT_ORDER, "winner_id", "loser_id", *keep, days_apart.alias("_apart"))
-    placed = Replay(DrawDepth(), "tourney_id").annotate(narrow)
+    placed = Replay(DrawDepth(), "tourney_id").annotate(narrow, n_rows=n_rows)
     return placed.withColumn("pseudo_date", F.expr("date_add(tourney_date, depth * _apart)")).drop("_apart")

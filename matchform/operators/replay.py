@@ -4,9 +4,10 @@ No window can express this, because a player's next value depends on the opponen
 state (rating pools, tournaments) are shuffled apart and sorted by Spark, and each task streams its matches past a small
 rule, holding only the players of the current group.
 
-A group too large for one task is cut into consecutive slices. The first slices of all such groups run together, then
-the second ones, and so on; player states pass between them as a table. Every slice's result is written to the shared
-folder, so a lost executor costs one slice, and no task is ever given a whole large group.
+A group too large for one task is cut into consecutive slices. The first slices of all such groups run together, each
+in a task of its own, then the second ones, and so on. A player's state is stored for the next slice that the player is
+in, so a slice reads and writes only its own players. Every slice's result is written to the shared folder, so a lost
+executor costs one slice, and no task is ever given a whole large group.
 """
 
 from __future__ import annotations
@@ -21,14 +22,15 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchform.operators.blocks import Blocks
 from matchform.operators.cleaning import RESULT_ORDER
-from matchform.session import TASK_ROWS, materialize, new_folder, task_count
+from matchform.session import TASK_ROWS, new_folder, task_count
+from matchform.sources.files import escaped, find
 
 _log = logging.getLogger(__name__)
 
@@ -99,6 +101,11 @@ def _play_partition(
         yield finished_players()
 
 
+def _with_states(matches: DataFrame, states: DataFrame | None) -> DataFrame:
+    events = matches.withColumn(_STATE, F.lit(None).cast("string"))
+    return events if states is None else events.unionByName(states, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Replay:
     """A rule applied to the matches of each ``group`` in ``order``.
@@ -129,8 +136,9 @@ class Replay:
         spark, n_rows = matches.sparkSession, matches.count() if n_rows is None else n_rows
         blocks = Blocks.plan(matches, [self.group], self.order, n_rows, TASK_ROWS.of(spark))
         n_tasks = task_count(spark, n_rows, _MIN_TASK_ROWS, max(TASK_ROWS.of(spark), _MIN_TASK_ROWS))
-        whole, sliced = blocks.separate(matches, "slice") if blocks.spans else (matches, None)
-        played = self._play(whole, start, n_tasks, matches=not want_states, states=want_states)
+        whole, sliced = blocks.separate(matches, "slice", "_lane") if blocks.spans else (matches, None)
+        events = _with_states(whole, None if start is None else self._of_players_in(whole, start))
+        played = self._play(events.repartition(n_tasks, self.group), matches=not want_states, states=want_states)
         if sliced is None:
             return played
         results = self._play_slices(sliced, start, list(map(len, blocks.spans)), keep_matches=not want_states)
@@ -143,31 +151,40 @@ class Replay:
         self, rows: DataFrame, start: DataFrame | None, slices_per_group: Sequence[int], keep_matches: bool
     ) -> DataFrame:
         spark, player = rows.sparkSession, [self.group, "winner_id"]
-        folder = new_folder(spark, "replay")
-        rows.repartition(sum(slices_per_group), self.group, "slice").write.partitionBy("slice").parquet(f"{folder}/in")
-        carried = None if start is None else materialize(self._of_players_in(rows, start))
+        folder, state_layout = new_folder(spark, "replay"), _with_states(rows, None).select(*player, "_lane", _STATE)
+
+        def store(table: DataFrame, name: str) -> DataFrame:
+            table.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder}/{name}")
+            return spark.read.schema(table.schema).parquet(escaped(f"{folder}/{name}"))
+
+        rows = store(rows, "matches")
+        visits = rows.selectExpr(self.group, "explode(array(winner_id, loser_id)) AS winner_id", "_lane", "slice")
+        in_turn = Window.partitionBy(*player).orderBy("slice")
+        links = {"_is_first": F.lag("slice").over(in_turn).isNull(), "_next": F.lead("slice").over(in_turn)}
+        visits = store(visits.distinct().withColumns(links), "visits")
+        if start is not None:
+            store(start.join(visits.where("_is_first"), player).select(*state_layout.columns, "slice"), "states/start")
         for number in range(max(slices_per_group)):
-            part = spark.read.schema(rows.drop("slice").schema).parquet(f"{folder}/in/slice={number}")
             n_groups = sum(count > number for count in slices_per_group)
             _log.info("replaying slice %d of %d, of %d groups", number + 1, max(slices_per_group), n_groups)
-            played = self._play(part, carried, 2 * n_groups, matches=keep_matches, states=True)
-            played.write.parquet(f"{folder}/out/slice={number}")
+            waiting = map(escaped, find(spark, f"{escaped(folder)}/states/*/slice={number}"))
+            states = spark.read.schema(state_layout.schema).parquet(*waiting)
+            events = _with_states(rows.where(f"slice = {number}").drop("slice"), states)
+            played = self._play(events.repartitionById(n_groups, "_lane").drop("_lane"), keep_matches, states=True)
+            played.write.parquet(f"{folder}/played/slice={number}")
             if number + 1 < max(slices_per_group):
-                fresh = spark.read.schema(played.schema).parquet(f"{folder}/out/slice={number}")
-                fresh = fresh.where(f"{_STATE} IS NOT NULL").select(*player, _STATE)
-                if carried is not None:
-                    fresh = materialize(fresh.unionByName(carried.join(fresh, player, "left_anti")).hint("rebalance"))
-                carried = fresh
-        return spark.read.parquet(f"{folder}/out")
+                fresh = spark.read.schema(played.schema).parquet(escaped(f"{folder}/played/slice={number}"))
+                onward = visits.where(f"slice = {number} AND _next IS NOT NULL")
+                handed_on = fresh.where(f"{_STATE} IS NOT NULL").join(onward, player)
+                store(handed_on.selectExpr(*state_layout.columns, "_next AS slice"), f"states/{number}")
+        return spark.read.parquet(escaped(f"{folder}/played"))
 
     def _of_players_in(self, rows: DataFrame, states: DataFrame) -> DataFrame:
         present = rows.selectExpr(self.group, "explode(array(winner_id, loser_id)) AS winner_id").distinct()
         return states.join(present, present.columns, "left_semi")
 
-    def _play(self, rows: DataFrame, start: DataFrame | None, n_tasks: int, matches: bool, states: bool) -> DataFrame:
-        events = rows.withColumn(_STATE, F.lit(None).cast("string"))
-        if start is not None:
-            events = events.unionByName(self._of_players_in(rows, start), allowMissingColumns=True)
+    def _play(self, events: DataFrame, matches: bool, states: bool) -> DataFrame:
+        """``events`` must have each group within one partition."""
         schema = StructType([*events.schema, *StructType.fromDDL(self.rule.writes)]).toNullable()
         task = partial(
             _play_partition,
@@ -178,5 +195,4 @@ class Replay:
             states=states,
         )
         # Starting states have no place in the order, and nulls sort first.
-        ordered = events.repartition(n_tasks, self.group).sortWithinPartitions(self.group, *self.order)
-        return ordered.mapInArrow(task, schema)
+        return events.sortWithinPartitions(self.group, *self.order).mapInArrow(task, schema)
