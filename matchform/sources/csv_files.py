@@ -52,10 +52,13 @@ def read_csv(
     return text.selectExpr(*(_typed(header[name], name, kind, missing) for name, kind in table.columns.items()))
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headered files that supersede any earlier export to ``path``, and return their folder."""
+def export_csv(df: DataFrame, path: str, file_rows: int = 500_000) -> str:
+    """Write ``df`` as headered files that supersede any earlier export to ``path``, and return their folder.
+
+    Fields may hold line breaks, so a reader cannot split a file. None therefore gets more than ``file_rows`` rows.
+    """
     folder = Versions(df.sparkSession, path).following().path
-    marking_writer(df).options(**_DIALECT, emptyValue="").csv(folder)
+    marking_writer(df).options(**_DIALECT, emptyValue="", maxRecordsPerFile=file_rows).csv(folder)
     return folder
 
 

@@ -1,11 +1,13 @@
 """Per-player results that stay current while matches stream in.
 
-The stored result doubles as the state. A batch is first reduced to a few rows per player, then merged with the stored
-rows of just those players, and only their rows are written. ``pace`` takes the options of ``StreamRun``.
+The stored result doubles as the state, and lies in parts by player. A batch is first reduced to a few rows per player,
+then merged with the stored rows of just those players. Only their parts are read and only their rows are written.
+``pace`` takes the options of ``StreamRun``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,9 +18,10 @@ from matchform.operators.cleaning import RESULT_ORDER, usable_matches
 from matchform.operators.form import ServeForm
 from matchform.operators.joins import lookup_in
 from matchform.operators.ratings import POOL, RESULT_COLUMNS, rating_ledger, standings
-from matchform.operators.revisions import revise_ledger
+from matchform.operators.revisions import late_pools, ratings_before
 from matchform.operators.sides import SERVE_MEASURES, to_appearances
 from matchform.operators.workload import FATIGUE_DAYS, merge_spells
+from matchform.session import materialize
 from matchform.sources.schemas import RAW_MATCHES, SERVE_COLUMNS
 from matchform.sources.stored import StoredTable
 from matchform.streaming.runner import StreamRun
@@ -34,10 +37,10 @@ def _keep_per_player(
     """``summarize`` reduces a batch; ``merge`` gets those rows, marked ``is_new``, and their players' stored ones."""
 
     def update(batch: DataFrame, _: int) -> DataFrame:
-        news = summarize(batch)
+        news = materialize(summarize(batch)) if stored.exists() else summarize(batch)
         rows = news.selectExpr("*", "TRUE AS is_new")
         if stored.exists():
-            known = stored.read().join(news, "player_id", "left_semi")
+            known = stored.read(stored.parts_of(news)).join(news, "player_id", "left_semi")
             rows = rows.unionByName(known.selectExpr(*news.columns, "FALSE AS is_new"))
         return merge(rows)
 
@@ -60,7 +63,7 @@ def stream_trailing_workload(spark: SparkSession, data_dir: str, output: str | N
         return days.withColumns({"minutes_10d": trailing, "is_new": is_affected}).where("is_new").drop("is_new")
 
     appearances = to_appearances(matches, ["tourney_date", "n_matches", "day_minutes"])
-    stored = stream.results.table("workload", key=day)
+    stored = stream.results.table("workload", day, stream.bucket("player_id"))
     return _keep_per_player(stream, stored, appearances, lambda batch: batch.groupBy(*day).agg(*totals), changed_days)
 
 
@@ -74,7 +77,7 @@ def stream_active_spells(spark: SparkSession, data_dir: str, output: str | None
         return counted.withColumn("last_date", F.col("first_date"))
 
     appearances = to_appearances(usable_matches(stream.read(RAW_MATCHES)), ["tourney_date"])
-    stored = stream.results.table("spells", key=["player_id"])
+    stored = stream.results.table("spells", ["player_id"], stream.bucket("player_id"))
     return _keep_per_player(stream, stored, appearances, one_day_spells, merge_spells)
 
 
@@ -92,25 +95,58 @@ def stream_serve_form(spark: SparkSession, data_dir: str, output: str | None = N
         return ServeForm().with_rates(merged.withColumn("n_recent", F.size("recent")))
 
     appearances = to_appearances(widened, RESULT_ORDER, SERVE_MEASURES)
-    stored = stream.results.table("serve_form", key=["player_id"])
+    stored = stream.results.table("serve_form", ["player_id"], stream.bucket("player_id"))
     return _keep_per_player(stream, stored, appearances, latest, with_rates).drop("recent")
 
 
+def _of_players_in(matches: DataFrame, ratings: StoredTable) -> DataFrame:
+    players = to_appearances(matches, [POOL]).select(*ratings.key).distinct()
+    return materialize(ratings.read(ratings.parts_of(players)).join(players, ratings.key, "left_semi"))
+
+
+def _overtaken(batch: DataFrame, current: DataFrame, ledger: StoredTable, n_buckets: int) -> DataFrame | None:
+    """The ledger's rows that late matches of the batch come before, read from their pools' parts of those years."""
+    rewinds = materialize(late_pools(batch, current))
+    starts = ledger.parts_of(rewinds.select(POOL, "rewind_to.*"))
+    if not starts:
+        return None
+    earliest = {start % n_buckets: start for start in sorted(starts, reverse=True)}
+    parts = {part for part in ledger.stored_parts() if part >= earliest.get(part % n_buckets, math.inf)}
+    marked = lookup_in(rewinds, POOL, "match_id")(ledger.read(parts))
+    return materialize(marked.where(F.struct(*RESULT_ORDER) >= F.col("rewind_to")))
+
+
 def stream_ratings(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
     """Keep every player's overall rating current in ``ratings``, with late matches at their own place in time.
 
-    A ``ledger`` holds every match with the ratings before it, so a pool is replayed only from a batch's earliest match.
+    Matches that follow their players' last ones are rated on from the stored ratings, and no history is read. For late
+    ones a ``ledger``, in parts by year and pool, holds every match with the ratings before it, so their pool is
+    replayed only from the batch's earliest match.
     """
     stream = StreamRun(spark, data_dir, output, **pace)
-    ledger = stream.results.table("ledger", key=["match_id"])
+    matches = usable_matches(stream.read(RAW_MATCHES)).select(*RESULT_COLUMNS)
+    ratings = stream.results.table("ratings", [POOL, "player_id"], stream.bucket("player_id"))
+    ledger = stream.results.table("ledger", ["match_id"], F.year("tourney_date") * stream.n_parts + stream.bucket(POOL))
 
-    def update(batch: DataFrame, batch_id: int) -> DataFrame:
+    def record(rated: DataFrame, batch_id: int) -> DataFrame:
+        rated = materialize(rated)
         if not ledger.has_reached(batch_id):
-            rated = revise_ledger(ledger.read(), batch).rerated if ledger.exists() else rating_ledger(batch)
             ledger.upsert(rated, progress=batch_id)
-        with_news = lookup_in(batch.groupBy(POOL).agg(F.min("tourney_date").alias("changed_from")), POOL, "match_id")
-        touched_pools = with_news(ledger.read()).where("changed_from IS NOT NULL")
-        return standings(touched_pools, by=["changed_from"]).where("last_date >= changed_from").drop("changed_from")
+        return standings(rated)
 
-    matches = usable_matches(stream.read(RAW_MATCHES)).select(*RESULT_COLUMNS)
-    return stream.apply(stream.results.table("ratings", key=[POOL, "player_id"]), matches, update)
+    def update(batch: DataFrame, batch_id: int) -> DataFrame:
+        if not ratings.exists():
+            return record(rating_ledger(batch), batch_id)
+        to_rate = batch = materialize(batch)
+        start = current = _of_players_in(batch, ratings)
+        if (undone := _overtaken(batch, current, ledger, stream.n_parts)) is not None:
+            # A repeated batch may be in the ledger already.
+            to_rate = materialize(undone.join(batch, "match_id", "left_anti").select(*RESULT_COLUMNS).union(batch))
+            current = _of_players_in(to_rate, ratings)
+            start = ratings_before(undone, current)
+        news = to_appearances(batch, [POOL]).selectExpr(*ratings.key, "1L AS n_matches")
+        counts = news.union(current.select(*news.columns)).groupBy(*ratings.key).agg(F.expr("sum(n_matches) n_matches"))
+        moved = record(rating_ledger(to_rate, start), batch_id)
+        return moved.drop("n_matches").join(counts, ratings.key).select(*moved.columns)
+
+    return stream.apply(ratings, matches, update).drop("last_match")

@@ -5,17 +5,20 @@ No job sets a watermark: results may be loaded years late, and must still count
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from matchform.session import materialize, parallelism
-from matchform.sources.files import escaped
+from matchform.session import Setting, materialize, parallelism, small_table
+from matchform.sources.files import escaped, exists
 from matchform.sources.schemas import Table
-from matchform.sources.stored import Output, StoredTable
+from matchform.sources.stored import Output, StoredTable, Versions
 
+STATE_PARTS = Setting("spark.matchform.stateParts", 200)
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,7 +40,8 @@ class StreamRun:
     """One run of a streaming job. Running again with the same ``output`` goes on where the last run stopped.
 
     Without ``poll_seconds`` the run takes in the files that are there and ends; with it, it keeps watching for more.
-    ``files_per_batch`` limits the size of a micro-batch.
+    ``files_per_batch`` limits the size of a micro-batch. The first run fixes the files that are followed and the number
+    of parts of the state, and stores them as ``layout``.
     """
 
     def __init__(
@@ -50,22 +54,57 @@ class StreamRun:
     ):
         self.spark, self.results = spark, Output(spark, output, "stream")
         self._data_dir, self._files_per_batch, self._poll_seconds = data_dir, files_per_batch, poll_seconds
+        self._layout: Row | None = None
 
     def read(self, table: Table) -> DataFrame:
-        """The Parquet files of ``table``. Naming them by a pattern lets Spark follow a single file or a folder."""
+        """The files of ``<name>.parquet``, or of the table that another job has stored as ``<name>``."""
+        source, layout = self._source_of(table), self.results.table("layout")
+        if layout.exists():
+            self._layout = layout.read().first()
+        else:
+            # A cluster may grow after the first run, but a single machine does not.
+            is_alone = re.match(r"local($|\[)", self.spark.sparkContext.master)
+            setting = STATE_PARTS._replace(default=parallelism(self.spark)) if is_alone else STATE_PARTS
+            n_parts = setting.of(self.spark)
+            self._layout = Row(source=source, n_parts=n_parts)
+            layout.replace(small_table(self.spark, [self._layout], "source string, n_parts int"))
+        if self._layout.source != source:
+            raise ValueError(f"{self.results.location} follows {self._layout.source}; give {source} a new output")
         reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if self._files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(f"{escaped(self._data_dir.rstrip('/'))}/{{{table.name}.parquet}}")
+        # Naming the files by a pattern lets Spark follow a single file as well as a folder.
+        folder, _, name = f"{self._data_dir.rstrip('/')}/{source}".rpartition("/")
+        return reader.parquet(f"{escaped(folder)}/{{{name}}}")
+
+    def _source_of(self, table: Table) -> str:
+        """Where the table's files are within the input folder."""
+        stem = f"{self._data_dir.rstrip('/')}/{table.name}"
+        versions = [] if exists(self.spark, f"{stem}.parquet") else Versions(self.spark, stem).current()
+        if len(versions) > 1:
+            raise ValueError(f"{stem} has had rows replaced or deleted, which a stream of new rows cannot follow")
+        if versions:
+            return f"{table.name}/{versions[0].path.rpartition('/')[2]}"
+        if not (self._poll_seconds or exists(self.spark, f"{stem}.parquet")):
+            raise FileNotFoundError(f"there is neither {stem}.parquet nor a stored table {stem}")
+        return f"{table.name}.parquet"
+
+    @property
+    def n_parts(self) -> int:
+        return self._layout.n_parts
+
+    def bucket(self, key: str) -> Column:
+        """The part of the state to which a key belongs."""
+        return F.pmod(F.xxhash64(key), F.lit(self.n_parts))
 
     def run(self, writer: DataStreamWriter) -> None:
         """Run a query to its end.
 
-        Unless the session says otherwise, state is kept on disk, as it never expires, in one partition per core.
+        Unless the session says otherwise, Spark keeps its own state on disk, as it never expires, and in ``n_parts``.
         """
         pace = {"processingTime": f"{self._poll_seconds} seconds"} if self._poll_seconds else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.results.path("_checkpoint")).trigger(**pace)
-        with _defaults(self.spark, {_STATE_STORE: _ON_DISK, "spark.sql.shuffle.partitions": parallelism(self.spark)}):
+        with _defaults(self.spark, {_STATE_STORE: _ON_DISK, "spark.sql.shuffle.partitions": self.n_parts}):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -83,8 +122,7 @@ class StreamRun:
                 updates = materialize(updates)
                 stored.upsert(updates.where(f"NOT {is_deleted}").drop(is_deleted), deleted=updates.where(is_deleted))
 
-        self.run(aggregate.writeStream.outputMode("update").foreachBatch(write))
-        return stored.read()
+        return self._keep(stored, aggregate, write, "update")
 
     def apply(self, stored: StoredTable, rows: DataFrame, update: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
         """Upsert what ``update`` makes of each batch. The table records the batch's number, so none counts twice."""
@@ -93,5 +131,11 @@ class StreamRun:
             if not stored.has_reached(batch_id):
                 stored.upsert(update(batch, batch_id), progress=batch_id)
 
-        self.run(rows.writeStream.foreachBatch(write))
+        return self._keep(stored, rows, write, "append")
+
+    def _keep(self, stored: StoredTable, rows: DataFrame, write: Callable, mode: str) -> DataFrame:
+        """Run ``write`` on each batch. If there has never been one, an empty one without a number makes the table."""
+        self.run(rows.writeStream.outputMode(mode).foreachBatch(write))
+        if not stored.exists():
+            write(small_table(self.spark, [], rows.schema.toNullable().toDDL()), None)
         return stored.read()

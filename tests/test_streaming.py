@@ -6,9 +6,12 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
+from matchform.plans.matches import ingest_match_csv
 from matchform.sources.stored import StoredTable
 from matchform.streaming import feeds, feeds_sql, players, players_sql
+from matchform.streaming.runner import STATE_PARTS
 from tests.building import as_table, delivery, result
 from tests.comparing import assert_same, rows, run_sql, stored
 
@@ -102,6 +105,63 @@ def test_matches_that_arrive_in_order_cause_no_replay(spark, tmp_path):
     assert written == [1, 1, 1, 3]
 
 
+@pytest.mark.parametrize(
+    ("job", "product"), [(players.stream_ratings, "ratings"), (players.stream_trailing_workload, "workload")]
+)
+def test_a_match_in_order_reads_only_its_players_parts(spark, tmp_path, configure, monkeypatch, job, product):
+    configure(STATE_PARTS, 16)
+    arrive(tmp_path, "raw_matches", as_table("raw_matches", [result(at, at, at + 1) for at in range(100)]))
+    run(job, spark, tmp_path)
+    opened, read = [], DataFrameReader.parquet
+
+    def recording(reader, *paths, **options):
+        table = read(reader, *paths, **options)
+        if spark.streams.active and any("=" in path for path in paths):
+            opened.extend(table.inputFiles())
+        assert not any("/ledger/" in path for path in paths)
+        return table
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    arrive(tmp_path, "raw_matches", as_table("raw_matches", [result(100, 5, 50, "20190201")]))
+    run(job, spark, tmp_path)
+    before, changes = sorted((tmp_path / "out" / product).iterdir())
+    assert len(list(before.glob("*=*"))) == 16 and len(opened) == len(list(changes.glob("*=*"))) <= 2
+    assert pq.read_table(changes).num_rows == 2
+
+
+def test_a_stream_follows_what_another_job_has_stored(spark, small_dir, tmp_path):
+    ingest_match_csv(spark, small_dir, str(tmp_path / "in"))
+    stored(spark, tmp_path / "in", "raw_matches").write.parquet(str(tmp_path / "raw_matches.parquet"))
+    assert_same(players.stream_ratings(spark, str(tmp_path / "in")), run_sql(tmp_path, players_sql.CURRENT_RATINGS))
+
+
+def test_inputs_that_a_stream_cannot_follow_are_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="raw_matches"):
+        run(players.stream_active_spells, spark, tmp_path)
+    source = StoredTable(spark, str(tmp_path / "in" / "raw_matches"), ["match_id"])
+    one = spark.createDataFrame(as_table("raw_matches", [result(1, 1, 2)]))
+    source.replace(one)
+    run(players.stream_active_spells, spark, tmp_path)
+    for change, complaint in ((source.upsert, "replaced or deleted"), (source.replace, "a new output")):
+        change(one)
+        with pytest.raises(ValueError, match=complaint):
+            run(players.stream_active_spells, spark, tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "row"),
+    [
+        (players.stream_ratings, "raw_matches", result(1, 1, 2)),
+        (feeds.stream_feed_upsert, "result_feed", delivery(1, 1, result(1, 1, 2))),
+    ],
+)
+def test_a_stream_without_files_gives_an_empty_table_and_goes_on_later(spark, tmp_path, job, name, row):
+    (tmp_path / "in" / f"{name}.parquet").mkdir(parents=True)
+    assert run(job, spark, tmp_path).count() == 0
+    arrive(tmp_path, name, as_table(name, [row]))
+    assert run(job, spark, tmp_path).count() > 0
+
+
 def test_later_rows_are_scored_once_by_the_first_model(spark, crowded_dir, tmp_path):
     first, second = shuffled_parts(crowded_dir, "reduced_rows", 2)
     arrive(tmp_path, "reduced_rows", first)
