@@ -17,7 +17,7 @@ from matchform.functions.parsing import (
     score_margin,
 )
 from matchform.operators.imputation import FillRule, by_max, by_median, by_mode, impute
-from matchform.operators.joins import with_group_values
+from matchform.operators.joins import broadcast_if_small, with_group_values
 from matchform.sources.schemas import SERVE_COLUMNS, SERVE_COUNTS
 
 
@@ -81,16 +81,18 @@ def with_problems(raw: DataFrame) -> DataFrame:
         "bad_date": parse_compact_date("tourney_date").isNull(),
         "missing_player": F.expr("winner_id IS NULL OR loser_id IS NULL"),
         "self_match": F.expr("winner_id = loser_id"),
-        "repeated_result": F.expr("match_id > _first_copy"),
+        "repeated_result": F.col("_is_repeat"),
         "no_points": F.expr("bigint(w_svpt) + l_svpt = 0"),
         "bad_serve_counts": F.expr(f"{_impossible_serve_counts('w')} OR {_impossible_serve_counts('l')}"),
     }
     with_first_copy = with_group_values(
-        raw,
+        raw.select("tourney_id", "match_num", "match_id"),
         ["tourney_id", "match_num"],
         "match_id",
         [F.min("match_id").alias("_first_copy"), F.count("*").alias("_copies")],
         lambda results: results.where("_copies > 1"),
     )
+    repeats = with_first_copy.where("match_id > _first_copy").selectExpr("match_id", "TRUE AS _is_repeat")
     problems = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in checks.items())))
-    return with_first_copy.withColumn("problems", problems).select(*raw.columns, "problems")
+    marked = raw.join(broadcast_if_small(repeats), "match_id", "left")
+    return marked.withColumn("problems", problems).select(*raw.columns, "problems")

@@ -15,6 +15,7 @@ from matchform.operators.splits import split_by_time
 from matchform.plans.features import store_features
 from matchform.plans.model_table import folded
 from matchform.plans.preparation import store_model_tables
+from matchform.sources.files import signature
 from matchform.sources.schemas import FEATURE_ROWS, LABEL, RAW_MATCHES, REDUCED_ROWS, Table
 from matchform.sources.stored import Output
 from matchform.sources.tables import load
@@ -62,13 +63,14 @@ def predict_winners_from_raw(
 ) -> DataFrame:
     """Build features, reduce them, and give the latest fifth of matches a win probability from a tuned discriminant.
 
-    A stage is skipped if its product is finished and was made from the current product of the stage before, so a
-    stopped run continues where it was. ``stage`` runs just ``features``, ``prepare`` or ``predict``, finished or not,
-    and returns that stage's product.
+    A stage is skipped if its product is finished and was made from the current input files or the current product of
+    the stage before, so a stopped run continues where it was and new results start it afresh. ``stage`` runs just
+    ``features``, ``prepare`` or ``predict``, finished or not, and returns that stage's product.
     """
     if stage not in (None, *STAGES):
         raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}")
-    results, input_version = Output(spark, output, "winners"), 0
+    results = Output(spark, output, "winners")
+    input_version = signature(load(spark, data_dir, RAW_MATCHES)) if stage in (None, "features") else 0
     for name, (product, run) in STAGES.items():
         table = results.table(product)
         if name == stage or (stage is None and table.progress() != input_version):

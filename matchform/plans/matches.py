@@ -15,7 +15,7 @@ from matchform.operators.features import (
     distances_from_mean,
     pooled_means,
 )
-from matchform.operators.feed import latest_deliveries, standing_results
+from matchform.operators.feed import latest_deliveries, not_outdated, standing_results
 from matchform.operators.imputation import fill_report
 from matchform.operators.sides import SERVE_MEASURES, orient, to_appearances, with_points_share
 from matchform.session import materialize
@@ -60,15 +60,19 @@ def merge_result_feed(spark: SparkSession, data_dir: str, output: str | None = N
     """Insert, replace and delete rows of the stored match table as the newest delivery of each match says.
 
     The first run copies the loaded results to ``raw_matches`` under ``output``; a merge itself writes only the
-    delivered matches. Deliveries are compared only within the feed, so it should keep the earlier ones. Returns the
-    merged table with each row's ``origin``: kept, updated or inserted.
+    delivered matches. ``versions`` remembers the newest delivery of each, withdrawals included, so that an older one in
+    a later feed changes nothing. Returns the merged table with each row's ``origin``: kept, updated or inserted.
     """
     raw, feed = load(spark, data_dir, RAW_MATCHES), load(spark, data_dir, RESULT_FEED)
-    stored = Output(spark, output, "merge").table(RAW_MATCHES.name, key=["match_id"])
+    results = Output(spark, output, "merge")
+    stored, versions = (results.table(name, key=["match_id"]) for name in (RAW_MATCHES.name, "versions"))
     if not stored.exists():
         stored.replace(raw)
     known = stored.read().selectExpr("match_id", "'updated' AS origin")
-    deliveries = materialize(latest_deliveries(feed))
+    deliveries = latest_deliveries(feed)
+    deliveries = materialize(not_outdated(deliveries, versions.read()) if versions.exists() else deliveries)
+    # Versions go first: after a stop between the writes, the same deliveries still apply and older ones do not.
+    versions.upsert(deliveries.select("match_id", "sent_at", "delivery_id", "withdrawn"))
     stored.upsert(standing_results(deliveries), deleted=deliveries.where("withdrawn"))
     origins = deliveries.select("match_id").join(known, "match_id", "left").fillna({"origin": "inserted"})
     return stored.read().join(origins, "match_id", "left").fillna({"origin": "kept"})
@@ -80,7 +84,7 @@ def validate_matches(spark: SparkSession, data_dir: str, output: str | None = No
     Sound results are stored as ``raw_matches`` and the others, each once with all its problems, as ``quarantine``.
     Returns one row per match and problem.
     """
-    checked = materialize(with_problems(load(spark, data_dir, RAW_MATCHES)))
+    checked = with_problems(load(spark, data_dir, RAW_MATCHES))
     quarantine = Output(spark, output, "validate").publish(
         quarantine=checked.where("size(problems) > 0"),
         raw_matches=checked.where("size(problems) = 0").drop("problems"),

@@ -8,7 +8,8 @@ from matchform.plans.classification import lda_classifier
 from matchform.plans.end_to_end import predict_winners_from_raw
 from matchform.session import TASK_ROWS
 from matchform.sources.stored import StoredTable
-from tests.comparing import assert_same, run_sql, stored
+from tests.building import delivery, result, write_tables
+from tests.comparing import assert_same, rows, run_sql, stored
 
 
 @pytest.mark.parametrize("job", [ratings.surface_ratings, tuning.logistic_coefficient_path, tuning.tree_pruning_path])
@@ -40,6 +41,40 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, crowded_dir, tmp_path,
     assert_same(stored(spark, tmp_path, "raw_matches"), expected.drop_columns("origin"))
 
 
+def test_an_older_delivery_in_a_later_feed_changes_nothing(spark, tmp_path):
+    def merge(hour, score, withdrawn):
+        feed = [delivery(hour, hour, result(1, 1, 2, score=score)), delivery(-hour, hour, result(2, 1, 2), withdrawn)]
+        loaded = [result(1, 1, 2), result(2, 1, 2)]
+        folder = write_tables(tmp_path / f"feed{hour}", raw_matches=loaded, result_feed=feed)
+        merged = matches.merge_result_feed(spark, folder, str(tmp_path / "out"))
+        return rows(merged.select("match_id", "score", "origin"))
+
+    assert merge(5, "6-0", withdrawn=True) == [(1, "6-0", "updated")]
+    assert merge(1, "6-1", withdrawn=False) == [(1, "6-0", "kept")]
+    assert merge(9, "6-2", withdrawn=False) == [(1, "6-2", "updated"), (2, None, "inserted")]
+
+
+def test_matches_that_arrive_for_an_applied_year_are_rated(spark, tmp_path):
+    def resume(name, days):
+        played = [result(int(day), 1 + int(day) % 2, 3, day, surface="Hard") for day in days]
+        folder = write_tables(tmp_path / name, raw_matches=played)
+        return ratings.resume_ratings(spark, folder, str(tmp_path)), run_sql(folder, ratings_sql.STORED_SURFACE_RATINGS)
+
+    days = ["20180301", "20190107", "20190602", "20180102"]
+    assert_same(*resume("january", days[:2]))
+    assert_same(*resume("june", days[:3]))
+    assert [own.progress for own in StoredTable(spark, str(tmp_path / "ratings")).versions.current()] == [2018, 2019]
+    with pytest.raises(ValueError, match="2019.* needed again"):
+        resume("only 2018", days[::3])
+    assert_same(*resume("late", days))
+
+
+def test_the_stages_start_afresh_on_other_results(spark, small_dir, crowded_dir, tmp_path):
+    first = predict_winners_from_raw(spark, small_dir, str(tmp_path)).count()
+    assert predict_winners_from_raw(spark, crowded_dir, str(tmp_path)).count() != first
+    assert stored(spark, tmp_path, "feature_rows").count() == 600
+
+
 def test_a_stopped_refresh_can_be_repeated_and_then_writes_nothing(spark, crowded_dir, tmp_path, crash_while_writing):
     with crash_while_writing("feature_rows/v00000002"):
         features.refresh_match_features(spark, crowded_dir, str(tmp_path))
