@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,20 +19,27 @@ from matchform.session import get_session
 from matchform.sources.csv_files import export_csv
 from matchform.sources.stored import Output
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that make a DataFrame from just a session and an input folder."""
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The public functions that make a DataFrame from just a session and an input folder."""
     found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                spec = inspect.getfullargspec(function)
-                required = spec.args[: len(spec.args) - len(spec.defaults or ())]
-                if name[0] != "_" and required == ["spark", "data_dir"] and spec.annotations["return"] == "DataFrame":
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            spec = inspect.getfullargspec(function)
+            required = spec.args[: len(spec.args) - len(spec.defaults or ())]
+            if name[0] != "_" and required == ["spark", "data_dir"] and spec.annotations["return"] == "DataFrame":
+                found[name] = function
     return found
 
 
+def jobs() -> dict[str, Job]:
+    """The jobs on matches."""
+    modules = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return jobs_in(importlib.import_module(module.name) for own in modules for module in own)
+
+
 def _option(text: str) -> tuple[str, Any]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -42,8 +50,8 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    known = jobs()
+def main(arguments: Sequence[str] | None = None, known: Mapping[str, Job] | None = None) -> None:
+    known = known or jobs()
     parser = argparse.ArgumentParser(
         prog="matchform",
         description="Run one job and show the first rows of its result.",
