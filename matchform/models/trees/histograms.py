@@ -125,14 +125,16 @@ class _Survey:
         is_fitted = parts[tree, row].take(member) < 1 << 8
         least = np.full((2, len(groups) * _QUESTIONS_PER_SUM), np.inf)
         for extreme, sign in zip(least, (1, -1)):
-            np.minimum.at(extreme, question - groups.start * _QUESTIONS_PER_SUM, np.where(is_fitted, sign * values, np.inf))
+            seen = np.where(is_fitted, sign * values, np.inf)
+            np.minimum.at(extreme, question - groups.start * _QUESTIONS_PER_SUM, seen)
         edges = np.searchsorted(slots, np.array(groups[1:], int) * _QUESTIONS_PER_SUM * N_BINS)
         counted = zip(np.split(slots.astype(np.uint16), edges), np.split(tally, edges), np.hsplit(least, len(groups)))
         yield pa.record_batch({"group": pa.array(groups, pa.int32()), "counted": list(map(to_bytes, counted))})
 
     def decide(self, group: int, counts: Iterator[pa.RecordBatch]) -> Answers:
         tally, least = np.zeros((_QUESTIONS_PER_SUM * N_BINS, 5), np.int64), np.inf
-        for slots, own_tally, own_least in (from_bytes(own) for batch in counts for own in batch["counted"].to_pylist()):
+        for counted in (own for batch in counts for own in batch["counted"].to_pylist()):
+            slots, own_tally, own_least = from_bytes(counted)
             tally[slots] += own_tally
             least = np.minimum(least, own_least)
         own = np.arange(len(self.node))[group * _QUESTIONS_PER_SUM :][:_QUESTIONS_PER_SUM]

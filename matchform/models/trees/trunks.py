@@ -74,7 +74,7 @@ class Trunks:
 
     @property
     def row_type(self) -> np.dtype:
-        return np.dtype([("id", np.int64), ("fold", np.int32), ("label", np.int32), ("x", float, (len(self.features),))])
+        return np.dtype([("id", "i8"), ("fold", "i4"), ("label", "i4"), ("x", "f8", (len(self.features),))])
 
     def tree_above(self, branches: Branches) -> Tree:
         return self.trees.each[self.tree_of[branches.cells[0]]]
@@ -247,7 +247,9 @@ def _grown(trunks: Trunks, quantiles: Quantiles, visit: int, rows: Batch) -> Ite
 Visitor = Callable[[Batch, Iterable[Branches]], pa.Table]
 
 
-def visit_cells(training: TrainingSet, quantiles: Quantiles, trunks: Trunks, visitor: Visitor, schema: str) -> DataFrame:
+def visit_cells(
+    training: TrainingSet, quantiles: Quantiles, trunks: Trunks, visitor: Visitor, schema: str
+) -> DataFrame:
     """Shuffle the training rows to the visits, and call ``visitor`` with each one's rows and the branches it grows."""
 
     def send(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

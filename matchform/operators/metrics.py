@@ -112,6 +112,16 @@ class RocAnalysis:
         return curve.selectExpr("* EXCEPT (tp_total, fp_total)", "tp / tp_total AS tpr", "fp / fp_total AS fpr")
 
 
+def probability_quality(scored: DataFrame, by: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Per group of rows with a ``probability``: the ``accuracy`` of its calls, ``auc`` and ``mean_squared_error``."""
+    means = scored.groupBy(*by).agg(
+        F.expr(f"avg(int(int(probability > 0.5) = {quoted(label)})) AS accuracy"),
+        F.expr(f"avg(pow(probability - {quoted(label)}, 2)) AS mean_squared_error"),
+    )
+    areas = RocAnalysis(scored, by, label, "probability").areas()
+    return means.join(areas, list(by)).select(*by, "accuracy", "auc", "mean_squared_error")
+
+
 def approximate_areas(
     scored: DataFrame, by: Sequence[str], label: str = LABEL, score: str = "score", resolution: int = 500
 ) -> DataFrame:

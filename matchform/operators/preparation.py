@@ -2,18 +2,63 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from matchform.operators.moments import Moments, moments_by_class
+from matchform.operators.moments import Moments, moments, moments_by_class
 from matchform.operators.splits import Split, split_by_time
 from matchform.operators.transforms import Clipper, Indicators, PrincipalComponents, discriminant_score, standardize
 from matchform.sources.schemas import COMPONENTS, INDICATED_VALUES, LABEL, NUMERIC_FEATURES
 
 
+@dataclass(frozen=True)
+class Reduction:
+    """The fitted steps that make model features of any match: clipping, indicators, scaling and components."""
+
+    clipper: Clipper
+    indicators: Indicators
+    clipped: Moments
+    components: PrincipalComponents
+    names: Sequence[str] = COMPONENTS
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> Reduction:
+        """Fit every step, the fences included, on the given rows alone."""
+        clipper = Clipper.fit(train, NUMERIC_FEATURES)
+        clipped = moments(clipper.transform(train), NUMERIC_FEATURES)
+        return cls(clipper, Indicators(INDICATED_VALUES), clipped, PrincipalComponents.fit(clipped.standardized()))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        encoded = self.indicators.transform(self.clipper.transform(df))
+        return self.components.transform(standardize(encoded, self.clipped), self.names)
+
+    def to_json(self) -> str:
+        fitted = {
+            "fences": self.clipper.fences,
+            "indicators": self.indicators.values,
+            "features": self.clipped.columns,
+            "n_rows": self.clipped.n,
+            "mean": self.clipped.mean,
+            "scatter": self.clipped.scatter,
+            "loadings": self.components.loadings,
+            "sums_of_squares": self.components.sums_of_squares,
+            "components": self.names,
+        }
+        return json.dumps(fitted, default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> Reduction:
+        own = json.loads(text)
+        clipped = Moments(tuple(own["features"]), own["n_rows"], np.array(own["mean"]), np.array(own["scatter"]))
+        axes = PrincipalComponents(clipped.standardized(), np.array(own["loadings"]), np.array(own["sums_of_squares"]))
+        return cls(Clipper(own["fences"]), Indicators(own["indicators"]), clipped, axes, own["components"])
+
+
 @dataclass
 class Preparation:
     """Each step is fitted on first use. No step shuffles the rows: all of them are expressions over one scan.
@@ -34,11 +79,15 @@ class Preparation:
         complete = self.features.dropna(subset=["pseudo_date", *self.numeric])
         return split_by_time(complete, self.train_share, self.warmup)
 
+    @cached_property
+    def _clipper(self) -> Clipper:
+        return Clipper.fit(self.split.drop_warmup().rows, self.numeric)
+
     @cached_property
     def clipped(self) -> Split:
         """Training and test rows with indicators, and with outliers moved to fences that are fitted on both."""
         kept = self.split.drop_warmup()
-        return kept.with_rows(self.indicators.transform(Clipper.fit(kept.rows, self.numeric).transform(kept.rows)))
+        return kept.with_rows(self.indicators.transform(self._clipper.transform(kept.rows)))
 
     @cached_property
     def _class_moments(self) -> tuple[Moments, Moments]:
@@ -57,6 +106,11 @@ class Preparation:
     def components(self) -> PrincipalComponents:
         return PrincipalComponents.fit(self.scaled_moments)
 
+    @cached_property
+    def reduction(self) -> Reduction:
+        """The fitted steps, for matches outside the table."""
+        return Reduction(self._clipper, self.indicators, self._clipped_moments, self.components, self.component_names)
+
     @cached_property
     def projected(self) -> Split:
         """The rows with standardized features, component scores and the discriminant ``score``."""

@@ -44,6 +44,7 @@ class Setting(NamedTuple):
 TASK_ROWS = Setting("spark.matchform.taskRows", 250_000)
 BROADCAST_ROWS = Setting("spark.matchform.broadcastRows", 1_000_000)
 MAX_TASKS = 100_000
+_MAX_ACTIONS_AT_ONCE = 16
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -99,6 +100,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     actions = list(actions)
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), _MAX_ACTIONS_AT_ONCE)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

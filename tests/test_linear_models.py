@@ -80,7 +80,8 @@ def test_naive_bayes_fold_by_fold_and_refitted(spark, small_dir):
     table = frame(tuning.naive_bayes_grid_search(spark, small_dir))
     for row in table.itertuples():
         calls = [(naive_bayes_posterior(x[~held], labels[~held], row.smoothing, x) > 0.5) for held in folds]
-        assert row.cv_accuracy == pytest.approx(np.mean([(own == labels)[held].mean() for own, held in zip(calls, folds)]))
+        accuracies = [(own == labels)[held].mean() for own, held in zip(calls, folds)]
+        assert row.cv_accuracy == pytest.approx(np.mean(accuracies))
     found = frame(classification.naive_bayes_classifier(spark, small_dir)).set_index("match_id").loc[test.match_id]
     best = table.smoothing[table.cv_accuracy.round(12).idxmax()]
     assert_close(found.probability, naive_bayes_posterior(x, labels, best, features_of(test)))
