@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -19,10 +20,9 @@ FEATURES = (
     "next_link_density",
     "heading_rank",
     "is_prose",
-    "in_article",
-    "in_furniture",
-    "page_has_article",
-    "is_beside_title",
+    "declared_role",
+    "in_title_container",
+    "in_wordiest_container",
 )
 
 # HTML elements by what they mean for the text.
@@ -48,6 +48,7 @@ _FURNITURE_NAMES = frozenset(
     "widget".split()
 )
 _ARTICLE_NAME = re.compile(r"(?:^|\s)(?:article|(?:article|entry|post|story)[-_]*(?:body|content|text))(?:\s|$)")
+_HEADER_NAME = re.compile(r"(?:^|\s)(?:(?:main|site|top)[-_]?)?header(?:\s|$)")
 _DESCRIBING_NAME = re.compile(r"(?:^|\s)(?:category|has|is|no|tag|with|without)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -57,9 +58,27 @@ class _Region:
     """An element that its markup declares to be an article, or furniture such as a menu."""
 
     outer: _Region | None
+    tag: str = ""
     is_article: bool = False
     is_furniture: bool = False
     holds_main: bool = False
+    in_titled_article: bool = False
+
+    def role(self, page_has_article: bool) -> int:
+        """1 within a declared article, -1 in furniture or beside a declared article, and 0 if the markup is silent."""
+        if self.is_furniture or (page_has_article and not self.is_article):
+            return -1
+        return int(self.is_article)
+
+
+@dataclass(slots=True, eq=False)
+class _Box:
+    """A block element, with the numbers of the first text block within it and of the first one after it."""
+
+    outer: _Box | None
+    tag: str = ""
+    first: int = 0
+    end: float = math.inf
 
 
 class _Element(NamedTuple):
@@ -67,9 +86,7 @@ class _Element(NamedTuple):
 
     tag: str
     region: _Region
-    block_tag: str = ""
-    block_number: int = 0
-    container_number: int = 0
+    box: _Box
     is_unseen: bool = False
     is_link: bool = False
 
@@ -86,31 +103,33 @@ class _Flattener(HTMLParser):
         super().__init__()
         self.blocks: list[_Block] = []
         self.regions = [_Region(None)]
-        self._open, self._n_open, self._n_elements = [_Element("", self.regions[0])], Counter(), 0
+        self._open, self._n_open = [_Element("", self.regions[0], _Box(_Box(None)))], Counter()
         self._parts: list[str] = []
         self._n_link_words, self._owner = 0, None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
-            self.handle_endtag("p", implied=True)
+            if self._open[-1].box.tag == "p":
+                self.handle_endtag("p")
             self.end_block()
         elif tag == "br":
             self._parts.append(" ")
         if self._open[-1].tag in _CLOSED_BY.get(tag, ()):
             self.handle_endtag(self._open[-1].tag)
         if tag not in _VOID:
-            self._n_elements += 1
             self._open.append(self._element(tag, {name: (value or "").lower() for name, value in attrs}))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str, implied: bool = False) -> None:
-        if self._n_open[tag] and not (implied and self._open[-1].block_tag != tag):
-            closed = None
-            while closed != tag:
-                closed = self._open.pop().tag
-                self._n_open[closed] -= 1
-        if tag in _BLOCKS and not implied:
+    def handle_endtag(self, tag: str) -> None:
+        closed = []
+        while self._n_open[tag] and not (closed and closed[-1].tag == tag):
+            closed.append(self._open.pop())
+            self._n_open[closed[-1].tag] -= 1
+        boxes = [element.box for element in closed if element.tag in _BLOCKS]
+        if boxes or tag in _BLOCKS:
             self.end_block()
+        for box in boxes:
+            box.end = len(self.blocks)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -134,32 +153,51 @@ class _Flattener(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
         outer = self._open[-1]
         is_unseen = outer.is_unseen or tag in _UNSEEN
-        is_article, is_furniture = tag in ("article", "main"), tag in _FURNITURE
+        is_article, is_furniture, is_header = tag in ("article", "main"), tag in _FURNITURE, tag == "header"
         if attrs and tag not in ("html", "body", "main"):
             names = _DESCRIBING_NAME.sub("", " ".join(attrs.get(name, "") for name in ("class", "id", "role")))
             is_unseen = is_unseen or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
             if tag in _BLOCKS and tag not in _HEADINGS:
                 is_article = is_article or attrs.get("role") == "main" or bool(_ARTICLE_NAME.search(names))
                 is_furniture = is_furniture or not _FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", names))
-        is_furniture = is_furniture or (tag == "header" and not outer.region.is_article)
+                is_header = is_header or bool(_HEADER_NAME.search(names))
+        is_furniture = is_furniture or (is_header and not outer.region.is_article)
         region = outer.region
         if is_article or is_furniture:
-            region = _Region(region, is_article or region.is_article, is_furniture)
+            region = _Region(region, tag, is_article or region.is_article, is_furniture)
             self.regions.append(region)
         if tag == "main" or (tag == "h1" and region.is_article and not region.is_furniture):
             region.holds_main = True
         is_link = outer.is_link or (tag == "a" and "href" in attrs)
-        if tag in _BLOCKS:
-            return _Element(tag, region, tag, self._n_elements, outer.block_number, is_unseen, is_link)
-        return _Element(tag, region, outer.block_tag, outer.block_number, outer.container_number, is_unseen, is_link)
+        box = _Box(outer.box, tag, len(self.blocks)) if tag in _BLOCKS else outer.box
+        return _Element(tag, region, box, is_unseen, is_link)
 
 
 def _settle(regions: list[_Region]) -> None:
-    """What lies in furniture is furniture, but a wrapper around the page's main article is not, whatever its name."""
+    """What lies in furniture is furniture, but a wrapper around the page's main part is not, whatever its name.
+
+    If an ``article`` element has the page's title, nothing outside it counts as article.
+    """
     for region in reversed(regions[1:]):
         region.outer.holds_main |= region.holds_main
     for region in regions[1:]:
         region.is_furniture = not region.holds_main and (region.is_furniture or region.outer.is_furniture)
+        region.in_titled_article = region.outer.in_titled_article or (region.tag == "article" and region.holds_main)
+    if any(region.in_titled_article for region in regions):
+        for region in regions:
+            region.is_article = region.in_titled_article
+
+
+def _containers(blocks: list[_Block]) -> list[_Box]:
+    """The element around the last title and what follows it, and the one whose own blocks have the most plain words."""
+    nowhere, n_words = _Box(None, end=0), Counter()
+    for block in blocks:
+        n_words[block.element.box.outer] += block.n_words - block.n_link_words
+    wordiest = max(n_words, key=n_words.get, default=nowhere)
+    titled = next((block.element.box for block in reversed(blocks) if block.element.box.tag == "h1"), nowhere)
+    while titled.outer and titled.end - titled.first < 2:
+        titled = titled.outer
+    return [nowhere if titled.tag in ("", "html", "body") else titled, wordiest]
 
 
 def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
@@ -172,22 +210,18 @@ def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     page.close()
     _settle(page.regions)
     sizes = [(0, 0), *((block.n_words, min(block.n_link_words / block.n_words, 1)) for block in page.blocks), (0, 0)]
-    elements = [block.element for block in page.blocks]
-    candidates = [element for element in elements if not element.region.is_furniture]
-    has_article = any(element.region.is_article for element in candidates)
-    title_containers = {element.container_number for element in candidates if element.block_tag == "h1"}
+    candidates = [block for block in page.blocks if not block.element.region.is_furniture]
+    has_article, containers = any(block.element.region.is_article for block in candidates), _containers(candidates)
     features = [
         (
             *sizes[at + 1],
             *sizes[at],
             *sizes[at + 2],
-            _HEADINGS.get(element.block_tag, 0),
-            element.block_tag in _PROSE,
-            element.region.is_article,
-            element.region.is_furniture,
-            has_article,
-            element.container_number in title_containers,
+            _HEADINGS.get(element.box.tag, 0),
+            element.box.tag in _PROSE,
+            element.region.role(has_article),
+            *(box.first <= at < box.end for box in containers),
         )
-        for at, element in enumerate(elements)
+        for at, (*_, element) in enumerate(page.blocks)
     ]
     return [block.text for block in page.blocks], np.array(features, np.float32).reshape(-1, len(FEATURES))

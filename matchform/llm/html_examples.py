@@ -13,7 +13,8 @@ from random import Random
 class _Page:
     def __init__(self, seed: int):
         self._random, self._numbers = Random(seed), count()
-        self._marks_article, self._marks_furniture = seed % 3 > 0, seed % 2 > 0
+        self._marks_article, self._marks_furniture = seed % 2 > 0, seed % 3 == 0
+        self._paragraph = self._random.choice(("p", "p", "p", "p", "div"))
         self.main_blocks: list[str] = []
 
     def _words(self, fewest: int, most: int) -> str:
@@ -32,21 +33,20 @@ class _Page:
         opening = opening if self._marks_furniture or always_marked else "div"
         return f"<{opening}>{content}</{opening.split()[0]}>"
 
-    def _main(self, tag: str, fewest: int, most: int, linked_share: float = 0.0) -> str:
+    def _main(self, tag: str, fewest: int, most: int, most_linked: int = 0) -> str:
         words = self._words(fewest, most).split()
         self.main_blocks.append(" ".join(words))
-        n_linked = round(linked_share * len(words))
+        n_linked = self._random.choice((0, self._random.randint(0, most_linked)))
         return f'<{tag}><a href="/">{" ".join(words[:n_linked])}</a> {" ".join(words[n_linked:])}</{tag}>'
 
     def _article_part(self) -> str:
-        share = self._random.choice((0, 0, 0, self._random.random() / 2))
         parts = (
-            (8, lambda: self._main("p", 15, 120, share / 2)),
-            (4, lambda: self._main("p", 1, 14, 2 * share if self._marks_article else share)),
-            (1, lambda: self._main("div", 1 if self._marks_article else 40, 90, share / 2)),
+            (8, lambda: self._main(self._paragraph, 15, 120, 8)),
+            (4, lambda: self._main("p", 1, 14, 4)),
+            (1, lambda: self._main("div", 1 if self._marks_article else 40, 90, 1)),
             (2, lambda: self._main(self._random.choice(("h2", "h3")), 1, 9) + self._main("p", 10, 80)),
             (1, lambda: self._main(self._random.choice(("blockquote", "pre")), 3, 40)),
-            (1, lambda: f"<ul>{''.join(self._main('li', 1, 18, share) for _ in range(3))}</ul>"),
+            (1, lambda: f"<ul>{''.join(self._main('li', 1, 18, 1) for _ in range(3))}</ul>"),
             (1, lambda: f"<table><tr>{''.join(self._main('td', 1, 4) for _ in range(3))}</tr></table>"),
             (1, lambda: self._furniture('div class="advert"', self._words(1, 40), always_marked=True)),
             (1, lambda: self._furniture('div class="related"', self._links(9))),
@@ -54,27 +54,35 @@ class _Page:
         weights, makers = zip(*parts)
         return self._random.choices(makers, weights)[0]()
 
+    def _comments(self) -> str:
+        author = self._random.choice((lambda: self._link(2), lambda: self._words(1, 6)))
+        form = self._random.choice(("<div><div>{}</div><p>{}</p></div>", "<div>{} {}</div>", "<p>{} {}</p>"))
+        return "".join(form.format(author(), self._words(2, 90)) for _ in range(self._random.randint(1, 5)))
+
     def html(self) -> str:
+        logo = self._random.choice((f"<div>{self._link(3)}</div>", f"<h1>{self._words(1, 3)}</h1>"))
         above = self._some(
-            self._furniture("header", f"<div>{self._link(3)}</div><div>{self._words(2, 8)}</div>"),
+            self._furniture("header", f"{logo}<div>{self._words(2, 8)}</div>"),
             self._furniture("nav", self._links(2)),
-            self._furniture('div class="cookie-notice"', f"{self._words(8, 30)} {self._link(2)}"),
+            self._furniture('div class="cookie-notice"', f"{self._words(8, 60)} {self._link(2)}"),
             self._furniture('div class="advert"', self._words(1, 25)),
         )
-        title = self._main("h1", 1, 14) if self._random.random() < 0.9 else ""
-        body = "".join(self._article_part() for _ in range(self._random.randint(1, 9)))
+        title = self._main("h1", 1, 14, 4) if self._random.random() < 0.9 else ""
+        body = "".join(self._article_part() for _ in range(self._random.randint(1, 12)))
+        body = self._random.choice((body, body, f"<div>{body}</div>"))
         tag = self._random.choice(("article", "main")) if self._marks_article else "div"
-        comments = "".join(f"<div><div>{self._link(2)}</div><p>{self._words(2, 60)}</p></div>" for _ in range(2))
         below = self._some(
             self._furniture('div class="share"', " ".join(self._link(2) for _ in range(3))),
-            self._furniture('section id="comments"', f"<h3>{self._words(1, 3)}</h3>{comments}"),
-            self._furniture("aside", f"<h3>{self._words(1, 3)}</h3>{self._links(8)}<p>{self._words(4, 30)}</p>"),
+            self._furniture('section id="comments"', f"<h3>{self._words(1, 3)}</h3>{self._comments()}"),
+            self._furniture("aside", f"<h3>{self._words(1, 3)}</h3>{self._links(8)}<p>{self._words(4, 70)}</p>"),
             self._furniture("form", f"<label>{self._words(1, 12)}</label><input>", always_marked=True),
         )
         footer = self._furniture("footer", f"{self._some(self._links(2))}<div>{self._words(2, 25)}</div>")
+        if not self._marks_article and self._random.random() < 0.25:
+            return f"<html><body>{above}<div>{title}<div>{body}</div>{below}</div>{footer}</body></html>"
         return f"<html><body>{above}<{tag}>{title}{body}</{tag}>{below}{footer}</body></html>"
 
 
-def example_pages(n_pages: int = 300) -> list[tuple[str, str]]:
+def example_pages(n_pages: int = 600) -> list[tuple[str, str]]:
     """Pairs of a page and its main text, the same on every call."""
     return [(page.html(), "\n".join(page.main_blocks)) for page in map(_Page, range(n_pages))]

@@ -21,6 +21,8 @@ from matchform.llm.html_blocks import FEATURES, text_blocks
 from matchform.llm.html_examples import example_pages
 from matchform.session import small_table
 
+_ROLE = FEATURES.index("declared_role")
+
 
 @dataclass(frozen=True)
 class BlockTree:
@@ -34,7 +36,10 @@ class BlockTree:
 
     @classmethod
     def grow(cls, features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> BlockTree:
-        """Split where the Gini impurity falls most, the first feature and lowest limit winning a tie."""
+        """Split where the Gini impurity falls most, the first feature and lowest limit winning a tie.
+
+        The declared roles are parted first, so that rules learnt from bare pages cannot spill over to marked-up ones.
+        """
         n_rows, n_main = len(labels), int(labels.sum())
         leaf = cls(2 * n_main > n_rows)
         if depth == 0 or n_main in (0, n_rows):
@@ -46,6 +51,8 @@ class BlockTree:
         is_allowed = (values[:, 1:] > values[:, :-1]) & (np.minimum(n_below, n_rows - n_below) >= min_leaf)
         if not is_allowed.any():
             return leaf
+        if is_allowed[_ROLE].any():
+            is_allowed[np.arange(len(FEATURES)) != _ROLE] = False
         feature, at = np.unravel_index(np.argmax(np.where(is_allowed, purity, -1)), purity.shape)
         limit = float(values[feature, at : at + 2].mean())
         is_low = features[:, feature] <= limit
@@ -56,7 +63,8 @@ class BlockTree:
         verdicts = np.full(len(features), self.is_main)
         if self.low and len(features):
             is_low = features[:, self.feature] <= self.limit
-            verdicts[is_low], verdicts[~is_low] = self.low.predict(features[is_low]), self.high.predict(features[~is_low])
+            verdicts[is_low] = self.low.predict(features[is_low])
+            verdicts[~is_low] = self.high.predict(features[~is_low])
         return verdicts
 
 
@@ -74,7 +82,7 @@ def label_blocks(examples: DataFrame) -> DataFrame:
     return pairs.mapInArrow(label, "".join(f"{name} float, " for name in FEATURES) + "is_main boolean")
 
 
-def fit_block_tree(labelled: DataFrame, max_rows: int = 50_000, max_depth: int = 10, min_leaf: int = 3) -> BlockTree:
+def fit_block_tree(labelled: DataFrame, max_rows: int = 50_000, max_depth: int = 8, min_leaf: int = 8) -> BlockTree:
     """Grow a tree on labelled blocks. Rows with nulls are left out, and beyond ``max_rows`` a sample is taken."""
     complete = labelled.select(*FEATURES, F.col("is_main").cast("boolean")).dropna()
     *features, labels = complete.orderBy(F.rand(0)).limit(max_rows).toArrow().columns

@@ -61,13 +61,16 @@ def test_a_block_knows_its_neighbours():
     [
         "<header><h1>Site</h1>{menu}</header><main><article>{article}</article><aside><p>{other}</aside></main>",
         "<div id='menu'>{menu}</div><div class='post-content'>{article}</div><div class='comments'><p>{other}</div>",
-        "<form><div class='content-sidebar-wrap'><article>{article}<footer>Filed under x</footer></article></div></form>",
+        "<form><div class='content-sidebar-wrap'><article>{article}<footer>Filed</footer></article></div></form>",
         "<div>{other}</div><article>{article}<div class='ad'>{other}</div></article><div>{other}</div>",
         "<article>{article}</article><section id='comments'><article><p>{other}</p></article></section>",
         "<div>{menu}</div><div>{article}</div><div>{menu}</div><div>(c) Nobody, all rights reserved</div>",
+        "<main><article>{article}</article><div class='x1'><p>{other}</p><p>{other}</p></div></main>",
+        "<div><div>{menu}</div><div>{article}</div><div><div><b>Ann</b><p>{other}</p></div></div></div>",
+        "<div class='header'><h1>Site</h1></div><div>{other}</div><div>{article}</div><div><p>{other}</p></div>",
         "<table><tr><td>{menu}</td><td>{article}</td></tr></table><div>Made by nobody</div>",
     ],
-    ids=["semantic", "classes", "wrapped", "unnamed", "comment articles", "bare", "table"],
+    ids="semantic classes wrapped unnamed comment_articles bare beside_article bare_comments site_title table".split(),
 )
 def test_layouts_unlike_the_examples(tree, layout):
     article = f"<h1>A title</h1><p>{LONG}</p><p>Yes.</p><h2>More</h2><p>See <a href='/'>this</a> {LONG}</p><p>End.</p>"
@@ -77,7 +80,7 @@ def test_layouts_unlike_the_examples(tree, layout):
 
 def test_accuracy_on_held_out_examples(tree):
     n_wrong = n_blocks = 0
-    for page, main_text in example_pages(500)[300:]:
+    for page, main_text in example_pages(800)[600:]:
         n_wrong += len(set(main_blocks(tree, page)) ^ set(main_text.splitlines()))
         n_blocks += len(text_blocks(page)[0])
     assert n_wrong < 0.03 * n_blocks
