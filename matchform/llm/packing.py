@@ -48,9 +48,7 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = 1024, n_groups: int = 256, small_share: float = 0.125
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 1024, n_groups: int = 256, small_share: float = 0.25) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. They replace columns of these names.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Only the number of pieces of each
