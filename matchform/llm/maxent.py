@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from matchform.llm.arrays import ranges, scramble
+from matchform.functions.hashing import scramble
+from matchform.llm.arrays import ranges
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
@@ -90,7 +91,7 @@ class MaxEntModel:
 class GradientAscent:
     """Updates a model from summed tallies, with each weight's step scaled down by the evidence it has had so far."""
 
-    def __init__(self, model: MaxEntModel, rate: float = 0.5, memory: float = 0.7, damping: float = 10.0):
+    def __init__(self, model: MaxEntModel, rate: float = 0.5, memory: float = 0.5, damping: float = 3.0):
         self.model, self._rate, self._memory, self._damping = model, rate, memory, damping
         self._curvature = np.zeros(model.weights.size, np.float32)
 
