@@ -42,13 +42,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit numbers. The constants are those of the SplitMix64 generator."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each row of a ragged array as its bytes."""
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]

@@ -26,7 +26,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    return _with_least_neighbour(links).selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
+    around = _with_least_neighbour(links)
+    return around.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -111,9 +111,8 @@ def decontaminate(
     ids_type = f"array<{items.schema['item_id'].dataType.simpleString()}>"
     found = free_name(docs, "found")
     added = f"text string, n_words long, n_hit long, spans {SPANS_TYPE}, {found} {ids_type}"
-    rows = spread(docs).withColumns(
-        {"text": F.col("text").cast("string"), "spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast(ids_type)}
-    )
+    nothing_yet = {"spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast(ids_type)}
+    rows = spread(docs).withColumns({"text": F.col("text").cast("string"), **nothing_yet})
     earlier_pass = None
     for block, is_last in _blocks(items, block_bytes):
         phrases = ship(docs.sparkSession, _Phrases.of(block, window_words))

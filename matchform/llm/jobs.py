@@ -24,27 +24,27 @@ from matchform.session import new_folder
 from matchform.sources.files import escaped
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(escaped(f"{folder.rstrip('/')}/{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(escaped(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def _sha256(values: Column, separator: str) -> Column:
     return F.sha2(F.concat_ws(separator, values), 256)
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether all quality rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = judge_quality(read_table(spark, folder, "documents"), report=counts)
+    judged = judge_quality(read_table(spark, data_dir, "documents"), report=counts)
     measured = {name: F.col(name) for name in counts}
     base_failed = TOO_SHORT.rejects(measured) | REPEATED_PHRASES.rejects(measured)
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
-def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decontaminate(docs, read_table(spark, folder, "benchmark")).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontaminate(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -54,30 +54,30 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    return extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
 
 
-def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, a checksum of the others, and its longest repeat."""
-    cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept = _sha256(words_of(text_or_empty()), " ")
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"), "longest_repeat")
 
 
-def shard_report(spark: SparkSession, folder: str, n_shards: int = 40) -> DataFrame:
+def shard_report(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
     """Each document's shard and slot. Shards follow sizes and not keys, so no place among more shards is promised."""
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
-    sizes = read_table(spark, folder, "documents").select("doc_id", record_size().alias("size"), checksum)
+    sizes = read_table(spark, data_dir, "documents").select("doc_id", record_size().alias("size"), checksum)
     placed = assign_shards(sizes, n_shards, F.col("size"), [id_or_last(), F.col("text_crc32"), F.col("size")])
     no_promise = F.lit(None).cast("int").alias("grown_shard")
     return placed.select(*sizes.columns, F.lit("bytes").alias("law"), "shard", "slot", no_promise)
 
 
-def license_report(spark: SparkSession, folder: str) -> DataFrame:
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document declares, joined by commas, and how closely its best notice fits a template."""
-    return scan_licenses(read_table(spark, folder, "documents")).select(
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.concat_ws(",", "licenses").alias("licenses"),
         F.size("matches").cast("long").alias("n_notices"),
@@ -85,26 +85,26 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def export_tokens(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def export_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as token files to the new folder ``output``, and report what reading them back gives."""
     output = output or new_folder(spark, "token-files")
-    write_token_files(read_table(spark, folder, "documents"), output)
+    write_token_files(read_table(spark, data_dir, "documents"), output)
     return read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def language_model_report(spark: SparkSession, folder: str) -> DataFrame:
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's scores by models of the corpus, from whose training a seventh of the ids is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    return score_documents(read_table(spark, folder, "documents"), held_out)
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
 
 
-def packing_report(spark: SparkSession, folder: str, capacity: int = 1024) -> DataFrame:
+def packing_report(spark: SparkSession, data_dir: str, capacity: int = 1024) -> DataFrame:
     """The training sequence and offset of each piece of each document."""
-    pieces = cut_into_pieces(read_table(spark, folder, "documents"), capacity)
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

@@ -52,7 +52,9 @@ phrases AS (
         unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM texts, (SELECT DISTINCT size FROM windows)
 ),
-hit_words AS (SELECT row_no, item_id, unnest(range(place, place + size)) AS hit FROM phrases JOIN windows USING (phrase)),
+hit_words AS (
+    SELECT row_no, item_id, unnest(range(place, place + size)) AS hit FROM phrases JOIN windows USING (phrase)
+),
 hits AS (
     SELECT row_no, count(DISTINCT hit) AS n, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
     FROM hit_words GROUP BY row_no

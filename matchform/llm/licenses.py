@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import ranges, scramble, with_computed
+from matchform.functions.hashing import scramble
+from matchform.llm.arrays import ranges, with_computed
 from matchform.llm.columns import spread, text_or_empty
 from matchform.llm.license_templates import standard_templates
 from matchform.llm.shipping import ship
@@ -158,7 +159,8 @@ class LicenseIndex:
                     if shared and containment >= self._min_containment:
                         offset = int(first[at] - words.bounds[row[at]])
                         places = [place for place, shingle in enumerate(window, offset) if shingle in shared]
-                        yield row[at], _Match(template.license, containment, places[0], places[-1] + length, len(shared))
+                        start, end = places[0], places[-1] + length
+                        yield row[at], _Match(template.license, containment, start, end, len(shared))
 
 
 def _best_apart(matches: set[_Match]) -> list[tuple[str, float, int, int]]:

@@ -16,15 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import (
-    chunks,
-    from_binary,
-    positions_in,
-    scramble,
-    to_binary,
-    to_lists,
-    with_computed,
-)
+from matchform.functions.hashing import scramble
+from matchform.llm.arrays import chunks, from_binary, positions_in, to_binary, to_lists, with_computed
 from matchform.llm.columns import spread, text_or_empty
 from matchform.llm.exchange import PACKETS, Exchange, Records
 from matchform.llm.maxent import GradientAscent, MaxEntModel
@@ -149,7 +142,8 @@ def _gradient_counts(encoded: DataFrame, model: MaxEntModel) -> pa.Table:
     """The model's tallies over all given documents, for the weights that have any, summed in slices by Spark."""
     shared = ship(encoded.sparkSession, model)
     fields = {"place": "u4", "observed": "u4", "expected": "u4"}
-    by_slice = Exchange(fields, lambda own: own["place"] // _WEIGHTS_PER_SUM, model.weights.size // _WEIGHTS_PER_SUM + 1)
+    n_slices = math.ceil(model.weights.size / _WEIGHTS_PER_SUM)
+    by_slice = Exchange(fields, lambda own: own["place"] // _WEIGHTS_PER_SUM, n_slices)
 
     def packets(counts: np.ndarray) -> list[pa.RecordBatch]:
         place = np.flatnonzero(counts.view(np.uint64) != 0)

@@ -18,17 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import (
-    bounds_of,
-    chunks,
-    from_binary,
-    owners,
-    ranges,
-    run_starts,
-    scramble,
-    to_binary,
-    with_computed,
-)
+from matchform.functions.hashing import scramble
+from matchform.llm.arrays import bounds_of, chunks, from_binary, owners, ranges, run_starts, to_binary, with_computed
 from matchform.llm.columns import free_name, id_or_last, spread
 from matchform.llm.exchange import PACKETS, Exchange, Records, select
 from matchform.llm.staging import Staged
@@ -53,7 +44,8 @@ def _documents(doc: np.ndarray, tag: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _windows(chunk: pa.RecordBatch, row: np.ndarray, start: np.ndarray, name: np.ndarray) -> Records:
     doc, tag = chunk["doc"].to_numpy()[row], chunk["tag"].to_numpy()[row]
-    return {"doc": doc, "tag": tag, "start": start.astype(np.int32), "name": name, "state": np.zeros(len(row), np.uint8)}
+    state = np.full(len(row), _SINGLE, np.uint8)
+    return {"doc": doc, "tag": tag, "start": start.astype(np.int32), "name": name, "state": state}
 
 
 def _all_windows(texts: pa.RecordBatch, length: int) -> Records:

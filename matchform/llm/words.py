@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from matchform.llm.arrays import bounds_of, from_binary, scramble, to_binary, to_lists
+from matchform.functions.hashing import scramble
+from matchform.llm.arrays import bounds_of, from_binary, to_binary, to_lists
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())

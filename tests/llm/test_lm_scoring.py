@@ -52,10 +52,9 @@ def test_base_scores_on_odd_rows(spark, broadcast_words):
     is_held = [doc_id is not None and doc_id % 4 == 1 for doc_id, _ in pairs]
     counts = Counter(token for own, held in zip(tokens, is_held) if not held for token in own)
     mass = counts.total() + len(counts) + 1
-    expected = sorted(
-        (sum(math.log10((counts[token] + 1) / mass) for token in own), len(own), sum(map(counts.__contains__, own)), held)
-        for own, held in zip(tokens, is_held)
-    )
+    base_scores = [sum(math.log10((counts[token] + 1) / mass) for token in own) for own in tokens]
+    n_known = [sum(token in counts for token in own) for own in tokens]
+    expected = sorted(zip(base_scores, map(len, tokens), n_known, is_held))
     settings = replace(SMALL, n_steps=1, broadcast_words=broadcast_words)
     scored = score_documents(documents(spark, pairs, clashing=True), F.pmod("doc_id", F.lit(4)) == 1, settings)
     scored = frame(scored, "base_score", "held_out")

@@ -45,7 +45,8 @@ def test_a_plan_places_every_piece_once(counts, n_groups):
     for one in plan_packing(counts, 50, n_groups, 0.125):
         for nth in range(one.n_sequences * one.copies):
             pieces.append((one.length, one.first_rank + nth))
-            places.append((one.first_sequence + nth // one.copies, one.offset + nth % one.copies * one.length, one.length))
+            sequence, copy = divmod(nth, one.copies)
+            places.append((one.first_sequence + sequence, one.offset + copy * one.length, one.length))
     assert sorted(pieces) == [(length, rank) for length in sorted(counts) for rank in range(counts[length])]
     count_sequences(places, 50)
 

@@ -76,7 +76,8 @@ def test_the_report_on_the_sample_documents(spark, small_dir):
         (doc_id, len(spaced_words(text)) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for (doc_id, text), kept in zip(pairs, plain_kept_words(pairs, 20))
     ]
-    assert bag(jobs.repeated_passage_report(spark, small_dir), "doc_id", "n_removed", "kept_sha256") == Counter(expected)
+    report = jobs.repeated_passage_report(spark, small_dir)
+    assert bag(report, "doc_id", "n_removed", "kept_sha256") == Counter(expected)
 
 
 def test_an_empty_table(spark):

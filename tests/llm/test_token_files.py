@@ -31,7 +31,8 @@ def forgetful_encoder():
 @given(st.lists(st.none() | st.lists(st.sampled_from(PARTS * 3 + WIDE_SPACES), max_size=30).map("".join) | st.text()))
 def test_fragments_give_the_ids_of_whole_texts(forgetful_encoder, tokenize, texts):
     ids, bounds = forgetful_encoder.encode(pa.array(texts, pa.string()), 7)
-    assert [ids[first:last].tolist() for first, last in zip(bounds, bounds[1:])] == [tokenize(own) + [7] for own in texts]
+    found = [ids[first:last].tolist() for first, last in zip(bounds, bounds[1:])]
+    assert found == [[*tokenize(text), 7] for text in texts]
 
 
 def test_other_kinds_of_tokenizer_see_whole_texts():
