@@ -131,7 +131,9 @@ def test_a_match_in_order_reads_only_its_players_parts(spark, tmp_path, configur
 
 def test_a_stream_follows_what_another_job_has_stored(spark, small_dir, tmp_path):
     ingest_match_csv(spark, small_dir, str(tmp_path / "in"))
-    stored(spark, tmp_path / "in", "raw_matches").write.parquet(str(tmp_path / "raw_matches.parquet"))
+    # A match whose number was unreadable comes first on its day, whereas DuckDB sorts nulls last.
+    numbered = stored(spark, tmp_path / "in", "raw_matches").fillna(-1, "match_num")
+    numbered.write.parquet(str(tmp_path / "raw_matches.parquet"))
     assert_same(players.stream_ratings(spark, str(tmp_path / "in")), run_sql(tmp_path, players_sql.CURRENT_RATINGS))
 
 
