@@ -146,7 +146,8 @@ class Forest:
         blanks = (F.lit(0).alias(name) for name in ("fold", "label", "draw"))
         rows = df.select(F.col(self.key).cast("long").alias("id"), *blanks, *trunks.features)
         n_rows = F.expr(f"length(rows) DIV {trunks.row_type.itemsize}")
-        votes = probe_cells(self.branches, rows.mapInArrow(send, PARCELS), "rows", vote, _VOTES, n_rows)
+        parcels = rows.mapInArrow(send, PARCELS).withColumn("sender", F.spark_partition_id())
+        votes = probe_cells(self.branches, parcels, "sender", vote, _VOTES, n_rows)
         if bare:
             votes = votes.union(rows.mapInArrow(vote_in_place, _VOTES))
         means = votes.groupBy(F.col("id").alias(self.key)).agg(

@@ -83,7 +83,7 @@ class Answers(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Survey:
+class _Pass:
     """Questions in order of their trees, to be counted in quantile bins or else in the bins of their ``grid``."""
 
     names: Sequence[str]
@@ -170,13 +170,13 @@ def answer(
 
     A second pass follows only for those whose values differ but share a quantile bin.
     """
-    answers = _Survey(training.features, quantiles, trees, nodes, *questions, None).run(training)
+    answers = _Pass(training.features, quantiles, trees, nodes, *questions, None).run(training)
     unanswered = np.flatnonzero(np.isinf(answers.cost) & (answers.low < answers.high))
     ends = ((quantiles.cuts[questions[2][at]], [answers.low[at], answers.high[at]]) for at in unanswered)
     narrow = unanswered[[np.ptp(cuts.searchsorted(both)) == 0 for cuts, both in ends]]
     if len(narrow):
         grid = RangeGrid.over(answers.low[narrow], answers.high[narrow])
-        closer = _Survey(training.features, quantiles, trees, nodes, *(part[narrow] for part in questions), grid)
+        closer = _Pass(training.features, quantiles, trees, nodes, *(part[narrow] for part in questions), grid)
         for whole, part in zip(answers, closer.run(training)):
             whole[narrow] = part
     return answers

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from matchform.operators.blocks import Blocks
 from matchform.operators.cleaning import RESULT_ORDER
-from matchform.session import TASK_ROWS, new_folder, task_count
+from matchform.session import TASK_ROWS, ScratchFolder, new_folder, task_count
 from matchform.sources.files import escaped, find
 
 _log = logging.getLogger(__name__)
@@ -151,7 +151,8 @@ class Replay:
         self, rows: DataFrame, start: DataFrame | None, slices_per_group: Sequence[int], keep_matches: bool
     ) -> DataFrame:
         spark, player = rows.sparkSession, [self.group, "winner_id"]
-        folder, state_layout = new_folder(spark, "replay"), _with_states(rows, None).select(*player, "_lane", _STATE)
+        results, scratch = new_folder(spark, "replayed"), ScratchFolder(spark, "slices")
+        folder, state_layout = scratch.path, _with_states(rows, None).select(*player, "_lane", _STATE)
 
         def store(table: DataFrame, name: str) -> DataFrame:
             table.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{folder}/{name}")
@@ -171,13 +172,14 @@ class Replay:
             states = spark.read.schema(state_layout.schema).parquet(*waiting)
             events = _with_states(rows.where(f"slice = {number}").drop("slice"), states)
             played = self._play(events.repartitionById(n_groups, "_lane").drop("_lane"), keep_matches, states=True)
-            played.write.parquet(f"{folder}/played/slice={number}")
+            played.write.parquet(f"{results}/slice={number}")
             if number + 1 < max(slices_per_group):
-                fresh = spark.read.schema(played.schema).parquet(escaped(f"{folder}/played/slice={number}"))
+                fresh = spark.read.schema(played.schema).parquet(escaped(f"{results}/slice={number}"))
                 onward = visits.where(f"slice = {number} AND _next IS NOT NULL")
                 handed_on = fresh.where(f"{_STATE} IS NOT NULL").join(onward, player)
                 store(handed_on.selectExpr(*state_layout.columns, "_next AS slice"), f"states/{number}")
-        return spark.read.parquet(escaped(f"{folder}/played"))
+        scratch.remove()
+        return spark.read.parquet(escaped(results))
 
     def _of_players_in(self, rows: DataFrame, states: DataFrame) -> DataFrame:
         present = rows.selectExpr(self.group, "explode(array(winner_id, loser_id)) AS winner_id").distinct()

@@ -79,6 +79,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A new folder within the shared one, which its maker removes when nothing will read it again."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self.path = spark, new_folder(spark, purpose)
+
+    def remove(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     context = df.sparkSession.sparkContext

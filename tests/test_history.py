@@ -2,12 +2,15 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from matchform.operators.blocks import BLOCK, Blocks
 from matchform.operators.cleaning import usable_matches
 from matchform.operators.history import Timeline, inactivity_flag, trailing_sum
-from matchform.operators.ratings import with_surface_ratings
+from matchform.operators.ratings import rating_ledger, with_surface_ratings
 from matchform.operators.revisions import BY_SURFACE, revise_ledger
 from matchform.operators.sides import orient, pairs, with_side_differences
 from matchform.plans import history, matches, ratings
@@ -130,3 +133,28 @@ def test_later_matches_change_no_earlier_rating_even_across_slices(spark, tmp_pa
     early = rows(ratings.global_ratings(spark, write_tables(tmp_path / "early", raw_matches=raw[:120])))
     configure(TASK_ROWS, 50)
     assert rows(ratings.global_ratings(spark, write_tables(tmp_path / "all", raw_matches=raw[::-1])))[:120] == early
+
+
+def test_a_slice_hands_on_only_the_players_who_play_again(spark, configure, monkeypatch):
+    """One player meets ever new opponents, and two others meet at the very start and the very end."""
+    raw = [result(at, *((-1, -2) if at in (1, 200) else (0, at))) for at in range(1, 201)]
+    played = usable_matches(spark.createDataFrame(as_table("raw_matches", raw)))
+    expected, handed_on, write = rating_ledger(played).toArrow(), [], DataFrameWriter.parquet
+
+    def counting(writer, path):
+        write(writer, path)
+        if "/states/" in path:
+            handed_on.append(pq.read_table(path.removeprefix("file:")).num_rows)
+
+    configure(TASK_ROWS, 40)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    assert_same(rating_ledger(played), expected)
+    assert len(handed_on) > 1 and handed_on == [2] + [1] * (len(handed_on) - 1)
+
+
+def test_a_block_gets_one_total_per_value_however_many_blocks_precede_it(spark):
+    events = spark.range(4_000).selectExpr("0 AS team", "id", "id % 2 AS parity", "1L AS amount")
+    blocks = Blocks.plan(events, ["team"], ["id"], block_rows=100)
+    totals = frame(blocks.earlier_totals(blocks.tag(events), ["parity"], ["amount"], blocks.last_of_key))
+    assert len(totals) == 2 * (len(blocks.starts) - 1) > 50
+    assert list(totals.groupby(BLOCK).amount.sum()) == [start["at"]["id"] for start in blocks.starts[1:]]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from matchform.plans import clustering, forecasts, history, matches, preparation, ratings, regression, tuning
+from matchform.plans import clustering, features, forecasts, history, matches, preparation, ratings, regression, tuning
 
 
 def plan_of(df, capsys):
@@ -35,6 +35,24 @@ def test_the_last_step_stays_in_the_jvm_and_shuffles_no_more_than_it_must(spark,
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("job", [features.build_match_features, history.upcoming_match_form, matches.validate_matches])
+def test_no_stored_step_gathers_its_rows_or_pairs_them_all(spark, small_dir, capsys, monkeypatch, job):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint, writer = frame_type.checkpoint, frame_type.write.fget
+
+    def recording(store):
+        def stored(df):
+            plans.append(plan_of(df, capsys))
+            return store(df)
+
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(writer)))
+    plans.append(plan_of(job(spark, small_dir), capsys))
+    assert len(plans) > 1 and not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", "".join(plans))
+
+
 def test_ratings_read_six_columns_and_push_their_filter_down(spark, small_dir, capsys):
     plan = plan_of(ratings.global_ratings(spark, small_dir), capsys)
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
