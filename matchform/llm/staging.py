@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.session import new_folder
+from matchform.session import ScratchFolder
 from matchform.sources.files import escaped
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -30,13 +30,11 @@ class Staged:
 
     def __init__(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()):
         spark = rows.sparkSession
-        self._path = new_folder(spark, purpose)
+        self._folder = ScratchFolder(spark, purpose)
         with _freeing_shuffles(spark):
-            rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(self._path)
-        self.rows = spark.read.schema(rows.schema).parquet(escaped(self._path))
+            rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(escaped(self._folder.path))
 
     def discard(self) -> None:
         """Remove the folder, once nothing will read ``rows`` again."""
-        context = self.rows.sparkSession.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self._path)
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        self._folder.remove()

@@ -134,7 +134,9 @@ def _survivors(
     def compare(bucket: int, windows: Records) -> pa.Table:
         return by_document.send(select(windows, np.flatnonzero(_mark_repeats(windows)["state"])), bucket)
 
-    repeated = by_name.receive(rows.mapInArrow(propose, PACKETS), compare, PACKETS)
+    # Which windows are settled early depends on the chunks, so a task that is run again must see the same order.
+    proposed = rows.sortWithinPartitions("doc", "tag").mapInArrow(propose, PACKETS)
+    repeated = by_name.receive(proposed, compare, PACKETS)
     return Staged(by_document.receive(repeated, lambda _, own: _per_document(own, length), _SURVIVORS), "repeats")
 
 
