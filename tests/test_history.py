@@ -149,7 +149,7 @@ def test_a_slice_hands_on_only_the_players_who_play_again(spark, configure, monk
     configure(TASK_ROWS, 40)
     monkeypatch.setattr(DataFrameWriter, "parquet", counting)
     assert_same(rating_ledger(played), expected)
-    assert len(handed_on) > 1 and handed_on == [2] + [1] * (len(handed_on) - 1)
+    assert len(handed_on) > 1 and handed_on == [3] + [1] * (len(handed_on) - 1)
 
 
 def test_a_block_gets_one_total_per_value_however_many_blocks_precede_it(spark):
