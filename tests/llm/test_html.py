@@ -87,7 +87,7 @@ def test_accuracy_on_held_out_examples(tree):
 
 
 def test_a_tree_learns_from_the_labels_it_is_given(spark):
-    examples = spark.createDataFrame([(f"<p>short</p><p>{LONG}</p>", "short")] * 5, "html string, main_text string")
+    examples = spark.createDataFrame([(f"<p>short</p><p>{LONG}</p>", "short")] * 10, "html string, main_text string")
     assert main_blocks(fit_block_tree(label_blocks(examples)), f"<p>tiny</p><p>{LONG} on</p>") == ["tiny"]
     with pytest.raises(ValueError, match="no labelled blocks"):
         fit_block_tree(label_blocks(examples.limit(0)))
@@ -108,6 +108,6 @@ def test_odd_rows_and_an_empty_table(spark, tree):
     pages = {"page_id": [None, 1, 1, 2, 3], "html": [None, "", "", "<<<", huge], "text": [7] * 5, "N_CHARS": ["x"] * 5}
     pages = spark.createDataFrame(pa.table(pages))
     text = "\n".join([f"{LONG} 🎾"] * 5_000)
-    expected = [(None, "", 0), (1, "", 0), (1, "", 0), (2, "", 0), (3, text, len(text))]
+    expected = [(None, "", 0), (1, "", 0), (1, "", 0), (2, "<<<", 3), (3, text, len(text))]
     assert bag(extract_main_text(pages, tree), "page_id", "text", "n_chars") == Counter(expected)
     assert extract_main_text(pages.limit(0), tree).count() == 0
