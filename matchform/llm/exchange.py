@@ -26,7 +26,7 @@ class Exchange:
     """Takes records with the given NumPy ``fields`` to bucket ``key(records) % n_buckets``.
 
     A sender makes at most ``fan_out`` packets at a time, so packets stay large however many buckets there are. With
-    more buckets than that, records first go to a relay that serves a range of them.
+    more buckets than that, records first go to a relay, which streams them on to the range of buckets it serves.
     """
 
     fields: Mapping[str, str]
@@ -68,8 +68,11 @@ class Exchange:
         return reduce(self._relay, self._reaches()[1:], packets.groupBy("bucket"))
 
     def _relay(self, held: GroupedData, reach: int) -> GroupedData:
-        forwarded = held.applyInArrow(lambda key, own: self._pack(self._unpack(own), reach, key[0].as_py()), PACKETS)
-        return forwarded.groupBy("bucket")
+        def forward(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packets in chunks(batches, "payload"):
+                yield from self._pack(self._unpack(packets), reach, key[0].as_py()).to_batches()
+
+        return held.applyInArrow(forward, PACKETS).groupBy("bucket")
 
     def _pack(self, records: Records, reach: int, sender: int) -> pa.Table:
         targets = (self.key(records) % self.n_buckets // reach).astype(np.int64)
