@@ -18,6 +18,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable_text(name: str = "text") -> Column:
+    """As ``text_or_empty``, with U+FFFD for bytes that are no UTF-8, which Spark tolerates but Python does not."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def id_or_last() -> Column:
     """``doc_id`` as a key to order and join by, with a missing id after all others."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import bounds_of, with_computed
-from matchform.llm.columns import spread, text_or_empty
+from matchform.llm.columns import decodable_text, spread
 from matchform.llm.html_blocks import FEATURES, text_blocks
 from matchform.llm.html_examples import example_pages
 from matchform.session import small_table
@@ -78,7 +78,7 @@ def label_blocks(examples: DataFrame) -> DataFrame:
                 labels = pa.array([text in main_blocks for text in texts], pa.bool_())
                 yield pa.record_batch([*features.T, labels], names=[*FEATURES, "is_main"])
 
-    pairs = examples.select(text_or_empty("html").alias("html"), text_or_empty("main_text").alias("main_text"))
+    pairs = examples.select(*(decodable_text(name).alias(name) for name in ("html", "main_text")))
     return pairs.mapInArrow(label, "".join(f"{name} float, " for name in FEATURES) + "is_main boolean")
 
 
@@ -110,5 +110,6 @@ def extract_main_text(pages: DataFrame, tree: BlockTree | None = None) -> DataFr
         verdicts = np.split(tree.predict(np.concatenate(features)), bounds_of(list(map(len, texts)))[1:-1])
         return [["\n".join(compress(*page)) for page in zip(texts, verdicts)]]
 
-    extracted = with_computed(spread(pages), "html", extract, "text string", drop=["html"])
+    pages = spread(pages).withColumn("html", decodable_text("html"))
+    extracted = with_computed(pages, "html", extract, "text string", drop=["html"])
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

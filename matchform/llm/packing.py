@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import bounds_of, chunks, owners, ranges, to_binary
-from matchform.llm.columns import id_or_last, spread, text_or_empty
+from matchform.llm.columns import decodable_text, id_or_last, spread
 from matchform.llm.packing_plan import Placement, plan_packing
 from matchform.llm.prefix_sums import prefix_sums, with_row_keys
 from matchform.llm.shipping import ship
@@ -44,7 +44,7 @@ def cut_into_pieces(
             columns["ids"] = to_binary(ids.astype("<u4"), bounds_of(length)).cast(pa.binary())
             yield pa.record_batch({"doc_id": chunk["doc_id"].take(row), **columns})
 
-    texts = spread(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    texts = spread(docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text")))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import bounds_of, chunks, from_binary, owners, ranges, to_binary, to_lists, with_computed
-from matchform.llm.columns import id_or_last, text_or_empty
+from matchform.llm.columns import decodable_text, id_or_last
 from matchform.llm.huffman import HuffmanCode, limited_lengths
 from matchform.llm.sharding import record_size
 from matchform.llm.shipping import ship
@@ -49,7 +49,7 @@ def _ordered_ids(docs: DataFrame, encoder: TokenEncoder, end_id: int, part_bytes
             yield pa.record_batch({"part": chunk["part"], "doc_id": chunk["doc_id"], **columns})
             so_far += len(ids)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     n_parts = max(parallelism(spark), (texts.agg(F.sum(record_size())).first()[0] or 0) // part_bytes + 1)
     order = [id_or_last(), F.xxhash64("text")]
     parts = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)

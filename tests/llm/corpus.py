@@ -15,7 +15,7 @@ _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "an ber ción do el fü gra is ka lo mè nu or pi".split()
 # Names of the operators' results and working columns, which no input column may disturb.
 CLASHING_NAMES = (
-    "_row _found _document _identity _rank _judged doc tag bucket row range fingerprint hashes identity part ids "
+    "_row _found _document _id _rank _judged doc tag bucket row range fingerprint hashes identity part ids "
     "seed step cells others start length spans item_ids n_words n_hit KEPT shard slot matches longest_repeat"
 ).split()
 

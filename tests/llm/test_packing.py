@@ -79,6 +79,12 @@ def test_the_sample_documents_need_hardly_more_than_their_tokens_fill(spark, med
     assert used <= 1.01 * sum(row.length for row in rows) / 1024
 
 
+def test_bytes_that_are_no_text_become_replacement_characters(spark, tokenize):
+    # The text is corrupted on purpose for the test.
+    (piece,) = cut_into_pieces(spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*tokenize("a\ufffdb"), 2]
+
+
 def test_an_empty_table_and_a_piece_that_cannot_fit(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []))).count() == 0
     with pytest.raises(ValueError, match="no length from 1 to 8"):
