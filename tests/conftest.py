@@ -16,7 +16,8 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark():
     """Failed tasks are retried, as on a cluster. The time zone is far from UTC, since no result may depend on it."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.log.level": "ERROR",
