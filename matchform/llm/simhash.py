@@ -119,10 +119,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the least ``doc_id``, null last. A hash of the text and then the other columns break ties.
     """
     fingerprints = Staged(_fingerprints(docs, shingle_words), "fingerprints")
-    key, rank = free_name(docs, "identity"), free_name(docs, "rank")
-    leaders = _leaders(fingerprints.rows, max_distance).where("leads").select(F.col("leader.identity").alias(key))
+    key_id, key_hash, rank = (free_name(docs, name) for name in ("id", "text_hash", "rank"))
+    leaders = _leaders(fingerprints.rows, max_distance).where("leads").select("leader.identity.*")
     fingerprints.discard()
+    # With plain key columns, the window can use the partitions of the join, and the texts are shuffled only once.
+    keyed = docs.withColumns({key_id: _identity()["id"], key_hash: _identity()["text_hash"]})
+    kept = keyed.join(leaders.toDF(key_id, key_hash), [key_id, key_hash], "left_semi")
     others = F.struct(*(F.col(quoted(name)) for name in docs.columns if name != "text"))
-    repeats = Window.partitionBy(key).orderBy(others.cast("string"))
-    kept = docs.withColumn(key, _identity()).join(leaders, key, "left_semi")
-    return kept.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1).drop(key, rank)
+    repeats = Window.partitionBy(key_id, key_hash).orderBy(others.cast("string"))
+    return kept.withColumn(rank, F.row_number().over(repeats)).where(F.col(rank) == 1).drop(key_id, key_hash, rank)
