@@ -6,7 +6,7 @@ time, and a document meets no further rule once one has rejected it. The order c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -60,10 +60,6 @@ def _words_in_repeated_phrases(words: Column) -> Column:
     return F.when(repeats_nothing, 0).otherwise(let(let(F.sort_array(phrases), repeated_starts), covered))
 
 
-def _n_insults(text: Column) -> Column:
-    return F.size(F.filter(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda word: F.lower(word).isin(INSULTS)))
-
-
 # What the rules can ask of a text and its words.
 MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words),
@@ -74,12 +70,11 @@ MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
     "n_dup_lines": lambda text, words: _n_repeats(_filled_lines(text)),
     "n_repeat_words": lambda text, words: _words_in_repeated_phrases(words),
     "n_echoes": lambda text, words: F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-    "n_insults": lambda text, words: _n_insults(text),
 }
 
 
 class Rule(NamedTuple):
-    """``rejects`` builds a condition from the ``MEASURES`` by name. Only those that it uses are computed."""
+    """``rejects`` builds a condition from ``text`` and the ``MEASURES``, by name. Only those used are computed."""
 
     name: str
     rejects: Callable[[Mapping[str, Column]], Column]
@@ -90,6 +85,18 @@ def share_rule(name: str, part: str, whole: str, percent: float) -> Rule:
     return Rule(name, lambda of: 100 * of[part] > percent * of[whole])
 
 
+def word_list_rule(name: str, listed: Iterable[str], percent: float) -> Rule:
+    """Reject a text in which the ``listed`` runs of letters, in any case, exceed a percentage of its words."""
+    lowered = sorted({word.lower() for word in listed})
+
+    def rejects(of: Mapping[str, Column]) -> Column:
+        runs = F.regexp_extract_all(of["text"], F.lit(r"\p{L}+"), 0)
+        n_listed = F.size(F.filter(runs, lambda run: F.lower(run).isin(lowered))).cast("long")
+        return 100 * n_listed > percent * of["n_words"]
+
+    return Rule(name, rejects)
+
+
 TOO_SHORT = Rule("too_short", lambda of: of["n_words"] < 10)
 REPEATED_PHRASES = share_rule("repeated_phrases", "n_repeat_words", "n_words", 20)
 DEFAULT_RULES = (
@@ -99,7 +106,7 @@ DEFAULT_RULES = (
     share_rule("stuttering", "n_echoes", "n_words", 30),
     share_rule("symbols", "n_symbols", "n_words", 25),
     share_rule("shouting", "n_capitals", "word_chars", 40),
-    share_rule("abuse", "n_insults", "n_words", 0.5),
+    word_list_rule("abuse", INSULTS, 0.5),
     Rule("word_length", lambda of: ~F.try_divide(of["word_chars"], of["n_words"]).between(2, 15)),
 )
 
@@ -113,7 +120,7 @@ class RuleProfile(NamedTuple):
 
 
 def _measures(text: Column, words: Column) -> dict[str, Column]:
-    return {name: measure(text, words).cast("long") for name, measure in MEASURES.items()}
+    return {"text": text} | {name: measure(text, words).cast("long") for name, measure in MEASURES.items()}
 
 
 def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> list[RuleProfile]:

@@ -14,6 +14,7 @@ from matchform.llm.quality import (
     cascade_order,
     judge_quality,
     profile_rules,
+    word_list_rule,
 )
 from tests.comparing import assert_same, run_sql
 from tests.llm.corpus import bag, documents, odd_documents, prose, sample_table, spaced_words, windows
@@ -56,6 +57,14 @@ def test_each_rule_rejects_its_kind_of_text(spark):
     assert [(row.rejected_by, row.kept) for row in judged.collect()] == [(name, name is None) for name in texts]
 
 
+def test_a_word_list_matches_whole_words_in_any_case(spark):
+    # The texts and the listed word are made up for the test.
+    texts = ["un ZÉBULON! ici", "des zébulons ici", f"zébulon {prose(9, 0)}", "", None]
+    rules = [word_list_rule("nothing", [], 0), word_list_rule("listed", ["Zébulon"], 10)]
+    judged = judge_quality(documents(spark, list(enumerate(texts))), rules).orderBy("doc_id")
+    assert [row.rejected_by for row in judged.collect()] == ["listed", None, None, None, None]
+
+
 def test_a_rejected_document_meets_no_later_rule(spark):
     trap = Rule("trap", lambda of: F.when(of["n_words"] < 10, F.raise_error("not short-circuited")).otherwise(False))
     judged = apply_cascade(documents(spark, [(1, "too short"), (2, prose(20, 0))]), [TOO_SHORT, trap])
