@@ -4,12 +4,13 @@ Player 1 beats 2 on 7 January and 3 on the 9th, and loses to 2 on the 14th. Ever
 with 10 aces, and every loser 40 of 80 with 4. The last match has no duration, so it gets the median of 80 minutes.
 """
 
+import math
 from datetime import UTC, date, datetime
 
 import pytest
 
-from matchform.plans import features, forecasts, history, matches, ratings, styles
-from matchform.sources.schemas import SERVE_COLUMNS
+from matchform.plans import classification, features, forecasts, history, matches, ratings, styles, tuning
+from matchform.sources.schemas import MODEL_FEATURES, SERVE_COLUMNS
 from matchform.streaming import players
 from tests.building import delivery, result, write_tables
 from tests.comparing import rows, stored
@@ -118,6 +119,34 @@ def test_fill_values_and_appearances(spark, folder):
     ]
 
 
+def test_distances_from_the_mean_age_and_height(spark, folder):
+    first, second, third = (20, 180, 4, 6), (30, 190, 6, 4), (24, 196, 0, 10)
+    assert rows(matches.prime_age_height(spark, folder)) == near(
+        (1, 0, *second), (1, 1, *first), (2, 0, *third), (2, 1, *first), (3, 0, *first), (3, 1, *second)
+    )
+
+
+def test_naive_bayes_on_two_features(spark, tmp_path):
+    """Ten wins lie at (1, 1) and (1, -1), and five losses at (-2, 0). Four later matches are predicted.
+
+    Any smoothing parts the classes, so the first is best. It adds the greatest overall variance, 2, which makes every
+    variance 2 but that of the wins' second feature, 3.
+    """
+    train, test = [(1, 1, 1), (1, -1, 1), (-2, 0, 0)] * 5, [(-0.5, 0, 1), (-1, 0, 0), (-1, 3, 1), (2, 1, 0)]
+    table = [
+        dict.fromkeys(MODEL_FEATURES, 0.0)
+        | {"match_id": at, "pseudo_date": date(2020, 1, 1 + at), "match_num": 1, "pc1": x, "pc2": y, "log_target": won}
+        for at, (x, y, won) in enumerate(train + test)
+    ]
+    folder = write_tables(tmp_path, reduced_rows=table)
+    searched = [(at, 10 ** (-at / 11), 1, at == 0) for at in range(100)]
+    assert rows(tuning.naive_bayes_grid_search(spark, folder)) == near(*searched)
+    odds = [2 * math.sqrt(2 / 3) * math.exp((6 * x + 3) / 4 + y**2 / 12) for x, y, _ in test]
+    expected = [(at, own / (1 + own), call, 1) for at, own, call in zip(range(15, 19), odds, (1, 0, 1, 1))]
+    predicted = classification.naive_bayes_classifier(spark, folder)
+    assert rows(predicted.select("match_id", "probability", "predicted", "smoothing")) == near(*expected)
+
+
 def test_two_profiles_make_two_styles(spark, folder, tmp_path):
     found = styles.play_style_clusters(spark, folder, str(tmp_path), min_matches=2)
     assert rows(found.drop("cluster_no")) == near(
