@@ -88,6 +88,10 @@ class Boxes(NamedTuple):
                 boxes += [(low, np.where(is_cut, cut[1], high)), (np.where(is_cut, cut[1], low), high)]
         return cls(*map(np.array, (*zip(*boxes), *zip(*divisions))))
 
+    @property
+    def n_undivided(self) -> int:
+        return int((self.feature == _UNDIVIDED).sum())
+
     def containing(self, rows: np.ndarray) -> np.ndarray:
         """The undivided box of each row."""
         box = np.zeros(len(rows), int)
@@ -96,6 +100,11 @@ class Boxes(NamedTuple):
             box[moving] = lower + (rows[moving, feature] > self.high[lower, feature])
         return box
 
+    def is_within(self, box: np.ndarray, rows: np.ndarray, radii: np.ndarray, metric: str) -> np.ndarray:
+        """Whether each box comes within the radius of the row beside it."""
+        gap = np.maximum(np.maximum(self.low[box] - rows, rows - self.high[box]), 0.0)
+        return np.linalg.norm(gap, 1 if metric == "manhattan" else 2, axis=1) <= radii * (1 + _ROUNDING)
+
     def within(self, rows: np.ndarray, radii: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a row and an undivided box that comes within the row's radius."""
         pending, found = [(np.arange(len(rows)), np.zeros(len(rows), int))], []
@@ -104,8 +113,7 @@ class Boxes(NamedTuple):
             if len(row) > _PAIRS_AT_ONCE:
                 pending += zip(np.array_split(row, 2), np.array_split(box, 2))
                 continue
-            gap = np.maximum(np.maximum(self.low[box] - rows[row], rows[row] - self.high[box]), 0.0)
-            is_near = np.linalg.norm(gap, 1 if metric == "manhattan" else 2, axis=1) <= radii[row] * (1 + _ROUNDING)
+            is_near = self.is_within(box, rows[row], radii[row], metric)
             is_final = self.feature[box] == _UNDIVIDED
             found.append((row[is_near & is_final], box[is_near & is_final]))
             row, lower = row[is_near & ~is_final], self.lower_half[box[is_near & ~is_final]]

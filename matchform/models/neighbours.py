@@ -1,8 +1,9 @@
 """Exact nearest neighbours as a spatial join, and the classifier that votes among them.
 
 The feature space is cut into boxes that hold about equally many rows. A query first visits its own box, which tells it
-how far its k-th neighbour can be at most, and then only the boxes within that distance. In nine dimensions their
-number still grows with the table, though far more slowly, so the boxes are as large as a task can take.
+how far its k-th neighbour can be at most, and then only the other boxes within that distance. Where boxes are many, it
+visits the nearest of these first, and what it finds there spares it some of the rest. In nine dimensions their number
+still grows with the table, though far more slowly, so the boxes are as large as a task can take.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ _SAMPLED_PER_CELL = 40
 _TILE_ROWS = 512
 _QUERIES_AT_ONCE = 256
 _QUERIES_PER_SWEEP = 8_192
+# From this many cells on, those within this share of a query's radius are visited in a pass of their own.
+_MANY_CELLS = 16
+_INNER_SHARE = 0.4
+_NEIGHBOURS = "neighbours array<struct<distance:double,neighbour_id:long,neighbour_label:int>>"
 
 
 class _Pairs(NamedTuple):
@@ -60,6 +65,13 @@ class _Pairs(NamedTuple):
             return self
         return self.take(self.distance <= self.kth_distances(k, n_queries)[self.query])
 
+    def as_lists(self, cell: pa.Table, n_queries: int) -> pa.Array:
+        """One list for each query, of the distance, id and label of its points in ``cell``."""
+        _, point, distance = self.take(self.query.argsort())
+        about = {f"neighbour_{name}": cell[name].take(point).combine_chunks() for name in ("id", "label")}
+        bounds = np.r_[0, np.bincount(self.query, minlength=n_queries).cumsum()].astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, pa.record_batch({"distance": distance, **about}).to_struct_array())
+
 
 class _CellSearch:
     """One cell's rows, cut into tiles in the same way that the table is cut into cells, and the queries sent to it."""
@@ -78,15 +90,15 @@ class _CellSearch:
             for start in range(0, len(own), _QUERIES_AT_ONCE):
                 yield own[start : start + _QUERIES_AT_ONCE], self.members[tile]
 
-    def radii(self) -> np.ndarray:
-        """For each query, the distance of its k-th neighbour within this cell; infinite if there are fewer."""
+    def first_radii(self) -> np.ndarray:
+        """For each query, the distance of its k-th neighbour within its own tile; infinite if there are fewer."""
         radii = np.full(len(self.queries), np.inf)
         for some, inside in self._meetings(np.arange(len(radii)), self.home_tiles):
             if len(inside) >= self.k:
                 apart = distances(self.queries[some], self.points[inside], self.metric)
                 apart[self.query_folds[some, None] == self.point_folds[inside]] = np.inf
                 radii[some] = np.partition(apart, self.k - 1, axis=1)[:, self.k - 1]
-        return self.pairs(radii).kth_distances(self.k, len(radii))
+        return radii
 
     def pairs(self, radii: np.ndarray) -> _Pairs:
         """Each query's k nearest points of other folds within its radius, and any tied with them."""
@@ -125,20 +137,52 @@ class NeighbourIndex:
         self.cells = Boxes.around(as_matrix(sample.toArrow().columns), _SAMPLED_PER_CELL)
 
     def _sent_to_cells(self, rows: DataFrame, metric: str | None = None) -> DataFrame:
-        """``rows`` with their own ``cell`` or, given a metric, once for every cell within their ``radius``."""
+        """``rows`` with their own ``cell``.
+
+        Given a metric, they come once for every other cell that lies within ``radius`` but beyond ``searched``.
+        """
         cells, features = self.cells, self.features
 
         def send(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for arrival in arrivals:
                 x = as_matrix(arrival.select(features).columns)
+                row, cell = np.arange(len(x)), cells.containing(x)
                 if metric:
-                    row, cell = cells.within(x, arrival["radius"].to_numpy(), metric)
-                else:
-                    row, cell = np.arange(len(x)), cells.containing(x)
+                    row, other = cells.within(x, arrival["radius"].to_numpy(), metric)
+                    is_searched = cells.is_within(other, x[row], arrival["searched"].to_numpy()[row], metric)
+                    is_new = (other != cell[row]) & ~is_searched
+                    row, cell = row[is_new], other[is_new]
                 yield arrival.take(row).append_column("cell", pa.array(cell, pa.int32()))
 
         return rows.mapInArrow(send, rows.withColumn("cell", F.lit(0)).schema.toNullable())
 
+    def _in_own_cells(self, queries: DataFrame, metric: str) -> DataFrame:
+        """``queries`` with the nearest ``neighbours`` in their own cell."""
+        search = partial(_CellSearch, features=self.features, metric=metric, k=self.k)
+        columns, schema = queries.columns, f"{queries.schema.toNullable().toDDL()}, {_NEIGHBOURS}"
+
+        def visit(cell: pa.Table, asking: pa.Table) -> pa.Table:
+            own = search(cell, asking)
+            neighbours = own.pairs(own.first_radii()).as_lists(cell, len(asking))
+            return asking.select(columns).append_column("neighbours", neighbours)
+
+        return probe_cells(self._sent_to_cells(self.points), self._sent_to_cells(queries), "id", visit, schema)
+
+    def _improved(self, found: DataFrame, queries: DataFrame, metric: str) -> DataFrame:
+        """Each id's k nearest in order, out of those ``found`` and those up to its ``limit`` in further cells."""
+        search = partial(_CellSearch, features=self.features, metric=metric, k=self.k)
+        about, schema = ["id", "fold", "label"], f"id long, fold int, label int, {_NEIGHBOURS}"
+
+        def visit(cell: pa.Table, asking: pa.Table) -> pa.Table:
+            pairs = search(cell, asking).pairs(asking["limit"].to_numpy())
+            answers = asking.select(about).append_column("neighbours", pairs.as_lists(cell, len(asking)))
+            return answers.take(np.unique(pairs.query))
+
+        more = probe_cells(self._sent_to_cells(self.points), self._sent_to_cells(queries, metric), "id", visit, schema)
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("neighbours")
+        by_query = found.select(more.columns).union(more).repartition("id").groupBy("id")
+        return by_query.agg(F.min("fold").alias("fold"), F.min("label").alias("label"), nearest)
+
     def nearest(self, queries: DataFrame, metric: str = "euclidean", reach: float = 1.0) -> DataFrame:
         """For each query, its ``k`` nearest training rows of other folds, numbered by distance and then id.
 
@@ -147,26 +191,19 @@ class NeighbourIndex:
         """
         if metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
-        search = partial(_CellSearch, features=self.features, metric=metric, k=self.k)
-        queries = queries.select("id", "fold", "label", *self.features)
-        columns, points = queries.columns, self._sent_to_cells(self.points)
-
-        def bound(cell: pa.Table, asking: pa.Table) -> pa.Table:
-            limits = search(cell, asking).radii()
-            return asking.select(columns).append_column("limit", [limits]).append_column("radius", [limits * reach])
-
-        def match(cell: pa.Table, asking: pa.Table) -> pa.Table:
-            query, point, distance = search(cell, asking).pairs(asking["limit"].to_numpy())
-            about = {name: asking[name].take(query) for name in ("id", "fold", "label")}
-            neighbour = {f"neighbour_{name}": cell[name].take(point) for name in ("id", "label")}
-            return pa.table({**about, **neighbour, "distance": distance})
-
-        bounded_schema = f"{queries.schema.toNullable().toDDL()}, limit double, radius double"
-        bounded = materialize(probe_cells(points, self._sent_to_cells(queries), "id", bound, bounded_schema))
-        pair_schema = "id long, fold int, label int, neighbour_id long, neighbour_label int, distance double"
-        pairs = probe_cells(points, self._sent_to_cells(bounded, metric), "id", match, pair_schema)
-        ranked = pairs.withColumn("neighbour_no", F.row_number().over(_nearest_first("id")))
-        return ranked.where(f"neighbour_no <= {self.k}")
+        found = materialize(self._in_own_cells(queries.select("id", "fold", "label", *self.features), metric))
+        limit = F.coalesce(F.get(F.sort_array("neighbours.distance"), self.k - 1), F.lit(np.inf))
+        asking = found.withColumns({"limit": limit, "searched": F.lit(-np.inf)}).drop("neighbours")
+        radius = F.col("limit") * reach
+        if self.cells.n_undivided >= _MANY_CELLS:
+            found = materialize(self._improved(found, asking.withColumn("radius", radius * _INNER_SHARE), metric))
+            asking = asking.withColumn("searched", radius * _INNER_SHARE).drop("limit")
+            tightened = asking.join(found.select("id", limit.alias("limit")), "id")
+            asking = materialize(tightened.where(radius > F.col("searched")))
+        found = self._improved(found, asking.withColumn("radius", radius), metric)
+        numbered = found.select("id", "fold", "label", F.posexplode("neighbours"))
+        neighbour = ("col.neighbour_id", "col.neighbour_label", "col.distance", "pos + 1 AS neighbour_no")
+        return numbered.selectExpr("id", "fold", "label", *neighbour)
 
     def nearest_to_new(self, df: DataFrame, metric: str = "euclidean", reach: float = 1.0) -> DataFrame:
         """``nearest`` for rows outside the training set, identified by its key column."""

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from matchform.models.neighbours import CELL_ROWS, NeighbourIndex, search_neighbours
+from matchform.models.neighbours import _MANY_CELLS, CELL_ROWS, NeighbourIndex, search_neighbours
 from matchform.models.search import grid
 from matchform.plans import classification, tuning
 from tests.building import feature_frame, features_of, model_table, training_set
@@ -33,6 +33,7 @@ def test_the_search_is_exact_with_ties_copies_and_outliers(spark, configure, met
     x = (chance.standard_t(2, (3_300, 3)) * 4).round() / 4 * (chance.random((3_300, 1)) > 1 / 3)
     points, queries = x[:3_000], np.vstack([x[3_000:], [[500.0, -500.0, 0.0]]])
     index = NeighbourIndex(training_set(spark, points, np.zeros(3_000)), k=7)
+    assert (index.cells.n_undivided >= _MANY_CELLS) == (cell_rows == 100)
     nearest = index.nearest_to_new(feature_frame(spark, queries, np.zeros(301)), metric)
     found, (order, apart) = frame(nearest, "match_id", "neighbour_no"), all_pairs(queries, points, metric)
     assert found.neighbour_id.tolist() == order[:, :7].ravel().tolist()
