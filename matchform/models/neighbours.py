@@ -23,7 +23,7 @@ from matchform.models.geometry import METRICS, Boxes, distances, pairs_within
 from matchform.models.search import Candidate, Search, grid
 from matchform.models.training import NO_FOLD, TrainingSet, as_matrix
 from matchform.operators.joins import probe_cells
-from matchform.session import Setting, concurrently, materialize
+from matchform.session import TASK_ROWS, Setting, concurrently, materialize, task_count
 
 # The distance, the number of neighbours, and whether nearer ones weigh more.
 CANDIDATES = grid(metric=["euclidean", "manhattan"], k=range(1, 26, 2), weighting=["uniform", "distance"])
@@ -36,8 +36,9 @@ _SAMPLED_PER_CELL = 40
 _TILE_ROWS = 512
 _QUERIES_AT_ONCE = 256
 _QUERIES_PER_SWEEP = 8_192
-# From this many cells on, those within this share of a query's radius are visited in a pass of their own.
-_MANY_CELLS = 16
+# From this many cells on, those within this share of a query's radius are visited in a pass of their own. It sends
+# the training rows once more, which the spared visits do not make up for among fewer cells.
+_MANY_CELLS = 512
 _INNER_SHARE = 0.4
 _NEIGHBOURS = "neighbours array<struct<distance:double,neighbour_id:long,neighbour_label:int>>"
 
@@ -194,11 +195,13 @@ class NeighbourIndex:
         found = materialize(self._in_own_cells(queries.select("id", "fold", "label", *self.features), metric))
         limit = F.coalesce(F.get(F.sort_array("neighbours.distance"), self.k - 1), F.lit(np.inf))
         asking = found.withColumns({"limit": limit, "searched": F.lit(-np.inf)}).drop("neighbours")
-        radius = F.col("limit") * reach
+        spark, radius = queries.sparkSession, F.col("limit") * reach
         if self.cells.n_undivided >= _MANY_CELLS:
             found = materialize(self._improved(found, asking.withColumn("radius", radius * _INNER_SHARE), metric))
             asking = asking.withColumn("searched", radius * _INNER_SHARE).drop("limit")
-            tightened = asking.join(found.select("id", limit.alias("limit")), "id")
+            # A stated number of tasks keeps Spark from merging these narrow rows just before they multiply.
+            n_tasks = task_count(spark, found.count(), _QUERIES_AT_ONCE, TASK_ROWS.of(spark))
+            tightened = asking.repartition(n_tasks, "id").join(found.select("id", limit.alias("limit")), "id")
             asking = materialize(tightened.where(radius > F.col("searched")))
         found = self._improved(found, asking.withColumn("radius", radius), metric)
         numbered = found.select("id", "fold", "label", F.posexplode("neighbours"))

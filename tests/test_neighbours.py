@@ -3,13 +3,19 @@
 import numpy as np
 import pytest
 
-from matchform.models.neighbours import _MANY_CELLS, CELL_ROWS, NeighbourIndex, search_neighbours
+from matchform.models.neighbours import CELL_ROWS, NeighbourIndex, search_neighbours
 from matchform.models.search import grid
 from matchform.plans import classification, tuning
 from tests.building import feature_frame, features_of, model_table, training_set
 from tests.comparing import assert_close, frame
 
 
+@pytest.fixture
+def tighten_early(monkeypatch):
+    """Have searches among a few dozen cells tighten their radii, as those in large tables do."""
+    monkeypatch.setattr("matchform.models.neighbours._MANY_CELLS", 16)
+
+
 def all_pairs(queries, points, metric):
     """For each query: the positions of all points from the nearest on, the earlier first, and their distances."""
     gaps = abs(queries[:, None] - points).transpose(2, 0, 1)
@@ -27,13 +33,12 @@ def vote(queries, train, metric, k, weighting):
 
 
 @pytest.mark.parametrize(("metric", "cell_rows"), [("euclidean", 100), ("manhattan", 100), ("euclidean", 100_000)])
-def test_the_search_is_exact_with_ties_copies_and_outliers(spark, configure, metric, cell_rows):
+def test_the_search_is_exact_with_ties_copies_and_outliers(spark, configure, tighten_early, metric, cell_rows):
     configure(CELL_ROWS, cell_rows)
     chance = np.random.default_rng(0)
     x = (chance.standard_t(2, (3_300, 3)) * 4).round() / 4 * (chance.random((3_300, 1)) > 1 / 3)
     points, queries = x[:3_000], np.vstack([x[3_000:], [[500.0, -500.0, 0.0]]])
     index = NeighbourIndex(training_set(spark, points, np.zeros(3_000)), k=7)
-    assert (index.cells.n_undivided >= _MANY_CELLS) == (cell_rows == 100)
     nearest = index.nearest_to_new(feature_frame(spark, queries, np.zeros(301)), metric)
     found, (order, apart) = frame(nearest, "match_id", "neighbour_no"), all_pairs(queries, points, metric)
     assert found.neighbour_id.tolist() == order[:, :7].ravel().tolist()
@@ -65,7 +70,7 @@ def test_all_rows_vote_if_there_are_fewer_than_k(spark):
     assert list(frame(model.transform(feature_frame(spark, x, labels))).probability) == [0.75] * 4
 
 
-def test_the_shortened_search_misses_few_neighbours(spark, medium_dir, configure):
+def test_the_shortened_search_misses_few_neighbours(spark, medium_dir, configure, tighten_early):
     configure(CELL_ROWS, 100)
     train, test = (part.sort_values("match_id") for part in model_table(medium_dir))
     found = frame(tuning.approx_nearest_matches(spark, medium_dir), "match_id", "neighbour_no")
