@@ -1,8 +1,8 @@
 """Score documents with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-The most frequent words each have a cell of the model to themselves. All others share cells by their spelling, and
-divide a cell's probability by their counts plus one, with one count left for unknown words. Each training step sums
-the gradient over its share of the documents on the executors, and only the fixed-size weights are broadcast.
+Every training word has a number of its own, by which the model predicts it and sees it as context. Similar words get
+neighbouring numbers and so share classes. Each training step sums the gradient over its share of the documents on the
+executors. The vocabulary stays a table; only the fixed-size weights and the shapes of the classes are broadcast.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions.hashing import scramble
-from matchform.llm.arrays import chunks, from_binary, positions_in, to_binary, to_lists, with_computed
+from matchform.llm.arrays import bounds_of, chunks, from_binary, positions_in, to_binary, to_lists, with_computed
 from matchform.llm.columns import spread, text_or_empty
 from matchform.llm.exchange import PACKETS, Exchange, Records
 from matchform.llm.maxent import GradientAscent, MaxEntModel
+from matchform.llm.prefix_sums import prefix_sums
 from matchform.llm.shipping import ship
 from matchform.llm.staging import Staged
 from matchform.llm.words import Words
 
 _END = pa.array([b""], pa.large_binary())
+_END_SPELLING = -1
+_BANDS_PER_DOUBLING = 4
 _HELD_OUT_STEP = -1
 _PENDING_WORDS = 1_000_000
 _MODEL_CHUNK_BYTES = 1 << 20
@@ -35,8 +37,9 @@ _WEIGHTS_PER_SUM = 1 << 18
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """There are ``n_classes`` squared cells and ``2 ** hash_bits`` rows of weights per feature. Training is one pass
-    over all training documents in ``n_steps`` updates. ``broadcast_words`` only affects how counts are looked up."""
+    """A softmax has ``n_classes`` outcomes, and there are as many levels of them as the vocabulary needs. A feature has
+    ``2 ** hash_bits`` rows of weights. Training is one pass over all training documents in ``n_steps`` updates.
+    ``broadcast_words`` only affects how words are looked up."""
 
     n_classes: int = 32
     hash_bits: int = 15
@@ -48,21 +51,35 @@ class ModelSettings:
             raise ValueError("there must be 2 to 256 classes, and at least one hash bit and one step")
 
 
+def _spellings(words: pa.Array) -> np.ndarray:
+    """What groups similar words: whether they end in a digit or punctuation, and their first two bytes."""
+    data, bounds = from_binary(words, np.uint8)
+    data, last = np.append(data, np.uint8(0)), bounds[1:] - 1
+    first, second = data[bounds[:-1]].astype(np.int64), data[np.minimum(bounds[:-1] + 1, last)]
+    return np.where(np.diff(bounds) > 0, (data[last] < ord("A")) << 16 | first << 8 | second, _END_SPELLING)
+
+
 @dataclass(frozen=True)
-class _Cells:
-    """The first half of the cells belongs to the ``own`` words, by falling count. The others are shared."""
+class _Numbering:
+    """Training words go by rank, and before each spelling's words stands a number for its unknown ones.
+
+    Number 0 is for the words whose spelling is unknown as well.
+    """
 
-    own: pa.Array
-    n_cells: int
+    spellings: np.ndarray
+    first_ranks: np.ndarray
+    dtype: np.dtype
 
-    def of(self, words: pa.Array) -> np.ndarray:
-        """A shared cell is chosen by a word's first two bytes and whether it ends in a digit or punctuation."""
-        data, bounds = from_binary(words, np.uint8)
-        data, last = np.append(data, np.uint8(0)), bounds[1:] - 1
-        first, second = data[bounds[:-1]].astype(np.uint64), data[np.minimum(bounds[:-1] + 1, last)]
-        spelling = scramble((first << 8 | second) << 1 | (data[last] < ord("A")))
-        place, n_own = positions_in(words, self.own), self.n_cells // 2
-        return np.where(place >= 0, place, n_own + spelling % (self.n_cells - n_own)).astype(np.uint16)
+    @property
+    def groups(self) -> np.ndarray:
+        return self.of_ranks(self.first_ranks) - 1
+
+    def of_ranks(self, ranks: np.ndarray) -> np.ndarray:
+        return ranks + 1 + np.searchsorted(self.first_ranks, ranks, "right")
+
+    def of_unknown(self, words: pa.Array) -> np.ndarray:
+        group = positions_in(pa.array(_spellings(words)), pa.array(self.spellings))
+        return np.append(self.groups, 0).astype(self.dtype)[group]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -94,8 +111,32 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _vocabulary(texts: DataFrame) -> tuple[Staged, pa.Table]:
+    """Each ``word`` with its count ``n`` and ``rank``, and the totals of each spelling and band of counts, by rank."""
+    counted = with_computed(_count_tokens(texts), "word", lambda chunk: [_spellings(chunk["word"])], "spelling long")
+    counted = Staged(counted.withColumn("band", -F.floor(_BANDS_PER_DOUBLING * F.log2("n"))), "word-counts")
+    order = [F.col("spelling"), F.col("band")]
+    bands = counted.rows.groupBy(*order).agg(F.count("*").alias("n_words"), F.sum("n").alias("n_tokens")).toArrow()
+    ranked = prefix_sums(counted.rows, "word", order, {"n": F.col("n"), "words": F.lit(1)})
+    vocabulary = Staged(ranked.select("word", "n", F.col("words_before").alias("rank")), "vocabulary")
+    counted.discard()
+    return vocabulary, bands.sort_by([("spelling", "ascending"), ("band", "ascending")])
+
+
+def _untrained(bands: pa.Table, settings: ModelSettings) -> tuple[_Numbering, MaxEntModel]:
+    """The model in which a word weighs its band's mean count plus one, and each number for unknown words weighs one."""
+    spelling, n_words, n_tokens = (bands[name].to_numpy() for name in ("spelling", "n_words", "n_tokens"))
+    # Even without training rows, the end of a text is not the same as an unknown word.
+    spellings = np.union1d(spelling, [_END_SPELLING])
+    firsts = np.searchsorted(spelling, spellings)
+    counts, sizes = np.insert(n_tokens // n_words + 1, firsts, 1), np.insert(n_words, firsts, 1)
+    numbering = _Numbering(spellings, bounds_of(n_words)[firsts], np.min_scalar_type(sizes.sum()))
+    counts, sizes = np.append(1, counts), np.append(1, sizes)
+    return numbering, MaxEntModel.from_counts(counts, settings.n_classes, settings.hash_bits, sizes, numbering.groups)
+
+
 def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words with their counts: the top bands of counts, as many as fit."""
+    """At most ``limit`` short words with their counts and ranks: the top bands of counts, as many as fit."""
     banded = vocabulary.where("length(word) <= 64").withColumn("band", F.floor(8 * F.log2("n")))
     n_words, too_low = 0, -1
     for band, size in sorted(banded.groupBy("band").count().collect(), reverse=True):
@@ -103,42 +144,63 @@ def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
         if n_words > limit:
             too_low = band
             break
-    return banded.where(F.col("band") > too_low).select("word", "n").toArrow().combine_chunks()
+    return banded.where(F.col("band") > too_low).select("word", "n", "rank").toArrow().combine_chunks()
 
 
-def _encode(texts: DataFrame, cells: _Cells, frequent: pa.Table) -> DataFrame:
-    """Replace each text by its cells, its sums over the frequent tokens, and the rare tokens still to be looked up."""
+def _encode(texts: DataFrame, numbering: _Numbering, frequent: pa.Table) -> DataFrame:
+    """Replace each text by its word numbers, its sums over the frequent tokens, and the rare tokens still to be looked
+    up, which count as unknown until then."""
     shared = ship(texts.sparkSession, frequent)
 
     def encode(chunk: pa.RecordBatch) -> list:
         numbers, bounds, distinct = _tokens(chunk["text"])
         place, counts = positions_in(shared.value["word"], distinct), np.zeros(len(distinct))
-        counts[place[place >= 0]] = shared.value["n"].to_numpy()[place >= 0]
+        found, words = np.flatnonzero(place >= 0), numbering.of_unknown(distinct)
+        counts[place[found]] = shared.value["n"].to_numpy()[found]
+        words[place[found]] = numbering.of_ranks(shared.value["rank"].to_numpy()[found])
         log_counts = np.log10(counts + 1).take(numbers)
         rare = np.flatnonzero(log_counts == 0)
         rare_row = np.searchsorted(bounds, rare, "right") - 1
+        rare_tokens = [(rare - bounds[rare_row]).astype(np.int32), distinct.take(numbers[rare])]
         return [
-            to_binary(cells.of(distinct).take(numbers), bounds),
+            to_binary(words.take(numbers), bounds),
             np.diff(bounds),
             np.diff(bounds) - np.bincount(rare_row, minlength=len(chunk)),
             np.add.reduceat(log_counts, bounds[:-1]),
-            to_lists(distinct.take(numbers[rare]), rare_row, len(chunk)),
+            to_lists(pa.StructArray.from_arrays(rare_tokens, ["position", "word"]), rare_row, len(chunk)),
         ]
 
-    added = "cells binary, n_tokens long, n_known long, log_counts double, rare array<binary>"
+    added = "words binary, n_tokens long, n_known long, log_counts double, rare array<struct<position:int,word:binary>>"
     return with_computed(texts, "text", encode, added, drop=["text"])
 
 
-def _cell_totals(vocabulary: DataFrame, cells: _Cells) -> tuple[np.ndarray, np.ndarray]:
-    """For each cell, its training tokens and its distinct words."""
-    placed = with_computed(vocabulary, "word", lambda chunk: [cells.of(chunk["word"])], "cell int", drop=["word"])
-    totals = np.zeros((cells.n_cells, 2), np.int64)
-    for cell, *sums in placed.groupBy("cell").agg(F.sum("n"), F.count("*")).collect():
-        totals[cell] = sums
-    return totals[:, 0], totals[:, 1]
+def _with_rare_words(encoded: DataFrame, numbering: _Numbering, vocabulary: DataFrame) -> Staged:
+    """Give the rare tokens that were seen in training their own numbers, and add them to the sums."""
+    # Frequent words were looked up by broadcast, so they are no hot keys in this join.
+    by_row = encoded.select("row", F.inline("rare")).join(vocabulary, "word").groupBy("row")
+    rare = Staged(by_row.agg(F.collect_list(F.struct("position", "rank", "n")).alias("found")), "rare")
+
+    def complete(chunk: pa.RecordBatch) -> list:
+        words, bounds = from_binary(chunk["words"], numbering.dtype)
+        n_found = chunk["found"].value_lengths().fill_null(0).to_numpy()
+        position, rank, n = (field.to_numpy() for field in chunk["found"].flatten().flatten())
+        words, log_counts, at = words.copy(), np.zeros(len(words)), np.repeat(bounds[:-1], n_found) + position
+        words[at], log_counts[at] = numbering.of_ranks(rank), np.log10(n + 1)
+        return [
+            to_binary(words, bounds),
+            chunk["n_known"].to_numpy() + n_found,
+            chunk["log_counts"].to_numpy() + np.add.reduceat(log_counts, bounds[:-1]),
+        ]
+
+    # The lists are far larger in memory than in their files, by whose size Spark would choose to broadcast them.
+    joined = encoded.drop("rare").join(rare.rows.hint("merge"), "row", "left")
+    added = "words binary, n_known long, log_counts double"
+    completed = Staged(with_computed(joined, "words", complete, added, drop=["row", "found"]), "words", ["step"])
+    rare.discard()
+    return completed
 
 
-def _gradient_counts(encoded: DataFrame, model: MaxEntModel) -> pa.Table:
+def _gradient_counts(encoded: DataFrame, dtype: np.dtype, model: MaxEntModel) -> pa.Table:
     """The model's tallies over all given documents, for the weights that have any, summed in slices by Spark."""
     shared = ship(encoded.sparkSession, model)
     fields = {"place": "u4", "observed": "u4", "expected": "u4"}
@@ -152,10 +214,10 @@ def _gradient_counts(encoded: DataFrame, model: MaxEntModel) -> pa.Table:
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n_tallied = np.zeros((*shared.value.weights.shape, 2), np.uint32), 0
-        for chunk in chunks(batches, "cells", _MODEL_CHUNK_BYTES):
-            cells, bounds = from_binary(chunk["cells"], np.uint16)
-            shared.value.tally(cells, bounds, chunk["seed"].to_numpy(), counts)
-            n_tallied += len(cells)
+        for chunk in chunks(batches, "words", _MODEL_CHUNK_BYTES):
+            words, bounds = from_binary(chunk["words"], dtype)
+            shared.value.tally(words, bounds, chunk["seed"].to_numpy(), counts)
+            n_tallied += len(words)
             if n_tallied > _TALLY_TOKENS:
                 yield from packets(counts)
                 counts[:], n_tallied = 0, 0
@@ -170,16 +232,16 @@ def _gradient_counts(encoded: DataFrame, model: MaxEntModel) -> pa.Table:
         observed, expected = sums[:, place].astype(np.float32)
         return pa.table({"place": (first + place).astype(np.int32), "observed": observed, "expected": expected})
 
-    tallies = encoded.select("cells", "seed").mapInArrow(tally, PACKETS)
+    tallies = encoded.select("words", "seed").mapInArrow(tally, PACKETS)
     summed = by_slice.receive_in_parts(tallies, add_up, "place int, observed float, expected float").toArrow()
     shared.destroy()
     return summed
 
 
-def _train(encoded: DataFrame, cell_counts: np.ndarray, settings: ModelSettings) -> MaxEntModel:
-    ascent = GradientAscent(MaxEntModel.from_counts(cell_counts, settings.n_classes, settings.hash_bits))
-    for step in range(settings.n_steps):
-        for part in _gradient_counts(encoded.where(F.col("step") == step), ascent.model).to_batches():
+def _train(encoded: DataFrame, dtype: np.dtype, model: MaxEntModel, n_steps: int) -> MaxEntModel:
+    ascent = GradientAscent(model)
+    for step in range(n_steps):
+        for part in _gradient_counts(encoded.where(F.col("step") == step), dtype, ascent.model).to_batches():
             ascent.step(*(column.to_numpy() for column in part.columns))
     return ascent.model
 
@@ -198,37 +260,29 @@ def score_documents(
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = spread(docs.select("doc_id", held_out.alias("held_out"), text_or_empty().alias("text")))
-    vocabulary = Staged(_count_tokens(texts.where("NOT held_out")), "vocabulary")
-    n_cells = settings.n_classes**2
-    top = vocabulary.rows.orderBy(F.desc("n"), "word").limit(n_cells // 2).collect()
-    cells = _Cells(pa.array([row.word for row in top], pa.large_binary()), n_cells)
-    n_tokens, n_words = _cell_totals(vocabulary.rows, cells)
-    for_unknown = np.arange(n_cells) >= n_cells // 2
-    log_masses = np.log10(np.maximum(n_tokens + n_words + for_unknown, 1))
+    vocabulary, bands = _vocabulary(texts.where("NOT held_out"))
+    numbering, untrained = _untrained(bands, settings)
+    n_tokens, n_words = (int(bands[name].to_numpy().sum()) for name in ("n_tokens", "n_words"))
 
     step = F.when(F.col("held_out"), _HELD_OUT_STEP).otherwise(F.pmod("seed", F.lit(settings.n_steps))).cast("int")
     seeded = texts.withColumn("seed", F.xxhash64("doc_id", "text")).withColumn("step", step)
-    encoded = _encode(seeded, cells, _frequent_words(vocabulary.rows, settings.broadcast_words))
-    encoded = Staged(encoded.withColumn("row", F.monotonically_increasing_id()), "cells", ["step"]).rows
-    # Frequent words were looked up by broadcast, so they are no hot keys in this join.
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(vocabulary.rows, "word").groupBy("row")
-    rare = Staged(rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare")), "rare").rows
+    partly = _encode(seeded, numbering, _frequent_words(vocabulary.rows, settings.broadcast_words))
+    partly = Staged(partly.withColumn("row", F.monotonically_increasing_id()), "frequent-words")
+    encoded = _with_rare_words(partly.rows, numbering, vocabulary.rows).rows
+    partly.discard()
     vocabulary.discard()
-    model = ship(docs.sparkSession, _train(encoded, n_tokens + for_unknown, settings))
+    model = ship(docs.sparkSession, _train(encoded, numbering.dtype, untrained, settings.n_steps))
 
     def score(chunk: pa.RecordBatch) -> list:
-        own, bounds = from_binary(chunk["cells"], np.uint16)
-        return [model.value.log10_probabilities(own, bounds) - np.add.reduceat(log_masses[own], bounds[:-1])]
+        return [model.value.log10_probabilities(*from_binary(chunk["words"], numbering.dtype))]
 
-    narrow = encoded.drop("rare", "seed", "step")
-    scored = with_computed(narrow, "cells", score, "log_scale double", ["cells"], _MODEL_CHUNK_BYTES)
-    log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    scored = with_computed(encoded.drop("seed", "step"), "words", score, "score double", ["words"], _MODEL_CHUNK_BYTES)
+    return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(int(n_tokens.sum())).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * math.log10(n_tokens.sum() + n_words.sum() + 1)).alias("base_score"),
-        (log_counts + F.col("log_scale")).alias("score"),
+        "n_known",
+        F.lit(n_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * math.log10(n_tokens + n_words + 1)).alias("base_score"),
+        "score",
     )

@@ -1,91 +1,114 @@
 """A hashed maximum-entropy model with a class-factored softmax (Goodman, 2001; Mikolov and others, 2011).
 
-It predicts *cells*: one of ``n_classes`` classes, and then one of as many members of that class. Each of the two
-softmaxes adds up a unigram row and one row of weights per context feature, found by hashing the feature's value.
+It predicts a word by one softmax for each of the nested classes that hold it. Each softmax adds up the class's unigram
+row and one row of weights per context feature, found by hashing the class and the feature's whole words. The first
+softmaxes also see the groups of the last words, which say something even where those words are rare or unknown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from matchform.functions.hashing import scramble
 from matchform.llm.arrays import ranges
+from matchform.llm.word_classes import ClassTree
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+_GROUP_DISTANCES = (1, 2)
+_GROUP_LEVELS = 2
 _BATCH_TOKENS = 4096
+_BEFORE_START = -1
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _MAX_WEIGHT = 10.0
 
 
 @dataclass
 class MaxEntModel:
-    """``unigram`` has a row for the classes and then one for each class's members. ``weights`` has a table per feature.
+    """``unigram`` holds the classes and their shares without context. ``weights`` has a table per feature.
 
-    Cells come as a ragged array with one row per document.
+    Words come by their numbers, as a ragged array with one row per document. ``groups`` are the ascending numbers at
+    which a group of similar words starts.
     """
 
-    unigram: np.ndarray
+    unigram: ClassTree
     weights: np.ndarray
+    groups: Sequence[int] = ()
 
     @classmethod
-    def from_counts(cls, cell_counts: np.ndarray, n_classes: int, hash_bits: int) -> MaxEntModel:
-        """The model that gives every cell its share of the counts, whatever the context."""
-        members = cell_counts.reshape(n_classes, n_classes) + 1e-6
-        rows = np.vstack([members.sum(axis=1), members])
-        unigram = np.log(rows / rows.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(unigram, np.zeros((len(FEATURES), 1 << hash_bits, n_classes), np.float32))
-
-    def log10_probabilities(self, cells: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each document, the log of the probability of its cells. No document may be empty."""
-        ones, probabilities = np.ones(self.weights.shape[2], np.float32), np.ones(len(cells))
-        for batch, _, odds, outcome in self._softmaxes(cells, bounds):
-            probabilities[batch] *= odds[np.arange(len(odds)), outcome] / (odds @ ones)
+    def from_counts(
+        cls,
+        counts: np.ndarray,
+        n_classes: int,
+        hash_bits: int,
+        n_words: np.ndarray | None = None,
+        groups: Sequence[int] = (),
+    ) -> MaxEntModel:
+        """The model that gives every word its share of the counts, whatever the context.
+
+        Each count is that of one word, or of as many consecutive ones as ``n_words`` says.
+        """
+        unigram = ClassTree.from_counts(counts, np.ones_like(counts) if n_words is None else n_words, n_classes)
+        n_tables = len(FEATURES) + len(_GROUP_DISTANCES)
+        return cls(unigram, np.zeros((n_tables, 1 << hash_bits, n_classes), np.float32), groups)
+
+    def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each document, the log of the probability of its words. No document may be empty."""
+        ones, probabilities = np.ones(self.weights.shape[2], np.float32), np.ones(len(words))
+        for _, at, _, odds, outcome in self._softmaxes(words, bounds):
+            probabilities[at] *= odds[np.arange(len(odds)), outcome] / (odds @ ones)
         return np.add.reduceat(np.log10(probabilities), bounds[:-1])
 
-    def tally(self, cells: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, counts: np.ndarray) -> None:
+    def tally(self, words: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, counts: np.ndarray) -> None:
         """Add to ``counts[..., 0]`` how often each weight's feature and outcome occur, and to ``counts[..., 1]`` how
         often they do when outcomes are drawn from the model.
 
         The difference is an unbiased gradient of the log-likelihood. Draws are hashes of a document's seed and the
         position, and the counts are whole numbers, so their sum is the same however the documents are divided.
         """
-        n_classes, n_tokens = self.weights.shape[2], np.diff(bounds)
-        random_bits = scramble(ranges(seeds, n_tokens).view(np.uint64)).view(np.uint32).reshape(-1, 2)
+        n_classes, token_seeds = self.weights.shape[2], scramble(ranges(seeds, np.diff(bounds)).view(np.uint64))
         cumulate = np.triu(np.ones((n_classes, n_classes), np.float32))
-        for number, (batch, rows, odds, outcome) in enumerate(self._softmaxes(cells, bounds)):
-            running = odds @ cumulate
-            target = running[:, -1] * random_bits[batch, number % 2].astype(np.float32) * np.float32(2**-32)
+        for level, at, rows, odds, outcome in self._softmaxes(words, bounds):
+            running, random_bits = odds @ cumulate, scramble(token_seeds[at] + level).astype(np.uint32)
+            target = running[:, -1] * random_bits.astype(np.float32) * np.float32(2**-32)
             drawn = (running >= target[:, None]).argmax(axis=1)
             both = np.column_stack([2 * outcome, 2 * drawn + 1])
             for table, row in zip(counts, rows):
                 np.add.at(table.reshape(-1), (both + (2 * n_classes * row)[:, None]).ravel(), table.dtype.type(1))
 
-    def _softmaxes(self, cells: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[slice, list, np.ndarray, np.ndarray]]:
-        """For each batch, first for the class and then for the member: weight rows, unnormalised odds and outcomes."""
-        _, n_rows, n_classes = self.weights.shape
-        shift = 64 - (n_rows.bit_length() - 1)
-        position = ranges(0, np.diff(bounds))
-        before_start = np.uint32(n_classes**2)
-        distances = {distance for feature in FEATURES for distance in feature}
-        history = {back: np.where(position >= back, np.roll(cells, back), before_start) for back in distances}
-        for first in range(0, len(cells), _BATCH_TOKENS):
+    def _softmaxes(
+        self, words: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, list, np.ndarray, np.ndarray]]:
+        """For each batch and level: the level, the tokens that reach it, weight rows, unnormalised odds, outcomes."""
+        shift = 64 - (self.weights.shape[1].bit_length() - 1)
+        words, position = words.astype(np.int64), ranges(0, np.diff(bounds))
+
+        def earlier(values: np.ndarray, back: int) -> np.ndarray:
+            return np.where(position >= back, np.roll(values, back), _BEFORE_START)
+
+        groups = np.searchsorted(self.groups, words, "right")
+        features = [[earlier(words, back) for back in feature] for feature in FEATURES]
+        features += [[earlier(groups, back)] for back in _GROUP_DISTANCES]
+        for first in range(0, len(words), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
-            values = [
-                sum(history[back][batch] * np.uint64((n_classes**2 + 1) ** at) for at, back in enumerate(feature))
-                * (n_classes + 1)
-                for feature in FEATURES
-            ]
-            own_class, member = np.divmod(cells[batch].astype(np.int64), n_classes)
-            for given, outcome in ((np.zeros_like(own_class), own_class), (own_class + 1, member)):
-                rows = [((value + given.view(np.uint64)) * _GOLDEN_RATIO >> shift).view(np.int64) for value in values]
-                scores = self.unigram.take(given, axis=0)
+            contexts = [_hashed(0, *(values[batch] for values in feature)) for feature in features]
+            for level, (at, first_word, scores, outcome) in enumerate(self.unigram.descend(words[batch]), 1):
+                given = _hashed(level << 48, first_word)
+                seen = contexts if level <= _GROUP_LEVELS else contexts[: len(FEATURES)]
+                rows = [((context[at] + given) * _GOLDEN_RATIO >> shift).view(np.int64) for context in seen]
                 for table, row in zip(self.weights, rows):
                     scores += table.take(row, axis=0)
-                yield batch, rows, np.exp(scores, out=scores), outcome
+                yield level, first + at, rows, np.exp(scores, out=scores), outcome
+
+
+def _hashed(seed: int, *columns: np.ndarray) -> np.ndarray:
+    hashes = np.uint64(seed)
+    for column in columns:
+        hashes = scramble(hashes + column.view(np.uint64) + _GOLDEN_RATIO)
+    return hashes
 
 
 class GradientAscent:
@@ -97,6 +120,8 @@ class GradientAscent:
 
     def step(self, places: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         weights = self.model.weights.reshape(-1)
-        self._curvature[places] = curvature = self._memory * self._curvature[places] + (observed + expected) / 2
-        moved = weights[places] + self._rate * (observed - expected) / (curvature + self._damping)
+        earlier = self._memory * self._curvature[places]
+        self._curvature[places], prior = earlier + (observed + expected) / 2, earlier + self._damping
+        # The log of the ratio, as in iterative scaling: a linear step falls short where a word is far from expected.
+        moved = weights[places] + self._rate * np.log((observed + prior) / (expected + prior))
         weights[places] = np.clip(moved, -_MAX_WEIGHT, _MAX_WEIGHT)

@@ -78,6 +78,43 @@ def test_the_model_learns_word_order(spark, distance):
     assert shuffled.score < ordered.base_score and ordered.score > 0.6 * ordered.base_score
 
 
+@pytest.mark.parametrize("distance", [1, 2], ids=["bigrams", "skips"])
+def test_word_order_is_learnt_among_thousands_of_words_that_start_alike(spark, distance):
+    cycle = random.Random(0).sample(range(3_000), 3_000)
+    successor = dict(zip(cycle, cycle[1:] + cycle[:1]))
+
+    def text(number):
+        """All words start equally many texts, so they are equally frequent and only their order tells them apart."""
+        words = [number * factor % 3_000 for factor in (1, 7)[:distance]]
+        while len(words) < 100:
+            words.append(successor[words[-distance]])
+        return [f"th{word}" for word in words]
+
+    pairs = [(at, " ".join(text(at))) for at in range(-20, 3_000)]
+    pairs += [(at - 20, " ".join(text(at)[::-1])) for at in range(-20, 0)]
+    settings = ModelSettings(broadcast_words=1_000)
+    held = sorted(score_documents(documents(spark, pairs), F.col("doc_id") < 0, settings).where("held_out").collect())
+    for backwards, ordered in zip(held[:20], held[20:], strict=True):
+        assert backwards.base_score == pytest.approx(ordered.base_score)
+        assert backwards.score < ordered.base_score and ordered.score > 0.3 * ordered.base_score
+
+
+def test_every_word_has_its_own_share_however_many_levels_that_takes():
+    counts, n_words = np.array([900, 7, 40, 1]), np.array([1, 300, 11, 5_000])
+    model, words = MaxEntModel.from_counts(counts, 4, 5, n_words, [1, 301]), np.arange(n_words.sum())
+    bounds = np.arange(len(words) + 1)
+    shares = np.repeat(counts, n_words) / (counts @ n_words)
+    assert 10 ** model.log10_probabilities(words, bounds) == pytest.approx(shares, rel=1e-4)
+    model.weights += np.random.default_rng(0).normal(0, 0.5, model.weights.shape).astype(np.float32)
+    assert (10 ** model.log10_probabilities(words, bounds)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_scores_do_not_depend_on_how_words_are_looked_up(spark):
+    docs = documents(spark, [(at, f"{prose(50, at)} word{at // 2} only{at}") for at in range(40)])
+    settings = (replace(SMALL, n_steps=1, broadcast_words=limit) for limit in (0, 10**6))
+    assert_same(*(score_documents(docs, F.col("doc_id") < 5, own) for own in settings))
+
+
 def test_neither_held_out_rows_nor_partitions_change_the_model(spark):
     pairs = [(at, prose(50, at)) for at in range(60)]
     alone = score_documents(documents(spark, pairs), settings=SMALL)
