@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
-from matchform.llm.arrays import bounds_of, chunks
+from matchform.llm.arrays import bounds_of, chunks, run_starts
 
 Records = dict[str, np.ndarray]
 PACKETS = "bucket long, n_records int, payload binary"
@@ -25,19 +23,33 @@ def select(records: Records, chosen: np.ndarray) -> Records:
 class Exchange:
     """Takes records with the given NumPy ``fields`` to bucket ``key(records) % n_buckets``.
 
-    A sender makes at most ``fan_out`` packets at a time, so packets stay large however many buckets there are. With
-    more buckets than that, records first go to a relay, which streams them on to the range of buckets it serves.
+    A packet is one row with a sender's records for one bucket. Spark routes the packets, in a single shuffle.
     """
 
     fields: Mapping[str, str]
     key: Callable[[Records], np.ndarray]
     n_buckets: int
-    fan_out: int = 2048
 
-    def send(self, records: Records, sender: int | None = None) -> pa.Table:
-        """The records as packets. ``sender`` picks the relays and must be the same when a task is run again."""
-        sender = TaskContext.get().partitionId() if sender is None else sender
-        return self._pack(records, self._reaches()[0], sender)
+    def send(self, records: Records) -> pa.Table:
+        """The records as packets."""
+        buckets = (self.key(records) % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        bounds = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+        # Equal bytes of a field are laid side by side, so that the ones that hardly vary compress to nothing.
+        fields = (records[name].astype(kind, copy=False)[order] for name, kind in self.fields.items())
+        planes = [values.view(np.uint8).reshape(-1, values.itemsize).T for values in fields]
+        codec = pa.Codec("zstd", 1)
+        payloads = [
+            codec.compress(b"".join(plane[:, first:last].tobytes() for plane in planes), asbytes=True)
+            for first, last in zip(bounds, bounds[1:])
+        ]
+        return pa.table(
+            {
+                "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
+                "n_records": np.diff(bounds).astype(np.int32),
+                "payload": pa.array(payloads, pa.binary()),
+            }
+        )
 
     def receive(self, packets: DataFrame, process: Callable[[int, Records], pa.Table], schema: str) -> DataFrame:
         """Call ``process`` with each bucket's number and all its records, which come in no particular order."""
@@ -45,7 +57,7 @@ class Exchange:
         def whole(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
             return process(key[0].as_py(), self._unpack(own))
 
-        return self._delivered(packets).applyInArrow(whole, schema)
+        return packets.groupBy("bucket").applyInArrow(whole, schema)
 
     def receive_in_parts(
         self, packets: DataFrame, process: Callable[[int, Iterator[Records]], pa.Table], schema: str
@@ -55,46 +67,7 @@ class Exchange:
         def in_parts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from process(key[0].as_py(), map(self._unpack, chunks(batches, "payload"))).to_batches()
 
-        return self._delivered(packets).applyInArrow(in_parts, schema)
-
-    def _reaches(self) -> list[int]:
-        """How many buckets a receiver serves after each hop."""
-        reaches = [1]
-        while reaches[0] * self.fan_out < self.n_buckets:
-            reaches.insert(0, reaches[0] * self.fan_out)
-        return reaches
-
-    def _delivered(self, packets: DataFrame) -> GroupedData:
-        return reduce(self._relay, self._reaches()[1:], packets.groupBy("bucket"))
-
-    def _relay(self, held: GroupedData, reach: int) -> GroupedData:
-        def forward(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packets in chunks(batches, "payload"):
-                yield from self._pack(self._unpack(packets), reach, key[0].as_py()).to_batches()
-
-        return held.applyInArrow(forward, PACKETS).groupBy("bucket")
-
-    def _pack(self, records: Records, reach: int, sender: int) -> pa.Table:
-        targets = (self.key(records) % self.n_buckets // reach).astype(np.int64)
-        digits = (targets % self.fan_out).astype(np.uint16)
-        order = np.argsort(digits, kind="stable")
-        sizes = np.bincount(digits)
-        bounds = bounds_of(sizes[sizes > 0])
-        # Equal bytes of a field are laid side by side, so that the ones that hardly vary compress to nothing.
-        fields = (records[name].astype(kind, copy=False)[order] for name, kind in self.fields.items())
-        planes = [values.view(np.uint8).reshape(-1, values.itemsize).T for values in fields]
-        codec = pa.Codec("zstd", 1)
-        payloads = [
-            codec.compress(b"".join(plane[:, first:last].tobytes() for plane in planes), asbytes=True)
-            for first, last in zip(bounds, bounds[1:])
-        ]
-        return pa.table(
-            {
-                "bucket": targets[order[bounds[:-1]]] * reach + sender % reach,
-                "n_records": np.diff(bounds).astype(np.int32),
-                "payload": pa.array(payloads, pa.binary()),
-            }
-        )
+        return packets.groupBy("bucket").applyInArrow(in_parts, schema)
 
     def _unpack(self, packets: pa.Table | pa.RecordBatch) -> Records:
         bounds = bounds_of(packets["n_records"].to_numpy())

@@ -131,8 +131,8 @@ def _survivors(
         for chunk in chunks(batches, source):
             yield from by_name.send(_mark_repeats(candidates(chunk))).to_batches()
 
-    def compare(bucket: int, windows: Records) -> pa.Table:
-        return by_document.send(select(windows, np.flatnonzero(_mark_repeats(windows)["state"])), bucket)
+    def compare(_: int, windows: Records) -> pa.Table:
+        return by_document.send(select(windows, np.flatnonzero(_mark_repeats(windows)["state"])))
 
     # Which windows are settled early depends on the chunks, so a task that is run again must see the same order.
     proposed = rows.sortWithinPartitions("doc", "tag").mapInArrow(propose, PACKETS)

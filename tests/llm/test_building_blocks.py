@@ -55,9 +55,9 @@ def test_chunks_are_bounded_unless_one_row_is_larger():
     assert [len(chunk) for chunk in chunks([batch], "text", 1_000)] == [2, 1, 1, 1]
 
 
-@pytest.mark.parametrize("fan_out", [64, 3], ids=["direct", "two relays"])
-def test_every_record_reaches_its_bucket_once(spark, fan_out):
-    exchange = Exchange({"key": "u8", "value": "i2"}, lambda records: records["key"], 20, fan_out)
+@pytest.mark.parametrize(("n_buckets", "stride"), [(20, 1), (100_000, 5_000)], ids=["few", "many"])
+def test_every_record_reaches_its_bucket_once(spark, n_buckets, stride):
+    exchange = Exchange({"key": "u8", "value": "i2"}, lambda records: records["key"] * stride, n_buckets)
 
     def send(batches):
         for batch in batches:
@@ -68,8 +68,9 @@ def test_every_record_reaches_its_bucket_once(spark, fan_out):
         return pa.table({"bucket": [bucket], "values": [sorted((-records["value"]).tolist())]})
 
     packets = spark.range(1_000, numPartitions=5).mapInArrow(send, PACKETS)
-    received = exchange.receive(packets, gather, "bucket long, values array<long>").collect()
-    assert sorted(map(tuple, received)) == [(bucket, list(range(bucket, 1_000, 20))) for bucket in range(20)]
+    received = exchange.receive(packets, gather, "bucket long, values array<long>")
+    assert received._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, received.collect())) == [(at * stride, list(range(at, 1_000, 20))) for at in range(20)]
 
 
 def test_a_discarded_table_leaves_its_neighbours(spark):
