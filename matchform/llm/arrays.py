@@ -67,10 +67,17 @@ def positions_in(values: pa.Array, among: pa.Array) -> np.ndarray:
     return pc.index_in(values, value_set=among.cast(values.type)).fill_null(-1).to_numpy()
 
 
+def _sizes(column: pa.Array) -> np.ndarray:
+    """The bytes in each row of a column of texts, bytes or lists of numbers."""
+    if pa.types.is_list(column.type):
+        return pc.list_value_length(column).fill_null(0).to_numpy() * np.int64(column.type.value_type.byte_width)
+    return pc.binary_length(column).fill_null(0).to_numpy()
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with at most ``limit`` bytes in a column. A larger row comes alone."""
     for batch in batches:
-        filled = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES)
+        filled = bounds_of(_sizes(batch[column]) + _ROW_BYTES)
         first = 0
         while first < len(batch):
             last = max(first + 1, np.searchsorted(filled, filled[first] + limit, "right") - 1)

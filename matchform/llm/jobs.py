@@ -1,7 +1,7 @@
-"""The corpus operators as jobs over a folder with the tables ``documents``, ``benchmark`` and ``pages``.
+"""The corpus operators as jobs over a folder with ``documents``, ``benchmark``, ``pages`` and ``embeddings``.
 
-Each returns a report with one row per document, page or piece. Checksums stand in for texts and ids, so that the
-reports of two runs can be compared cheaply.
+Each returns a report with one row per document, page, piece or coordinate. Checksums stand in for texts and ids, so
+that the reports of two runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions.literals import array_of
+from matchform.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
 from matchform.llm.columns import id_or_last, text_or_empty, words_of
 from matchform.llm.decontamination import decontaminate
 from matchform.llm.html_text import extract_main_text
@@ -16,10 +18,14 @@ from matchform.llm.licenses import scan_licenses
 from matchform.llm.lm_scoring import score_documents
 from matchform.llm.packing import cut_into_pieces, pack_pieces
 from matchform.llm.quality import REPEATED_PHRASES, TOO_SHORT, judge_quality
+from matchform.llm.resampling import HashedNgrams, draw, importance_weights
 from matchform.llm.sharding import assign_shards, record_size
 from matchform.llm.simhash import near_duplicate_groups
+from matchform.llm.staging import Staged
 from matchform.llm.substring_dedup import remove_repeated_passages
 from matchform.llm.token_files import read_token_files, write_token_files
+from matchform.llm.whitening import fit_whitening
+from matchform.operators.vectors import as_doubles, is_finite_vector
 from matchform.session import new_folder
 from matchform.sources.files import escaped
 
@@ -108,3 +114,46 @@ def packing_report(spark: SparkSession, data_dir: str, capacity: int = 1024) ->
     """The training sequence and offset of each piece of each document."""
     pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def whitening_report(spark: SparkSession, data_dir: str, n_components: int = 8) -> DataFrame:
+    """Each embedding's whitened coordinates, one row per component, after its entries are put on a grid of integers.
+
+    The grid has steps of 1/1024 and its zero at 100,000. ``deviation`` is n² times the squared distance from the mean
+    there, which is exact, or null where it or the sums behind it have too many digits for that.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    on_grid = F.transform(as_doubles("embedding"), lambda entry: F.try_add(F.floor(1024 * entry), F.lit(100_000)))
+    points = Staged(finite.select("vec_id", on_grid.alias("point")), "grid-points").rows
+    fit = fit_whitening(points, "point", n_components)
+    sums = array_of([int(total) if abs(total) < 2**53 else None for total in fit.sums], "long")
+    gaps = f"zip_with(point, {sums}, (x, total) -> try_subtract(try_multiply({fit.n_rows}L, x), total))"
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap))) AS deviation"
+    whitened = fit.transform(points, "point").selectExpr("vec_id", deviation, "whitened")
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened)").selectExpr(
+        "vec_id",
+        "pos + 1 AS component",
+        f"{fit.n_rows}L AS n",
+        "deviation",
+        "col AS whitened",
+        f"get({array_of(fit.explained.tolist(), 'double')}, pos) AS explained",
+        f"{fit.identity_error!r}D AS identity_error",
+    )
+
+
+def resampling_report(spark: SparkSession, data_dir: str, longest_ngram: int = 1, percent: float = 10) -> DataFrame:
+    """Each document's importance weight towards the benchmark's wording, its score, and its rank if it is drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = draw(importance_weights(docs, target, HashedNgrams(longest_ngram)), percent)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def byte_pair_report(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """The number of each document's byte-pair tokens, and checksums of their ids and of the bytes they decode to."""
+    codec, docs = BytePairCodec.from_file(ranks_file), read_table(spark, data_dir, "documents")
+    return decode_ids(encode_texts(docs.select("doc_id", "text"), codec), codec).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -73,6 +73,10 @@ class Words:
         encoded = words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
+    def line_numbers(self) -> np.ndarray:
+        """For each word, how many line feeds stand before it in all texts."""
+        return np.searchsorted(np.flatnonzero(np.frombuffer(self._data, np.uint8) == ord("\n")), self._edges[::2])
+
     def without(self, spans: Spans) -> pa.Array:
         """The texts less the merged ``spans``, each with the separators after it. All else stays byte for byte."""
         if not len(spans.row):
