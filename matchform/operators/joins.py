@@ -16,10 +16,14 @@ from matchform.session import BROADCAST_ROWS, TASK_ROWS, materialize, task_count
 SALTS = 1024
 _SALT = "_salt"
 _MIN_VISIT_ROWS = 1_000
+_NARROW_ROW_BYTES = 64
 
 
-def _is_small(df: DataFrame) -> bool:
-    return df.count() <= BROADCAST_ROWS.of(df.sparkSession)
+def _is_small(df: DataFrame, extra_bytes: Column | None) -> bool:
+    if extra_bytes is None:
+        return df.count() <= BROADCAST_ROWS.of(df.sparkSession)
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(extra_bytes)).first()
+    return n_rows + (n_bytes or 0) // _NARROW_ROW_BYTES <= BROADCAST_ROWS.of(df.sparkSession)
 
 
 def to_join_side(df: DataFrame, n_rows: int) -> DataFrame:
@@ -33,10 +37,15 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return to_join_side(df, df.count())
 
 
-def lookup_in(table: DataFrame, key: str, row_id: str) -> Callable[[DataFrame], DataFrame]:
-    """A left join to ``table``, which has one narrow row per ``key``: by broadcast if it is small, else salted."""
+def lookup_in(
+    table: DataFrame, key: str, row_id: str, extra_bytes: Column | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A left join to ``table``, which has one narrow row per ``key``: by broadcast if it is small, else salted.
+
+    ``extra_bytes`` measures the texts or lists in a row, where these may be long.
+    """
     table = materialize(table)
-    if _is_small(table):
+    if _is_small(table, extra_bytes):
         return lambda rows: rows.join(F.broadcast(table), key, "left")
     return lambda rows: with_group_values(rows, [key], row_id, [], lambda groups: groups.join(table, key))
 

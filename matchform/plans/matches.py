@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +21,18 @@ from matchform.operators.feed import latest_deliveries, not_outdated, standing_r
 from matchform.operators.imputation import fill_report
 from matchform.operators.sides import SERVE_MEASURES, orient, to_appearances, with_points_share
 from matchform.session import materialize
-from matchform.sources.csv_files import parse_lines, read_csv, read_lines
+from matchform.sources.csv_files import MISSING, parse_lines, read_csv, read_lines
+from matchform.sources.inference import InferredCsv
 from matchform.sources.schemas import MATCH_CSV_LINES, RAW_MATCHES, RESULT_FEED, Table
 from matchform.sources.stored import Output
 from matchform.sources.tables import holds, load
 
 
+def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    is_loaded = holds(spark, data_dir, MATCH_CSV_LINES)
+    return load(spark, data_dir, MATCH_CSV_LINES) if is_loaded else read_lines(spark, data_dir)
+
+
 def ingest_match_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load delivered CSV lines as typed results, and set the broken ones aside.
 
@@ -32,11 +40,7 @@ def ingest_match_csv(spark: SparkSession, data_dir: str, output: str | None = No
     stored as ``raw_matches``, and the others as ``rejected_lines`` with their file, line number and text. Returns
     every data line with its status.
     """
-    if holds(spark, data_dir, MATCH_CSV_LINES):
-        lines = load(spark, data_dir, MATCH_CSV_LINES)
-    else:
-        lines = read_lines(spark, data_dir)
-    parsed = parse_lines(lines, RAW_MATCHES)
+    parsed = parse_lines(_delivered_lines(spark, data_dir), RAW_MATCHES)
     parsed = materialize(parsed.withColumn("line", F.expr("if(status = 'ok', NULL, line)")))
     Output(spark, output, "ingest").publish(
         raw_matches=parsed.where("status = 'ok'").drop("status", *MATCH_CSV_LINES.columns),
@@ -45,6 +49,23 @@ def ingest_match_csv(spark: SparkSession, data_dir: str, output: str | None = No
     return parsed.drop("line_no", "line")
 
 
+def infer_csv_types(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, missing: Sequence[str] = MISSING
+) -> DataFrame:
+    """Load headered CSV files with any columns, giving each column the narrowest type that fits all its values.
+
+    ``data_dir`` holds either the table of delivered lines or the ``*.csv`` files themselves. Accepted lines are stored
+    as ``typed_rows`` and the others as ``rejected_lines``. Returns each column's type, counts and extremes, which are
+    stored as ``column_types`` together with the name that the column has in ``typed_rows``.
+    """
+    files = InferredCsv(_delivered_lines(spark, data_dir), missing)
+    typed, rejected = files.rows(), files.rejected()
+    # Parquet cannot hold a table without columns.
+    typed = typed if typed.columns else rejected.select("line_id").limit(0)
+    results = Output(spark, output, "inferred")
+    return results.publish(column_types=files.report(), typed_rows=typed, rejected_lines=rejected).drop("stored_as")
+
+
 def import_archive(spark: SparkSession, data_dir: str, output: str | None = None, *, pool_id: int = 1) -> DataFrame:
     """Store CSV files of one circuit's past results, which have no match or pool ids, as ``raw_matches``.
 

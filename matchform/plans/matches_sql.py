@@ -54,7 +54,7 @@ def usable(source: str) -> str:
     return f"FROM ({cleaned(source)}) WHERE tourney_date IS NOT NULL AND winner_id <> loser_id"
 
 
-def _scored(source: str) -> str:
+def scored(source: str) -> str:
     space = r"[\pZ\t\n\x0B\f\r\x85]"
     return rf"""
 SELECT *, CASE WHEN clean_score <> '' THEN coalesce(list_sum([
@@ -78,7 +78,7 @@ SELECT match_id, pool_id, tourney_id, tourney_name, tourney_date, tourney_level,
     game_diff * (2 * log_target - 1) AS game_diff
 FROM (
     SELECT *, md5('42:' || match_id)[8] IN ('0', '2', '4', '6', '8', 'a', 'c', 'e') AS heads
-    FROM ({_scored(f"({cleaned(source)})")}))"""
+    FROM ({scored(f"({cleaned(source)})")}))"""
 
 
 def with_points(source: str) -> str:
@@ -98,7 +98,7 @@ FROM (
 
 
 CLEANED_MATCHES = cleaned("raw_matches")
-PARSED_SCORES = f"SELECT match_id, clean_score, game_diff FROM ({_scored('raw_matches')})"
+PARSED_SCORES = f"SELECT match_id, clean_score, game_diff FROM ({scored('raw_matches')})"
 ORIENTED_MATCHES = oriented("raw_matches")
 POINTS_SHARES = f"""
 SELECT match_id, playera_points_won, total_points, playera_points_won_pct, playerb_points_won_pct
@@ -176,3 +176,32 @@ checked AS (
 SELECT line_id, file_name, if(fields IS NULL, 'rejected', 'ok') AS status,
     {", ".join(f"{_csv_field(at, kind)} AS {name}" for at, (name, kind) in enumerate(RAW_MATCHES.columns.items(), 1))}
 FROM checked"""
+
+_ANY_FIELD = '"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|'
+INFERRED_COLUMN_TYPES = rf"""
+WITH lines AS (SELECT * REPLACE (regexp_replace(line, '\r$', '') AS line) FROM match_csv_lines),
+split AS MATERIALIZED (
+    SELECT *, CASE WHEN regexp_full_match(line || ',', '(?:(?:{_ANY_FIELD}),)*') THEN [
+        if(field LIKE '"%', replace(regexp_replace(field, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), field)
+        FOR field IN regexp_extract_all(line || ',', '({_ANY_FIELD}),', 1)] END AS fields
+    FROM lines),
+headers AS MATERIALIZED (
+    SELECT file_name, line AS header, fields AS names
+    FROM (FROM split QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) = 1)
+    WHERE len(list_distinct(fields)) = len(fields) AND NOT list_contains(fields, '')),
+cells AS (
+    SELECT unnest(names) AS column_name, unnest(fields) AS field FROM split JOIN headers USING (file_name)
+    WHERE line NOT IN ('', header) AND len(fields) = len(names)
+    UNION ALL SELECT unnest(names), NULL FROM headers),
+read AS (
+    SELECT *, if(field IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None'), NULL, field) AS text,
+        if(regexp_full_match(text, ' *[+-]?[0-9]+ *'), TRY_CAST(text AS BIGINT), NULL) AS whole,
+        if(regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'), text, NULL)::DOUBLE AS x
+    FROM cells)
+SELECT column_name,
+    CASE WHEN count(text) = 0 THEN 'double' WHEN count(whole) = count(text) THEN 'bigint'
+        WHEN count(x) = count(text) THEN 'double' WHEN bool_and(lower(text) IN ('true', 'false')) THEN 'boolean'
+        ELSE 'string' END AS inferred_type,
+    count(text) AS n_values, count(field) - n_values AS n_missing, n_values - count(x) AS n_non_numeric,
+    if(n_non_numeric = 0, min(x), NULL) AS min_value, if(n_non_numeric = 0, max(x), NULL) AS max_value
+FROM read GROUP BY column_name"""

@@ -20,7 +20,7 @@ MISSING = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A field runs to the next comma outside quotes. Nothing backtracks, so long lines are matched in linear time.
 _FIELD = r'(?:[^",]++|"[^"]*+")*+'
-_NUMBER = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+NUMBER = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def _typed(text: str, name: str, kind: str, missing: Sequence[str]) -> str:
@@ -30,7 +30,7 @@ def _typed(text: str, name: str, kind: str, missing: Sequence[str]) -> str:
         return f"if({text} IN ({spellings}), NULL, {text}) AS {quoted(name)}"
     if kind in ("int", "bigint", "double"):
         # A failed cast is slow, and would accept words such as "Infinity".
-        text = f"if({text} RLIKE r'{_NUMBER}', {text}, NULL)"
+        text = f"if({text} RLIKE r'{NUMBER}', {text}, NULL)"
     return f"try_cast({text} AS {kind}) AS {quoted(name)}"
 
 
@@ -84,15 +84,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("line_id", "file_name", "int(position + 1) AS line_no", "line")
 
 
-def _fields(line: Column) -> Column:
+def split_fields(line: Column, field_pattern: str = _FIELD) -> Column:
     """The unquoted fields of a line, or null if a quote never closes."""
 
     def unquoted(field: Column) -> Column:
         inside = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
         return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    quotes_close = line.rlike(r'\A(?:[^"]++|"[^"]*+")*+\z')
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    quotes_close = line.rlike(rf"\A{field_pattern}(?:,{field_pattern})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field_pattern}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(quotes_close, F.transform(fields, unquoted))
 
 
@@ -110,6 +110,6 @@ def parse_lines(lines: DataFrame, table: Table, missing: Sequence[str] = MISSING
         _typed(f"if({is_whole}, _fields[{at}], NULL)", name, kind, missing)
         for at, (name, kind) in enumerate(table.columns.items())
     ]
-    return data.withColumn("_fields", _fields(text)).selectExpr(
+    return data.withColumn("_fields", split_fields(text)).selectExpr(
         *map(quoted, lines.columns), f"if({is_whole}, 'ok', 'rejected') AS status", *columns
     )

@@ -34,3 +34,9 @@ def signature(table: DataFrame) -> int:
 
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(find(spark, escaped(path)))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file where there is none."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(file)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,17 +51,21 @@ class Table(NamedTuple):
     def ddl(self) -> str:
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
 
-    def check(self, df: DataFrame) -> DataFrame:
-        """Return the declared columns of ``df``, or raise an error that names every missing and mistyped one."""
-        found = dict(df.dtypes)
+    def check(self, df: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+        """Return the declared columns of ``df``, or raise an error that names every missing and mistyped one.
+
+        ``others`` are also wanted, whatever their types.
+        """
+        found, wanted = dict(df.dtypes), list(dict.fromkeys([*self.columns, *others]))
         problems = [
             f"{name} is {found[name]}, expected {kind}" if name in found else f"{name} is missing"
             for name, kind in self.columns.items()
             if found.get(name) != kind
         ]
+        problems += [f"{name} is missing" for name in wanted[len(self.columns) :] if name not in found]
         if problems:
             raise SchemaError(f"{self.name}: " + "; ".join(problems))
-        return df if list(found) == list(self.columns) else df.selectExpr(*map(quoted, self.columns))
+        return df if list(found) == wanted else df.selectExpr(*map(quoted, wanted))
 
 
 def _player(side: str) -> dict[str, str]:
@@ -144,3 +148,5 @@ FORECASTS = Table(
 START_CENTROIDS = Table(
     "start_centroids", {"centroid_id": "bigint", "k": "int", **dict.fromkeys(MODEL_FEATURES, "double")}
 )
+# Jobs also read its ``embedding``, a list of numbers of any type, and its ``label``.
+EMBEDDINGS = Table("embeddings", {"vec_id": "bigint"})

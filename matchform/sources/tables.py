@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.sources.csv_files import read_csv
@@ -15,11 +17,14 @@ def holds(spark: SparkSession, folder: str, table: Table) -> bool:
     return any(exists(spark, f"{folder.rstrip('/')}/{table.name}{suffix}") for suffix in (".parquet", ".csv", ""))
 
 
-def load(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``<name>.parquet`` or ``<name>.csv`` (a file or a folder), or the table another job stored as ``<name>``."""
+def load(spark: SparkSession, folder: str, table: Table, others: Sequence[str] = ()) -> DataFrame:
+    """Read ``<name>.parquet`` or ``<name>.csv`` (a file or a folder), or the table another job stored as ``<name>``.
+
+    ``others`` are columns to keep besides the declared ones. CSV files cannot give any, as they have no types.
+    """
     stem = f"{folder.rstrip('/')}/{table.name}"
     if exists(spark, f"{stem}.parquet"):
-        return table.check(spark.read.parquet(escaped(f"{stem}.parquet")))
+        return table.check(spark.read.parquet(escaped(f"{stem}.parquet")), others)
     if exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", table)
-    return table.check(StoredTable(spark, stem).read())
+        return table.check(read_csv(spark, f"{stem}.csv", table), others)
+    return table.check(StoredTable(spark, stem).read(), others)

@@ -164,7 +164,7 @@ def crowded_tables() -> dict[str, list[dict]]:
         "result_feed": feed + feed[:10],
         "match_csv_lines": [
             {"line_id": at, "file_name": "made-up.csv", "line_no": at + 1, "line": line}
-            for at, line in enumerate(lines)
+            for at, line in enumerate([",".join(RAW_MATCHES.columns), *lines])
         ],
         "upcoming_matches": pairings,
         "feature_rows": model_rows,

@@ -21,7 +21,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    plain = (field for field in table.schema if not pa.types.is_list(field.type))
+    exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
@@ -33,6 +34,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     for name, found, wanted in zip(actual.column_names, _in_order(actual).columns, _in_order(expected).columns):
         if pa.types.is_timestamp(wanted.type):
             found, wanted = found.cast(pa.int64()), wanted.cast(pa.int64())
+        if pa.types.is_list(wanted.type):
+            found = found.cast(pa.list_(found.type.value_type))
         assert found.type == wanted.type, name
         assert found.is_null().equals(wanted.is_null()), name
         if pa.types.is_floating(wanted.type):
