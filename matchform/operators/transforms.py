@@ -100,6 +100,12 @@ class Indicators:
         return df.select("*", F.inline(entries.cast("array<struct<indicator: string, flag: int>>")))
 
 
+def with_positive_leads(loadings: np.ndarray) -> np.ndarray:
+    """A direction's sign is arbitrary, so each row's largest loading, the first of equal ones, is made positive."""
+    leading = np.isclose(abs(loadings), abs(loadings).max(axis=1, keepdims=True), rtol=1e-12, atol=0).argmax(axis=1)
+    return loadings * np.sign(loadings[np.arange(len(loadings)), leading])[:, None]
+
+
 @dataclass(frozen=True)
 class PrincipalComponents:
     """The directions of greatest variance, one per row of ``loadings``, with the sum of squared scores along each."""
@@ -110,12 +116,8 @@ class PrincipalComponents:
 
     @classmethod
     def fit(cls, fitted_on: Moments) -> PrincipalComponents:
-        """A direction's sign is arbitrary, so its largest loading, the first of equal ones, is made positive."""
         values, vectors = np.linalg.eigh(fitted_on.scatter)
-        loadings = vectors.T[::-1]
-        leading = np.isclose(abs(loadings), abs(loadings).max(axis=1, keepdims=True), rtol=1e-12, atol=0).argmax(axis=1)
-        signs = np.sign(loadings[np.arange(len(loadings)), leading])
-        return cls(fitted_on, loadings * signs[:, None], np.maximum(values[::-1], 0.0))
+        return cls(fitted_on, with_positive_leads(vectors.T[::-1]), np.maximum(values[::-1], 0.0))
 
     def singular_values(self, negligible: float = 1e-6) -> np.ndarray:
         """Those of the centred rows. Any under ``negligible`` times the largest is rounding noise and given as 0."""
