@@ -11,8 +11,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from matchform.models.geometry import distances
-from matchform.models.kmeans import CentreSet, memberships
+from matchform.models.geometry import distances, memberships
+from matchform.models.kmeans import CentreSet
 from matchform.models.training import Batch, TrainingSet
 from matchform.session import small_table
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +11,7 @@ METRICS = ("euclidean", "manhattan")
 _UNDIVIDED = -1
 _ROUNDING = 1e-12
 _PAIRS_AT_ONCE = 8_192
+_MASK_CELLS = 1 << 19
 
 
 def _summed_differences(rows: np.ndarray, others: np.ndarray, term: np.ufunc) -> np.ndarray:
@@ -30,6 +32,34 @@ def distances(rows: np.ndarray, others: np.ndarray, metric: str = "euclidean") -
     return np.sqrt(squared_distances(rows, others))
 
 
+def memberships(x: np.ndarray, sets: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each set of centres: which centre each row belongs to, as a centres-by-rows mask, and its squared distance.
+
+    A matrix product decides; rows that it leaves in doubt are measured directly, so ties go to the first centre.
+    """
+    origin = x.mean(axis=0)
+    rows = np.ascontiguousarray((x - origin).T)
+    lengths = (rows * rows).sum(axis=0)
+    for centres in sets:
+        shifted = centres - origin
+        excess = (-2 * shifted) @ rows
+        excess += (shifted * shifted).sum(axis=1)[:, None]
+        least = excess.min(axis=0)
+        belongs = excess <= least + 1e-12 * (lengths + abs(least))
+        if np.count_nonzero(belongs) > len(x):
+            unsure = np.flatnonzero(belongs.sum(axis=0) > 1)
+            nearest = squared_distances(centres, x[unsure]).argmin(axis=0)
+            belongs[:, unsure] = np.arange(len(centres))[:, None] == nearest
+        yield belongs, np.maximum(lengths + least, 0.0)
+
+
+def nearest_centres(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, the first of equally near ones, and a squared distance that no other row affects."""
+    pieces = np.array_split(x, min(len(x), len(x) * len(centres) // _MASK_CELLS + 1))
+    nearest = np.concatenate([belongs.argmax(axis=0) for own in pieces for belongs, _ in memberships(own, [centres])])
+    return nearest, sum(gap * gap for gap in (x - centres[nearest]).T)
+
+
 def _may_be_within(rows: np.ndarray, radii: np.ndarray, others: np.ndarray, metric: str) -> np.ndarray:
     """A cheap test of all pairs, by a matrix product or on a coarse grid, that errs only towards true."""
     rows, others = rows - others[:1], others - others[:1]
