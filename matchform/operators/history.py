@@ -173,3 +173,13 @@ def with_prior_achievement(events: DataFrame, name: str, achieved: Column, line:
     now = F.when(achieved, 1).otherwise(0)
     counted = Blocks.plan(events, line.keys, line.order).running_totals(events, {name: now})
     return counted.select(*events.columns, (F.col(name) > now).cast("int").alias(name))
+
+
+def with_prior_share(
+    events: DataFrame, name: str, achieved: Column, default: float, line: Timeline = Timeline()
+) -> DataFrame:
+    """Add ``name``: the share of all the key's earlier events for which ``achieved`` is true, or else ``default``."""
+    now = F.when(achieved, 1).otherwise(0)
+    counted = Blocks.plan(events, line.keys, line.order).running_totals(events, {name: now, "_events": F.lit(1)})
+    share = F.coalesce(F.try_divide(F.col(name) - now, F.col("_events") - 1), F.lit(default))
+    return counted.select(*events.columns, share.alias(name))
