@@ -12,6 +12,7 @@ from matchform.operators.replay import Replay
 
 # The tournaments that give players a day of rest between matches.
 MAJORS = ("Australian Open", "Roland Garros", "Wimbledon", "US Open")
+CARRIED = ("tourney_id", *RESULT_ORDER, "winner_id", "loser_id")
 
 
 class DrawDepth:
@@ -46,6 +47,6 @@ def with_playing_days(
     Besides ids, tournament and order, only the ``keep`` columns are carried along.
     """
     days_apart = usual_days_apart() if days_apart is None else days_apart
-    narrow = matches.select("tourney_id", *RESULT_ORDER, "winner_id", "loser_id", *keep, days_apart.alias("_apart"))
+    narrow = matches.select(*CARRIED, *keep, days_apart.alias("_apart"))
     placed = Replay(DrawDepth(), "tourney_id").annotate(narrow, n_rows=n_rows)
     return placed.withColumn("pseudo_date", F.expr("date_add(tourney_date, depth * _apart)")).drop("_apart")
