@@ -20,12 +20,6 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or ()]
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of all files under ``path``."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
-
-
 def signature(table: DataFrame) -> int:
     """A number that changes when a file behind ``table`` is added, removed or rewritten. No file is opened."""
     files = table.sparkSession.read.format("binaryFile").load([escaped(unquote(path)) for path in table.inputFiles()])

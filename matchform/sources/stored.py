@@ -7,8 +7,8 @@ file there. A stopped write is thus invisible, and nothing is overwritten or del
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchform.session import concurrently, new_folder
-from matchform.sources.files import escaped, find, size_of
+from matchform.sources.files import escaped, find
 
 MAX_CHANGE_SETS = 16
-_FOLDER = re.compile(r"/v(\d+)(-changes)?(?:-from(\d+))?(?:-through(\d+))?$")
-_PART = "part_no"
+PART = "part_no"
+_FOLDER = re.compile(r"/v(\d+)(-changes)?(?:-through(\d+))?$")
 
 
 def marking_writer(df: DataFrame) -> DataFrameWriter:
@@ -29,13 +29,12 @@ def marking_writer(df: DataFrame) -> DataFrameWriter:
 
 
 class Version(NamedTuple):
-    """A change set stands for all those from number ``first`` up to its own."""
+    """One write: of the full table, or of a change set."""
 
     number: int
     path: str
     is_full: bool
     progress: int | None
-    first: int
 
 
 class Versions:
@@ -46,10 +45,10 @@ class Versions:
 
     def _list(self, marker: str = "") -> list[Version]:
         paths = [path.removesuffix(marker) for path in find(self.spark, f"{escaped(self.path)}/v*{marker}")]
-        names = (name.group(0, 1, 2, 3, 4) for name in filter(None, map(_FOLDER.search, paths)))
+        names = (name.group(0, 1, 2, 3) for name in filter(None, map(_FOLDER.search, paths)))
         return sorted(
-            Version(int(number), self.path + folder, not changes, progress and int(progress), int(first or number))
-            for folder, number, changes, first, progress in names
+            Version(int(number), self.path + folder, not changes, progress and int(progress))
+            for folder, number, changes, progress in names
         )
 
     def current(self, progress_below: int | None = None) -> list[Version]:
@@ -61,23 +60,17 @@ class Versions:
         finished = self._list("/_SUCCESS")
         while progress_below is not None and finished and (finished[-1].progress or 0) >= progress_below:
             finished.pop()
-        needed = []
-        for version in reversed(finished):
-            if not needed or (not needed[0].is_full and version.number < needed[0].first):
-                needed.insert(0, version)
-        if not needed or not needed[0].is_full:
-            return []
-        if progress_below is not None:
+        needed = finished[max((at for at, version in enumerate(finished) if version.is_full), default=len(finished)) :]
+        if needed and progress_below is not None:
             missing = set(range(needed[0].number, needed[-1].number)) - {version.number for version in self._list()}
             return [] if missing else needed
         return needed
 
-    def following(self, is_full: bool = True, progress: int | None = None, first: int | None = None) -> Version:
+    def following(self, is_full: bool = True, progress: int | None = None) -> Version:
         """Where the next write goes. The number of a half-written folder is not used again."""
         number = 1 + max((version.number for version in self._list()), default=0)
-        name = f"v{number:08d}" + ("" if is_full else "-changes") + ("" if first is None else f"-from{first}")
-        name += "" if progress is None else f"-through{progress}"
-        return Version(number, f"{self.path}/{name}", is_full, progress, first or number)
+        name = f"v{number:08d}" + ("" if is_full else "-changes") + ("" if progress is None else f"-through{progress}")
+        return Version(number, f"{self.path}/{name}", is_full, progress)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open, for a retention policy to remove."""
@@ -91,10 +84,9 @@ class StoredTable:
 
     An update writes only the changed rows, and readers, which need not be told the key, lay them over the last full
     version. ``progress`` records how far a loader has come (a year, a micro-batch) in the same atomic step as the rows,
-    so a repeated load can tell.
+    so a repeated load can tell. After ``MAX_CHANGE_SETS`` updates the table is written out in full again.
 
-    ``part`` is a whole number of few values that a key always keeps. Each part then has files of its own, and a reader
-    who needs only some parts opens no others.
+    ``part`` is a whole number of few values that a key always keeps. The files are then partitioned by it, as ``PART``.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), part: Column | None = None):
@@ -118,23 +110,25 @@ class StoredTable:
         reached = self.progress()
         return reached is not None and reached >= progress
 
-    def parts_of(self, rows: DataFrame) -> set[int]:
+    def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts to which ``rows`` would belong."""
-        return {part for (part,) in rows.select(self.part).distinct().collect()}
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
 
-    def stored_parts(self) -> set[int]:
-        return {part for version in self.versions.current() for part in self._part_folders(version)}
+    def read(self, parts: Column | None = None, versions: Sequence[Version] | None = None) -> DataFrame:
+        """The table as it is now or was at some ``versions``. Later writes do not change it.
 
-    def read(self, parts: Collection[int] | None = None, versions: Sequence[Version] | None = None) -> DataFrame:
-        """The table, or some ``parts``, as it is now or was at some ``versions``. Later writes do not change it."""
+        ``parts`` is a condition on ``PART``, by which Spark leaves out the files of all other parts.
+        """
         versions = versions or self.versions.current()
         if not versions:
             raise FileNotFoundError(f"no finished table under {self.versions.path}")
-        rows = self._files(versions[:1], self._row_schema(versions[0]), parts)
+        self._schema = self._schema or self._files(versions[:1]).schema
+        rows = self._files(versions[:1], self._schema, parts)
         if len(versions) == 1:
             return rows
         key = self.key or self._files(versions[-1:]).schema["_version"].metadata["key"]
-        changes = self._changes(versions[0], versions[1:], parts)
+        layout = StructType(list(self._schema)).add("_version", "long").add("_deleted", "boolean")
+        changes = self._files(versions[1:], layout, parts)
         standing = _latest(changes, key).where("NOT _deleted").drop("_version", "_deleted")
         return standing.unionByName(rows.join(changes.select(*key), key, "left_anti"))
 
@@ -154,58 +148,29 @@ class StoredTable:
         if deleted is not None:
             removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write_changes(changes, self.versions.following(is_full=False, progress=progress))
-        if len(current) >= MAX_CHANGE_SETS:
-            self._compact(progress)
-
-    def _compact(self, progress: int | None) -> None:
-        """Merge the newest versions, back to one that is much larger than they are together.
-
-        So the whole table is only rewritten once the changes have become about as large.
-        """
-        *older, last_but_one, last = self.versions.current()
-        merged = [last_but_one, last]
-        size = sum(size_of(self.spark, version.path) for version in merged)
-        while older and (more := size_of(self.spark, older[-1].path)) <= 2 * size:
-            merged, size = [older.pop(), *merged], size + more
-        if older:
-            changes = _latest(self._changes(older[0], merged), self.key).drop("_version")
-            self._write_changes(changes, self.versions.following(False, progress, merged[0].first))
-        else:
-            self.replace(self.read(), progress)
-
-    def _write_changes(self, changes: DataFrame, version: Version) -> None:
+        version = self.versions.following(is_full=False, progress=progress)
         number = F.lit(version.number).cast("long").alias("_version", metadata={"key": self.key})
         self._write(changes.select("*", number), version)
+        if len(current) >= MAX_CHANGE_SETS:
+            self.replace(self.read(), progress)
 
     def _write(self, rows: DataFrame, version: Version) -> None:
         if self.part is None:
             marking_writer(rows).parquet(version.path)
             return
         # Without rows no part would have a file, so an empty one records the columns.
-        rows.limit(0).write.parquet(f"{version.path}/columns")
-        parted = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
-        marking_writer(parted).mode("append").partitionBy(_PART).parquet(version.path)
-
-    def _part_folders(self, version: Version) -> dict[int, str]:
-        return {int(path.rpartition("=")[2]): path for path in find(self.spark, f"{escaped(version.path)}/{_PART}=*")}
+        rows.limit(0).write.parquet(f"{version.path}/{PART}=-1")
+        parted = rows.withColumn(PART, self.part).hint("rebalance", PART)
+        marking_writer(parted).mode("append").partitionBy(PART).parquet(version.path)
 
     def _files(
-        self, versions: Sequence[Version], schema: StructType | None = None, parts: Collection[int] | None = None
+        self, versions: Sequence[Version], schema: StructType | None = None, parts: Column | None = None
     ) -> DataFrame:
-        paths = [version.path for version in versions]
-        if parts is not None:
-            paths = [path for own in versions for part, path in self._part_folders(own).items() if part in parts]
+        paths = [escaped(version.path) for version in versions]
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*map(escaped, paths), recursiveFileLookup=True)
-
-    def _row_schema(self, full: Version) -> StructType:
-        self._schema = self._schema or self._files([full]).schema
-        return self._schema
-
-    def _changes(self, full: Version, versions: Sequence[Version], parts: Collection[int] | None = None) -> DataFrame:
-        layout = StructType(list(self._row_schema(full))).add("_version", "long").add("_deleted", "boolean")
-        return self._files(versions, layout, parts)
+        if parts is None:
+            return reader.parquet(*paths, recursiveFileLookup=True)
+        return reduce(DataFrame.union, map(reader.parquet, paths)).where(parts).drop(PART)
 
 
 def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:

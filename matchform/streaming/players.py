@@ -1,18 +1,17 @@
-"""Per-player results that stay current while matches stream in.
+"""Per-player results that stay current while matches stream in. ``pace`` takes the options of ``StreamRun``.
 
-The stored result doubles as the state, and lies in parts by player. A batch is first reduced to a few rows per player,
-then merged with the stored rows of just those players. Only their parts are read and only their rows are written.
-``pace`` takes the options of ``StreamRun``.
+Workload, spells and serve form live in Spark's keyed state, so a batch touches only its own players and reads no table.
+The rows that it changes are written to the stored result.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions.literals import array_of
 from matchform.functions.parsing import parse_decimal
 from matchform.operators.cleaning import RESULT_ORDER, usable_matches
 from matchform.operators.form import ServeForm
@@ -20,88 +19,51 @@ from matchform.operators.joins import lookup_in
 from matchform.operators.ratings import POOL, RESULT_COLUMNS, rating_ledger, standings
 from matchform.operators.revisions import late_pools, ratings_before
 from matchform.operators.sides import SERVE_MEASURES, to_appearances
-from matchform.operators.workload import FATIGUE_DAYS, merge_spells
+from matchform.operators.workload import LONGEST_BREAK, daily_workload
 from matchform.session import materialize
 from matchform.sources.schemas import RAW_MATCHES, SERVE_COLUMNS
-from matchform.sources.stored import StoredTable
+from matchform.sources.stored import PART, StoredTable
 from matchform.streaming.runner import StreamRun
+from matchform.streaming.summaries import latest_matches, summarize_players, united_spells
 
-
-def _keep_per_player(
-    stream: StreamRun,
-    stored: StoredTable,
-    appearances: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """``summarize`` reduces a batch; ``merge`` gets those rows, marked ``is_new``, and their players' stored ones."""
-
-    def update(batch: DataFrame, _: int) -> DataFrame:
-        news = materialize(summarize(batch)) if stored.exists() else summarize(batch)
-        rows = news.selectExpr("*", "TRUE AS is_new")
-        if stored.exists():
-            known = stored.read(stored.parts_of(news)).join(news, "player_id", "left_semi")
-            rows = rows.unionByName(known.selectExpr(*news.columns, "FALSE AS is_new"))
-        return merge(rows)
-
-    return stream.apply(stored, appearances, update)
+_BEFORE_ALL = -(2**63)
 
 
 def stream_trailing_workload(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
     """Keep each player's court time per start date, and over the ten days before it, current in ``workload``."""
     stream = StreamRun(spark, data_dir, output, **pace)
-    matches = usable_matches(stream.read(RAW_MATCHES)).withColumns(
-        {"n_matches": F.lit(1), "day_minutes": F.coalesce(parse_decimal("minutes"), F.lit(0.0))}
-    )
-    day, totals = ["player_id", "tourney_date"], [F.sum(name).alias(name) for name in ("n_matches", "day_minutes")]
-
-    def changed_days(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy(*day).agg(*totals, F.max("is_new").alias("is_new"))
-        calendar = Window.partitionBy("player_id").orderBy(F.unix_date("tourney_date"))
-        trailing = F.coalesce(F.sum("day_minutes").over(calendar.rangeBetween(-FATIGUE_DAYS, -1)), F.lit(0.0))
-        is_affected = F.max("is_new").over(calendar.rangeBetween(-FATIGUE_DAYS, 0))
-        return days.withColumns({"minutes_10d": trailing, "is_new": is_affected}).where("is_new").drop("is_new")
-
-    appearances = to_appearances(matches, ["tourney_date", "n_matches", "day_minutes"])
-    stored = stream.results.table("workload", day, stream.bucket("player_id"))
-    return _keep_per_player(stream, stored, appearances, lambda batch: batch.groupBy(*day).agg(*totals), changed_days)
+    matches = usable_matches(stream.read(RAW_MATCHES)).withColumn("minutes", parse_decimal("minutes"))
+    workload = daily_workload(to_appearances(matches, ["tourney_date", "minutes"]))
+    return stream.mirror(workload, "workload", ["player_id", "tourney_date"])
 
 
 def stream_active_spells(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
     """Keep each player's ``spells`` of activity current. A late match can close a break and unite two spells."""
     stream = StreamRun(spark, data_dir, output, **pace)
-
-    def one_day_spells(batch: DataFrame) -> DataFrame:
-        days = batch.groupBy("player_id", F.col("tourney_date").alias("first_date"))
-        counted = days.agg(F.count("*").alias("n_matches"), F.sum("won").alias("n_wins"))
-        return counted.withColumn("last_date", F.col("first_date"))
-
-    appearances = to_appearances(usable_matches(stream.read(RAW_MATCHES)), ["tourney_date"])
-    stored = stream.results.table("spells", ["player_id"], stream.bucket("player_id"))
-    return _keep_per_player(stream, stored, appearances, one_day_spells, merge_spells)
+    appearances = to_appearances(usable_matches(stream.read(RAW_MATCHES)), ["unix_date(tourney_date) AS day"])
+    single = appearances.selectExpr("player_id", "day first_day", "day last_day", "1L n_matches", "bigint(won) n_wins")
+    united = summarize_players(single, partial(united_spells, LONGEST_BREAK))
+    spells = united.selectExpr("player_id", "inline(arrays_zip(first_day, last_day, n_matches, n_wins))")
+    dates = (f"date_from_unix_date({end}_day) AS {end}_date" for end in ("first", "last"))
+    return stream.mirror(spells.selectExpr("player_id", *dates, "n_matches", "n_wins"), "spells", ["player_id"])
 
 
 def stream_serve_form(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
     """Keep each player's ``serve_form`` over their last five matches with full serve counts current."""
-    stream = StreamRun(spark, data_dir, output, **pace)
+    stream, form = StreamRun(spark, data_dir, output, **pace), ServeForm()
     counted = usable_matches(stream.read(RAW_MATCHES)).dropna(subset=SERVE_COLUMNS)
     widened = counted.withColumns({name: F.expr(f"double({name})") for name in SERVE_COLUMNS})
-
-    def latest(appearances: DataFrame) -> DataFrame:
-        return ServeForm().latest_matches(appearances, RESULT_ORDER)
-
-    def with_rates(players: DataFrame) -> DataFrame:
-        merged = latest(players.selectExpr("player_id", "inline(recent)"))
-        return ServeForm().with_rates(merged.withColumn("n_recent", F.size("recent")))
-
-    appearances = to_appearances(widened, RESULT_ORDER, SERVE_MEASURES)
-    stored = stream.results.table("serve_form", ["player_id"], stream.bucket("player_id"))
-    return _keep_per_player(stream, stored, appearances, latest, with_rates).drop("recent")
+    numbers = (f"coalesce({name}, {_BEFORE_ALL}L) AS {name}" for name in ("match_num", "match_id"))
+    appearances = to_appearances(widened, ["unix_date(tourney_date) AS day", *numbers], SERVE_MEASURES)
+    latest = summarize_players(appearances.drop("won", "opponent_id"), partial(latest_matches, form.length))
+    recent = latest.select("player_id", F.size("day").alias("n_recent"), F.arrays_zip(*SERVE_MEASURES).alias("recent"))
+    return stream.mirror(form.with_rates(recent).drop("recent"), "serve_form", ["player_id"])
 
 
 def _of_players_in(matches: DataFrame, ratings: StoredTable) -> DataFrame:
     players = to_appearances(matches, [POOL]).select(*ratings.key).distinct()
-    return materialize(ratings.read(ratings.parts_of(players)).join(players, ratings.key, "left_semi"))
+    of_their_pools = ratings.read(F.col(PART).isin(ratings.parts_of(players)))
+    return materialize(of_their_pools.join(players, ratings.key, "left_semi"))
 
 
 def _overtaken(batch: DataFrame, current: DataFrame, ledger: StoredTable, n_buckets: int) -> DataFrame | None:
@@ -111,21 +73,23 @@ def _overtaken(batch: DataFrame, current: DataFrame, ledger: StoredTable, n_buck
     if not starts:
         return None
     earliest = {start % n_buckets: start for start in sorted(starts, reverse=True)}
-    parts = {part for part in ledger.stored_parts() if part >= earliest.get(part % n_buckets, math.inf)}
-    marked = lookup_in(rewinds, POOL, "match_id")(ledger.read(parts))
+    by_bucket = array_of([earliest.get(bucket) for bucket in range(n_buckets)], "bigint")
+    recent = ledger.read(F.expr(f"{PART} >= {by_bucket}[pmod({PART}, {n_buckets})]"))
+    marked = lookup_in(rewinds, POOL, "match_id")(recent)
     return materialize(marked.where(F.struct(*RESULT_ORDER) >= F.col("rewind_to")))
 
 
 def stream_ratings(spark: SparkSession, data_dir: str, output: str | None = None, **pace) -> DataFrame:
     """Keep every player's overall rating current in ``ratings``, with late matches at their own place in time.
 
-    Matches that follow their players' last ones are rated on from the stored ratings, and no history is read. For late
-    ones a ``ledger``, in parts by year and pool, holds every match with the ratings before it, so their pool is
-    replayed only from the batch's earliest match.
+    A late match can move every rating of its pool, and no one key of Spark's state may hold a whole pool's history. So
+    this job keeps tables, partitioned by pool. Matches that follow their players' last ones are rated on from the
+    stored ratings, and no history is read. For late ones a ``ledger``, also partitioned by year, holds every match with
+    the ratings before it, so their pool is replayed only from the batch's earliest match.
     """
     stream = StreamRun(spark, data_dir, output, **pace)
     matches = usable_matches(stream.read(RAW_MATCHES)).select(*RESULT_COLUMNS)
-    ratings = stream.results.table("ratings", [POOL, "player_id"], stream.bucket("player_id"))
+    ratings = stream.results.table("ratings", [POOL, "player_id"], stream.bucket(POOL))
     ledger = stream.results.table("ledger", ["match_id"], F.year("tourney_date") * stream.n_parts + stream.bucket(POOL))
 
     def record(rated: DataFrame, batch_id: int) -> DataFrame:

@@ -94,7 +94,7 @@ class StreamRun:
         return self._layout.n_parts
 
     def bucket(self, key: str) -> Column:
-        """The part of the state to which a key belongs."""
+        """The part of a stored table to which a key belongs."""
         return F.pmod(F.xxhash64(key), F.lit(self.n_parts))
 
     def run(self, writer: DataStreamWriter) -> None:
@@ -115,12 +115,12 @@ class StreamRun:
         """Keep a stored copy of a streaming aggregate. A repeated batch writes the same rows, which changes nothing."""
         stored = self.results.table(name, key)
 
-        def write(updates: DataFrame, _: int) -> None:
+        def write(updates: DataFrame, batch_id: int) -> None:
             if is_deleted is None:
-                stored.upsert(updates)
+                stored.upsert(updates, progress=batch_id)
             else:
                 updates = materialize(updates)
-                stored.upsert(updates.where(f"NOT {is_deleted}").drop(is_deleted), deleted=updates.where(is_deleted))
+                stored.upsert(updates.where(f"NOT {is_deleted}").drop(is_deleted), updates.where(is_deleted), batch_id)
 
         return self._keep(stored, aggregate, write, "update")
 

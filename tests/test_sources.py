@@ -109,17 +109,21 @@ def test_updates_replace_all_rows_of_a_key_and_survive_compaction(spark, tmp_pat
     assert (len(table.versions.current()), len(table.versions.superseded())) == (3, 4)
 
 
-def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+def test_a_filter_on_parts_opens_no_others_before_or_after_a_rewrite(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_module, "MAX_CHANGE_SETS", 3)
     table = StoredTable(spark, str(tmp_path), key=["id"], part=F.col("id") % 4)
     table.replace(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
     for step in range(5):
         written = spark.range(step, step + 2).selectExpr("id", f"{step}L AS value")
         table.upsert(written, deleted=spark.range(10 + step, 11 + step))
-    assert [version.first for version in table.versions.current()] == [1, 2]
+    assert [version.number for version in table.versions.current()] == [5, 6, 7]
     reopened = StoredTable(spark, str(tmp_path)).read()
     assert rows(reopened.where("id < 6")) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert reopened.count() == 19_995 and rows(table.read(parts={1})) == rows(reopened.where("id % 4 = 1"))
+    assert reopened.count() == 19_995
+    expected = rows(reopened.where("id % 4 = 1"))
+    for file in tmp_path.glob("*/*=[023]/*.parquet"):
+        file.write_text("deliberately corrupted for the test")
+    assert rows(table.read(F.col(stored_module.PART) == 1)) == expected
 
 
 def test_an_unfinished_write_is_invisible(spark, tmp_path, crash_while_writing):

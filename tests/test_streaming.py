@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from matchform.plans.matches import ingest_match_csv
+from matchform.sources.schemas import SERVE_COLUMNS
 from matchform.sources.stored import StoredTable
 from matchform.streaming import feeds, feeds_sql, players, players_sql
 from matchform.streaming.runner import STATE_PARTS
@@ -105,28 +106,50 @@ def test_matches_that_arrive_in_order_cause_no_replay(spark, tmp_path):
     assert written == [1, 1, 1, 3]
 
 
+def spoil(files):
+    """Make files unreadable, so that a job which opens one fails."""
+    for file in files:
+        file.write_text("deliberately corrupted for the test")
+
+
 @pytest.mark.parametrize(
-    ("job", "product"), [(players.stream_ratings, "ratings"), (players.stream_trailing_workload, "workload")]
+    ("job", "product"),
+    [
+        (players.stream_trailing_workload, "workload"),
+        (players.stream_active_spells, "spells"),
+        (players.stream_serve_form, "serve_form"),
+    ],
 )
-def test_a_match_in_order_reads_only_its_players_parts(spark, tmp_path, configure, monkeypatch, job, product):
+def test_a_batch_of_a_thousand_players_reads_no_stored_table(spark, tmp_path, monkeypatch, job, product):
+    def matches(count, day):
+        counts = dict.fromkeys(SERVE_COLUMNS, 1)
+        return as_table("raw_matches", [result(int(day) * 10_000 + at, at, ~at, day, **counts) for at in range(count)])
+
+    def outside_batches_only(reader, *paths, **options):
+        assert not spark.streams.active
+        return read(reader, *paths, **options)
+
+    read = DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", outside_batches_only)
+    for count, day in ((800, "20190101"), (500, "20190201")):
+        arrive(tmp_path, "raw_matches", matches(count, day))
+        run(job, spark, tmp_path)
+    assert [len(pq.read_table(folder)) for folder in sorted((tmp_path / "out" / product).iterdir())] == [1_600, 1_000]
+
+
+def test_a_thousand_players_in_order_read_only_their_pools_ratings(spark, tmp_path, configure):
     configure(STATE_PARTS, 16)
-    arrive(tmp_path, "raw_matches", as_table("raw_matches", [result(at, at, at + 1) for at in range(100)]))
-    run(job, spark, tmp_path)
-    opened, read = [], DataFrameReader.parquet
-
-    def recording(reader, *paths, **options):
-        table = read(reader, *paths, **options)
-        if spark.streams.active and any("=" in path for path in paths):
-            opened.extend(table.inputFiles())
-        assert not any("/ledger/" in path for path in paths)
-        return table
-
-    monkeypatch.setattr(DataFrameReader, "parquet", recording)
-    arrive(tmp_path, "raw_matches", as_table("raw_matches", [result(100, 5, 50, "20190201")]))
-    run(job, spark, tmp_path)
-    before, changes = sorted((tmp_path / "out" / product).iterdir())
-    assert len(list(before.glob("*=*"))) == 16 and len(opened) == len(list(changes.glob("*=*"))) <= 2
-    assert pq.read_table(changes).num_rows == 2
+    earlier = [result(at, at, ~at, pool_id=max(at - 500, 0)) for at in range(700)]
+    arrive(tmp_path, "raw_matches", as_table("raw_matches", earlier))
+    run(players.stream_ratings, spark, tmp_path)
+    filled = [file for file in (tmp_path / "out" / "ratings").glob("*/*/*.parquet") if len(pq.read_table(file))]
+    others = [file for file in filled if 0 not in pq.read_table(file)["pool_id"].to_pylist()]
+    assert len(others) == 15
+    spoil([*others, *(tmp_path / "out" / "ledger").glob("*/*/*.parquet")])
+    later = [result(-at, at, ~at, "20190201", pool_id=0) for at in range(1, 501)]
+    arrive(tmp_path, "raw_matches", as_table("raw_matches", later))
+    run(players.stream_ratings, spark, tmp_path)
+    assert pq.read_table(max((tmp_path / "out" / "ratings").iterdir()))["n_matches"].to_pylist() == [2] * 1_000
 
 
 def test_a_stream_follows_what_another_job_has_stored(spark, small_dir, tmp_path):
