@@ -139,6 +139,8 @@ def test_saved_classifiers_need_no_training_rows(spark, crowded_dir, tmp_path):
     later = serving.score_with_saved_models(spark.newSession(), only_test, model=str(tmp_path / "models"))
     shown = ("model", "match_id", "probability")
     assert_same(later.select(*shown), scores.where("split = 'test'").select(*shown))
+    with pytest.raises(ValueError, match="refit"):
+        serving.score_with_saved_models(spark, crowded_dir, str(tmp_path), seed=7)
 
 
 def test_styles_are_settled_clusters_of_the_standardized_profiles(spark, medium_dir):

@@ -8,7 +8,7 @@ from matchform.plans.classification import lda_classifier
 from matchform.plans.end_to_end import predict_winners_from_raw
 from matchform.session import TASK_ROWS
 from matchform.sources.stored import StoredTable
-from tests.building import delivery, result, write_tables
+from tests.building import crowded_tables, delivery, result, write_tables
 from tests.comparing import assert_same, rows, run_sql, stored
 
 
@@ -54,6 +54,35 @@ def test_an_older_delivery_in_a_later_feed_changes_nothing(spark, tmp_path):
     assert merge(9, "6-2", withdrawn=False) == [(1, "6-2", "updated"), (2, None, "inserted")]
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["older first", "newer first"])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (features.refresh_match_features, features_sql.MATCH_FEATURES_AFTER_FEED),
+        (ratings.rerate_after_corrections, ratings_sql.RATINGS_BEFORE_AND_AFTER_FEED),
+    ],
+    ids=["features", "ratings"],
+)
+def test_two_halves_of_a_feed_give_what_the_whole_does(spark, crowded_dir, tmp_path, job, sql, step):
+    tables = crowded_tables()
+    feed = sorted(tables["result_feed"], key=lambda own: (own["sent_at"], own["delivery_id"]))
+    for at, half in enumerate([feed[:80], feed[80:]][::step]):
+        folder = write_tables(tmp_path / f"feed{at}", raw_matches=tables["raw_matches"], result_feed=half)
+        current = job(spark, folder, str(tmp_path / "out"))
+    assert_same(current, run_sql(crowded_dir, sql))
+
+
+def test_deliveries_that_a_stopped_run_took_in_are_applied_with_the_next_feed(spark, tmp_path, crash_while_writing):
+    def rerate(match_id):
+        feed = [delivery(match_id, 1, result(match_id, 1, 2))]
+        folder = write_tables(tmp_path / f"feed{match_id}", raw_matches=[result(1, 1, 2)], result_feed=feed)
+        return ratings.rerate_after_corrections(spark, folder, str(tmp_path / "out"))
+
+    with crash_while_writing("ledger/v00000002"):
+        rerate(2)
+    assert rows(rerate(3).select("matches_before", "matches_after")) == [(1, 3), (1, 3)]
+
+
 def test_matches_that_arrive_for_an_applied_year_are_rated(spark, tmp_path):
     def resume(name, days):
         played = [result(int(day), 1 + int(day) % 2, 3, day, surface="Hard") for day in days]
