@@ -103,7 +103,8 @@ class Forest:
         trunks = self.trunks
         trees = [tree._asdict() | {"growth": asdict(tree.growth)} for tree in trunks.trees.each]
         settings = json.dumps({"key": self.key, "features": trunks.features, "trees": trees})
-        arrays = to_bytes([trunks.tree_of, trunks.keys, trunks.visit_of, trunks.sides, *trunks.nodes])
+        routing = [trunks.tree_of, trunks.keys, trunks.visit_of, trunks.sides, trunks.visit_rows]
+        arrays = to_bytes([*routing, *trunks.nodes])
         head = small_table(table.spark, [(NO_VISIT, arrays, settings)], f"{_STORED}, settings string")
         table.replace(head.unionByName(self.branches, allowMissingColumns=True))
 
@@ -115,7 +116,7 @@ class Forest:
         for tree in settings["trees"]:
             growth = Growth(**tree["growth"] | {"class_weights": tuple(tree["growth"]["class_weights"])})
             trees.append(Tree(**tree | {"growth": growth}))
-        trunks = Trunks(settings["features"], Trees(trees), Nodes(*arrays[4:]), *arrays[:4])
+        trunks = Trunks(settings["features"], Trees(trees), Nodes(*arrays[5:]), *arrays[:5])
         return cls(trunks, stored.where(f"cell != {NO_VISIT}").drop("settings"), settings["key"])
 
     def collapsed(self, trunk_nodes: Sequence[int]) -> Forest:

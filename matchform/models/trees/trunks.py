@@ -6,7 +6,8 @@ task that grows the *branches* below them. Every tree has its own bootstrap and
 stages weigh the same cuts, so the trees do not depend on where their trunks end.
 
 Cells of many trees often lie on the same side of a cut that few enough rows lie on. Those share visits, to which that
-side's rows travel once. Any other cell has a visit of its own.
+side's rows travel once. In a larger table, overlapping cells share the visit of a *region* a few times their size. The
+larger the table, the less they overlap, so visits go in waves of which only one has its rows in the shuffle at a time.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
+from functools import cached_property, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,17 +28,27 @@ from matchform.models.trees.branches import Grower, Members
 from matchform.models.trees.cuts import N_BINS, Quantiles
 from matchform.models.trees.histograms import ROUTED_ROWS, Tree, Trees, answer
 from matchform.models.trees.nodes import LEAF, Level, Nodes, child_keys, children_of
-from matchform.session import Setting, parallelism, task_count
+from matchform.models.trees.regions import NO_CELL, group_cells
+from matchform.session import Setting, freeing_shuffles, materialize, parallelism, task_count
 
 _log = logging.getLogger(__name__)
 
 CELL_ROWS = Setting("spark.matchform.treeCellRows", 250_000)
 # Cells grow beyond the setting rather than become more than this many, which bounds the trunks that tasks are sent.
 MAX_CELLS = 1_000_000
+WAVE_ROWS = Setting("spark.matchform.treeWaveRows", 200_000_000)
+CELLS_PER_REGION = 4
 NO_VISIT = -1
 PARCELS = "cell int, rows binary"
 _GROWN_TOGETHER = 30_000
+# In pairs of a tree and a row: what a visit grows, and what it may always grow for each row that it is sent.
 _VISIT_WORK = 1_000_000
+_WORK_PER_ROW = 16
+# Regions are formed among this many trees, on this many sample rows each, while the table fills no more of them.
+_REGION_TREES = 512
+_REGION_SAMPLE = 1_024
+_MAX_REGIONS = 16
+_ROUTED_PAIRS = 4_000_000
 # The side of a cut on which a node lies: of all cuts above it, the one with the fewest rows of the table on that side.
 _SIDE = np.dtype([("feature", np.int16), ("is_above", bool), ("threshold", float), ("n_rows", np.int64)])
 
@@ -53,7 +64,8 @@ class Branches(NamedTuple):
 class Trunks:
     """The trunks of several trees. Here a node's tally goes on with its held-out rows of either class.
 
-    ``visit_of`` gives each cell's visit. The first visits are the shared ones, each for one of the ``sides``.
+    ``visit_of`` gives each cell's visit. The first visits are each for one of the ``sides``.
+    ``visit_rows`` is about how many training rows each visit gets.
     """
 
     features: Sequence[str]
@@ -63,6 +75,7 @@ class Trunks:
     keys: np.ndarray
     visit_of: np.ndarray
     sides: np.ndarray
+    visit_rows: np.ndarray
 
     @cached_property
     def ids(self) -> np.ndarray:
@@ -98,25 +111,39 @@ class Trunks:
 
     def members(self, cells: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a place in ``cells`` and a row of ``x`` that lies in that cell."""
-        return np.nonzero(self.nodes.leaves(x, self.tree_of[cells]) == cells[:, None])
-
-    def parcels(self, batch: Batch) -> Iterator[pa.RecordBatch]:
-        """For each visit, called ``cell`` here, the rows that it needs as one binary value."""
+        step, found = _ROUTED_PAIRS // max(len(x), 1) + 1, []
+        for first in range(0, len(cells), step):
+            own = cells[first : first + step]
+            trees, which = np.unique(self.tree_of[own], return_inverse=True)
+            place, row = np.nonzero(self.nodes.leaves(x, trees)[which] == own[:, None])
+            found.append((first + place, row))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _routes(self, x: np.ndarray, wave: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In several parts, the distinct pairs of a visit of the wave and a row that it needs, ordered by visit."""
+        for visit in wave[: max(len(self.sides) - wave.start, 0)]:
+            feature, is_above, threshold, _ = self.sides[visit]
+            row = np.flatnonzero((x[:, feature] > threshold) == is_above)
+            yield np.full(len(row), visit), row
+        is_wanted = (self.visit_of >= max(len(self.sides), wave.start)) & (self.visit_of < wave.stop)
+        trees = np.unique(self.tree_of[is_wanted])
+        for own in filter(len, np.split(trees, np.flatnonzero(np.diff(trees // _REGION_TREES)) + 1)):
+            step = _ROUTED_PAIRS // len(own)
+            for first in range(0, len(x), step):
+                ends = self.nodes.leaves(x[first : first + step], own)
+                tree, row = np.nonzero(is_wanted[ends])
+                pairs = np.sort(self.visit_of[ends[tree, row]].astype(np.int64) << 32 | first + row)
+                yield np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+
+    def parcels(self, batch: Batch, wave: range | None = None) -> Iterator[pa.RecordBatch]:
+        """For each visit of a wave or of all, called ``cell`` here, rows that it needs as one binary value."""
         rows = np.rec.fromarrays([batch.ids, batch.folds, batch.labels, batch.x], self.row_type)
-
-        def wrapped(visits: Sequence[int], contents: Iterable[np.ndarray]) -> pa.RecordBatch:
-            packed = pa.array([rows.take(own).tobytes() for own in contents], pa.binary())
-            return pa.record_batch({"cell": pa.array(visits, pa.int32()), "rows": packed})
-
-        for visit, (feature, is_above, threshold, _) in enumerate(self.sides):
-            if len(chosen := np.flatnonzero((batch.x[:, feature] > threshold) == is_above)):
-                yield wrapped([visit], [chosen])
-        for tree in np.unique(self.tree_of[self.visit_of >= len(self.sides)]):
-            visits = self.visit_of[self.nodes.leaves(batch.x, [tree])[0]]
-            if len(chosen := np.flatnonzero(visits >= len(self.sides))):
-                chosen = chosen[visits[chosen].argsort()]
-                distinct, starts = np.unique(visits[chosen], return_index=True)
-                yield wrapped(distinct, np.split(chosen, starts[1:]))
+        for visit, row in self._routes(batch.x, wave or range(len(self.visit_rows))):
+            starts = np.flatnonzero(np.diff(visit, prepend=-1))
+            ends = np.append(starts, len(row)).astype(np.int32) * rows.itemsize
+            buffers = [None, pa.py_buffer(ends), pa.py_buffer(rows.take(row).tobytes())]
+            packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            yield pa.record_batch({"cell": visit[starts].astype(np.int32), "rows": packed})
 
     def unpack(self, parcels: pa.Table) -> Batch:
         rows = np.frombuffer(b"".join(parcels["rows"].to_pylist()), self.row_type)
@@ -159,24 +186,42 @@ def _child_sides(quantiles: Quantiles, level: Level, sides: np.ndarray) -> np.nd
     return np.where(n_rows < inherited["n_rows"], own, inherited)
 
 
-def _plan_visits(
-    trees: Trees, tree_of: np.ndarray, work: np.ndarray, sides: np.ndarray, shares: np.ndarray, n_cores: int
+def _side_visits(
+    trees: Trees, tree_of: np.ndarray, work: np.ndarray, sides: np.ndarray, n_cores: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The visit of each cell, and the side that each shared visit is sent. Only cells marked in ``shares`` share."""
+    """The visit of each of some cells, and the side that each visit is sent."""
     visit_of, widest = np.empty(len(work), np.int32), []
-    visit_work = min(_VISIT_WORK, work.sum() // (2 * n_cores) + 1)
+    visit_work = max(_VISIT_WORK, _WORK_PER_ROW * sides["n_rows"].max(initial=0))
+    visit_work = min(visit_work, work.sum() // (2 * n_cores) + 1)
     in_order = np.lexsort((sides["n_rows"], trees.held_out[tree_of], trees.growth_of[tree_of]))
-    in_order = in_order[shares[in_order]]
     directions = 2 * sides["feature"][in_order] + sides["is_above"][in_order]
     for direction in np.unique(directions):
         nested = in_order[directions == direction]
         for cells in np.split(nested, np.flatnonzero(np.diff(work[nested].cumsum() // visit_work)) + 1):
             visit_of[cells] = len(widest)
             widest.append(cells[sides["n_rows"][cells].argmax()])
-    visit_of[~shares] = len(widest) + np.arange(np.count_nonzero(~shares))
     return visit_of, sides[widest]
 
 
+def _region_visits(
+    training: TrainingSet, nodes: Nodes, tree_of: np.ndarray, cells: np.ndarray, region_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The visit of each of some cells, and about how many rows each visit is sent."""
+    visit_of, sizes = np.argsort(np.argsort(tree_of[cells], kind="stable")), nodes.tally[cells, 1:].sum(axis=1)
+    if sizes.sum() > 2 * training.n_rows and training.n_rows <= _MAX_REGIONS * region_rows:
+        sample = training.sample(_REGION_SAMPLE * training.n_rows // region_rows).toArrow()
+        x, groups, n_visits = Batch.of(sample, training.features).x, tree_of[cells] // _REGION_TREES, 0
+        for group in np.unique(groups):
+            own, places = np.flatnonzero(groups == group), np.full(len(tree_of), NO_CELL)
+            places[cells[own]] = np.arange(len(own))
+            trees, which = np.unique(tree_of[cells[own]], return_inverse=True)
+            regions = group_cells(places[nodes.leaves(x, trees)], which, len(x) * region_rows // training.n_rows)
+            for members in np.split(own[np.argsort(regions, kind="stable")], np.bincount(regions).cumsum()[:-1]):
+                shares = (nodes.tally[cells[members], 0].cumsum() - 1) // (_WORK_PER_ROW * region_rows)
+                visit_of[members], n_visits = n_visits + shares, n_visits + shares[-1] + 1
+    return visit_of, np.minimum(np.bincount(visit_of, sizes), region_rows).astype(np.int64)
+
+
 def grow_trunks(training: TrainingSet, quantiles: Quantiles, each: Sequence[Tree]) -> Trunks:
     """Split nodes until each fits a task and no visit gets most of the table, unless that is just a few rows."""
     trees, n_rows = Trees(each), training.n_rows
@@ -204,9 +249,12 @@ def grow_trunks(training: TrainingSet, quantiles: Quantiles, each: Sequence[Tree
 
     nodes, (tree_of, keys, sides) = Nodes.from_levels(levels), map(np.concatenate, zip(*about))
     cells, visit_of = np.flatnonzero(is_cell(nodes.tally, sides)), np.full(len(keys), NO_VISIT, np.int32)
-    shares, cores = sides["n_rows"][cells] <= side_rows, parallelism(training.spark)
-    visit_of[cells], shared = _plan_visits(trees, tree_of[cells], nodes.tally[cells, 0], sides[cells], shares, cores)
-    return Trunks(training.features, trees, nodes, tree_of, keys, visit_of, shared)
+    beside, within = cells[sides["n_rows"][cells] <= side_rows], cells[sides["n_rows"][cells] > side_rows]
+    cores, region_rows = parallelism(training.spark), min(CELLS_PER_REGION * cell_rows, n_rows // 2 + 1)
+    visit_of[beside], shared = _side_visits(trees, tree_of[beside], nodes.tally[beside, 0], sides[beside], cores)
+    regions, sizes = _region_visits(training, nodes, tree_of, within, region_rows)
+    visit_of[within] = len(shared) + regions
+    return Trunks(training.features, trees, nodes, tree_of, keys, visit_of, shared, np.append(shared["n_rows"], sizes))
 
 
 def _root_tallies(training: TrainingSet, trees: Trees) -> np.ndarray:
@@ -252,18 +300,26 @@ def visit_cells(
 ) -> DataFrame:
     """Shuffle the training rows to the visits, and call ``visitor`` with each one's rows and the branches it grows."""
 
-    def send(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_batches(arrivals, trunks.features, ROUTED_ROWS):
-            yield from trunks.parcels(batch)
-
     def visit(parcels: pa.Table) -> pa.Table:
         rows = trunks.unpack(parcels)
         return visitor(rows, _grown(trunks, quantiles, parcels["cell"][0].as_py(), rows))
 
-    work = training.n_rows * len(trunks.trees.each)
-    n_tasks = min(task_count(training.spark, work, 1, 4 * _VISIT_WORK), int(trunks.visit_of.max()) + 1)
-    parcels = training.rows.mapInArrow(send, PARCELS).repartitionById(max(n_tasks, 1), "cell")
-    return parcels.groupBy("cell").applyInArrow(visit, schema)
+    def visited(wave: range) -> DataFrame:
+        def send(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_batches(arrivals, trunks.features, ROUTED_ROWS):
+                yield from trunks.parcels(batch, wave)
+
+        work = int(trunks.nodes.tally[(trunks.visit_of >= wave.start) & (trunks.visit_of < wave.stop), 1:].sum())
+        n_tasks = min(task_count(training.spark, work, 1, 4 * _VISIT_WORK), len(wave))
+        parcels = training.rows.mapInArrow(send, PARCELS).repartitionById(max(n_tasks, 1), "cell")
+        return parcels.groupBy("cell").applyInArrow(visit, schema)
+
+    wave_of = trunks.visit_rows.cumsum() // max(WAVE_ROWS.of(training.spark), training.n_rows)
+    ends = [0, *(np.flatnonzero(np.diff(wave_of)) + 1).tolist(), len(wave_of)]
+    if len(ends) == 2:
+        return visited(range(*ends))
+    with freeing_shuffles(training.spark):
+        return reduce(DataFrame.union, (materialize(visited(range(*wave))) for wave in pairwise(ends)))
 
 
 def visit_all_ends(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matchform.models.search import grid, predict
+from matchform.models.trees.cuts import Quantiles
 from matchform.models.trees.forest import Forest, fit_balanced_forest, fit_forest, fit_tree
+from matchform.models.trees.histograms import Tree
 from matchform.models.trees.nodes import UNLIMITED_DEPTH, Growth
 from matchform.models.trees.pruning import PrunedTreeSearch, pruning_path
-from matchform.models.trees.trunks import CELL_ROWS
+from matchform.models.trees.trunks import CELL_ROWS, CELLS_PER_REGION, WAVE_ROWS, grow_trunks, visit_cells
 from matchform.models.trees.tuning import search_forest, search_tree
 from matchform.plans import tuning
 from matchform.sources.stored import StoredTable
@@ -210,6 +213,28 @@ def test_no_visit_gets_most_of_the_table(spark):
     assert len({tuple(root) for root in trunks.nodes.tally[:10]}) == 10
 
 
+def test_overlapping_cells_share_their_rows_and_waves_change_nothing(spark, configure):
+    chance = np.random.default_rng(0)
+    x = chance.normal(size=(6_000, 4))
+    labels, growth = (x[:, :2].sum(axis=1) > chance.normal(size=len(x))).astype(int), Growth(min_leaf=100)
+    configure(CELL_ROWS, 500)
+    with training_set(spark, x, labels) as training:
+        quantiles = Quantiles.fit(training)
+        trees = [Tree(replace(growth, features_per_split=2), number=at, bootstrap=True) for at in range(100)]
+        trunks = grow_trunks(training, quantiles, trees)
+
+        def report(visited, grown):
+            n_nodes = sum(len(branches.nodes.depth) for branches in grown)
+            return pa.table({"n_rows": [len(visited.ids)], "n_ids": [len(set(visited.ids))], "n_nodes": [n_nodes]})
+
+        at_once = visit_cells(training, quantiles, trunks, report, "n_rows long, n_ids long, n_nodes long")
+        visits = frame(at_once)
+        configure(WAVE_ROWS, trunks.visit_rows.sum() // 3)
+        assert_same(visit_cells(training, quantiles, trunks, report, at_once.schema), at_once)
+    assert visits.n_rows.equals(visits.n_ids) and visits.n_rows.max() < 1.2 * CELLS_PER_REGION * 500
+    assert visits.n_rows.sum() < 15 * len(x)
+
+
 def test_a_full_tree_separates_thousands_of_distinct_values(spark):
     chance = np.random.default_rng(1)
     x, labels = np.column_stack([chance.normal(size=8_000), np.zeros(8_000)]), chance.integers(0, 2, 8_000)
