@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
+from matchform.functions.hashing import scramble
 from matchform.llm.arrays import bounds_of, chunks, run_starts
 
 Records = dict[str, np.ndarray]
@@ -23,16 +26,27 @@ def select(records: Records, chosen: np.ndarray) -> Records:
 class Exchange:
     """Takes records with the given NumPy ``fields`` to bucket ``key(records) % n_buckets``.
 
-    A packet is one row with a sender's records for one bucket. Spark routes the packets, in a single shuffle.
+    A packet is one row with a sender's records for one bucket. With very many buckets it would shrink to a single
+    record, so a sender makes at most ``fan_out`` of them, each for a range of buckets, and a further shuffle splits the
+    ranges. A range is dealt to as many groups as it has buckets, so no group is larger than a bucket.
     """
 
     fields: Mapping[str, str]
     key: Callable[[Records], np.ndarray]
     n_buckets: int
+    fan_out: int = 1_024
 
-    def send(self, records: Records) -> pa.Table:
+    @property
+    def _range_widths(self) -> list[int]:
+        """How many buckets a packet is for, in each shuffle."""
+        n_shuffles = next(number for number in count(1) if self.fan_out**number >= self.n_buckets)
+        return [math.ceil(self.n_buckets ** (1 / n_shuffles)) ** power for power in reversed(range(n_shuffles))]
+
+    def send(self, records: Records, shuffle: int = 0) -> pa.Table:
         """The records as packets."""
-        buckets = (self.key(records) % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+        width, destinations = self._range_widths[shuffle], self.key(records) % self.n_buckets
+        group = int(scramble(destinations.sum(dtype=np.uint64, keepdims=True))[0]) % width
+        buckets = (destinations // width).astype(np.min_scalar_type(self.n_buckets // width))
         order = np.argsort(buckets, kind="stable")
         bounds = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
         # Equal bytes of a field are laid side by side, so that the ones that hardly vary compress to nothing.
@@ -45,19 +59,27 @@ class Exchange:
         ]
         return pa.table(
             {
-                "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
+                "bucket": buckets[order[bounds[:-1]]].astype(np.int64) * width + group,
                 "n_records": np.diff(bounds).astype(np.int32),
                 "payload": pa.array(payloads, pa.binary()),
             }
         )
 
+    def _by_bucket(self, packets: DataFrame) -> GroupedData:
+        def splitter(shuffle: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda own: self.send(self._unpack(own), shuffle)
+
+        for shuffle in range(1, len(self._range_widths)):
+            packets = packets.groupBy("bucket").applyInArrow(splitter(shuffle), PACKETS)
+        return packets.groupBy("bucket")
+
     def receive(self, packets: DataFrame, process: Callable[[int, Records], pa.Table], schema: str) -> DataFrame:
         """Call ``process`` with each bucket's number and all its records, which come in no particular order."""
 
         def whole(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
             return process(key[0].as_py(), self._unpack(own))
 
-        return packets.groupBy("bucket").applyInArrow(whole, schema)
+        return self._by_bucket(packets).applyInArrow(whole, schema)
 
     def receive_in_parts(
         self, packets: DataFrame, process: Callable[[int, Iterator[Records]], pa.Table], schema: str
@@ -67,7 +89,7 @@ class Exchange:
         def in_parts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from process(key[0].as_py(), map(self._unpack, chunks(batches, "payload"))).to_batches()
 
-        return packets.groupBy("bucket").applyInArrow(in_parts, schema)
+        return self._by_bucket(packets).applyInArrow(in_parts, schema)
 
     def _unpack(self, packets: pa.Table | pa.RecordBatch) -> Records:
         bounds = bounds_of(packets["n_records"].to_numpy())

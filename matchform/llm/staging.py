@@ -2,36 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from matchform.session import ScratchFolder
+from matchform.session import ScratchFolder, freeing_shuffles
 from matchform.sources.files import escaped
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 32 << 20}
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when the query ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 class Staged:
     """A table that is computed once into a new folder. ``rows`` reads it back, with no lineage behind it."""
 
     def __init__(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()):
         spark = rows.sparkSession
         self._folder = ScratchFolder(spark, purpose)
-        with _freeing_shuffles(spark):
+        with freeing_shuffles(spark):
             rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(escaped(self._folder.path))
 

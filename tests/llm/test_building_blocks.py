@@ -55,8 +55,9 @@ def test_chunks_are_bounded_unless_one_row_is_larger():
     assert [len(chunk) for chunk in chunks([batch], "text", 1_000)] == [2, 1, 1, 1]
 
 
-@pytest.mark.parametrize(("n_buckets", "stride"), [(20, 1), (100_000, 5_000)], ids=["few", "many"])
-def test_every_record_reaches_its_bucket_once(spark, n_buckets, stride):
+@pytest.mark.parametrize(("n_buckets", "n_shuffles"), [(20, 1), (100_000, 2), (50_000_000, 3)])
+def test_every_record_reaches_its_bucket_once(spark, n_buckets, n_shuffles):
+    stride = n_buckets // 20
     exchange = Exchange({"key": "u8", "value": "i2"}, lambda records: records["key"] * stride, n_buckets)
 
     def send(batches):
@@ -69,10 +70,17 @@ def test_every_record_reaches_its_bucket_once(spark, n_buckets, stride):
 
     packets = spark.range(1_000, numPartitions=5).mapInArrow(send, PACKETS)
     received = exchange.receive(packets, gather, "bucket long, values array<long>")
-    assert received._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert received._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == n_shuffles
     assert sorted(map(tuple, received.collect())) == [(at * stride, list(range(at, 1_000, 20))) for at in range(20)]
 
 
+def test_packets_stay_large_however_many_buckets_there_are():
+    names = np.random.default_rng(0).integers(0, 2**64, 600_000, np.uint64)
+    records, fields = {"name": names, "doc": np.arange(len(names)) // 300}, {"name": "u8", "doc": "i8"}
+    few, many = (Exchange(fields, lambda own: own["name"], n_buckets).send(records) for n_buckets in (84, 500_000))
+    assert len(many) < 1_000 and many.nbytes < 1.25 * few.nbytes
+
+
 def test_a_discarded_table_leaves_its_neighbours(spark):
     gone, kept = (Staged(spark.range(5), "numbers") for _ in range(2))
     folder = Path(urlparse(gone.rows.inputFiles()[0]).path).parent
