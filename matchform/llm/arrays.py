@@ -62,6 +62,12 @@ def to_lists(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(np.bincount(rows, minlength=n_rows)).astype(np.int32), values)
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each value, and the distinct values that the numbers stand for."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.intp), encoded.dictionary.to_numpy()
+
+
 def positions_in(values: pa.Array, among: pa.Array) -> np.ndarray:
     """Where each value first stands in ``among``, or -1."""
     return pc.index_in(values, value_set=among.cast(values.type)).fill_null(-1).to_numpy()

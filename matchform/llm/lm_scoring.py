@@ -1,8 +1,9 @@
 """Score documents with a hashed maximum-entropy language model that is trained on the corpus itself.
 
-Every training word has a number of its own, by which the model predicts it and sees it as context. Similar words get
-neighbouring numbers and so share classes. Each training step sums the gradient over its share of the documents on the
-executors. The vocabulary stays a table; only the fixed-size weights and the shapes of the classes are broadcast.
+The softmax is factored over two tiers of classes. The first predicts a frequent word or else a shard of the vocabulary.
+Its weights have a fixed size and are broadcast, and each training step sums their gradient over a share of the
+documents. The second predicts the word within its shard. Tokens are shuffled there with their context, and each shard
+trains weights of its own. Shards grow in number with the corpus, and so does the model.
 """
 
 from __future__ import annotations
@@ -10,279 +11,248 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import bounds_of, chunks, from_binary, positions_in, to_binary, to_lists, with_computed
+from matchform.llm.arrays import chunks, from_binary, numbered, run_starts, to_binary, with_computed
 from matchform.llm.columns import spread, text_or_empty
 from matchform.llm.exchange import PACKETS, Exchange, Records
-from matchform.llm.maxent import GradientAscent, MaxEntModel
-from matchform.llm.prefix_sums import prefix_sums
+from matchform.llm.maxent import HISTORY, GradientAscent, MaxEntModel, Tokens, token_lots
 from matchform.llm.shipping import ship
 from matchform.llm.staging import Staged
+from matchform.llm.word_shards import GROUP_BITS, HASH_BITS, Layout, Shard, marks_of, word_ids
 from matchform.llm.words import Words
+from matchform.session import task_count
 
 _END = pa.array([b""], pa.large_binary())
-_END_SPELLING = -1
-_BANDS_PER_DOUBLING = 4
 _HELD_OUT_STEP = -1
-_PENDING_WORDS = 1_000_000
-_MODEL_CHUNK_BYTES = 1 << 20
+_EARLIER = [f"back{distance + 1}" for distance in range(HISTORY)]
+_TOKEN = {"row": "i8", "id": "u8", "lot": "u1", "is_training": "?"} | dict.fromkeys(_EARLIER, "u4")
+_SUMS = "n_known long, log_counts double, score double"
+_MIN_SHARDS = 16
+_MIN_SHARD_TOKENS = 1_000
+# A word is listed if it would fill one part in this many of a shard.
+_LISTED_PARTS = 16
+_MIN_TASK_TOKENS = 200_000
+_MAX_TASK_TOKENS = 16_000_000
 _TALLY_TOKENS = 1 << 28
 _WEIGHTS_PER_SUM = 1 << 18
+SENDERS_PER_SUM = 64
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """A softmax has ``n_classes`` outcomes, and there are as many levels of them as the vocabulary needs. A feature has
-    ``2 ** hash_bits`` rows of weights. Training is one pass over all training documents in ``n_steps`` updates.
-    ``broadcast_words`` only affects how words are looked up."""
+    """A softmax has ``n_classes`` outcomes, and there are as many levels of them as the vocabulary needs.
 
-    n_classes: int = 32
+    The first tier has ``2 ** hash_bits`` rows of weights per feature, lists at most ``broadcast_words``, and is trained
+    in one pass of ``n_steps`` updates. A shard has about ``shard_tokens``, fewer in a small corpus, and 16 to 32
+    weights for each of them.
+    """
+
+    n_classes: int = 16
     hash_bits: int = 15
     n_steps: int = 6
     broadcast_words: int = 400_000
+    shard_tokens: int = 450_000
 
     def __post_init__(self) -> None:
-        if not (2 <= self.n_classes <= 256 and self.hash_bits >= 1 and self.n_steps >= 1):
-            raise ValueError("there must be 2 to 256 classes, and at least one hash bit and one step")
+        if not (2 <= self.n_classes <= 256 and min(self.hash_bits, self.n_steps, self.shard_tokens) >= 1):
+            raise ValueError("there must be 2 to 256 classes, and at least one hash bit, step and token per shard")
 
 
-def _spellings(words: pa.Array) -> np.ndarray:
-    """What groups similar words: whether they end in a digit or punctuation, and their first two bytes."""
-    data, bounds = from_binary(words, np.uint8)
-    data, last = np.append(data, np.uint8(0)), bounds[1:] - 1
-    first, second = data[bounds[:-1]].astype(np.int64), data[np.minimum(bounds[:-1] + 1, last)]
-    return np.where(np.diff(bounds) > 0, (data[last] < ord("A")) << 16 | first << 8 | second, _END_SPELLING)
+def _encode(chunk: pa.RecordBatch) -> list:
+    """The ids of each text's words and then of its end, which is the empty word, and their number."""
+    words = Words(chunk["text"])
+    numbers, distinct = words.encode(fold_case=True)
+    ids = word_ids(pa.concat_arrays([distinct, _END])).take(np.insert(numbers, words.bounds[1:], len(distinct)))
+    return [to_binary(ids, words.bounds + np.arange(len(words.bounds))), words.counts + 1]
 
 
-@dataclass(frozen=True)
-class _Numbering:
-    """Training words go by rank, and before each spelling's words stands a number for its unknown ones.
+def _count_words(encoded: DataFrame) -> DataFrame:
+    """Each word's ``id``, its count ``n`` in training, and its ``uses`` in all documents."""
 
-    Number 0 is for the words whose spelling is unknown as well.
-    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "ids", 32 << 20):
+            is_held = chunk["held_out"].to_numpy(zero_copy_only=False)
+            for held in np.unique(is_held):
+                ids = np.sort(from_binary(chunk["ids"].filter(is_held == held), np.int64)[0])
+                starts = np.flatnonzero(run_starts(ids))
+                uses = np.diff(starts, append=len(ids))
+                yield pa.record_batch({"id": ids[starts], "n": uses * (not held), "uses": uses})
 
-    spellings: np.ndarray
-    first_ranks: np.ndarray
-    dtype: np.dtype
+    counts = encoded.select("ids", "held_out").mapInArrow(count, "id long, n long, uses long")
+    return counts.groupBy("id").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
-    @property
-    def groups(self) -> np.ndarray:
-        return self.of_ranks(self.first_ranks) - 1
 
-    def of_ranks(self, ranks: np.ndarray) -> np.ndarray:
-        return ranks + 1 + np.searchsorted(self.first_ranks, ranks, "right")
+def _layout(vocabulary: DataFrame, n_tokens: int, settings: ModelSettings) -> Layout:
+    shard_tokens = min(settings.shard_tokens, max(n_tokens // _MIN_SHARDS, _MIN_SHARD_TOKENS))
+    limit = shard_tokens // _LISTED_PARTS
 
-    def of_unknown(self, words: pa.Array) -> np.ndarray:
-        group = positions_in(pa.array(_spellings(words)), pa.array(self.spellings))
-        return np.append(self.groups, 0).astype(self.dtype)[group]
+    def most_frequent(words: DataFrame, by: str) -> DataFrame:
+        return words.where(F.col(by) > limit).orderBy(F.desc(by), "id").limit(settings.broadcast_words)
 
+    listed = most_frequent(vocabulary, "n").union(most_frequent(vocabulary.where("n = 0"), "uses")).toArrow()
+    ids, counts = listed["id"].to_numpy().view(np.uint64), listed["n"].to_numpy()
+    totals = vocabulary.groupBy(F.shiftrightunsigned("id", HASH_BITS)).sum("n").toArrow()
+    group_tokens = np.zeros(1 << GROUP_BITS, np.int64)
+    group_tokens[totals[0].to_numpy()] = totals[1].to_numpy()
+    np.subtract.at(group_tokens, (ids >> HASH_BITS).view(np.int64), counts)
+    return Layout(np.sort(ids), counts[np.argsort(ids)], group_tokens, int(group_tokens.sum()) // shard_tokens + 1)
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each text's words and then its end, which is the empty word: their numbers, bounds and distinct values."""
-    words = Words(texts)
-    numbers, distinct = words.encode(fold_case=True)
-    bounds = words.bounds + np.arange(len(words.bounds))
-    return np.insert(numbers, words.bounds[1:], len(distinct)), bounds, pa.concat_arrays([distinct, _END])
 
+def _by_slice(n_slices: int, n_groups: int) -> Exchange:
+    """Takes the tallies of one slice of the weights, from one group of senders, to one task."""
+    fields = {"group": "u4", "place": "u4", "observed": "u8", "expected": "u8"}
+    return Exchange(fields, lambda own: own["group"] * n_slices + own["place"] // _WEIGHTS_PER_SUM, n_groups * n_slices)
 
-def _count_tokens(texts: DataFrame) -> DataFrame:
-    def combined(pending: list[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
-        words, counts = zip(*pending)
-        encoded = pa.concat_arrays(words).dictionary_encode()
-        totals = np.bincount(encoded.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-        return pa.record_batch({"word": encoded.dictionary.cast(pa.binary()), "n": totals})
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for chunk in chunks(batches, "text"):
-            numbers, _, distinct = _tokens(chunk["text"])
-            pending.append((distinct, np.bincount(numbers)))
-            if sum(len(words) for words, _ in pending) > _PENDING_WORDS:
-                yield combined(pending)
-                pending = []
-        if pending:
-            yield combined(pending)
-
-    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _vocabulary(texts: DataFrame) -> tuple[Staged, pa.Table]:
-    """Each ``word`` with its count ``n`` and ``rank``, and the totals of each spelling and band of counts, by rank."""
-    counted = with_computed(_count_tokens(texts), "word", lambda chunk: [_spellings(chunk["word"])], "spelling long")
-    counted = Staged(counted.withColumn("band", -F.floor(_BANDS_PER_DOUBLING * F.log2("n"))), "word-counts")
-    order = [F.col("spelling"), F.col("band")]
-    bands = counted.rows.groupBy(*order).agg(F.count("*").alias("n_words"), F.sum("n").alias("n_tokens")).toArrow()
-    ranked = prefix_sums(counted.rows, "word", order, {"n": F.col("n"), "words": F.lit(1)})
-    vocabulary = Staged(ranked.select("word", "n", F.col("words_before").alias("rank")), "vocabulary")
-    counted.discard()
-    return vocabulary, bands.sort_by([("spelling", "ascending"), ("band", "ascending")])
-
-
-def _untrained(bands: pa.Table, settings: ModelSettings) -> tuple[_Numbering, MaxEntModel]:
-    """The model in which a word weighs its band's mean count plus one, and each number for unknown words weighs one."""
-    spelling, n_words, n_tokens = (bands[name].to_numpy() for name in ("spelling", "n_words", "n_tokens"))
-    # Even without training rows, the end of a text is not the same as an unknown word.
-    spellings = np.union1d(spelling, [_END_SPELLING])
-    firsts = np.searchsorted(spelling, spellings)
-    counts, sizes = np.insert(n_tokens // n_words + 1, firsts, 1), np.insert(n_words, firsts, 1)
-    numbering = _Numbering(spellings, bounds_of(n_words)[firsts], np.min_scalar_type(sizes.sum()))
-    counts, sizes = np.append(1, counts), np.append(1, sizes)
-    return numbering, MaxEntModel.from_counts(counts, settings.n_classes, settings.hash_bits, sizes, numbering.groups)
-
-
-def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words with their counts and ranks: the top bands of counts, as many as fit."""
-    banded = vocabulary.where("length(word) <= 64").withColumn("band", F.floor(8 * F.log2("n")))
-    n_words, too_low = 0, -1
-    for band, size in sorted(banded.groupBy("band").count().collect(), reverse=True):
-        n_words += size
-        if n_words > limit:
-            too_low = band
-            break
-    return banded.where(F.col("band") > too_low).select("word", "n", "rank").toArrow().combine_chunks()
-
-
-def _encode(texts: DataFrame, numbering: _Numbering, frequent: pa.Table) -> DataFrame:
-    """Replace each text by its word numbers, its sums over the frequent tokens, and the rare tokens still to be looked
-    up, which count as unknown until then."""
-    shared = ship(texts.sparkSession, frequent)
-
-    def encode(chunk: pa.RecordBatch) -> list:
-        numbers, bounds, distinct = _tokens(chunk["text"])
-        place, counts = positions_in(shared.value["word"], distinct), np.zeros(len(distinct))
-        found, words = np.flatnonzero(place >= 0), numbering.of_unknown(distinct)
-        counts[place[found]] = shared.value["n"].to_numpy()[found]
-        words[place[found]] = numbering.of_ranks(shared.value["rank"].to_numpy()[found])
-        log_counts = np.log10(counts + 1).take(numbers)
-        rare = np.flatnonzero(log_counts == 0)
-        rare_row = np.searchsorted(bounds, rare, "right") - 1
-        rare_tokens = [(rare - bounds[rare_row]).astype(np.int32), distinct.take(numbers[rare])]
-        return [
-            to_binary(words.take(numbers), bounds),
-            np.diff(bounds),
-            np.diff(bounds) - np.bincount(rare_row, minlength=len(chunk)),
-            np.add.reduceat(log_counts, bounds[:-1]),
-            to_lists(pa.StructArray.from_arrays(rare_tokens, ["position", "word"]), rare_row, len(chunk)),
-        ]
-
-    added = "words binary, n_tokens long, n_known long, log_counts double, rare array<struct<position:int,word:binary>>"
-    return with_computed(texts, "text", encode, added, drop=["text"])
-
-
-def _with_rare_words(encoded: DataFrame, numbering: _Numbering, vocabulary: DataFrame) -> Staged:
-    """Give the rare tokens that were seen in training their own numbers, and add them to the sums."""
-    # Frequent words were looked up by broadcast, so they are no hot keys in this join.
-    by_row = encoded.select("row", F.inline("rare")).join(vocabulary, "word").groupBy("row")
-    rare = Staged(by_row.agg(F.collect_list(F.struct("position", "rank", "n")).alias("found")), "rare")
-
-    def complete(chunk: pa.RecordBatch) -> list:
-        words, bounds = from_binary(chunk["words"], numbering.dtype)
-        n_found = chunk["found"].value_lengths().fill_null(0).to_numpy()
-        position, rank, n = (field.to_numpy() for field in chunk["found"].flatten().flatten())
-        words, log_counts, at = words.copy(), np.zeros(len(words)), np.repeat(bounds[:-1], n_found) + position
-        words[at], log_counts[at] = numbering.of_ranks(rank), np.log10(n + 1)
-        return [
-            to_binary(words, bounds),
-            chunk["n_known"].to_numpy() + n_found,
-            chunk["log_counts"].to_numpy() + np.add.reduceat(log_counts, bounds[:-1]),
-        ]
-
-    # The lists are far larger in memory than in their files, by whose size Spark would choose to broadcast them.
-    joined = encoded.drop("rare").join(rare.rows.hint("merge"), "row", "left")
-    added = "words binary, n_known long, log_counts double"
-    completed = Staged(with_computed(joined, "words", complete, added, drop=["row", "found"]), "words", ["step"])
-    rare.discard()
-    return completed
-
-
-def _gradient_counts(encoded: DataFrame, dtype: np.dtype, model: MaxEntModel) -> pa.Table:
-    """The model's tallies over all given documents, for the weights that have any, summed in slices by Spark."""
-    shared = ship(encoded.sparkSession, model)
-    fields = {"place": "u4", "observed": "u4", "expected": "u4"}
-    n_slices = math.ceil(model.weights.size / _WEIGHTS_PER_SUM)
-    by_slice = Exchange(fields, lambda own: own["place"] // _WEIGHTS_PER_SUM, n_slices)
+def _summed(parts: Iterable[Records], first: int) -> Records:
+    sums = np.zeros((2, _WEIGHTS_PER_SUM), np.uint64)
+    for part in parts:
+        for total, name in zip(sums, ("observed", "expected")):
+            np.add.at(total, (part["place"] - first).astype(np.intp), part[name])
+    place = np.flatnonzero(sums.any(axis=0))
+    return {"place": first + place, "observed": sums[0, place], "expected": sums[1, place]}
+
+
+def _gradient_counts(encoded: DataFrame, n_tasks: int, layout: Broadcast, model: MaxEntModel) -> pa.Table:
+    """The tallies of the weights that have any. They are summed in a tree, so no task hears from many others."""
+    shared, n_slices = ship(encoded.sparkSession, model), math.ceil(model.weights.size / _WEIGHTS_PER_SUM)
+    fan_in = SENDERS_PER_SUM
+
+    def sent(n_senders: int, sender: int, tallies: Records) -> pa.Table:
+        group = np.full(len(tallies["place"]), sender // fan_in)
+        return _by_slice(n_slices, math.ceil(n_senders / fan_in)).send(tallies | {"group": group})
 
     def packets(counts: np.ndarray) -> list[pa.RecordBatch]:
         place = np.flatnonzero(counts.view(np.uint64) != 0)
-        observed, expected = counts.reshape(-1, 2).take(place, axis=0).T
-        return by_slice.send({"place": place, "observed": observed, "expected": expected}).to_batches()
+        tallies = dict(zip(("observed", "expected"), counts.reshape(-1, 2).take(place, axis=0).T), place=place)
+        return sent(n_tasks, TaskContext.get().partitionId(), tallies).to_batches()
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n_tallied = np.zeros((*shared.value.weights.shape, 2), np.uint32), 0
-        for chunk in chunks(batches, "words", _MODEL_CHUNK_BYTES):
-            words, bounds = from_binary(chunk["words"], dtype)
-            shared.value.tally(words, bounds, chunk["seed"].to_numpy(), counts)
-            n_tallied += len(words)
+        for chunk in chunks(batches, "ids"):
+            ids, bounds = from_binary(chunk["ids"], np.uint64)
+            leaves = layout.value.look_up(ids).leaves
+            shared.value.tally(leaves, bounds, chunk["seed"].to_numpy(), counts, marks_of(ids))
+            n_tallied += len(ids)
             if n_tallied > _TALLY_TOKENS:
                 yield from packets(counts)
                 counts[:], n_tallied = 0, 0
         yield from packets(counts)
 
-    def add_up(number: int, parts: Iterable[Records]) -> pa.Table:
-        first, sums = number * _WEIGHTS_PER_SUM, np.zeros((2, _WEIGHTS_PER_SUM))
-        for part in parts:
-            for total, name in zip(sums, ("observed", "expected")):
-                total += np.bincount(part["place"] - first, part[name], _WEIGHTS_PER_SUM)
-        place = np.flatnonzero(sums.any(axis=0))
-        observed, expected = sums[:, place].astype(np.float32)
-        return pa.table({"place": (first + place).astype(np.int32), "observed": observed, "expected": expected})
-
-    tallies = encoded.select("words", "seed").mapInArrow(tally, PACKETS)
-    summed = by_slice.receive_in_parts(tallies, add_up, "place int, observed float, expected float").toArrow()
+    def pass_on(n_groups: int, bucket: int, parts: Iterable[Records]) -> pa.Table:
+        return sent(n_groups, bucket // n_slices, _summed(parts, bucket % n_slices * _WEIGHTS_PER_SUM))
+
+    def finish(bucket: int, parts: Iterable[Records]) -> pa.Table:
+        sums = _summed(parts, bucket * _WEIGHTS_PER_SUM)
+        return pa.table({name: own.astype(np.int32 if name == "place" else np.float32) for name, own in sums.items()})
+
+    tallies, n_groups = encoded.select("ids", "seed").coalesce(n_tasks).mapInArrow(tally, PACKETS), n_tasks
+    while (n_groups := math.ceil(n_groups / fan_in)) > 1:
+        tallies = _by_slice(n_slices, n_groups).receive_in_parts(tallies, partial(pass_on, n_groups), PACKETS)
+    summed = _by_slice(n_slices, 1).receive_in_parts(tallies, finish, "place int, observed float, expected float")
+    summed = summed.toArrow()
     shared.destroy()
     return summed
 
 
-def _train(encoded: DataFrame, dtype: np.dtype, model: MaxEntModel, n_steps: int) -> MaxEntModel:
-    ascent = GradientAscent(model)
-    for step in range(n_steps):
-        for part in _gradient_counts(encoded.where(F.col("step") == step), dtype, ascent.model).to_batches():
+def _first_tier(encoded: DataFrame, layout: Broadcast, n_tokens: int, settings: ModelSettings) -> MaxEntModel:
+    ascent = GradientAscent(layout.value.first_tier(settings.n_classes, settings.hash_bits))
+    n_tasks = task_count(encoded.sparkSession, n_tokens // settings.n_steps, _MIN_TASK_TOKENS, _MAX_TASK_TOKENS)
+    for step in range(settings.n_steps):
+        for part in _gradient_counts(encoded.where(F.col("step") == step), n_tasks, layout, ascent.model).to_batches():
             ascent.step(*(column.to_numpy() for column in part.columns))
     return ascent.model
 
 
+def _with_first_sums(encoded: DataFrame, layout: Broadcast, model: MaxEntModel) -> DataFrame:
+    """Replace the ids by the score of their leaves, and by all else that the listed words contribute."""
+    shared = ship(encoded.sparkSession, model)
+
+    def score(chunk: pa.RecordBatch) -> list:
+        ids, bounds = from_binary(chunk["ids"], np.uint64)
+        leaves, counts = layout.value.look_up(ids)
+        n_known, n_unknown = (np.add.reduceat(own, bounds[:-1], dtype=np.int64) for own in (counts > 0, counts == 0))
+        log_counts = np.add.reduceat(np.log10(counts + 1, where=counts > 0, out=np.zeros(len(ids))), bounds[:-1])
+        scores = shared.value.log10_probabilities(leaves, bounds, marks_of(ids))
+        return [n_known, log_counts, scores + n_unknown * layout.value.unknown_score]
+
+    return with_computed(encoded.drop("seed", "step"), "ids", score, _SUMS, drop=["ids"])
+
+
+def _shard_sums(encoded: DataFrame, layout: Broadcast, n_classes: int) -> DataFrame:
+    """For each ``row``, what its other words contribute once their shards are given."""
+    by_shard = Exchange(_TOKEN, lambda tokens: layout.value.shard_of(tokens["id"]), layout.value.n_shards)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "ids"):
+            ids, bounds = from_binary(chunk["ids"], np.uint64)
+            sent = np.flatnonzero(layout.value.places(ids) < 0)
+            n_sent, history = np.diff(sent.searchsorted(bounds)), Tokens.of(ids, bounds, marks_of(ids)).history
+            tokens = {
+                "row": np.repeat(chunk["row"].to_numpy(), n_sent),
+                "id": ids.take(sent),
+                "lot": token_lots(chunk["seed"].to_numpy(), bounds).take(sent),
+                "is_training": np.repeat(~chunk["held_out"].to_numpy(zero_copy_only=False), n_sent),
+            }
+            yield from by_shard.send(tokens | dict(zip(_EARLIER, history.take(sent, axis=1)))).to_batches()
+
+    def learn_and_score(_: int, own: Records) -> pa.Table:
+        history, unknown_score = np.array([own.pop(name) for name in _EARLIER]), layout.value.unknown_score
+        words, counts, model = Shard.train(Tokens(own["id"], history), own["lot"], own["is_training"], n_classes)
+        known_scores = model.token_scores(Tokens(words, history)) + math.log10(1 - 10**unknown_score) if model else 0
+        (which, rows), scores = numbered(own["row"]), np.where(counts > 0, known_scores, unknown_score)
+        n_known, log_counts, score = (np.bincount(which, part) for part in (counts > 0, np.log10(counts + 1), scores))
+        return pa.table({"row": rows, "n_known": n_known.astype(np.int64), "log_counts": log_counts, "score": score})
+
+    packets = encoded.select("row", "ids", "seed", "held_out").mapInArrow(send, PACKETS)
+    sums = by_shard.receive(packets, learn_and_score, f"row long, {_SUMS}")
+    return sums.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in sums.columns[1:]))
+
+
 def score_documents(
     docs: DataFrame, held_out: Column | None = None, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Train on all rows for which ``held_out`` is not true, and score every row's whole text.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. Returns ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` of them that were seen in training, the number of ``train_tokens``, and two
-    log10 probabilities of the text: ``base_score`` by add-one unigram counts and ``score`` by the model.
+    Tokens are the words between ASCII white space, with A to Z in lower case, and then one end. Words are told apart by
+    64-bit ids that hash all their bytes. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` of them that were
+    seen in training, the number of ``train_tokens``, and two log10 probabilities of the text: ``base_score`` by add-one
+    unigram counts and ``score`` by the model.
 
-    A null text counts as empty and has just its end. Every row counts and is scored, whether or not its id is null or
-    repeated. Other columns are ignored. With no training rows nothing is known, and an empty table gives no result.
+    A null text counts as empty and has just its end. A very long text is read in full, within one task. Every row
+    counts and is scored, whether or not its id is null or repeated. Other columns are ignored. With no training rows
+    nothing is known, and an empty table gives no result.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = spread(docs.select("doc_id", held_out.alias("held_out"), text_or_empty().alias("text")))
-    vocabulary, bands = _vocabulary(texts.where("NOT held_out"))
-    numbering, untrained = _untrained(bands, settings)
-    n_tokens, n_words = (int(bands[name].to_numpy().sum()) for name in ("n_tokens", "n_words"))
-
     step = F.when(F.col("held_out"), _HELD_OUT_STEP).otherwise(F.pmod("seed", F.lit(settings.n_steps))).cast("int")
     seeded = texts.withColumn("seed", F.xxhash64("doc_id", "text")).withColumn("step", step)
-    partly = _encode(seeded, numbering, _frequent_words(vocabulary.rows, settings.broadcast_words))
-    partly = Staged(partly.withColumn("row", F.monotonically_increasing_id()), "frequent-words")
-    encoded = _with_rare_words(partly.rows, numbering, vocabulary.rows).rows
-    partly.discard()
+    encoded = with_computed(seeded, "text", _encode, "ids binary, n_tokens long", drop=["text"])
+    encoded = Staged(encoded.withColumn("row", F.monotonically_increasing_id()), "word-ids", ["step"]).rows
+
+    vocabulary = Staged(_count_words(encoded), "word-counts")
+    n_tokens, n_words = vocabulary.rows.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)").first()
+    layout = ship(docs.sparkSession, _layout(vocabulary.rows, n_tokens, settings))
     vocabulary.discard()
-    model = ship(docs.sparkSession, _train(encoded, numbering.dtype, untrained, settings.n_steps))
+    first = _with_first_sums(encoded, layout, _first_tier(encoded, layout, n_tokens, settings))
+    others = Staged(_shard_sums(encoded, layout, settings.n_classes), "shard-sums").rows
 
-    def score(chunk: pa.RecordBatch) -> list:
-        return [model.value.log10_probabilities(*from_binary(chunk["words"], numbering.dtype))]
+    def total(name: str) -> Column:
+        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
 
-    scored = with_computed(encoded.drop("seed", "step"), "words", score, "score double", ["words"], _MODEL_CHUNK_BYTES)
-    return scored.select(
+    return first.join(others.hint("merge"), "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        "n_known",
+        total("n_known").alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * math.log10(n_tokens + n_words + 1)).alias("base_score"),
-        "score",
+        (total("log_counts") - F.col("n_tokens") * math.log10(n_tokens + n_words + 1)).alias("base_score"),
+        total("score").alias("score"),
     )

@@ -1,114 +1,172 @@
 """A hashed maximum-entropy model with a class-factored softmax (Goodman, 2001; Mikolov and others, 2011).
 
 It predicts a word by one softmax for each of the nested classes that hold it. Each softmax adds up the class's unigram
-row and one row of weights per context feature, found by hashing the class and the feature's whole words. The first
-softmaxes also see the groups of the last words, which say something even where those words are rare or unknown.
+row and one row of weights per context feature, found by hashing the class and the feature's whole words. It can also
+see the groups of the last words, which say something even where those words are rare or unknown.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from matchform.functions.hashing import scramble
-from matchform.llm.arrays import ranges
+from matchform.llm.arrays import numbered, ranges
 from matchform.llm.word_classes import ClassTree
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
-_GROUP_DISTANCES = (1, 2)
-_GROUP_LEVELS = 2
-_BATCH_TOKENS = 4096
-_BEFORE_START = -1
-_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+GROUP_DISTANCES = (1, 2)
+HISTORY = 3
+BEFORE_START = 2**32 - 1
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_BATCH_TOKENS = 2048
 _MAX_WEIGHT = 10.0
+# Stochastic ascent: the fewest batches of a pass, and what damps the first steps of a row of weights.
+_MIN_BATCHES = 64
+_DAMPING = 1.0
+
+
+class Tokens(NamedTuple):
+    """Word numbers, each with the 32-bit *marks* of the words before it as rows of ``history``, the nearest first."""
+
+    words: np.ndarray
+    history: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, bounds: np.ndarray, marks: np.ndarray | None = None) -> Tokens:
+        """From a ragged array with one row per document, none of them empty. The marks default to the numbers."""
+        history, later = np.empty((HISTORY, len(words)), np.uint32), words if marks is None else marks
+        for earlier in history:
+            earlier[1:] = later[:-1]
+            earlier[bounds[:-1]], later = BEFORE_START, earlier
+        return cls(words, history)
+
+
+def token_lots(seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A random number for each token, which its document's seed and its position fix."""
+    return scramble(ranges(seeds, np.diff(bounds)).view(np.uint64))
+
+
+class _Softmax(NamedTuple):
+    """One level of some tokens: their places, a row in each table of weights, unnormalised odds, and the outcomes."""
+
+    level: int
+    at: np.ndarray
+    rows: np.ndarray
+    odds: np.ndarray
+    outcome: np.ndarray
+
+    def drawn(self, lots: np.ndarray) -> np.ndarray:
+        """Outcomes drawn from the odds. The true outcome less a drawn one is an unbiased gradient of the scores."""
+        running = np.tri(self.odds.shape[1], dtype=np.float32) @ self.odds.T
+        uniform = scramble(lots[self.at] + self.level).astype(np.uint32).astype(np.float32) * np.float32(2**-32)
+        return (running[:-1] < running[-1] * uniform).view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.intp)
 
 
 @dataclass
 class MaxEntModel:
     """``unigram`` holds the classes and their shares without context. ``weights`` has a table per feature.
 
-    Words come by their numbers, as a ragged array with one row per document. ``groups`` are the ascending numbers at
-    which a group of similar words starts.
+    With a ``group_shift``, a word's group is what remains of its mark without that many low bits.
     """
 
     unigram: ClassTree
     weights: np.ndarray
-    groups: Sequence[int] = ()
+    group_shift: int = 0
 
     @classmethod
     def from_counts(
-        cls,
-        counts: np.ndarray,
-        n_classes: int,
-        hash_bits: int,
-        n_words: np.ndarray | None = None,
-        groups: Sequence[int] = (),
+        cls, counts: np.ndarray, n_classes: int, hash_bits: int, n_words: np.ndarray | None = None, group_shift: int = 0
     ) -> MaxEntModel:
         """The model that gives every word its share of the counts, whatever the context.
 
         Each count is that of one word, or of as many consecutive ones as ``n_words`` says.
         """
         unigram = ClassTree.from_counts(counts, np.ones_like(counts) if n_words is None else n_words, n_classes)
-        n_tables = len(FEATURES) + len(_GROUP_DISTANCES)
-        return cls(unigram, np.zeros((n_tables, 1 << hash_bits, n_classes), np.float32), groups)
-
-    def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each document, the log of the probability of its words. No document may be empty."""
-        ones, probabilities = np.ones(self.weights.shape[2], np.float32), np.ones(len(words))
-        for _, at, _, odds, outcome in self._softmaxes(words, bounds):
-            probabilities[at] *= odds[np.arange(len(odds)), outcome] / (odds @ ones)
-        return np.add.reduceat(np.log10(probabilities), bounds[:-1])
-
-    def tally(self, words: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, counts: np.ndarray) -> None:
+        n_tables = len(FEATURES) + len(GROUP_DISTANCES) * bool(group_shift)
+        return cls(unigram, np.zeros((n_tables, 1 << hash_bits, n_classes), np.float32), group_shift)
+
+    def token_scores(self, tokens: Tokens) -> np.ndarray:
+        """The log10 probability of each token, given its history."""
+        ones, probabilities = np.ones(self.weights.shape[2], np.float32), np.ones(len(tokens.words))
+        for _, at, _, odds, outcome in self._softmaxes(tokens):
+            probabilities[at] *= odds.take(np.arange(0, odds.size, len(ones)) + outcome) / (odds @ ones)
+        return np.log10(probabilities)
+
+    def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray, marks: np.ndarray | None = None) -> np.ndarray:
+        """For each document, the log of the probability of its words."""
+        return np.add.reduceat(self.token_scores(Tokens.of(words, bounds, marks)), bounds[:-1])
+
+    def tally(
+        self,
+        words: np.ndarray,
+        bounds: np.ndarray,
+        seeds: np.ndarray,
+        counts: np.ndarray,
+        marks: np.ndarray | None = None,
+    ) -> None:
         """Add to ``counts[..., 0]`` how often each weight's feature and outcome occur, and to ``counts[..., 1]`` how
         often they do when outcomes are drawn from the model.
 
         The difference is an unbiased gradient of the log-likelihood. Draws are hashes of a document's seed and the
         position, and the counts are whole numbers, so their sum is the same however the documents are divided.
         """
-        n_classes, token_seeds = self.weights.shape[2], scramble(ranges(seeds, np.diff(bounds)).view(np.uint64))
-        cumulate = np.triu(np.ones((n_classes, n_classes), np.float32))
-        for level, at, rows, odds, outcome in self._softmaxes(words, bounds):
-            running, random_bits = odds @ cumulate, scramble(token_seeds[at] + level).astype(np.uint32)
-            target = running[:, -1] * random_bits.astype(np.float32) * np.float32(2**-32)
-            drawn = (running >= target[:, None]).argmax(axis=1)
-            both = np.column_stack([2 * outcome, 2 * drawn + 1])
-            for table, row in zip(counts, rows):
-                np.add.at(table.reshape(-1), (both + (2 * n_classes * row)[:, None]).ravel(), table.dtype.type(1))
-
-    def _softmaxes(
-        self, words: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, list, np.ndarray, np.ndarray]]:
-        """For each batch and level: the level, the tokens that reach it, weight rows, unnormalised odds, outcomes."""
-        shift = 64 - (self.weights.shape[1].bit_length() - 1)
-        words, position = words.astype(np.int64), ranges(0, np.diff(bounds))
-
-        def earlier(values: np.ndarray, back: int) -> np.ndarray:
-            return np.where(position >= back, np.roll(values, back), _BEFORE_START)
-
-        groups = np.searchsorted(self.groups, words, "right")
-        features = [[earlier(words, back) for back in feature] for feature in FEATURES]
-        features += [[earlier(groups, back)] for back in _GROUP_DISTANCES]
-        for first in range(0, len(words), _BATCH_TOKENS):
-            batch = slice(first, first + _BATCH_TOKENS)
-            contexts = [_hashed(0, *(values[batch] for values in feature)) for feature in features]
-            for level, (at, first_word, scores, outcome) in enumerate(self.unigram.descend(words[batch]), 1):
-                given = _hashed(level << 48, first_word)
-                seen = contexts if level <= _GROUP_LEVELS else contexts[: len(FEATURES)]
-                rows = [((context[at] + given) * _GOLDEN_RATIO >> shift).view(np.int64) for context in seen]
-                for table, row in zip(self.weights, rows):
-                    scores += table.take(row, axis=0)
-                yield level, first + at, rows, np.exp(scores, out=scores), outcome
-
-
-def _hashed(seed: int, *columns: np.ndarray) -> np.ndarray:
-    hashes = np.uint64(seed)
-    for column in columns:
-        hashes = scramble(hashes + column.view(np.uint64) + _GOLDEN_RATIO)
-    return hashes
+        lots, flat = token_lots(seeds, bounds), counts.reshape(-1)
+        for softmax in self._softmaxes(Tokens.of(words, bounds, marks)):
+            starts = 2 * self.weights.shape[2] * softmax.rows
+            for cell in (2 * softmax.outcome, 2 * softmax.drawn(lots) + 1):
+                np.add.at(flat, (starts + cell).ravel(), flat.dtype.type(1))
+
+    def learn(self, tokens: Tokens, lots: np.ndarray) -> None:
+        """One pass of stochastic gradient ascent, in place, over tokens that come in random order.
+
+        A row's steps shrink with the root of its uses so far, and are shared among its uses within one batch.
+        """
+        flat, uses = self.weights.reshape(-1), np.zeros(np.prod(self.weights.shape[:2]), np.float32)
+        for softmax in self._softmaxes(tokens, min(_BATCH_TOKENS, len(lots) // _MIN_BATCHES + 1)):
+            earlier, starts = uses.take(softmax.rows), self.weights.shape[2] * softmax.rows
+            np.add.at(uses, softmax.rows.ravel(), np.float32(1))
+            steps = 1 / (np.sqrt(earlier) + uses.take(softmax.rows) - earlier + _DAMPING).ravel()
+            np.add.at(flat, (starts + softmax.outcome).ravel(), steps)
+            np.add.at(flat, (starts + softmax.drawn(lots)).ravel(), -steps)
+
+    def _contexts(self, history: np.ndarray) -> np.ndarray:
+        """A hash of each feature's words or group, with one row per table of weights."""
+        contexts = np.zeros((len(self.weights), history.shape[1]), np.uint64)
+        for context, feature in zip(contexts, FEATURES):
+            for back in feature:
+                context <<= 32
+                context |= history[back - 1]
+        for context, back in zip(contexts[len(FEATURES) :], GROUP_DISTANCES):
+            context |= history[back - 1] >> self.group_shift
+        return scramble(contexts)
+
+    def _softmaxes(self, tokens: Tokens, batch_tokens: int = _BATCH_TOKENS) -> Iterator[_Softmax]:
+        """Each distinct word's classes are looked up once, and each token's contexts are hashed once."""
+        n_tables, n_rows, n_classes = self.weights.shape
+        tables, table_starts = self.weights.reshape(-1, n_classes), n_rows * np.arange(n_tables)[:, None]
+        (which, distinct), levels = numbered(tokens.words), []
+        for level, step in enumerate(self.unigram.descend(distinct.astype(np.int64)), 1):
+            places = np.full(len(distinct), -1)
+            places[step.at] = np.arange(len(step.at))
+            levels.append((level, places, step, scramble((step.first + (level << 48)).view(np.uint64))))
+        for first in range(0, len(which), batch_tokens):
+            contexts = self._contexts(tokens.history[:, first : first + batch_tokens])
+            for level, places, step, hashes in levels:
+                own = places.take(which[first : first + batch_tokens])
+                if not len(at := np.flatnonzero(own >= 0)):
+                    break
+                own, seen = (own, contexts) if len(at) == len(own) else (own.take(at), contexts.take(at, axis=1))
+                rows = ((seen + hashes.take(own)) * GOLDEN_RATIO >> 65 - n_rows.bit_length()).view(np.int64)
+                rows += table_starts
+                scores = self.unigram.log_shares.take(step.shape.take(own), axis=0)
+                for row in rows:
+                    scores += tables.take(row, axis=0)
+                yield _Softmax(level, first + at, rows, np.exp(scores, out=scores), step.branch.take(own))
 
 
 class GradientAscent:

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from matchform.llm.arrays import bounds_of
 
-_LEAF = -1
+LEAF = -1
+
+
+class Step(NamedTuple):
+    """The places of the words that reach a level, their class's first word and shape, and their branch in it."""
+
+    at: np.ndarray
+    first: np.ndarray
+    shape: np.ndarray
+    branch: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -30,43 +39,40 @@ class ClassTree:
     def from_counts(cls, counts: np.ndarray, n_words: np.ndarray, n_classes: int) -> ClassTree:
         """The first ``n_words[0]`` words each occur ``counts[0]`` times, and so on. Both must be positive."""
         words, tokens = bounds_of(n_words).astype(float), bounds_of(counts * n_words).astype(float)
-        classes, known = [(0, int(words[-1]))], {}
-
-        def shape_of(first: int, end: int) -> int:
-            if end - first <= 1:
-                return _LEAF
-            is_even = end <= words[words.searchsorted(float(first), "right")]
-            shape = known.setdefault(end - first if is_even else (first, end), len(classes))
-            if shape == len(classes):
-                classes.append((first, end))
-            return shape
-
-        def divide(first: int, end: int) -> list[int]:
-            cuts = [first]
-            for n_left in range(min(n_classes, end - first), 1, -1):
-                low, high = np.interp([cuts[-1], end], words, tokens)
-                cut = round(np.interp(low + (high - low) / n_left, tokens, words))
-                cuts.append(min(max(cut, cuts[-1] + 1), end - n_left + 1))
-            return cuts + [end] * (n_classes + 1 - len(cuts))
-
-        masses, shapes, sizes = [], [], []
-        while len(shapes) < len(classes):
-            cuts = divide(*classes[len(shapes)])
-            masses.append(np.diff(np.interp(cuts, words, tokens)))
-            sizes.append(np.diff(cuts))
-            shapes.append([shape_of(*branch) for branch in pairwise(cuts)])
+
+        def divide(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+            cuts, high = [first], np.interp(end, words, tokens)
+            for n_made in range(n_classes):
+                n_left = np.maximum(np.minimum(end - first, n_classes) - n_made, 1)
+                low = np.interp(cuts[-1], words, tokens)
+                even = np.rint(np.interp(low + (high - low) / n_left, tokens, words)).astype(np.int64)
+                cuts.append(np.minimum(np.maximum(even, cuts[-1] + 1), end - n_left + 1))
+            return np.column_stack(cuts)
+
+        levels, shapes, first, end = [], [], np.zeros(1, np.int64), np.array([n_words.sum()])
+        while len(first):
+            levels.append(divide(first, end))
+            is_class = np.diff(levels[-1]) > 1
+            first, end = levels[-1][:, :-1][is_class], levels[-1][:, 1:][is_class]
+            kinds = np.where(end <= words[words.searchsorted(first, "right")], first - end, first)
+            _, examples, numbers = np.unique(kinds, return_index=True, return_inverse=True)
+            shapes.append(np.full(is_class.shape, LEAF))
+            shapes[-1][is_class] = sum(map(len, levels)) + numbers
+            first, end = first[examples], end[examples]
+        cuts = np.concatenate(levels)
+        masses = np.diff(np.interp(cuts, words, tokens))
         with np.errstate(divide="ignore"):
-            log_shares = np.log(masses / np.sum(masses, axis=1, keepdims=True)).astype(np.float32)
-        return cls(log_shares, np.array(shapes), bounds_of(np.concatenate(sizes))[:-1].reshape(-1, n_classes))
+            log_shares = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(log_shares, np.concatenate(shapes), bounds_of(np.diff(cuts).ravel())[:-1].reshape(-1, n_classes))
 
-    def descend(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level: which ``words`` reach it, their class's first word and log shares, and their branch."""
+    def descend(self, words: np.ndarray) -> Iterator[Step]:
+        """The way of each of some words from the class of all words to its leaf, level by level."""
         at, first = np.arange(len(words)), np.zeros(len(words), np.int64)
         shape = np.zeros_like(first)
         while len(at):
             origin = self.starts[shape, 0]
             branch = self.starts.ravel().searchsorted(origin + words[at] - first, "right") - 1
-            yield at, first, self.log_shares.take(shape, axis=0), branch - shape * self.starts.shape[1]
+            yield Step(at, first, shape, branch - shape * self.starts.shape[1])
             first, shape = first + self.starts.take(branch) - origin, self.shapes.take(branch)
-            deeper = np.flatnonzero(shape != _LEAF)
+            deeper = np.flatnonzero(shape != LEAF)
             at, first, shape = at[deeper], first[deeper], shape[deeper]

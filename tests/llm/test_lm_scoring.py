@@ -5,12 +5,16 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.llm import jobs
+from matchform.functions.hashing import scramble
+from matchform.llm import jobs, lm_scoring
 from matchform.llm.lm_scoring import ModelSettings, score_documents
-from matchform.llm.maxent import MaxEntModel
+from matchform.llm.maxent import BEFORE_START, GOLDEN_RATIO, MaxEntModel, Tokens
+from matchform.llm.word_classes import LEAF
+from matchform.llm.word_shards import Shard, word_ids
 from tests.comparing import assert_close, assert_same, frame
 from tests.llm.corpus import documents, folded, odd_documents, prose, spaced_words
 
@@ -101,7 +105,7 @@ def test_word_order_is_learnt_among_thousands_of_words_that_start_alike(spark, d
 
 def test_every_word_has_its_own_share_however_many_levels_that_takes():
     counts, n_words = np.array([900, 7, 40, 1]), np.array([1, 300, 11, 5_000])
-    model, words = MaxEntModel.from_counts(counts, 4, 5, n_words, [1, 301]), np.arange(n_words.sum())
+    model, words = MaxEntModel.from_counts(counts, 4, 5, n_words, group_shift=8), np.arange(n_words.sum())
     bounds = np.arange(len(words) + 1)
     shares = np.repeat(counts, n_words) / (counts @ n_words)
     assert 10 ** model.log10_probabilities(words, bounds) == pytest.approx(shares, rel=1e-4)
@@ -109,10 +113,71 @@ def test_every_word_has_its_own_share_however_many_levels_that_takes():
     assert (10 ** model.log10_probabilities(words, bounds)).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_scores_do_not_depend_on_how_words_are_looked_up(spark):
-    docs = documents(spark, [(at, f"{prose(50, at)} word{at // 2} only{at}") for at in range(40)])
-    settings = (replace(SMALL, n_steps=1, broadcast_words=limit) for limit in (0, 10**6))
-    assert_same(*(score_documents(docs, F.col("doc_id") < 5, own) for own in settings))
+def plain_score(model, word, history):
+    """One token's log10 probability: down its classes, with one softmax at a time."""
+
+    def hashed(value):
+        return int(scramble(np.array([value], np.uint64))[0])
+
+    one, two, three = map(int, history)
+    contexts = [one, one << 32 | two, two, three, one >> model.group_shift, two >> model.group_shift]
+    tree, shape, first, level, score = model.unigram, 0, 0, 1, 0.0
+    while shape != LEAF:
+        logits = tree.log_shares[shape].astype(float)
+        for table, context in zip(model.weights, contexts):
+            logits += table[(hashed(context) + hashed(first + (level << 48))) * GOLDEN_RATIO % 2**64 * len(table) >> 64]
+        firsts = [first + int(start - tree.starts[shape, 0]) for start in tree.starts[shape]]
+        branch = max(at for at, own in enumerate(firsts) if own <= word)
+        score += math.log10(math.exp(logits[branch]) / sum(map(math.exp, logits)))
+        shape, first, level = tree.shapes[shape, branch], firsts[branch], level + 1
+    return score
+
+
+def test_scores_equal_a_plain_sum_over_tokens(spark, monkeypatch):
+    """The shards are trained here without Spark. One word fills the held-out rows and occurs in no other."""
+    pairs = [(at, f"{prose(60, at)} only{at}" + " flood" * 100 * (at < 3)) for at in range(40)]
+    docs, trained, train = documents(spark, pairs), [], lm_scoring._first_tier
+
+    def recording(encoded, layout, *others):
+        trained.extend([layout.value, train(encoded, layout, *others)])
+        return trained[1]
+
+    monkeypatch.setattr(lm_scoring, "_first_tier", recording)
+    scored, (layout, first_tier) = frame(score_documents(docs, F.col("doc_id") < 3, SMALL)), trained
+    assert layout.n_shards > 1 and layout.counts.min() == 0 < layout.counts.max()
+    expected, waiting = np.zeros(len(pairs)), {}
+    for doc_id, text, seed in docs.select("*", F.xxhash64("doc_id", "text")).collect():
+        ids, history = word_ids(pa.array([word.encode() for word in [*text.split(), ""]])), [BEFORE_START] * 3
+        lots = scramble((seed + np.arange(len(ids))).view(np.uint64)).astype(np.uint8)
+        for word, lot, shard, leaf, count in zip(ids, lots, layout.shard_of(ids), *layout.look_up(ids)):
+            expected[doc_id] += plain_score(first_tier, leaf, history) + (count == 0) * layout.unknown_score
+            if count < 0:
+                waiting.setdefault(shard, []).append((doc_id, word, lot, np.uint32(history)))
+            history = [int(word) >> 32, *history[:2]]
+    for tokens in waiting.values():
+        doc_ids, ids, lots, histories = map(np.array, zip(*tokens))
+        words, counts, model = Shard.train(Tokens(ids, histories.T), lots, doc_ids >= 3, SMALL.n_classes)
+        for doc_id, word, count, history in zip(doc_ids, words, counts, histories):
+            within = 10 ** plain_score(model, word, history) * (layout.shard_weight - 1) if count else 1
+            expected[doc_id] += math.log10(within / layout.shard_weight)
+    assert_close(scored.score, expected, 1e-6)
+
+
+def test_the_model_grows_with_its_training_tokens():
+    def n_weights(n_tokens):
+        ids = scramble(np.arange(n_tokens, dtype=np.uint64) % 300)
+        tokens = Tokens.of(ids, np.array([0, n_tokens]))
+        return Shard.train(tokens, ids, np.ones(n_tokens, bool), 16).model.weights.size
+
+    assert 16 * 1_000 <= n_weights(1_000) == n_weights(16_000) / 16
+
+
+def test_gradients_summed_in_several_levels_give_the_same_scores(spark, monkeypatch):
+    docs, settings = documents(spark, [(at, prose(50, at)) for at in range(40)]), ModelSettings(hash_bits=12, n_steps=1)
+    in_one_level = score_documents(docs, settings=settings).toArrow()
+    monkeypatch.setattr(lm_scoring, "SENDERS_PER_SUM", 2)
+    monkeypatch.setattr(lm_scoring, "task_count", lambda *_: 5)
+    assert_same(score_documents(docs, settings=settings), in_one_level)
 
 
 def test_neither_held_out_rows_nor_partitions_change_the_model(spark):
