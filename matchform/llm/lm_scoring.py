@@ -36,8 +36,10 @@ _TOKEN = {"row": "i8", "id": "u8", "lot": "u1", "is_training": "?"} | dict.fromk
 _SUMS = "n_known long, log_counts double, score double"
 _MIN_SHARDS = 16
 _MIN_SHARD_TOKENS = 1_000
-# A word is listed if it would fill one part in this many of a shard.
-_LISTED_PARTS = 16
+# A word is listed if it would fill one part in this many of a shard, and has more than the fewest tokens.
+_LISTED_PARTS = 4_096
+_FEWEST_LISTED_TOKENS = 16
+_CHUNK_BYTES = 8 << 20
 _MIN_TASK_TOKENS = 200_000
 _MAX_TASK_TOKENS = 16_000_000
 _TALLY_TOKENS = 1 << 28
@@ -73,25 +75,31 @@ def _encode(chunk: pa.RecordBatch) -> list:
     return [to_binary(ids, words.bounds + np.arange(len(words.bounds))), words.counts + 1]
 
 
-def _count_words(encoded: DataFrame) -> DataFrame:
+def _count_words(encoded: DataFrame, n_tokens: int) -> DataFrame:
     """Each word's ``id``, its count ``n`` in training, and its ``uses`` in all documents."""
+    n_buckets = task_count(encoded.sparkSession, n_tokens, _MIN_TASK_TOKENS, _MAX_TASK_TOKENS)
+    by_word = Exchange({"id": "u8", "n": "i8", "uses": "i8"}, lambda words: words["id"], n_buckets)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "ids", 32 << 20):
+        for chunk in chunks(batches, "ids", 4 * _CHUNK_BYTES):
             is_held = chunk["held_out"].to_numpy(zero_copy_only=False)
             for held in np.unique(is_held):
-                ids = np.sort(from_binary(chunk["ids"].filter(is_held == held), np.int64)[0])
+                ids = np.sort(from_binary(chunk["ids"].filter(is_held == held), np.uint64)[0])
                 starts = np.flatnonzero(run_starts(ids))
                 uses = np.diff(starts, append=len(ids))
-                yield pa.record_batch({"id": ids[starts], "n": uses * (not held), "uses": uses})
+                yield from by_word.send({"id": ids[starts], "n": uses * (not held), "uses": uses}).to_batches()
 
-    counts = encoded.select("ids", "held_out").mapInArrow(count, "id long, n long, uses long")
-    return counts.groupBy("id").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    def add_up(_: int, words: Records) -> pa.Table:
+        which, ids = numbered(words.pop("id").view(np.int64))
+        return pa.table({"id": ids} | {name: np.bincount(which, own).astype(np.int64) for name, own in words.items()})
+
+    packets = encoded.select("ids", "held_out").mapInArrow(count, PACKETS)
+    return by_word.receive(packets, add_up, "id long, n long, uses long")
 
 
 def _layout(vocabulary: DataFrame, n_tokens: int, settings: ModelSettings) -> Layout:
     shard_tokens = min(settings.shard_tokens, max(n_tokens // _MIN_SHARDS, _MIN_SHARD_TOKENS))
-    limit = shard_tokens // _LISTED_PARTS
+    limit = max(shard_tokens // _LISTED_PARTS, _FEWEST_LISTED_TOKENS)
 
     def most_frequent(words: DataFrame, by: str) -> DataFrame:
         return words.where(F.col(by) > limit).orderBy(F.desc(by), "id").limit(settings.broadcast_words)
@@ -136,7 +144,7 @@ def _gradient_counts(encoded: DataFrame, n_tasks: int, layout: Broadcast, model:
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, n_tallied = np.zeros((*shared.value.weights.shape, 2), np.uint32), 0
-        for chunk in chunks(batches, "ids"):
+        for chunk in chunks(batches, "ids", _CHUNK_BYTES):
             ids, bounds = from_binary(chunk["ids"], np.uint64)
             leaves = layout.value.look_up(ids).leaves
             shared.value.tally(leaves, bounds, chunk["seed"].to_numpy(), counts, marks_of(ids))
@@ -183,7 +191,7 @@ def _with_first_sums(encoded: DataFrame, layout: Broadcast, model: MaxEntModel)
         scores = shared.value.log10_probabilities(leaves, bounds, marks_of(ids))
         return [n_known, log_counts, scores + n_unknown * layout.value.unknown_score]
 
-    return with_computed(encoded.drop("seed", "step"), "ids", score, _SUMS, drop=["ids"])
+    return with_computed(encoded.drop("seed", "step"), "ids", score, _SUMS, ["ids"], _CHUNK_BYTES)
 
 
 def _shard_sums(encoded: DataFrame, layout: Broadcast, n_classes: int) -> DataFrame:
@@ -191,7 +199,7 @@ def _shard_sums(encoded: DataFrame, layout: Broadcast, n_classes: int) -> DataFr
     by_shard = Exchange(_TOKEN, lambda tokens: layout.value.shard_of(tokens["id"]), layout.value.n_shards)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "ids"):
+        for chunk in chunks(batches, "ids", _CHUNK_BYTES):
             ids, bounds = from_binary(chunk["ids"], np.uint64)
             sent = np.flatnonzero(layout.value.places(ids) < 0)
             n_sent, history = np.diff(sent.searchsorted(bounds)), Tokens.of(ids, bounds, marks_of(ids)).history
@@ -237,7 +245,7 @@ def score_documents(
     encoded = with_computed(seeded, "text", _encode, "ids binary, n_tokens long", drop=["text"])
     encoded = Staged(encoded.withColumn("row", F.monotonically_increasing_id()), "word-ids", ["step"]).rows
 
-    vocabulary = Staged(_count_words(encoded), "word-counts")
+    vocabulary = Staged(_count_words(encoded, encoded.agg(F.sum("n_tokens")).first()[0] or 0), "word-counts")
     n_tokens, n_words = vocabulary.rows.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)").first()
     layout = ship(docs.sparkSession, _layout(vocabulary.rows, n_tokens, settings))
     vocabulary.discard()

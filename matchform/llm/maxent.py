@@ -1,30 +1,35 @@
 """A hashed maximum-entropy model with a class-factored softmax (Goodman, 2001; Mikolov and others, 2011).
 
 It predicts a word by one softmax for each of the nested classes that hold it. Each softmax adds up the class's unigram
-row and one row of weights per context feature, found by hashing the class and the feature's whole words. It can also
-see the groups of the last words, which say something even where those words are rare or unknown.
+row and one row of weights per context feature, found by hashing the class and the feature's whole words. The first
+softmaxes can also see the groups of the last words, which say something even where those words are rare or unknown.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from matchform.functions.hashing import scramble
-from matchform.llm.arrays import numbered, ranges
+from matchform.llm.arrays import ranges
 from matchform.llm.word_classes import ClassTree
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 GROUP_DISTANCES = (1, 2)
+GROUP_LEVELS = 2
 HISTORY = 3
 BEFORE_START = 2**32 - 1
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 4096
 _MAX_WEIGHT = 10.0
+_CACHE_LINE = 64
+_PATH = np.dtype([("hash", np.int64), ("shape", np.int32), ("branch", np.int32)])
 # Stochastic ascent: the fewest batches of a pass, and what damps the first steps of a row of weights.
 _MIN_BATCHES = 64
 _DAMPING = 1.0
@@ -48,7 +53,13 @@ class Tokens(NamedTuple):
 
 def token_lots(seeds: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A random number for each token, which its document's seed and its position fix."""
-    return scramble(ranges(seeds, np.diff(bounds)).view(np.uint64))
+    return scramble(ranges(seeds, np.diff(bounds)).view(np.uint64)).astype(np.uint32)
+
+
+def _aligned_zeros(*shape: int) -> np.ndarray:
+    """Rows of weights are read at random, and one that straddles two cache lines takes nearly twice as long."""
+    space = np.zeros(math.prod(shape) + _CACHE_LINE, np.float32)
+    return space[-space.ctypes.data % _CACHE_LINE // space.itemsize :][: math.prod(shape)].reshape(shape)
 
 
 class _Softmax(NamedTuple):
@@ -62,8 +73,10 @@ class _Softmax(NamedTuple):
 
     def drawn(self, lots: np.ndarray) -> np.ndarray:
         """Outcomes drawn from the odds. The true outcome less a drawn one is an unbiased gradient of the scores."""
-        running = np.tri(self.odds.shape[1], dtype=np.float32) @ self.odds.T
-        uniform = scramble(lots[self.at] + self.level).astype(np.uint32).astype(np.float32) * np.float32(2**-32)
+        running = self.odds.T.copy()
+        for before, own in pairwise(running):
+            own += before
+        uniform = (lots.take(self.at) * pow(GOLDEN_RATIO, self.level, 2**32)).astype(np.float32) * np.float32(2**-32)
         return (running[:-1] < running[-1] * uniform).view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.intp)
 
 
@@ -88,7 +101,7 @@ class MaxEntModel:
         """
         unigram = ClassTree.from_counts(counts, np.ones_like(counts) if n_words is None else n_words, n_classes)
         n_tables = len(FEATURES) + len(GROUP_DISTANCES) * bool(group_shift)
-        return cls(unigram, np.zeros((n_tables, 1 << hash_bits, n_classes), np.float32), group_shift)
+        return cls(unigram, _aligned_zeros(n_tables, 1 << hash_bits, n_classes), group_shift)
 
     def token_scores(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token, given its history."""
@@ -127,46 +140,65 @@ class MaxEntModel:
         A row's steps shrink with the root of its uses so far, and are shared among its uses within one batch.
         """
         flat, uses = self.weights.reshape(-1), np.zeros(np.prod(self.weights.shape[:2]), np.float32)
-        for softmax in self._softmaxes(tokens, min(_BATCH_TOKENS, len(lots) // _MIN_BATCHES + 1)):
+        for softmax in self._softmaxes(tokens, is_learning=True):
             earlier, starts = uses.take(softmax.rows), self.weights.shape[2] * softmax.rows
             np.add.at(uses, softmax.rows.ravel(), np.float32(1))
             steps = 1 / (np.sqrt(earlier) + uses.take(softmax.rows) - earlier + _DAMPING).ravel()
             np.add.at(flat, (starts + softmax.outcome).ravel(), steps)
             np.add.at(flat, (starts + softmax.drawn(lots)).ravel(), -steps)
 
+    def _hashed(self, values: np.ndarray) -> np.ndarray:
+        """A row of a table for each unsigned number."""
+        return (values * GOLDEN_RATIO >> 65 - self.weights.shape[1].bit_length()).view(np.int64)
+
     def _contexts(self, history: np.ndarray) -> np.ndarray:
-        """A hash of each feature's words or group, with one row per table of weights."""
+        """For each table, the row of each token's words or group there, counted through all tables."""
         contexts = np.zeros((len(self.weights), history.shape[1]), np.uint64)
-        for context, feature in zip(contexts, FEATURES):
-            for back in feature:
+        for context, (nearest, *others) in zip(contexts, FEATURES):
+            context[:] = history[nearest - 1]
+            for back in others:
                 context <<= 32
                 context |= history[back - 1]
         for context, back in zip(contexts[len(FEATURES) :], GROUP_DISTANCES):
-            context |= history[back - 1] >> self.group_shift
-        return scramble(contexts)
-
-    def _softmaxes(self, tokens: Tokens, batch_tokens: int = _BATCH_TOKENS) -> Iterator[_Softmax]:
-        """Each distinct word's classes are looked up once, and each token's contexts are hashed once."""
-        n_tables, n_rows, n_classes = self.weights.shape
-        tables, table_starts = self.weights.reshape(-1, n_classes), n_rows * np.arange(n_tables)[:, None]
-        (which, distinct), levels = numbered(tokens.words), []
-        for level, step in enumerate(self.unigram.descend(distinct.astype(np.int64)), 1):
-            places = np.full(len(distinct), -1)
-            places[step.at] = np.arange(len(step.at))
-            levels.append((level, places, step, scramble((step.first + (level << 48)).view(np.uint64))))
-        for first in range(0, len(which), batch_tokens):
-            contexts = self._contexts(tokens.history[:, first : first + batch_tokens])
-            for level, places, step, hashes in levels:
-                own = places.take(which[first : first + batch_tokens])
-                if not len(at := np.flatnonzero(own >= 0)):
-                    break
-                own, seen = (own, contexts) if len(at) == len(own) else (own.take(at), contexts.take(at, axis=1))
-                rows = ((seen + hashes.take(own)) * GOLDEN_RATIO >> 65 - n_rows.bit_length()).view(np.int64)
-                rows += table_starts
-                scores = self.unigram.log_shares.take(step.shape.take(own), axis=0)
+            context[:] = history[back - 1] >> self.group_shift
+        return self._hashed(contexts) + self.weights.shape[1] * np.arange(len(contexts))[:, None]
+
+    def _paths(self, words: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """By word number: its depth, and for each level its class's hash and shape and its branch there."""
+        depths, levels = np.zeros(int(words.max(initial=0)) + 1, np.uint8), []
+        depths[words] = 1
+        distinct = np.flatnonzero(depths)
+        for level, step in enumerate(self.unigram.descend(distinct), 1):
+            hashes = self._hashed(scramble((step.first + (level << 48)).view(np.uint64)))
+            levels.append(np.zeros(len(depths), _PATH))
+            depths[distinct[step.at]] = level
+            levels[-1][distinct[step.at]] = np.rec.fromarrays([hashes, step.shape, step.branch], _PATH)
+        return depths, levels
+
+    def _softmaxes(self, tokens: Tokens, is_learning: bool = False) -> Iterator[_Softmax]:
+        """A batch has its deepest words first, so those that reach a level are always its first ones.
+
+        Weights that do not change meanwhile are exponentiated once, and their rows multiplied.
+        """
+        (depths, levels), n_tokens = self._paths(tokens.words), len(tokens.words)
+        shares, tables = self.unigram.log_shares, self.weights.reshape(-1, self.weights.shape[2])
+        size, combine = min(_BATCH_TOKENS, n_tokens // _MIN_BATCHES + 1), np.add
+        if not is_learning:
+            shares, tables = np.exp(shares), np.exp(tables, out=_aligned_zeros(*tables.shape))
+            size, combine = _BATCH_TOKENS, np.multiply
+        for first in range(0, n_tokens, size):
+            own_depths = depths.take(tokens.words[first : first + size])
+            at = first + np.argsort(~own_depths, kind="stable")
+            words, contexts = tokens.words.take(at).astype(np.intp), self._contexts(tokens.history.take(at, axis=1))
+            n_reaching = len(at) - np.bincount(own_depths).cumsum()[:-1]
+            for level, (path, count) in enumerate(zip(levels, n_reaching), 1):
+                steps = path.take(words[:count])
+                hashes, shape, branch = (steps[name].astype(np.int64) for name in _PATH.names)
+                rows = contexts[: None if level <= GROUP_LEVELS else len(FEATURES), :count] ^ hashes
+                odds = shares.take(shape, axis=0)
                 for row in rows:
-                    scores += tables.take(row, axis=0)
-                yield _Softmax(level, first + at, rows, np.exp(scores, out=scores), step.branch.take(own))
+                    combine(odds, tables.take(row, axis=0), out=odds)
+                yield _Softmax(level, at[:count], rows, np.exp(odds) if is_learning else odds, branch)
 
 
 class GradientAscent:

@@ -78,11 +78,17 @@ class Layout:
 
     def look_up(self, ids: np.ndarray) -> Lookup:
         """Among the leaves, each shard is followed by the listed words within its range."""
-        places, shard, is_known = self.places(ids), self.shard_of(ids), self.counts > 0
-        counts, known_so_far = (np.append(own, -1).take(places) for own in (self.counts, is_known.cumsum()))
-        which, distinct = numbered(shard)
-        known_before = self.shard_of(self.listed[is_known]).searchsorted(distinct).take(which)
-        return Lookup(shard + np.where(counts > 0, known_so_far, known_before), counts)
+        is_known, places = self.counts > 0, self.places(ids)
+        listed_shards, others = self.shard_of(self.listed), np.flatnonzero(places < 0)
+
+        def leaf_of(shards: np.ndarray) -> np.ndarray:
+            return shards + listed_shards[is_known].searchsorted(shards)
+
+        listed_leaves = np.where(is_known, listed_shards + is_known.cumsum(), leaf_of(listed_shards))
+        leaves, counts = (np.append(own, -1).take(places) for own in (listed_leaves, self.counts))
+        which, shards = numbered(self.shard_of(ids.take(others)))
+        leaves[others] = leaf_of(shards).take(which)
+        return Lookup(leaves, counts)
 
     def first_tier(self, n_classes: int, hash_bits: int) -> MaxEntModel:
         """The untrained model of the leaves."""
@@ -122,5 +128,6 @@ class Shard(NamedTuple):
         for earlier in tokens.history:
             turns = scramble(turns + earlier)
         words, order = numbers[which], np.flatnonzero(is_training)[np.argsort(turns[is_training])]
-        model.learn(Tokens(words[order], tokens.history[:, order]), np.arange(len(order), dtype=np.uint64) << 8)
+        fresh_lots = scramble(np.arange(len(order), dtype=np.uint64)).astype(np.uint32)
+        model.learn(Tokens(words[order], tokens.history.take(order, axis=1)), fresh_lots)
         return cls(words, counts[which], model)

@@ -117,15 +117,15 @@ def plain_score(model, word, history):
     """One token's log10 probability: down its classes, with one softmax at a time."""
 
     def hashed(value):
-        return int(scramble(np.array([value], np.uint64))[0])
+        return int(value) * GOLDEN_RATIO % 2**64 * model.weights.shape[1] >> 64
 
     one, two, three = map(int, history)
     contexts = [one, one << 32 | two, two, three, one >> model.group_shift, two >> model.group_shift]
     tree, shape, first, level, score = model.unigram, 0, 0, 1, 0.0
     while shape != LEAF:
-        logits = tree.log_shares[shape].astype(float)
-        for table, context in zip(model.weights, contexts):
-            logits += table[(hashed(context) + hashed(first + (level << 48))) * GOLDEN_RATIO % 2**64 * len(table) >> 64]
+        logits, (of_class,) = tree.log_shares[shape].astype(float), scramble(np.uint64([first + (level << 48)]))
+        for table, context in zip(model.weights, contexts if level <= 2 else contexts[:4]):
+            logits += table[hashed(context) ^ hashed(of_class)]
         firsts = [first + int(start - tree.starts[shape, 0]) for start in tree.starts[shape]]
         branch = max(at for at, own in enumerate(firsts) if own <= word)
         score += math.log10(math.exp(logits[branch]) / sum(map(math.exp, logits)))
@@ -135,7 +135,7 @@ def plain_score(model, word, history):
 
 def test_scores_equal_a_plain_sum_over_tokens(spark, monkeypatch):
     """The shards are trained here without Spark. One word fills the held-out rows and occurs in no other."""
-    pairs = [(at, f"{prose(60, at)} only{at}" + " flood" * 100 * (at < 3)) for at in range(40)]
+    pairs = [(at, f"{prose(70, at)} only{at}" + " flood" * 100 * (at < 3)) for at in range(40)]
     docs, trained, train = documents(spark, pairs), [], lm_scoring._first_tier
 
     def recording(encoded, layout, *others):
