@@ -36,9 +36,6 @@ _TOKEN = {"row": "i8", "id": "u8", "lot": "u1", "is_training": "?"} | dict.fromk
 _SUMS = "n_known long, log_counts double, score double"
 _MIN_SHARDS = 16
 _MIN_SHARD_TOKENS = 1_000
-# A word is listed if it would fill one part in this many of a shard, and has more than the fewest tokens.
-_LISTED_PARTS = 4_096
-_FEWEST_LISTED_TOKENS = 16
 _CHUNK_BYTES = 8 << 20
 _MIN_TASK_TOKENS = 200_000
 _MAX_TASK_TOKENS = 16_000_000
@@ -51,15 +48,16 @@ SENDERS_PER_SUM = 64
 class ModelSettings:
     """A softmax has ``n_classes`` outcomes, and there are as many levels of them as the vocabulary needs.
 
-    The first tier has ``2 ** hash_bits`` rows of weights per feature, lists at most ``broadcast_words``, and is trained
-    in one pass of ``n_steps`` updates. A shard has about ``shard_tokens``, fewer in a small corpus, and 16 to 32
-    weights for each of them.
+    The first tier has ``2 ** hash_bits`` rows of weights per feature, and is trained in one pass of ``n_steps``
+    updates. It lists the words that occur more than ``rare_count`` times, up to the ``broadcast_words`` most frequent.
+    A shard of the others has about ``shard_tokens``, fewer in a small corpus, and 16 to 32 weights for each of them.
     """
 
     n_classes: int = 16
-    hash_bits: int = 15
+    hash_bits: int = 13
     n_steps: int = 6
     broadcast_words: int = 400_000
+    rare_count: int = 100
     shard_tokens: int = 450_000
 
     def __post_init__(self) -> None:
@@ -99,10 +97,9 @@ def _count_words(encoded: DataFrame, n_tokens: int) -> DataFrame:
 
 def _layout(vocabulary: DataFrame, n_tokens: int, settings: ModelSettings) -> Layout:
     shard_tokens = min(settings.shard_tokens, max(n_tokens // _MIN_SHARDS, _MIN_SHARD_TOKENS))
-    limit = max(shard_tokens // _LISTED_PARTS, _FEWEST_LISTED_TOKENS)
 
     def most_frequent(words: DataFrame, by: str) -> DataFrame:
-        return words.where(F.col(by) > limit).orderBy(F.desc(by), "id").limit(settings.broadcast_words)
+        return words.where(F.col(by) > settings.rare_count).orderBy(F.desc(by), "id").limit(settings.broadcast_words)
 
     listed = most_frequent(vocabulary, "n").union(most_frequent(vocabulary.where("n = 0"), "uses")).toArrow()
     ids, counts = listed["id"].to_numpy().view(np.uint64), listed["n"].to_numpy()

@@ -32,7 +32,7 @@ _CACHE_LINE = 64
 _PATH = np.dtype([("hash", np.int64), ("shape", np.int32), ("branch", np.int32)])
 # Stochastic ascent: the fewest batches of a pass, and what damps the first steps of a row of weights.
 _MIN_BATCHES = 64
-_DAMPING = 1.0
+_DAMPING = 3.0
 
 
 class Tokens(NamedTuple):

@@ -18,7 +18,7 @@ from matchform.llm.word_shards import Shard, word_ids
 from tests.comparing import assert_close, assert_same, frame
 from tests.llm.corpus import documents, folded, odd_documents, prose, spaced_words
 
-SMALL = ModelSettings(n_classes=8, hash_bits=12, n_steps=3)
+SMALL = ModelSettings(n_classes=8, hash_bits=12, n_steps=3, rare_count=16)
 
 
 @pytest.fixture
@@ -67,7 +67,8 @@ def test_base_scores_on_odd_rows(spark, broadcast_words):
 
 
 @pytest.mark.parametrize("distance", [1, 2], ids=["bigrams", "skips"])
-def test_the_model_learns_word_order(spark, distance):
+@pytest.mark.parametrize("rare_count", [16, 10**6], ids=["listed", "in shards"])
+def test_the_model_learns_word_order(spark, distance, rare_count):
     def text(seed):
         chance = random.Random(seed)
         words = chance.choices(range(20), k=distance)
@@ -77,7 +78,8 @@ def test_the_model_learns_word_order(spark, distance):
 
     pairs = [(at, " ".join(text(at))) for at in range(300)] + [(-1, " ".join(text(-1_000)))]
     pairs.append((-2, " ".join(random.Random(0).sample(text(-1_000), 100))))
-    shuffled, ordered, *_ = sorted(score_documents(documents(spark, pairs), F.col("doc_id") < 0, SMALL).collect())
+    settings = replace(SMALL, rare_count=rare_count)
+    shuffled, ordered, *_ = sorted(score_documents(documents(spark, pairs), F.col("doc_id") < 0, settings).collect())
     assert shuffled.base_score == pytest.approx(ordered.base_score)
     assert shuffled.score < ordered.base_score and ordered.score > 0.6 * ordered.base_score
 
