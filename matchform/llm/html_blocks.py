@@ -1,12 +1,16 @@
-"""Flatten a web page into text blocks, and describe each block and its neighbours in numbers."""
+"""Flatten a web page into text blocks, and describe each block and its neighbours in numbers.
+
+Markup is often absent or misleading, so nothing is decided here. What it suggests is passed on as hints, together with
+the words and links of the element that gives the hint.
+"""
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +24,13 @@ FEATURES = (
     "next_link_density",
     "heading_rank",
     "is_prose",
-    "declared_role",
+    "side_of_title",
     "in_title_container",
     "in_wordiest_container",
+    "article_hint",
+    "furniture_hint",
+    "hinted_share",
+    "hinted_link_density",
 )
 
 # HTML elements by what they mean for the text.
@@ -39,53 +47,58 @@ _BLOCKS = frozenset(
     "legend li main ol section summary table tbody td tfoot th thead tr ul".split()
 ).union(_HEADINGS, _PROSE, _FURNITURE)
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "a": {"a"}}
-# Words in the class, id or role of an element that are customary for what surrounds an article, and for articles.
+# Words in the class, id or role of an element that are customary for what surrounds an article. The second list has
+# those that are as likely to name one of its sections.
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs byline comment comments "
+    "complementary consent contentinfo cookie cookies footer gdpr masthead menu nav navbar navigation newsletter "
+    "notice pager pagination popup promo replies sidebar signup sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+_AMBIGUOUS_NAMES = frozenset(
+    "advertising alert copyright dialog disclaimer discussion login modal recommended related reply search share "
+    "sharing social".split()
+)
 _ARTICLE_NAME = re.compile(r"(?:^|\s)(?:article|(?:article|entry|post|story)[-_]*(?:body|content|text))(?:\s|$)")
 _HEADER_NAME = re.compile(r"(?:^|\s)(?:(?:main|site|top)[-_]?)?header(?:\s|$)")
 _DESCRIBING_NAME = re.compile(r"(?:^|\s)(?:category|has|is|no|tag|with|without)[-_]\S*")
+_HEADER_WORDS = 25
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@dataclass(slots=True)
-class _Region:
-    """An element that its markup declares to be an article, or furniture such as a menu."""
-
-    outer: _Region | None
-    tag: str = ""
-    is_article: bool = False
-    is_furniture: bool = False
-    holds_main: bool = False
-    in_titled_article: bool = False
-
-    def role(self, page_has_article: bool) -> int:
-        """1 within a declared article, -1 in furniture or beside a declared article, and 0 if the markup is silent."""
-        if self.is_furniture or (page_has_article and not self.is_article):
-            return -1
-        return int(self.is_article)
-
-
 @dataclass(slots=True, eq=False)
 class _Box:
-    """A block element, with the numbers of the first text block within it and of the first one after it."""
+    """A block element, with the numbers of the first text block within it and of the first one after it.
+
+    Its hints say, from 0 to 2, how clearly its own markup speaks of an article, and of furniture such as a menu.
+    """
 
     outer: _Box | None
     tag: str = ""
     first: int = 0
-    end: float = math.inf
+    end: int = 0
+    article_hint: int = 0
+    furniture_hint: int = 0
+
+    def holds(self, block: int) -> bool:
+        return self.first <= block < self.end
+
+
+def _hints(tag: str, attrs: dict[str, str]) -> tuple[int, int]:
+    article, furniture = {"article": 2, "main": 1}.get(tag, 0), 2 * (tag in _FURNITURE or tag == "header")
+    if attrs and tag not in ("html", "body", "main", *_HEADINGS):
+        names = _DESCRIBING_NAME.sub("", " ".join(attrs.get(name, "") for name in ("class", "id", "role")))
+        words = set(re.findall("[a-z]+", names))
+        is_plain = bool(words & _FURNITURE_NAMES or _HEADER_NAME.search(names))
+        article = max(article, attrs.get("role") == "main", bool(_ARTICLE_NAME.search(names)))
+        furniture = max(furniture, 2 * is_plain, bool(words & _AMBIGUOUS_NAMES))
+    return article, furniture
 
 
 class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     tag: str
-    region: _Region
     box: _Box
     is_unseen: bool = False
     is_link: bool = False
@@ -102,8 +115,8 @@ class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[_Block] = []
-        self.regions = [_Region(None)]
-        self._open, self._n_open = [_Element("", self.regions[0], _Box(_Box(None)))], Counter()
+        self.boxes = [_Box(_Box(None))]
+        self._open, self._n_open = [_Element("", self.boxes[0])], Counter()
         self._parts: list[str] = []
         self._n_link_words, self._owner = 0, None
 
@@ -147,57 +160,85 @@ class _Flattener(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        del self._open[1:]
+        left_open, self._open = self._open, self._open[:1]
         self.end_block()
+        for box in (self.boxes[0].outer, *(element.box for element in left_open)):
+            box.end = len(self.blocks)
 
     def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
-        outer = self._open[-1]
-        is_unseen = outer.is_unseen or tag in _UNSEEN
-        is_article, is_furniture, is_header = tag in ("article", "main"), tag in _FURNITURE, tag == "header"
+        _, box, is_unseen, is_link = self._open[-1]
         if attrs and tag not in ("html", "body", "main"):
-            names = _DESCRIBING_NAME.sub("", " ".join(attrs.get(name, "") for name in ("class", "id", "role")))
             is_unseen = is_unseen or "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
-            if tag in _BLOCKS and tag not in _HEADINGS:
-                is_article = is_article or attrs.get("role") == "main" or bool(_ARTICLE_NAME.search(names))
-                is_furniture = is_furniture or not _FURNITURE_NAMES.isdisjoint(re.findall("[a-z]+", names))
-                is_header = is_header or bool(_HEADER_NAME.search(names))
-        is_furniture = is_furniture or (is_header and not outer.region.is_article)
-        region = outer.region
-        if is_article or is_furniture:
-            region = _Region(region, tag, is_article or region.is_article, is_furniture)
-            self.regions.append(region)
-        if tag == "main" or (tag == "h1" and region.is_article and not region.is_furniture):
-            region.holds_main = True
-        is_link = outer.is_link or (tag == "a" and "href" in attrs)
-        box = _Box(outer.box, tag, len(self.blocks)) if tag in _BLOCKS else outer.box
-        return _Element(tag, region, box, is_unseen, is_link)
-
-
-def _settle(regions: list[_Region]) -> None:
-    """What lies in furniture is furniture, but a wrapper around the page's main part is not, whatever its name.
-
-    If an ``article`` element has the page's title, nothing outside it counts as article.
-    """
-    for region in reversed(regions[1:]):
-        region.outer.holds_main |= region.holds_main
-    for region in regions[1:]:
-        region.is_furniture = not region.holds_main and (region.is_furniture or region.outer.is_furniture)
-        region.in_titled_article = region.outer.in_titled_article or (region.tag == "article" and region.holds_main)
-    if any(region.in_titled_article for region in regions):
-        for region in regions:
-            region.is_article = region.in_titled_article
-
-
-def _containers(blocks: list[_Block]) -> list[_Box]:
-    """The element around the last title and what follows it, and the one whose own blocks have the most plain words."""
-    nowhere, n_words = _Box(None, end=0), Counter()
-    for block in blocks:
-        n_words[block.element.box.outer] += block.n_words - block.n_link_words
-    wordiest = max(n_words, key=n_words.get, default=nowhere)
-    titled = next((block.element.box for block in reversed(blocks) if block.element.box.tag == "h1"), nowhere)
-    while titled.outer and titled.end - titled.first < 2:
-        titled = titled.outer
-    return [nowhere if titled.tag in ("", "html", "body") else titled, wordiest]
+        if tag in _BLOCKS:
+            self.boxes.append(box := _Box(box, tag, len(self.blocks), len(self.blocks), *_hints(tag, attrs)))
+        return _Element(tag, box, is_unseen or tag in _UNSEEN, is_link or (tag == "a" and "href" in attrs))
+
+
+class _Layout:
+    """Where a page's words lie. Its ``title`` is the first-rank heading that has the most plain words under it."""
+
+    def __init__(self, page: _Flattener):
+        self._blocks, self._whole = page.blocks, page.boxes[0]
+        self._words_before = [0, *accumulate(block.n_words for block in page.blocks)]
+        self._plain_before = [0, *accumulate(max(block.n_words - block.n_link_words, 0) for block in page.blocks)]
+        headings = [at for at, block in enumerate(page.blocks) if block.element.box.tag == "h1"]
+        sections = [_Box(None, first=at, end=end) for at, end in zip(headings, [*headings[1:], len(page.blocks)])]
+        self.title = max(sections, key=self._plain_words).first if sections else -1
+        self._articles, self._furniture = {}, {}
+        for box in page.boxes:
+            article, furniture = (around.get(box.outer, self._whole) for around in (self._articles, self._furniture))
+            self._articles[box] = box if box.article_hint > article.article_hint else article
+            is_clearer = box.furniture_hint >= max(furniture.furniture_hint, 1) and not self._wraps_page(box, article)
+            self._furniture[box] = box if is_clearer else furniture
+        self._containers = self._title_container(), self._wordiest_container()
+        self._article = self._main_article()
+
+    def _plain_words(self, box: _Box) -> int:
+        return self._plain_before[box.end] - self._plain_before[box.first]
+
+    def _share(self, box: _Box) -> float:
+        return (self._plain_words(box) + 1) / (self._plain_words(self._whole) + 1)
+
+    def _wraps_page(self, box: _Box, article: _Box) -> bool:
+        """An element around the title and its text, or around nearly all text, sets no block apart from the others."""
+        if self.title < 0:
+            return self._share(box) > 0.8 and not article.article_hint
+        return box.holds(self.title) and (article.article_hint > 0 or self._plain_words(box) > _HEADER_WORDS)
+
+    def _title_container(self) -> _Box:
+        box = self._blocks[self.title].element.box if self.title >= 0 else self._whole
+        while box.outer and (box.end - box.first < 2 or box.tag in ("header", "hgroup")):
+            box = box.outer
+        return _Box(None) if box.tag in ("", "html", "body") else box
+
+    def _wordiest_container(self) -> _Box:
+        n_words = Counter()
+        for block in self._blocks:
+            if self._furniture[block.element.box].furniture_hint < 2:
+                n_words[block.element.box.outer] += block.n_words - block.n_link_words
+        return max(n_words, key=n_words.get, default=_Box(None))
+
+    def _main_article(self) -> _Box:
+        """The declared article around the title or else around the most words, or the whole page if there is none."""
+        anchors = [self._blocks[self.title].element.box] if self.title >= 0 else []
+        around = (self._articles.get(box, self._whole) for box in (*anchors, self._containers[1]))
+        return next((box for box in around if box.article_hint), self._whole)
+
+    def features(self, at: int) -> tuple:
+        """A block is within or after something (1), beside or before it (-1), or the page has no such thing (0)."""
+        box = self._blocks[at].element.box
+        hinted = self._furniture[box]
+        n_hinted = self._words_before[hinted.end] - self._words_before[hinted.first]
+        return (
+            _HEADINGS.get(box.tag, 0),
+            box.tag in _PROSE,
+            0 if self.title < 0 else 1 if at >= self.title else -1,
+            *(1 if container.holds(at) else -1 if container.end else 0 for container in self._containers),
+            self._article.article_hint if self._article.holds(at) else -1,
+            hinted.furniture_hint,
+            self._share(hinted),
+            1 - self._plain_words(hinted) / max(n_hinted, 1) if hinted.furniture_hint else 0,
+        )
 
 
 def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
@@ -208,20 +249,7 @@ def text_blocks(html: str | None) -> tuple[list[str], np.ndarray]:
     page = _Flattener()
     page.feed((html or "").replace("<![", "<! ["))
     page.close()
-    _settle(page.regions)
     sizes = [(0, 0), *((block.n_words, min(block.n_link_words / block.n_words, 1)) for block in page.blocks), (0, 0)]
-    candidates = [block for block in page.blocks if not block.element.region.is_furniture]
-    has_article, containers = any(block.element.region.is_article for block in candidates), _containers(candidates)
-    features = [
-        (
-            *sizes[at + 1],
-            *sizes[at],
-            *sizes[at + 2],
-            _HEADINGS.get(element.box.tag, 0),
-            element.box.tag in _PROSE,
-            element.region.role(has_article),
-            *(box.first <= at < box.end for box in containers),
-        )
-        for at, (*_, element) in enumerate(page.blocks)
-    ]
+    layout = _Layout(page)
+    features = [(*sizes[at + 1], *sizes[at], *sizes[at + 2], *layout.features(at)) for at in range(len(page.blocks))]
     return [block.text for block in page.blocks], np.array(features, np.float32).reshape(-1, len(FEATURES))

@@ -1,14 +1,20 @@
 """Labelled pages for the default extractor, composed of made-up text in the layouts that web sites commonly use.
 
-Some pages declare their parts by semantic elements or customary class names and others are bare ``div`` elements, so
-that a classifier learns to trust such markup and to judge by words and links where there is none.
+Some pages declare their parts by semantic elements or customary class names, others are bare ``div`` elements with
+or without nesting, and some have markup that misleads. So a classifier learns to judge by words and links, and how far
+to trust the markup.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import count
 from random import Random
 
+# Openings of elements that look like furniture, but wrap a whole page or a section of its article.
+_WRAPPERS = ('div class="page sidebar-left"', 'form id="everything"', 'div class="nav-open"', 'div id="ad-frame"')
+_SECTIONS = ('section id="related-laws"', 'div id="social-life"', 'section id="market-share"', 'div class="alert"')
+
 
 class _Page:
     def __init__(self, seed: int):
@@ -50,16 +56,28 @@ class _Page:
             (1, lambda: f"<table><tr>{''.join(self._main('td', 1, 4) for _ in range(3))}</tr></table>"),
             (1, lambda: self._furniture('div class="advert"', self._words(1, 40), always_marked=True)),
             (1, lambda: self._furniture('div class="related"', self._links(9))),
+            (1, lambda: self._furniture('div class="recommended"', self._teasers(), always_marked=True)),
+            (2, lambda: self._furniture(self._random.choice(_SECTIONS), self._section(), always_marked=True)),
         )
         weights, makers = zip(*parts)
         return self._random.choices(makers, weights)[0]()
 
+    def _section(self) -> str:
+        heading = self._main("h2", 1, 6) if self._random.random() < 0.7 else ""
+        return heading + "".join(self._main("p", 20, 100, 3) for _ in range(self._random.randint(1, 3)))
+
+    def _teasers(self) -> str:
+        heading = self._random.choice(("h2", "h3"))
+        return f"<{heading}>{self._words(1, 3)}</{heading}>{self._links(self._random.choice((1, 9)))}"
+
     def _comments(self) -> str:
         author = self._random.choice((lambda: self._link(2), lambda: self._words(1, 6)))
         form = self._random.choice(("<div><div>{}</div><p>{}</p></div>", "<div>{} {}</div>", "<p>{} {}</p>"))
         return "".join(form.format(author(), self._words(2, 90)) for _ in range(self._random.randint(1, 5)))
 
     def html(self) -> str:
+        if self._random.random() < 0.03:
+            return self._main(self._random.choice(("p", "div", "body")), 1, self._random.choice((5, 80)))
         logo = self._random.choice((f"<div>{self._link(3)}</div>", f"<h1>{self._words(1, 3)}</h1>"))
         above = self._some(
             self._furniture("header", f"{logo}<div>{self._words(2, 8)}</div>"),
@@ -79,10 +97,19 @@ class _Page:
         )
         footer = self._furniture("footer", f"{self._some(self._links(2))}<div>{self._words(2, 25)}</div>")
         if not self._marks_article and self._random.random() < 0.25:
-            return f"<html><body>{above}<div>{title}<div>{body}</div>{below}</div>{footer}</body></html>"
-        return f"<html><body>{above}<{tag}>{title}{body}</{tag}>{below}{footer}</body></html>"
-
-
-def example_pages(n_pages: int = 600) -> list[tuple[str, str]]:
+            page = f"{above}<div>{title}<div>{body}</div>{below}</div>{footer}"
+        else:
+            page = f"{above}<{tag}>{title}{body}</{tag}>{below}{footer}"
+        if not self._marks_article and self._random.random() < 0.5:
+            page = f"{above}{title}{body}{self._links(2)}{footer}"
+            page = re.sub(r"(</?)(?:p|h\d)>", r"\1div>", page) if self._random.random() < 0.5 else page
+        if self._random.random() < 0.15:
+            page = f"{self._some(above)}<{tag}>{title}{body}</{tag}>"
+        if self._random.random() < 0.15:
+            page = self._furniture(self._random.choice(_WRAPPERS), page, always_marked=True)
+        return f"<html><body>{page}</body></html>"
+
+
+def example_pages(n_pages: int = 1_500) -> list[tuple[str, str]]:
     """Pairs of a page and its main text, the same on every call."""
     return [(page.html(), "\n".join(page.main_blocks)) for page in map(_Page, range(n_pages))]

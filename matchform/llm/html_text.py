@@ -1,6 +1,6 @@
 """Extract the main text of web pages by classifying their text blocks (after Kohlschuetter and others, 2010).
 
-A decision tree judges each block by its words and links, those of its neighbours, and what the markup declares. The
+A decision tree judges each block by its words and links, those of its neighbours, and the hints in the markup. The
 tree is small and travels with the tasks, so pages are not shuffled.
 """
 
@@ -21,8 +21,6 @@ from matchform.llm.html_blocks import FEATURES, text_blocks
 from matchform.llm.html_examples import example_pages
 from matchform.session import small_table
 
-_ROLE = FEATURES.index("declared_role")
-
 
 @dataclass(frozen=True)
 class BlockTree:
@@ -36,10 +34,7 @@ class BlockTree:
 
     @classmethod
     def grow(cls, features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> BlockTree:
-        """Split where the Gini impurity falls most, the first feature and lowest limit winning a tie.
-
-        The declared roles are parted first, so that rules learnt from bare pages cannot spill over to marked-up ones.
-        """
+        """Split where the Gini impurity falls most, the first feature and lowest limit winning a tie."""
         n_rows, n_main = len(labels), int(labels.sum())
         leaf = cls(2 * n_main > n_rows)
         if depth == 0 or n_main in (0, n_rows):
@@ -51,8 +46,6 @@ class BlockTree:
         is_allowed = (values[:, 1:] > values[:, :-1]) & (np.minimum(n_below, n_rows - n_below) >= min_leaf)
         if not is_allowed.any():
             return leaf
-        if is_allowed[_ROLE].any():
-            is_allowed[np.arange(len(FEATURES)) != _ROLE] = False
         feature, at = np.unravel_index(np.argmax(np.where(is_allowed, purity, -1)), purity.shape)
         limit = float(values[feature, at : at + 2].mean())
         is_low = features[:, feature] <= limit
@@ -82,7 +75,7 @@ def label_blocks(examples: DataFrame) -> DataFrame:
     return pairs.mapInArrow(label, "".join(f"{name} float, " for name in FEATURES) + "is_main boolean")
 
 
-def fit_block_tree(labelled: DataFrame, max_rows: int = 50_000, max_depth: int = 8, min_leaf: int = 8) -> BlockTree:
+def fit_block_tree(labelled: DataFrame, max_rows: int = 50_000, max_depth: int = 12, min_leaf: int = 8) -> BlockTree:
     """Grow a tree on labelled blocks. Rows with nulls are left out, and beyond ``max_rows`` a sample is taken."""
     complete = labelled.select(*FEATURES, F.col("is_main").cast("boolean")).dropna()
     *features, labels = complete.orderBy(F.rand(0)).limit(max_rows).toArrow().columns
@@ -100,8 +93,8 @@ def extract_main_text(pages: DataFrame, tree: BlockTree | None = None) -> DataFr
     """Replace each page's whole ``html`` by ``text``, its main blocks in order, one to a line, and ``n_chars``.
 
     These replace columns of the same names, and all others pass through, so they may be null or repeated. A null page
-    counts as empty and a page without main blocks gives an empty text. Broken markup is read as far as it goes. An
-    empty table gives an empty result.
+    counts as empty and a page without main blocks gives an empty text. Broken markup is read as far as it goes,
+    bytes that are no UTF-8 become U+FFFD, and a very long page is read in full. An empty table gives an empty result.
     """
     tree = tree or default_block_tree(pages.sparkSession)
 

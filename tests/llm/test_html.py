@@ -3,7 +3,9 @@
 import html
 import re
 from collections import Counter
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -68,9 +70,12 @@ def test_a_block_knows_its_neighbours():
         "<main><article>{article}</article><div class='x1'><p>{other}</p><p>{other}</p></div></main>",
         "<div><div>{menu}</div><div>{article}</div><div><div><b>Ann</b><p>{other}</p></div></div></div>",
         "<div class='header'><h1>Site</h1></div><div>{other}</div><div>{article}</div><div><p>{other}</p></div>",
+        "<div class='layout sidebar-right'>{article}</div>",
+        "<body><form action='/'>{menu}{article}</form></body>",
         "<table><tr><td>{menu}</td><td>{article}</td></tr></table><div>Made by nobody</div>",
     ],
-    ids="semantic classes wrapped unnamed comment_articles bare beside_article bare_comments site_title table".split(),
+    ids="semantic classes wrapped unnamed comment_articles bare beside_article bare_comments site_title "
+    "named_layout page_wide_form table".split(),
 )
 def test_layouts_unlike_the_examples(tree, layout):
     article = f"<h1>A title</h1><p>{LONG}</p><p>Yes.</p><h2>More</h2><p>See <a href='/'>this</a> {LONG}</p><p>End.</p>"
@@ -78,9 +83,33 @@ def test_layouts_unlike_the_examples(tree, layout):
     assert main_blocks(tree, page) == ["A title", LONG, "Yes.", "More", f"See this {LONG}", "End."]
 
 
+@pytest.mark.parametrize("heading", ["", "<h2>Part</h2>"])
+def test_words_and_links_decide_about_sections_that_are_named_like_furniture(tree, heading):
+    names, texts = ("related-work", "discussion", "binary-search"), [prose(60, seed) for seed in range(3)]
+    sections = "".join(f"<section id='{name}'>{heading}<p>{text}</p></section>" for name, text in zip(names, texts))
+    page = f"<article><h1>A title</h1><p>{LONG}</p>{sections}<section id='related-work'>{heading}{MENU}</article>"
+    kept = [block for text in texts for block in ["Part"] * bool(heading) + [text]]
+    assert main_blocks(tree, page) == ["A title", LONG, *kept]
+
+
+def test_words_and_links_find_the_sample_articles_where_the_markup_says_nothing(tree, medium_dir):
+    pages = [page for (page,) in sample_table(medium_dir, "pages", "html")]
+
+    def features(*changes):
+        changed = (reduce(lambda text, change: re.sub(*change, text), changes, page) for page in pages)
+        return np.concatenate([text_blocks(page)[1] for page in changed])
+
+    expected, unnamed = tree.predict(features()), (r"(</?)(?:article|nav|footer|div)\b[^>]*", r"\1div")
+    assert (tree.predict(features(unnamed)) == expected).mean() > 0.99
+    flat = features((r"</?(?:article|nav|footer|div|ul|li|p|h1)\b[^>]*>", "</div><div>"))
+    assert (tree.predict(flat) == expected).mean() > 0.75
+    flat[:, :6] = 0
+    assert (tree.predict(flat) == expected).mean() < 0.6
+
+
 def test_accuracy_on_held_out_examples(tree):
     n_wrong = n_blocks = 0
-    for page, main_text in example_pages(800)[600:]:
+    for page, main_text in example_pages(1_700)[1_500:]:
         n_wrong += len(set(main_blocks(tree, page)) ^ set(main_text.splitlines()))
         n_blocks += len(text_blocks(page)[0])
     assert n_wrong < 0.03 * n_blocks
