@@ -2,6 +2,7 @@
 
 from matchform.llm.quality import INSULTS
 
+_GRAVE = [word for word, weight in INSULTS.items() if weight == 2]
 _SPACED_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _FOLDED_WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -11,7 +12,8 @@ _FOLDED_WORDS = r"""regexp_extract_all(
 QUALITY_VERDICTS = rf"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS content, {_SPACED_WORDS} AS words,
-        [line FOR line IN string_split(content, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(content, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
+        [w FOR w IN regexp_extract_all(lower(content), '\p{{L}}+') IF w IN {list(INSULTS)}] AS insults
     FROM documents
 ),
 places AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
@@ -34,7 +36,7 @@ SELECT
         AND 100 * coalesce(echoes.n, 0) <= 30 * n_words
         AND 4 * n_symbols <= n_words
         AND 100 * len(regexp_extract_all(content, '\p{{Lu}}')) <= 40 * word_chars
-        AND 200 * len([w FOR w IN regexp_extract_all(lower(content), '\p{{L}}+') IF w IN {INSULTS}]) <= n_words
+        AND (200 * len(insults) <= n_words OR len(list_distinct(insults)) + len(list_intersect(insults, {_GRAVE})) < 3)
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words AS kept
 FROM texts LEFT JOIN covered USING (row_no) LEFT JOIN echoes USING (row_no)
 """

@@ -16,11 +16,12 @@ from matchform.llm.columns import WORD_PATTERN, free_name, let, spread, text_or_
 
 PHRASE_WORDS = 5
 SYMBOL_PATTERN = "[#*$%&|<>]+"
-# Common English terms of personal abuse.
-INSULTS = (
-    "asshole bastard bitch clown cretin dickhead dimwit disgusting dumbass halfwit idiot idiotic idiots imbecile "
-    "jackass jerk loser lowlife moron moronic morons pathetic scum scumbag slut stupid trash twat whore worthless"
-).split()
+# Common English terms of personal abuse. Those that also have an everyday sense weigh half as much.
+INSULTS = dict.fromkeys(
+    "asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiotic idiots imbecile jackass lowlife moron "
+    "moronic morons scumbag slut twat whore".split(),
+    2,
+) | dict.fromkeys("clown disgusting jerk loser pathetic scum stupid trash worthless".split(), 1)
 
 
 def _characters(text: Column, pattern: str) -> Column:
@@ -85,14 +86,24 @@ def share_rule(name: str, part: str, whole: str, percent: float) -> Rule:
     return Rule(name, lambda of: 100 * of[part] > percent * of[whole])
 
 
-def word_list_rule(name: str, listed: Iterable[str], percent: float) -> Rule:
-    """Reject a text in which the ``listed`` runs of letters, in any case, exceed a percentage of its words."""
-    lowered = sorted({word.lower() for word in listed})
+def word_list_rule(name: str, listed: Iterable[str] | Mapping[str, int], percent: float, min_weight: int = 1) -> Rule:
+    """Reject a text in which the ``listed`` runs of letters, in any case, exceed a percentage of its words.
+
+    The distinct ones among them must also weigh ``min_weight`` together. Each weighs 1, unless ``listed`` says more.
+    """
+    weights = {word.lower(): listed[word] if isinstance(listed, Mapping) else 1 for word in listed}
+
+    def add_weight(total: Column, word: Column) -> Column:
+        return total + F.coalesce(*(F.when(word == own, weight) for own, weight in weights.items()), F.lit(0))
 
     def rejects(of: Mapping[str, Column]) -> Column:
+        def are_too_many(found: Column) -> Column:
+            is_dense = 100 * F.size(found).cast("long") > percent * of["n_words"]
+            distinct = F.array_distinct(F.transform(found, lambda run: F.lower(run)))
+            return is_dense & (F.aggregate(distinct, F.lit(0), add_weight) >= min_weight)
+
         runs = F.regexp_extract_all(of["text"], F.lit(r"\p{L}+"), 0)
-        n_listed = F.size(F.filter(runs, lambda run: F.lower(run).isin(lowered))).cast("long")
-        return 100 * n_listed > percent * of["n_words"]
+        return let(F.filter(runs, lambda run: F.lower(run).isin(sorted(weights))), are_too_many)
 
     return Rule(name, rejects)
 
@@ -106,7 +117,7 @@ DEFAULT_RULES = (
     share_rule("stuttering", "n_echoes", "n_words", 30),
     share_rule("symbols", "n_symbols", "n_words", 25),
     share_rule("shouting", "n_capitals", "word_chars", 40),
-    word_list_rule("abuse", INSULTS, 0.5),
+    word_list_rule("abuse", INSULTS, 0.5, min_weight=3),
     Rule("word_length", lambda of: ~F.try_divide(of["word_chars"], of["n_words"]).between(2, 15)),
 )
 

@@ -57,6 +57,16 @@ def test_each_rule_rejects_its_kind_of_text(spark):
     assert [(row.rejected_by, row.kept) for row in judged.collect()] == [(name, name is None) for name in texts]
 
 
+def test_everyday_uses_of_listed_words_are_kept(spark):
+    texts = [
+        "After five long sets the loser praised the crowd and thanked the ball kids.",
+        "On Tuesdays the neighbours put their trash out early, so the trash is gone by noon.",
+        "The clown swept up the trash once the last of the visitors had left the tent.",
+        "Of all the novels on the list, The Idiot took the class longest to finish.",
+    ]
+    assert judge_quality(documents(spark, list(enumerate(texts)))).where("kept").count() == len(texts)
+
+
 def test_a_word_list_matches_whole_words_in_any_case(spark):
     # The texts and the listed word are made up for the test.
     texts = ["un ZÉBULON! ici", "des zébulons ici", f"zébulon {prose(9, 0)}", "", None]
