@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 # The names by which a one-line notice refers to a license.
 _NAMES = {
@@ -16,15 +18,16 @@ _NAMES = {
     "Unlicense": ("the Unlicense",),
 }
 # The GNU licenses and their versions.
-_GNU = {
-    "GPL": ("GNU General Public License", ("2", "3")),
-    "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
-    "AGPL": ("GNU Affero General Public License", ("3",)),
-}
+_GNU = (
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Lesser General Public License", ("2", "2.1", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+)
 # The Creative Commons conditions, and the licenses that are made of them.
 _CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _CREATIVE_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-# Characteristic passages of the licenses' own texts, and the reservation of all rights.
+# Standard headers, characteristic passages of the licenses' own texts, and the reservation of all rights.
 _PASSAGES = {
     "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
     "compliance with the License. You may obtain a copy of the License at",
@@ -42,6 +45,8 @@ _PASSAGES = {
     'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
     "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
     "Software",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+    "MPL was not distributed with this file, You can obtain one at",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
@@ -52,7 +57,7 @@ def _templates() -> Iterator[tuple[str, str]]:
         for name in names:
             yield license_id, f"under {name}"
             yield license_id, f"terms of {name}"
-    for family, (name, versions) in _GNU.items():
+    for family, name, versions in _GNU:
         for version in versions:
             license_id = f"{family}-{float(version)}"
             yield license_id, f"{name}, version {version}"
@@ -66,8 +71,12 @@ def _templates() -> Iterator[tuple[str, str]]:
     yield from _PASSAGES.items()
 
 
+def templates_in(folder: Traversable) -> list[tuple[str, str]]:
+    """The whole texts in a folder of files called ``<license>.txt``, such as that of the SPDX license list."""
+    texts = (file for file in folder.iterdir() if file.name.endswith(".txt"))
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts)
+
+
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a license and a text that declares it."""
-    worded = list(_templates())
-    listed = sorted({license_id for license_id, _ in worded if not license_id.startswith("LicenseRef")})
-    return [*worded, *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in listed)]
+    """Pairs of a license and a text that declares it: a notice, a header, or the whole license."""
+    return [*_templates(), *templates_in(files("matchform.llm") / "license_texts")]

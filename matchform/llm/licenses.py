@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.hashing import scramble
+from matchform.llm import spdx
 from matchform.llm.arrays import ranges, with_computed
 from matchform.llm.columns import spread, text_or_empty
 from matchform.llm.license_templates import standard_templates
@@ -64,7 +65,7 @@ class _SizeClass:
         self.stride = max(size // 2, 1)
         self.width = size + size // 4 + self.stride - 1
         fewest = min(len(template.shingles) for template in templates)
-        shared = max(containment * fewest, 1)
+        shared = self._least_shared = max(containment * fewest, 1)
         n_bands = bands_needed(shared / (self.width + fewest - shared), band_rows, miss)
         self._multipliers = scramble(np.arange(1, n_bands * band_rows + 1, dtype=np.uint64)) | 1
         self.hashes = np.unique(np.concatenate([template.hashes for template in templates]))
@@ -91,7 +92,7 @@ class _SizeClass:
                 yield pair >> 32, self.templates[pair & 0xFFFFFFFF]
 
     def windows_around(self, places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, first and last shingle of every window that holds one of the shingles at ``places``."""
+        """The text, first and last shingle of every window with enough of the shingles at ``places`` to qualify."""
         row = np.searchsorted(bounds, places, "right") - 1
         is_whole = places + self.length <= bounds[row + 1]
         row, offset = row[is_whole], (places - bounds[row])[is_whole]
@@ -99,7 +100,9 @@ class _SizeClass:
         n_windows = offset // self.stride + 1 - earliest
         first = np.unique(np.repeat(bounds[row], n_windows) + self.stride * ranges(earliest, n_windows))
         row = np.searchsorted(bounds, first, "right") - 1
-        return row, first, np.minimum(first + self.width - 1, bounds[row + 1] - self.length)
+        last = np.minimum(first + self.width - 1, bounds[row + 1] - self.length)
+        has_enough = places.searchsorted(last, "right") - places.searchsorted(first) >= int(self._least_shared)
+        return row[has_enough], first[has_enough], last[has_enough]
 
 
 class LicenseIndex:
@@ -107,6 +110,7 @@ class LicenseIndex:
 
     ``templates`` are pairs of a license and a text. One with fewer than ``shingle_words`` words is a single shingle. A
     window that qualifies is missed with at most ``miss_probability``, and nothing is reported that does not qualify.
+    The SPDX tag is always a template, and stands for all licenses of the expression behind it.
     """
 
     def __init__(
@@ -117,7 +121,8 @@ class LicenseIndex:
         band_rows: int = 2,
         miss_probability: float = 1e-6,
     ):
-        templates = standard_templates() if templates is None else templates
+        templates = [*(standard_templates() if templates is None else templates), (spdx.TAG, spdx.TAG)]
+        self._spellings = {license_id.lower(): license_id for license_id, _ in templates}
         if sum(len(text or "") for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError("too much template text to broadcast; scan for the templates in several groups")
         words = Words(pa.array([text for _, text in templates], pa.string()), ASCII_NON_ALPHANUMERIC)
@@ -136,17 +141,23 @@ class LicenseIndex:
 
     def find(self, texts: pa.Array) -> list[list[tuple[str, float, int, int]]]:
         """For each text its matches in order: the license, the containment, and the span in words."""
-        found = defaultdict(set)
-        for row, match in self._matches(Words(texts, ASCII_NON_ALPHANUMERIC)):
-            found[row].add(match)
+        found, words = defaultdict(set), Words(texts, ASCII_NON_ALPHANUMERIC)
+        for row, match in self._matches(words):
+            found[row].update(self._tagged(words, row, match) if match.license == spdx.TAG else [match])
         return [_best_apart(found[row]) if row in found else [] for row in range(len(texts))]
 
+    def _tagged(self, words: Words, row: int, tag: _Match) -> Iterator[_Match]:
+        """An identifier outranks any wording that happens to lie within it."""
+        for name, *offsets in spdx.operands(*words.text_after(row, tag.end)):
+            start, end = (words.words_before(row, offset) for offset in offsets)
+            yield _Match(self._spellings.get(name.lower(), name), 1.0, start, end, end - start + 1)
+
     def _matches(self, words: Words) -> Iterator[tuple[int, _Match]]:
         numbers, vocabulary = words.encode(fold_case=True)
         hashes, spellings = word_hashes(vocabulary)[numbers], vocabulary.to_numpy(zero_copy_only=False)
         for length, classes in self._classes.items():
             shingle_hashes = window_hashes(hashes, length)
-            # A window without any template's shingle cannot collide in a band, so it needs no signature.
+            # A window with too few shingles of any templates cannot qualify, so it needs no signature.
             wanted = pa.array(np.concatenate([size_class.hashes for size_class in classes]))
             known = pc.indices_nonzero(pc.is_in(shingle_hashes, wanted)).to_numpy().astype(np.int64)
             for size_class in classes:
@@ -159,8 +170,8 @@ class LicenseIndex:
                     if shared and containment >= self._min_containment:
                         offset = int(first[at] - words.bounds[row[at]])
                         places = [place for place, shingle in enumerate(window, offset) if shingle in shared]
-                        start, end = places[0], places[-1] + length
-                        yield row[at], _Match(template.license, containment, start, end, len(shared))
+                        for start, end in zip(places, places) if len(shared) == 1 else [(places[0], places[-1])]:
+                            yield row[at], _Match(template.license, containment, start, end + length, len(shared))
 
 
 def _best_apart(matches: set[_Match]) -> list[tuple[str, float, int, int]]:

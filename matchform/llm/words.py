@@ -77,6 +77,14 @@ class Words:
         """For each word, how many line feeds stand before it in all texts."""
         return np.searchsorted(np.flatnonzero(np.frombuffer(self._data, np.uint8) == ord("\n")), self._edges[::2])
 
+    def text_after(self, row: int, n_words: int) -> tuple[bytes, int, int]:
+        """The bytes of all texts, and where in them the rest of one text after its first words starts and ends."""
+        return self._data, self._edges[2 * (self.bounds[row] + n_words) - 1], self._text_starts[row + 1]
+
+    def words_before(self, row: int, offset: int) -> int:
+        """How many words of a text start before an offset in the bytes of all texts."""
+        return int((self._edges.searchsorted(offset) + 1) // 2 - self.bounds[row])
+
     def without(self, spans: Spans) -> pa.Array:
         """The texts less the merged ``spans``, each with the separators after it. All else stays byte for byte."""
         if not len(spans.row):

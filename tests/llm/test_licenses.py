@@ -23,6 +23,25 @@ def test_every_standard_template_is_found_as_its_own_license():
     assert LicenseIndex().find(pa.array(texts)) == expected
 
 
+def test_notices_that_differ_in_few_words_are_told_apart():
+    published = "General Public License as published by the Free Software Foundation; either version"
+    whole = dict(standard_templates())
+    notices = {
+        f"under the GNU Lesser {published} 2 of the License": ["LGPL-2.0"],
+        f"under the GNU Library {published} 2 of the License": ["LGPL-2.0"],
+        f"under the GNU {published} 2 of the License": ["GPL-2.0"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nor else": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: MIT-0. SPDX-License-Identifier: cc-by-sa-3.0-DE": ["MIT-0", "cc-by-sa-3.0-DE"],
+        "/* spdx-license-identifier: (gpl-2.0+ with A-note) AND (isc) */": ["gpl-2.0+ WITH A-note", "ISC"],
+        "an SPDX-License-Identifier line": [],
+        "SPDX-License-Identifier:": [],
+        f"Copyright 2020 Made Up\n{whole['BSD-3-Clause'].replace('the copyright holder', 'Made Up')}": ["BSD-3-Clause"],
+        f"{whole['Apache-2.0'].partition('APPENDIX')[0]} {prose(50, 1)} {whole['Zlib']}": ["Apache-2.0", "Zlib"],
+    }
+    found = LicenseIndex().find(pa.array(list(notices)))
+    assert [[match[0] for match in own] for own in found] == list(notices.values())
+
+
 def test_edited_notices_agree_with_plain_containment():
     chance = random.Random(0)
     templates = [(f"made-up-{size}", prose(size, size)) for size in (3, 9, 30, 37, 68, 150, 400)]
