@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm.arrays import bounds_of, chunks, owners, ranges, to_binary
 from matchform.llm.columns import decodable_text, id_or_last, spread
-from matchform.llm.packing_plan import Placement, plan_packing
+from matchform.llm.packing_plan import Placement, best_plan
 from matchform.llm.prefix_sums import prefix_sums, with_row_keys
 from matchform.llm.shipping import ship
 from matchform.llm.tokenizing import TokenEncoder
@@ -25,7 +25,7 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its ``ids`` as
     little-endian uint32. A null text counts as empty, which leaves the end id. Every row is cut, whether or not its id
-    is null or repeated. Other columns are ignored.
+    is null or repeated. Bytes that are no UTF-8 become U+FFFD, and other columns are ignored.
     """
     encoder = TokenEncoder(tokenizer_file)
     if not 0 <= end_id < encoder.n_ids or capacity < 1:
@@ -48,11 +48,13 @@ def cut_into_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, n_groups: int = 256, small_share: float = 0.25) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 1024, n_groups: int = 256, small_shares: Sequence[float] = (1 / 4, 1 / 3, 1 / 2)
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. They replace columns of these names.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Only the number of pieces of each
-    length is gathered, to make a ``plan_packing`` whose size the capacity bounds. Pieces are ranked by length, id and
+    length is gathered, to make a ``best_plan`` whose size the capacity bounds. Pieces are ranked by length, id and
     number, and look their rank up in it. Repeated rows each get a place, and an empty table gives an empty result.
     """
     pieces, key = with_row_keys(pieces)
@@ -61,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, n_groups: int = 256, sm
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
     n_shorter = dict(zip(sorted(counts), bounds_of([counts[length] for length in sorted(counts)]).tolist()))
-    placements = plan_packing(counts, capacity, n_groups, small_share)
+    placements = best_plan(counts, capacity, n_groups, small_shares)
     placements = [one._replace(first_rank=n_shorter[one.length] + one.first_rank) for one in placements]
     plan = small_table(pieces.sparkSession, placements, ", ".join(f"{name} long" for name in Placement._fields))
 

@@ -6,16 +6,19 @@ groups, but not on the number of pieces.
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
+_log = logging.getLogger(__name__)
+
 _TOLERANCE = 1e-7
 _OPTIMALITY_GAP = 1e-3
-_KNAPSACKS_PER_SIZE = 4
+_KNAPSACKS_PER_SIZE = 200
 _CANDIDATES = 32
 
 
@@ -79,8 +82,9 @@ def _promising(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator
 def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[tuple[list[int], float]]:
     """Lists of sizes that fit one sequence, with the fractional uses of each that meet the demands in the fewest.
 
-    This is the simplex method with the entering configurations found by a knapsack (Gilmore and Gomory, 1961). Every
-    step meets the demands, so stopping at the limit on steps can only cost sequences.
+    This is the simplex method with the entering configurations found by a knapsack (Gilmore and Gomory, 1961). It ends
+    within ``_OPTIMALITY_GAP`` of the optimum. Should it ever go in circles, it gives up with a warning that states its
+    gap. Every step meets the demands, so that can only cost sequences.
     """
     configurations = [[place] * (capacity // size) for place, size in enumerate(sizes)]
     inverse = np.diag(1 / (capacity // sizes))
@@ -97,6 +101,9 @@ def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
                 inverse[touched] -= direction[touched, None] * pivot_row
                 uses -= direction * pivot_uses
                 inverse[leaving], uses[leaving], configurations[leaving] = pivot_row, pivot_uses, entering
+    else:
+        gap = inverse[:, candidates[0]].sum() - 1
+        _log.warning("the configurations have not settled, and may use %.2f%% more sequences than needed", 100 * gap)
     return [(sizes[places].tolist(), max(uses, 0)) for places, uses in zip(configurations, inverse @ demands)]
 
 
@@ -161,3 +168,14 @@ def plan_packing(counts: Mapping[int, int], capacity: int, n_groups: int, small_
     for length in sorted(counts, reverse=True):
         plan.best_fit(runs, length, counts[length] - plan.n_placed[length])
     return plan.placements
+
+
+def count_sequences(plan: Iterable[Placement]) -> int:
+    return max((one.first_sequence + one.n_sequences for one in plan), default=0)
+
+
+def best_plan(
+    counts: Mapping[int, int], capacity: int, n_groups: int, small_shares: Iterable[float]
+) -> list[Placement]:
+    """The first plan with the fewest sequences. Rounding up costs room, so it may pay to call fewer pieces large."""
+    return min((plan_packing(counts, capacity, n_groups, share) for share in small_shares), key=count_sequences)

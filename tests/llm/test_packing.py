@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from matchform.llm import jobs
 from matchform.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from matchform.llm.packing_plan import linear_groups, plan_packing
+from matchform.llm.packing_plan import best_plan, linear_groups, plan_packing
 from matchform.session import TASK_ROWS
 from tests.llm.corpus import documents, odd_documents, prose, sample_table
 
@@ -51,6 +51,17 @@ def test_a_plan_places_every_piece_once(counts, n_groups):
     count_sequences(places, 50)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 50), min_size=1, max_size=9))
+def test_a_plan_is_within_one_sequence_of_the_exhaustive_optimum_and_never_behind_best_fit(lengths):
+    fillings = {()}
+    for length in lengths:
+        options = ((*own[:at], n + length, *own[at + 1 :]) for own in fillings for at, n in enumerate((*own, 0)))
+        fillings = {tuple(sorted(own)) for own in options if max(own) <= 50}
+    found, optimum = n_sequences(best_plan(Counter(lengths), 50, 256, (1 / 4, 1 / 2))), min(map(len, fillings))
+    assert optimum <= found <= min(optimum + 1, n_sequences(plan_packing(Counter(lengths), 50, 1, 1.0)))
+
+
 def test_configurations_beat_best_fit_alone_at_any_count():
     """In this classic case 9 sequences suffice for every 11 that best fit opens."""
     many = 10**10
