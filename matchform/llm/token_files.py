@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from matchform.llm.arrays import bounds_of, chunks, from_binary, owners, ranges, to_binary, to_lists, with_computed
 from matchform.llm.columns import decodable_text, id_or_last
 from matchform.llm.huffman import HuffmanCode, limited_lengths
+from matchform.llm.prefix_sums import prefix_sums
 from matchform.llm.sharding import record_size
 from matchform.llm.shipping import ship
 from matchform.llm.staging import Staged
 from matchform.llm.tokenizing import TokenEncoder
+from matchform.operators.joins import lookup_in
 from matchform.session import parallelism, small_table
 from matchform.sources.files import escaped
 
@@ -83,7 +85,8 @@ def write_token_files(
 
     The code is fitted to the counts of all ids in the corpus. A part holds about ``part_bytes`` of text. A null text
     counts as empty. Null ids come last, a hash of the text orders rows with equal ids, and repeated rows are each
-    written. Other columns are ignored. An empty table gives a folder without documents.
+    written. Bytes that are no UTF-8 become U+FFFD, and other columns are ignored. An empty table gives a folder without
+    documents.
     """
     spark, encoder = docs.sparkSession, TokenEncoder(tokenizer_file)
     if not 0 <= end_id < encoder.n_ids or block_tokens < 1:
@@ -91,8 +94,9 @@ def write_token_files(
     dtype = encoder.dtype
     tokens = _ordered_ids(docs, encoder, end_id, part_bytes)
     code = HuffmanCode(limited_lengths(_id_counts(tokens.rows, dtype, encoder.n_ids), max_code_bits))
-    part_sizes = sorted(tokens.rows.groupBy("part").sum("n_tokens").collect())
-    parts, part_starts = [part for part, _ in part_sizes], bounds_of(np.array([n for _, n in part_sizes], np.int64))
+    part_sizes = tokens.rows.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
+    offsets = prefix_sums(part_sizes, "part", [], {"tokens": F.col("n_tokens")}).select("part", "tokens_before")
+    placed = lookup_in(offsets, "part", "part")(tokens.rows).withColumn("start", F.expr("tokens_before + start"))
 
     def compress(chunk: pa.RecordBatch) -> list:
         ids, bounds = from_binary(chunk["ids"], dtype)
@@ -100,11 +104,10 @@ def write_token_files(
         n_blocks = -(-np.diff(bounds) // block_tokens)
         row = owners(n_blocks)
         checkpoints = offsets[bounds[row] + block_tokens * ranges(0, n_blocks)] - offsets[bounds[row]]
-        start = part_starts[np.searchsorted(parts, chunk["part"].to_numpy())] + chunk["start"].to_numpy()
-        return [start, to_binary(data, offsets[bounds] // 8), to_lists(pa.array(checkpoints), row, len(chunk))]
+        return [to_binary(data, offsets[bounds] // 8), to_lists(pa.array(checkpoints), row, len(chunk))]
 
-    added = "start long, bits binary, checkpoints array<long>"
-    coded = with_computed(tokens.rows, "ids", compress, added, drop=["ids"], chunk_bytes=_CODING_BYTES)
+    added = "bits binary, checkpoints array<long>"
+    coded = with_computed(placed, "ids", compress, added, drop=["ids", "tokens_before"], chunk_bytes=_CODING_BYTES)
     in_order = coded.sortWithinPartitions("part", "start")
     in_order.write.partitionBy("part").parquet(f"{path}/documents", compression="none")
     header = [(code.lengths.tobytes(), block_tokens, FORMAT_VERSION)]
