@@ -103,7 +103,8 @@ def decontaminate(
     Every row comes back with its other columns and these, which replace any of the same names: ``n_words`` before the
     cut, the merged word ``spans`` that were cut, ``n_hit`` words in them, and the sorted, distinct ``item_ids`` that
     were found. An item with a null id is cut but not listed. Rows are treated alone, so ids may be null or repeated.
-    A text without hits, null included, is unchanged. An empty table gives an empty result.
+    A text without hits, null included, is unchanged. A very long text is a shard of its own, and is searched in full.
+    An empty table gives an empty result.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")

@@ -22,10 +22,12 @@ from matchform.llm.columns import free_name, id_or_last, let, spread, text_or_em
 from matchform.llm.components import component_roots
 from matchform.llm.staging import Staged
 from matchform.operators.joins import with_group_values
+from matchform.session import task_count
 
 BITS = 64
 MAX_DISTANCE = 6
 _VOTING_ROWS = 512
+_TASK_VARIANTS = (200_000, 4_000_000)
 
 
 def _shingle_hashes(shingle_words: int) -> Column:
@@ -79,7 +81,9 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     flips = (bits for n_bits in range((max_distance + 1) // 2 + 1) for bits in combinations(range(BITS), n_bits))
     masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64).tolist()
-    distinct = fingerprints.select("fingerprint").distinct()
+    # Left to itself, Spark would size these tasks by the fingerprints and not by their many variants.
+    n_tasks = task_count(fingerprints.sparkSession, fingerprints.count() * len(masks), *_TASK_VARIANTS)
+    distinct = fingerprints.select("fingerprint").repartition(n_tasks, "fingerprint").distinct()
     flipped = distinct.selectExpr("fingerprint", f"explode({array_of(masks, 'long')}) AS mask")
     variants = flipped.selectExpr("fingerprint ^ mask AS variant", "mask")
     nearest_first = Window.partitionBy("variant").orderBy(F.bit_count("mask"), "mask")
@@ -105,7 +109,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Words lie between ASCII white space, with A to Z in either case. Documents are linked if their fingerprints differ
     in at most ``max_distance`` bits, and a group is all that links connect. A text without words, null included, has
     fingerprint 0 and is linked like any other. Repeated rows each get a row. A null id names a group only if it has
-    no other. Other columns are ignored, and an empty table gives an empty result.
+    no other. A very long text is hashed in full, within one task. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     fingerprints = Staged(_fingerprints(docs, shingle_words), "fingerprints").rows
     leaders = _leaders(fingerprints, max_distance)

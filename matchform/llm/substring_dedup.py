@@ -184,7 +184,7 @@ def remove_repeated_passages(
 
     A null id comes after all others. Different texts with one id are different documents, ordered by a hash of the
     text. Rows with the same id and text are one document and each get its result. A text that loses nothing, null
-    included, is unchanged. An empty table gives an empty result.
+    included, is unchanged. A very long text is read in full, within one task. An empty table gives an empty result.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")

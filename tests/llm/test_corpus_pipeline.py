@@ -55,7 +55,10 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stag
     rows = result.collect()
     assert {906, 909, None} <= {row.doc_id for row in rows}
     if name != corpus_pipeline.STAGES[-1][0]:
-        assert result.dtypes == docs.dtypes and set(rows) <= set(docs.collect())
+        given = docs.collect()
+        dropped = {"quality_rules": {0, 1, 2, 3, 4, 6, 8, 13}, "simhash_near_dedup": {1, 2, 8, 10}}.get(name, set())
+        assert result.dtypes == docs.dtypes
+        assert Counter(rows) == Counter(row for at, row in enumerate(given) if at not in dropped)
     assert stage(spark, docs.limit(0), str(folder)).count() == 0
 
 
