@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last return
-the columns that they were given.
+the columns that they were given, whatever their names and nulls.
 """
 
 from __future__ import annotations
@@ -43,28 +43,47 @@ def _remains(cut: DataFrame, n_cut: str, names: list[str]) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that a quality rule rejects, as one does a null or empty text."""
+    """Drop each row that a quality rule rejects, as one does a null or empty text.
+
+    Every text is judged whole and alone, so repeated rows all stay or all go. An empty table stays empty.
+    """
     return _unwrapped(judge_quality(_wrapped(docs)).where("kept"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeated rows: that with the least id, null last."""
+    """Keep one row of each group of near duplicates or repeated rows: that with the least id, null last.
+
+    Texts of any length are compared whole, and those without words, null included, are one group. A hash of the text
+    breaks ties. An empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each passage only where it first occurs. Texts without repeats, null included, stay as they are."""
-    cut = remove_repeated_passages(_wrapped(docs), PASSAGE_WORDS, longest_words=PASSAGE_WORDS)
+    """Leave each passage only where it first occurs. Texts without repeats, null and empty included, stay as they are.
+
+    Texts of any length are searched whole, and one that loses all its words goes. Rows with the same id and text count
+    as one document, and a hash of the text orders others with one id. An empty table stays empty.
+    """
+    cut = remove_repeated_passages(_wrapped(docs), PASSAGE_WORDS)
     return _remains(cut, "n_removed", docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of the folder's benchmark. Texts without any, null included, stay as they are."""
+    """Cut out all passages of the folder's benchmark. Texts without any, null and empty included, stay as they are.
+
+    Every text is searched whole and alone, so repeated rows fare alike. One that loses all its words goes. An empty
+    table stays empty.
+    """
     return _remains(decontaminate(_wrapped(docs), read_table(spark, sf_dir, "benchmark")), "n_hit", docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its token ids, their checksum, and its place in a training sequence."""
+    """One row per piece of every row, with its token ids, their checksum, and its place in a training sequence.
+
+    A null or empty text is one piece with just the end id, and a very long one is as many as it takes. Repeated rows
+    each get their places. An empty table gives no pieces.
+    """
     return pack_pieces(cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
