@@ -83,7 +83,7 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64).tolist()
     # Left to itself, Spark would size these tasks by the fingerprints and not by their many variants.
     n_tasks = task_count(fingerprints.sparkSession, fingerprints.count() * len(masks), *_TASK_VARIANTS)
-    distinct = fingerprints.select("fingerprint").repartition(n_tasks, "fingerprint").distinct()
+    distinct = fingerprints.select("fingerprint").distinct().repartition(n_tasks)
     flipped = distinct.selectExpr("fingerprint", f"explode({array_of(masks, 'long')}) AS mask")
     variants = flipped.selectExpr("fingerprint ^ mask AS variant", "mask")
     nearest_first = Window.partitionBy("variant").orderBy(F.bit_count("mask"), "mask")
