@@ -36,7 +36,7 @@ _TOKEN = {"row": "i8", "id": "u8", "lot": "u1", "is_training": "?"} | dict.fromk
 _SUMS = "n_known long, log_counts double, score double"
 _MIN_SHARDS = 16
 _MIN_SHARD_TOKENS = 1_000
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 16 << 20
 _MIN_TASK_TOKENS = 200_000
 _MAX_TASK_TOKENS = 16_000_000
 _TALLY_TOKENS = 1 << 28
@@ -79,7 +79,7 @@ def _count_words(encoded: DataFrame, n_tokens: int) -> DataFrame:
     by_word = Exchange({"id": "u8", "n": "i8", "uses": "i8"}, lambda words: words["id"], n_buckets)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "ids", 4 * _CHUNK_BYTES):
+        for chunk in chunks(batches, "ids", 2 * _CHUNK_BYTES):
             is_held = chunk["held_out"].to_numpy(zero_copy_only=False)
             for held in np.unique(is_held):
                 ids = np.sort(from_binary(chunk["ids"].filter(is_held == held), np.uint64)[0])

@@ -26,7 +26,7 @@ GROUP_LEVELS = 2
 HISTORY = 3
 BEFORE_START = 2**32 - 1
 GOLDEN_RATIO = 0x9E3779B97F4A7C15
-_BATCH_TOKENS = 4096
+_BATCH_TOKENS = 16_384
 _MAX_WEIGHT = 10.0
 _CACHE_LINE = 64
 _PATH = np.dtype([("hash", np.int64), ("shape", np.int32), ("branch", np.int32)])
