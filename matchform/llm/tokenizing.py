@@ -5,26 +5,35 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from matchform.llm.arrays import bounds_of, from_binary, positions_in, to_binary
-from matchform.llm.words import WHITE_SPACE
+from matchform.llm.arrays import bounds_of, from_binary, to_binary
+from matchform.llm.words import WHITE_SPACE, word_hashes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _PUNCTUATION = b".,;:!?"
 # The next-to-last bytes of all white space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 _FRAGMENTS_PER_CALL = 256
+_BYTES_PER_SLOT = 10
+# An optional space and Latin, Greek or Cyrillic letters, on which all versions of Unicode in use agree.
+_ONE_WORD = r"^ ?[^\P{L}\x{530}-\x{10FFFF}]+$"
+# A byte-level model spells each printable Latin-1 byte as itself, and the others as the characters from U+0100 on.
+_IS_HIDDEN = np.array([chr(code) == " " or not chr(code).isprintable() for code in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_HIDDEN, 255 + _IS_HIDDEN.cumsum(), np.arange(256)).astype("<u2")
 
 
 def _fragment_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Offsets at which the byte-level split pattern always cuts, whatever stands further before or after.
 
-    Those are white space after any other character, and sentence punctuation after an ASCII letter or digit.
+    Those are white space after any other character, visible ASCII after such a line feed, and sentence punctuation
+    after an ASCII letter or digit.
     """
     content = data.tobytes()
     opens = content.translate(bytes((code in WHITE_SPACE) | (code in _PUNCTUATION) << 1 for code in range(256)))
@@ -33,6 +42,8 @@ def _fragment_starts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     is_start[1:-1] = np.frombuffer(opens, np.uint8)[1:] & np.frombuffer(closes, np.uint8)[:-1]
     may_be_wide = np.frombuffer(content.translate(bytes(code in _WIDE_SPACE_BYTES for code in range(256))), bool)
     is_start[2:-1] &= ~may_be_wide[:-2]
+    breaks = np.flatnonzero(is_start[:-2] & (data[:-1] == ord("\n")))
+    is_start[breaks[(data[breaks + 1] > 0x20) & (data[breaks + 1] < 0x7F)] + 1] = True
     is_start[text_bounds] = True
     return np.flatnonzero(is_start)
 
@@ -59,7 +70,9 @@ class TokenEncoder:
     def __init__(self, path: str | None = None, memory_bytes: int = 48 << 20):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_fragment = _splits_at_fragments(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._by_fragment = _splits_at_fragments(definition)
+        self._words_are_pre_tokens = not any(token["content"].isalpha() for token in definition["added_tokens"])
         self._memory_bytes = memory_bytes
         self._known = self._known_ids = pa.array([], pa.large_binary())
         self.n_ids = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
@@ -87,21 +100,40 @@ class TokenEncoder:
             bounds = bounds_of(np.array([len(encoding) for encoding in encodings], np.int64))
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """By hash, the place in the memory of the last fragment that was put there."""
+        return np.zeros(self._memory_bytes // _BYTES_PER_SLOT + 1, np.int32)
+
     def _recall(self, fragments: pa.Array) -> pa.Array:
         """The ids of distinct fragments. The memory keeps those met first, which tend to be the frequent ones."""
-        wanted = positions_in(self._known, fragments)
-        places = np.full(len(fragments), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._known) + np.arange(len(missing))
-        new = fragments.take(missing)
-        all_ids = pa.concat_arrays([self._known_ids, *self._encode_fragments(new)])
+        slots = (word_hashes(fragments) % len(self._slots)).view(np.int64)
+        places = self._slots.take(slots)
+        is_same = pc.equal(self._known.take(pa.array(places, mask=places >= len(self._known))), fragments)
+        missing = np.flatnonzero(~is_same.fill_null(False).to_numpy(zero_copy_only=False))
+        is_word = pc.match_substring_regex(fragments.take(missing).view(pa.large_string()), _ONE_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._words_are_pre_tokens
+        words, others = missing[is_word], missing[~is_word]
+        missing = np.append(words, others)
+        self._slots[slots[missing]] = places[missing] = len(self._known) + np.arange(len(missing))
+        new, ids_of_words = fragments.take(missing), self._encode_words(fragments.take(words))
+        all_ids = pa.concat_arrays([self._known_ids, ids_of_words, *self._encode_fragments(fragments.take(others))])
         if self._known.nbytes + new.nbytes + all_ids.nbytes <= self._memory_bytes:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
         else:
             self._known, self._known_ids = self._known[: len(self._known) // 2], all_ids[: len(self._known) // 2]
         return all_ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word needs no splitting, so it goes straight to the tokenizer's model, which takes a third of the time."""
+        data, bounds = from_binary(words, np.uint8)
+        spelled, tokenize = _BYTE_CHARACTERS.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        ids, ends = [], [0]
+        for first, last in pairwise(bounds.tolist()):
+            ids += [token.id for token in tokenize(spelled[first:last])]
+            ends.append(len(ids))
+        return to_binary(np.array(ids, self.dtype), np.array(ends))
+
     def _encode_fragments(self, fragments: pa.Array) -> list[pa.Array]:
         strings, encoded = fragments.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
         for first in range(0, len(strings), _FRAGMENTS_PER_CALL):

@@ -35,6 +35,12 @@ def test_fragments_give_the_ids_of_whole_texts(forgetful_encoder, tokenize, text
     assert found == [[*tokenize(text), 7] for text in texts]
 
 
+def test_words_that_skip_the_splitter_get_the_same_ids(tokenize):
+    texts = [f" a{letter}b {letter}{letter}\n{letter}s\n\n{letter}" for letter in map(chr, range(0x600))]
+    ids, bounds = TokenEncoder().encode(pa.array(texts), 0)
+    assert [own[:-1].tolist() for own in np.split(ids, bounds[1:-1])] == list(map(tokenize, texts))
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  TEXT, made up."
     ids, _ = TokenEncoder(path).encode(pa.array([text, None]), 0)
