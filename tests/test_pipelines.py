@@ -67,11 +67,12 @@ def plainly_prepared(fitted, held):
 
 
 def plain_logistic(x, labels, penalty, c):
-    """Proximal gradient descent with a fixed step."""
+    """Proximal gradient descent with a fixed step, until the weights stand still."""
     design = np.column_stack([np.ones(len(x)), x])
     step, weights = 4 / (c * np.linalg.norm(design, 2) ** 2), np.zeros(design.shape[1])
-    for _ in range(1_500):
-        weights -= step * c * design.T @ (1 / (1 + np.exp(-design @ weights)) - labels)
+    before = np.inf
+    while abs(weights - before).max() > 1e-8:
+        before, weights = weights, weights - step * c * design.T @ (1 / (1 + np.exp(-design @ weights)) - labels)
         own = weights[1:]
         own[:] = np.sign(own) * np.maximum(abs(own) - step, 0) if penalty == "l1" else own / (1 + step)
     return lambda rows: 1 / (1 + np.exp(-weights[0] - rows @ weights[1:]))
