@@ -240,7 +240,8 @@ def score_documents(
     step = F.when(F.col("held_out"), _HELD_OUT_STEP).otherwise(F.pmod("seed", F.lit(settings.n_steps))).cast("int")
     seeded = texts.withColumn("seed", F.xxhash64("doc_id", "text")).withColumn("step", step)
     encoded = with_computed(seeded, "text", _encode, "ids binary, n_tokens long", drop=["text"])
-    encoded = Staged(encoded.withColumn("row", F.monotonically_increasing_id()), "word-ids", ["step"]).rows
+    # Hashes compress poorly, and these are read four times.
+    encoded = Staged(encoded.withColumn("row", F.monotonically_increasing_id()), "word-ids", ["step"], "none").rows
 
     vocabulary = Staged(_count_words(encoded, encoded.agg(F.sum("n_tokens")).first()[0] or 0), "word-counts")
     n_tokens, n_words = vocabulary.rows.selectExpr("coalesce(sum(n), 0)", "count_if(n > 0)").first()

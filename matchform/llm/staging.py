@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame
 from matchform.session import ScratchFolder, freeing_shuffles
 from matchform.sources.files import escaped
 
-_WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 32 << 20}
+_WRITE_OPTIONS = {"parquet.compression.codec.zstd.level": 1, "parquet.block.size": 32 << 20}
 
 
 class Staged:
     """A table that is computed once into a new folder. ``rows`` reads it back, with no lineage behind it."""
 
-    def __init__(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), compression: str = "zstd"):
         spark = rows.sparkSession
         self._folder = ScratchFolder(spark, purpose)
         with freeing_shuffles(spark):
-            rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(self._folder.path)
+            writer = rows.write.options(compression=compression, **_WRITE_OPTIONS)
+            writer.partitionBy(*partition_by).parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(escaped(self._folder.path))
 
     def discard(self) -> None:
