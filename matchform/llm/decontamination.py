@@ -1,13 +1,15 @@
 """Cut passages of a benchmark out of a corpus, by searching an FM-index of each shard of it.
 
 A shard is a few megabytes of consecutive documents, indexed in the task that reads them. The benchmark's phrases
-travel to the shards, so the corpus is not shuffled and no frequent phrase or source can overload a task.
+travel to the shards, so no frequent phrase or source can overload a task. Each index is built once. If the benchmark is
+too large for one broadcast, the indexes are stored, and every block of the benchmark scans them but not the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,31 @@ from matchform.llm.words import ASCII_NON_ALPHANUMERIC, SPANS_TYPE, Spans, Words
 
 _DOCUMENT_END = 1
 _FIRST_WORD = 2
+_STORED_SHARD = "struct<size:long,bits:binary,samples:binary,vocabulary:binary,starts:binary>"
+_CUT = f"text string, n_words long, n_hit long, spans {SPANS_TYPE}"
+
+
+@dataclass(frozen=True)
+class _Shard:
+    """An index of some documents' words, the words that its symbols stand for, and where each document starts."""
+
+    index: FMIndex
+    vocabulary: pa.Array
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> _Shard:
+        numbers, vocabulary = words.encode(fold_case=True)
+        index = FMIndex.of(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
+        return cls(index, vocabulary, words.bounds + np.arange(len(words.bounds)))
+
+    def stored(self) -> tuple:
+        return *self.index.stored(), b" ".join(self.vocabulary.to_pylist()), self.starts.astype("<i8").tobytes()
+
+    @classmethod
+    def restored(cls, vocabulary: bytes, starts: bytes, **index) -> _Shard:
+        words = pa.array(vocabulary.split(), pa.large_binary())
+        return cls(FMIndex.restored(**index), words, np.frombuffer(starts, "<i8"))
 
 
 @dataclass(frozen=True)
@@ -51,21 +78,18 @@ class _Phrases:
         windows, which, uses = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
         return cls(vocabulary, windows, item[np.argsort(which)], bounds_of(uses), block["item_id"].combine_chunks())
 
-    def find(self, words: Words) -> tuple[Spans, pa.Array]:
-        """Index one shard. Returns all occurrences of the windows, and for each document the ids of their items."""
-        numbers, vocabulary = words.encode(fold_case=True)
-        index = FMIndex(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
-        known = positions_in(self.vocabulary, vocabulary)
+    def find(self, shard: _Shard) -> tuple[Spans, pa.Array]:
+        """The merged occurrences of the windows in a shard, and for each document the ids of their items."""
+        known = positions_in(self.vocabulary, shard.vocabulary)
         phrases = np.append(np.int32(0), np.where(known < 0, -1, known + _FIRST_WORD))[self.windows]
         possible = np.flatnonzero((phrases >= 0).all(axis=1))
-        first_suffix, n_occurrences = index.search(phrases[possible])
-        positions = index.locate(ranges(first_suffix, n_occurrences))
+        first_suffix, n_occurrences = shard.index.search(phrases[possible])
+        positions = shard.index.locate(ranges(first_suffix, n_occurrences))
         window = np.repeat(possible, n_occurrences)
-        document_starts = words.bounds + np.arange(len(words.bounds))
-        row = np.searchsorted(document_starts, positions, "right") - 1
-        start = positions - document_starts[row]
+        row = np.searchsorted(shard.starts, positions, "right") - 1
+        start = positions - shard.starts[row]
         lengths = np.repeat(np.count_nonzero(phrases[possible], axis=1), n_occurrences)
-        return Spans(row, start, start + lengths), self._items_per_row(row, window, len(words.counts))
+        return Spans(row, start, start + lengths).merged(), self._items_per_row(row, window, len(shard.starts) - 1)
 
     def _items_per_row(self, row: np.ndarray, window: np.ndarray, n_rows: int) -> pa.Array:
         row, window = np.divmod(np.unique(row << 32 | window), 1 << 32)
@@ -75,16 +99,70 @@ class _Phrases:
         return to_lists(self.item_ids.take(item), row, n_rows)
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Table, bool]]:
-    """The items in at least one block of at most ``block_bytes`` plus one item, and whether it is the last."""
-    n_blocks = (items.agg(F.sum(record_size())).first()[0] or 0) // block_bytes + 1
-    if n_blocks == 1:
-        yield items.toArrow(), True
-        return
-    placed = Staged(assign_shards(items, n_blocks, order=[F.col("item_id")]), "benchmark-blocks", ["shard"])
-    for block in range(n_blocks):
-        yield placed.rows.where(F.col("shard") == block).toArrow(), block == n_blocks - 1
-    placed.discard()
+def _cut(words: Words, spans: Spans) -> list:
+    n_rows = len(words.counts)
+    return [words.without(spans), words.counts, spans.words_per_row(n_rows), spans.to_arrow(n_rows)]
+
+
+def _item_ids_field(items: DataFrame) -> str:
+    return f"item_ids array<{items.schema['item_id'].dataType.simpleString()}>"
+
+
+def _cut_in_place(docs: DataFrame, items: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
+    """Index, search and cut each shard in one go, for items that fit one broadcast."""
+    phrases = ship(docs.sparkSession, _Phrases.of(items.toArrow(), window_words))
+
+    def search(chunk: pa.RecordBatch) -> list:
+        words = Words(chunk["text"], ASCII_NON_ALPHANUMERIC)
+        spans, item_ids = phrases.value.find(_Shard.of(words))
+        return [*_cut(words, spans), item_ids]
+
+    return with_computed(docs, "text", search, f"{_CUT}, {_item_ids_field(items)}", chunk_bytes=shard_bytes)
+
+
+def _search_stored(shards: DataFrame, items: DataFrame, window_words: int) -> Staged:
+    """The ``spans`` and ``item_ids`` of each ``row`` with hits. A ``shard`` numbers its rows on from ``first_row``."""
+    phrases = ship(shards.sparkSession, _Phrases.of(items.toArrow(), window_words))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first_row, stored in zip(batch["first_row"].to_numpy(), batch["shard"]):
+                spans, item_ids = phrases.value.find(_Shard.restored(**stored.as_py()))
+                hit = np.unique(spans.row)
+                found = [pa.array(first_row + hit), spans.to_arrow(len(item_ids)).take(hit), item_ids.take(hit)]
+                yield pa.record_batch(found, names=["row", "spans", "item_ids"])
+
+    hits = Staged(shards.mapInArrow(search, f"row long, spans {SPANS_TYPE}, {_item_ids_field(items)}"), "phrase-hits")
+    phrases.destroy()
+    return hits
+
+
+def _cut_by_stored_indexes(
+    docs: DataFrame, items: DataFrame, n_blocks: int, window_words: int, shard_bytes: int
+) -> DataFrame:
+    """Store the rows with each shard's index beside its first one, search block by block, and cut all hits at once."""
+    row, shard = free_name(docs, "row"), free_name(docs, "shard")
+
+    def index(chunk: pa.RecordBatch) -> list:
+        return [[_Shard.of(Words(chunk["text"], ASCII_NON_ALPHANUMERIC)).stored(), *[None] * (len(chunk) - 1)]]
+
+    def cut(chunk: pa.RecordBatch) -> list:
+        words = Words(chunk["text"], ASCII_NON_ALPHANUMERIC)
+        return [*_cut(words, Spans.from_arrow(chunk["spans"]).merged()), chunk["item_ids"]]
+
+    numbered = docs.drop("spans", "item_ids").withColumn(row, F.monotonically_increasing_id())
+    indexed = with_computed(numbered, "text", index, f"{shard} {_STORED_SHARD}", chunk_bytes=shard_bytes)
+    indexed = Staged(indexed, "indexed-corpus").rows
+    shards = indexed.where(F.col(shard).isNotNull()).select(row, shard).toDF("first_row", "shard")
+    blocks = Staged(assign_shards(items, n_blocks, order=[F.col("item_id")]), "benchmark-blocks", ["shard"])
+    by_block = [_search_stored(shards, blocks.rows.where(F.col("shard") == at), window_words) for at in range(n_blocks)]
+    united = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    hits = reduce(DataFrame.union, (own.rows for own in by_block)).groupBy(F.col("row").alias(row)).agg(*united)
+    hits = Staged(hits, "document-hits").rows
+    for table in (blocks, *by_block):
+        table.discard()
+    marked = indexed.drop(shard).join(hits, row, "left")
+    return with_computed(marked, "text", cut, f"{_CUT}, {_item_ids_field(items)}", [row], shard_bytes)
 
 
 def decontaminate(
@@ -98,7 +176,7 @@ def decontaminate(
 
     ``benchmark`` has ``item_id`` and ``text``. A shorter item counts as one window, and one with no words, or null, as
     none. Words are what lies between ASCII characters other than letters and digits, with A to Z in either case. A
-    benchmark of more than ``block_bytes`` is broadcast block by block, with one pass over the corpus for each.
+    benchmark of more than ``block_bytes`` is broadcast in blocks of at most that size plus one item.
 
     Every row comes back with its other columns and these, which replace any of the same names: ``n_words`` before the
     cut, the merged word ``spans`` that were cut, ``n_hit`` words in them, and the sorted, distinct ``item_ids`` that
@@ -109,28 +187,11 @@ def decontaminate(
     if window_words < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select("item_id", F.col("text").cast("string"))
-    ids_type = f"array<{items.schema['item_id'].dataType.simpleString()}>"
-    found = free_name(docs, "found")
-    added = f"text string, n_words long, n_hit long, spans {SPANS_TYPE}, {found} {ids_type}"
-    nothing_yet = {"spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast(ids_type)}
-    rows = spread(docs).withColumns({"text": F.col("text").cast("string"), **nothing_yet})
-    earlier_pass = None
-    for block, is_last in _blocks(items, block_bytes):
-        phrases = ship(docs.sparkSession, _Phrases.of(block, window_words))
-
-        def search(shard: pa.RecordBatch, phrases=phrases, cut: bool = is_last) -> list:
-            words = Words(shard["text"], ASCII_NON_ALPHANUMERIC)
-            occurrences, item_ids = phrases.value.find(words)
-            spans = occurrences.merged(Spans.from_arrow(shard["spans"]))
-            text = words.without(spans) if cut else shard["text"]
-            return [text, words.counts, spans.words_per_row(len(shard)), spans.to_arrow(len(shard)), item_ids]
-
-        rows = with_computed(rows, "text", search, added, chunk_bytes=shard_bytes)
-        rows = rows.withColumn("item_ids", F.sort_array(F.array_compact(F.array_union("item_ids", found)))).drop(found)
-        if not is_last:
-            this_pass = Staged(rows, "decontamination-pass")
-            phrases.destroy()
-            if earlier_pass:
-                earlier_pass.discard()
-            rows, earlier_pass = this_pass.rows, this_pass
-    return rows
+    n_blocks = (items.agg(F.sum(record_size())).first()[0] or 0) // block_bytes + 1
+    rows = spread(docs).withColumn("text", F.col("text").cast("string"))
+    if n_blocks == 1:
+        cut = _cut_in_place(rows, items, window_words, shard_bytes)
+    else:
+        cut = _cut_by_stored_indexes(rows, items, n_blocks, window_words, shard_bytes)
+    found = F.array_compact(F.array_distinct(F.coalesce("item_ids", F.array())))
+    return cut.withColumn("item_ids", F.sort_array(found))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from matchform.llm.arrays import bounds_of, run_starts
@@ -38,18 +40,22 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 class BitVector:
     """Bits that can say in constant time how many ones precede a position."""
 
-    def __init__(self, bits: np.ndarray):
-        packed = np.packbits(bits, bitorder="little")
-        self._words = np.append(packed, np.zeros(8 - len(packed) % 8, np.uint8)).view("<u8")
-        self._ones_before = bounds_of(np.bitwise_count(self._words))
-        self.n_zeros = len(bits) - self._ones_before[-1]
+    def __init__(self, words: np.ndarray, size: int):
+        self.words, self.size = words, size
+        self._ones_before = bounds_of(np.bitwise_count(words))
+        self.n_zeros = size - self._ones_before[-1]
+
+    @classmethod
+    def of(cls, bits: np.ndarray) -> BitVector:
+        packed, n_words = np.packbits(bits, bitorder="little"), len(bits) // 64 + 1
+        return cls(np.pad(packed, (0, 8 * n_words - len(packed))).view("<u8"), len(bits))
 
     def at(self, positions: np.ndarray) -> np.ndarray:
-        return (self._words[positions >> 6] >> (positions & 63).astype(np.uint64)) & 1 == 1
+        return (self.words[positions >> 6] >> (positions & 63).astype(np.uint64)) & 1 == 1
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         lower_bits = (np.uint64(1) << (positions & 63).astype(np.uint64)) - 1
-        return self._ones_before[positions >> 6] + np.bitwise_count(self._words[positions >> 6] & lower_bits)
+        return self._ones_before[positions >> 6] + np.bitwise_count(self.words[positions >> 6] & lower_bits)
 
 
 class WaveletTree:
@@ -59,16 +65,21 @@ class WaveletTree:
     symbol therefore ends at the number of smaller symbols plus the symbol's rank at that position.
     """
 
-    def __init__(self, symbols: np.ndarray):
-        self._levels = []
+    def __init__(self, levels: Sequence[BitVector]):
+        self.levels = levels
+
+    @classmethod
+    def of(cls, symbols: np.ndarray) -> WaveletTree:
+        levels = []
         for bit in range(int(symbols.max()).bit_length()):
             is_one = symbols & (1 << bit) != 0
-            self._levels.append(BitVector(is_one))
+            levels.append(BitVector.of(is_one))
             symbols = np.concatenate([symbols.compress(~is_one), symbols.compress(is_one)])
+        return cls(levels)
 
     def sorted_rank(self, positions: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
         """Follow each position down for its symbol, which by default is the one that stands there."""
-        for bit, level in enumerate(self._levels):
+        for bit, level in enumerate(self.levels):
             is_one = level.at(positions) if symbols is None else symbols & (1 << bit) != 0
             ones = level.rank(positions)
             positions = np.where(is_one, level.n_zeros + ones, positions - ones)
@@ -76,21 +87,36 @@ class WaveletTree:
 
 
 class FMIndex:
-    """The Burrows-Wheeler transform of positive symbols, with the suffix position of every ``sample_every``-th."""
+    """The Burrows-Wheeler transform of a text, with the positions of some of its suffixes."""
 
-    def __init__(self, symbols: np.ndarray, sample_every: int = 16):
+    def __init__(self, transform: WaveletTree, is_sampled: BitVector, samples: np.ndarray):
+        self._transform, self._is_sampled, self._samples = transform, is_sampled, samples
+
+    @classmethod
+    def of(cls, symbols: np.ndarray, sample_every: int = 16) -> FMIndex:
+        """Index positive symbols, keeping the position of every ``sample_every``-th."""
         symbols = np.append(symbols, 0).astype(np.int32)
         suffixes = suffix_array(symbols)
-        self._transform = WaveletTree(symbols[suffixes - 1])
         is_sampled = suffixes // sample_every * sample_every == suffixes
-        self._is_sampled, self._samples = BitVector(is_sampled), suffixes[is_sampled]
+        return cls(WaveletTree.of(symbols[suffixes - 1]), BitVector.of(is_sampled), suffixes[is_sampled])
+
+    def stored(self) -> tuple[int, bytes, bytes]:
+        """The length of the transform, the bits of the sample marks and of each level, and the samples."""
+        bits = b"".join(vector.words.tobytes() for vector in (self._is_sampled, *self._transform.levels))
+        return self._is_sampled.size, bits, self._samples.astype("<u4").tobytes()
+
+    @classmethod
+    def restored(cls, size: int, bits: bytes, samples: bytes) -> FMIndex:
+        vectors = np.frombuffer(bits, "<u8").reshape(-1, size // 64 + 1)
+        is_sampled, *levels = (BitVector(words, size) for words in vectors)
+        return cls(WaveletTree(levels), is_sampled, np.frombuffer(samples, "<u4"))
 
     def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each phrase, the first of the sorted suffixes that begin with it, and their number.
 
         A phrase is a row of symbols that occur in the text, filled up with zeros at its start.
         """
-        limits = np.repeat([[0], [self._is_sampled.n_zeros + len(self._samples)]], len(phrases), axis=1)
+        limits = np.repeat([[0], [self._is_sampled.size]], len(phrases), axis=1)
         alive = np.arange(len(phrases))
         for symbols in phrases.T[::-1]:
             alive = alive[(symbols[alive] > 0) & (limits[0, alive] < limits[1, alive])]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchform.llm import jobs, jobs_sql
+from matchform.llm import fm_index, jobs, jobs_sql
 from matchform.llm.decontamination import decontaminate
 from matchform.llm.fm_index import FMIndex, suffix_array
 from tests.comparing import assert_same, run_sql
@@ -18,7 +18,7 @@ from tests.llm.corpus import bag, benchmark, documents, odd_documents, plain_wor
 def test_the_index_finds_every_occurrence(symbols, sample_every):
     ended = [*symbols, 0]
     assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda start: ended[start:])
-    index = FMIndex(np.array(symbols), sample_every)
+    index = FMIndex.restored(*FMIndex.of(np.array(symbols), sample_every).stored())
     phrases = [symbols[:1], symbols[-3:], symbols[:4][::-1]]
     for phrase, first, count in zip(phrases, *index.search(np.array([[0] * (4 - len(own)) + own for own in phrases]))):
         expected = [start for start in range(len(symbols)) if symbols[start : start + len(phrase)] == phrase]
@@ -68,6 +68,23 @@ def test_hits_agree_with_a_plain_search(spark, sizes):
     assert all(sum(span.end - span.start for span in row.spans) == row.n_hit and row["_found"] == "x" for row in cut)
 
 
+def test_each_shard_is_indexed_once_however_many_blocks_search_it(spark, monkeypatch):
+    items = benchmark(spark, [(at, prose(20, at)) for at in range(4)])
+    docs = documents(spark, [(at, f"{prose(20, at % 6)} {prose(12, (at + 3) % 6)}") for at in range(30)])
+    whole, n_indexed = decontaminate(docs, items), spark.sparkContext.accumulator(0)
+    expected = whole.orderBy("doc_id").collect()
+
+    def counting(symbols):
+        n_indexed.add(len(symbols) - 1)
+        return np.array(sorted(range(len(symbols)), key=lambda start: symbols[start:].tolist()))
+
+    monkeypatch.setattr(fm_index, "suffix_array", counting)
+    in_blocks = decontaminate(docs, items, shard_bytes=1_000, block_bytes=200)
+    assert sorted(in_blocks.collect(), key=lambda row: row.doc_id) == expected and in_blocks.dtypes == whole.dtypes
+    assert n_indexed.value == sum(row.n_words + 1 for row in expected)
+    assert max(len(row.item_ids) for row in expected) == 2
+
+
 def test_the_report_agrees_with_sql(spark, small_dir):
     report = jobs.contamination_report(spark, small_dir).toArrow()
     assert any(report["contaminated"].to_pylist())
@@ -76,5 +93,6 @@ def test_the_report_agrees_with_sql(spark, small_dir):
 
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "item")])).count() == 0
+    assert decontaminate(documents(spark, []), benchmark(spark, [(1, "item")]), block_bytes=15).count() == 0
     untouched = decontaminate(documents(spark, [(1, "a text")]), benchmark(spark, []))
     assert bag(untouched, "text", "n_hit", "item_ids") == Counter([("a text", 0, ())])
