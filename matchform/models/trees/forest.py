@@ -1,4 +1,8 @@
-"""A fitted forest, or a single tree as a forest of one. Its branches stay in a table and are never gathered."""
+"""A fitted forest, or a single tree as a forest of one. Its branches are kept in a table.
+
+To score rows, the branches are broadcast to them in batches of a measured size. A forest may be so large that this
+takes more passes than a row would need copies to reach all its cells. Then the rows travel instead, in waves.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +12,36 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.hashing import DEFAULT_SEED
-from matchform.models.training import Batch, TrainingSet, from_bytes, in_batches, to_bytes
+from matchform.functions.literals import quoted
+from matchform.models.training import Batch, TrainingSet, as_matrix, from_bytes, in_batches, to_bytes
 from matchform.models.trees.cuts import Quantiles
+from matchform.models.trees.grafts import Grafts
 from matchform.models.trees.histograms import Tree, Trees
 from matchform.models.trees.nodes import LEAF, VOTE, Growth, Nodes, to_votes
-from matchform.models.trees.trunks import NO_VISIT, PARCELS, Branches, Trunks, grow_trunks, visit_cells
+from matchform.models.trees.trunks import (
+    NO_VISIT,
+    PARCELS,
+    WAVE_ROWS,
+    Branches,
+    Trunks,
+    grow_trunks,
+    in_waves,
+    runs_of,
+    visit_cells,
+)
 from matchform.operators.joins import probe_cells
-from matchform.session import materialize, small_table
+from matchform.session import Setting, materialize, parallelism, small_table
 from matchform.sources.stored import StoredTable
 
+BATCH_BYTES = Setting("spark.matchform.treeBatchBytes", 128 << 20)
 _STORED = "cell int, arrays binary"
-_VOTES = "id long, votes long, unseen_votes long, n_unseen long"
+_SUMS = ("_votes", "_unseen_votes", "_n_unseen")
+_SUMS_SCHEMA = ", ".join(f"{name} long" for name in _SUMS)
 
 
 def _unpacked(stored: pa.Table | pa.RecordBatch) -> Iterator[Branches]:
@@ -63,14 +82,21 @@ def _node_rows(trunks: Trunks, nodes: Nodes, ids: np.ndarray) -> pa.Table:
 
 def _votes(trunks: Trunks, rows: Batch, all_branches: Iterable[Branches]) -> pa.Table:
     """Per row, the votes of these branches: of all, and of those whose bootstrap would miss its id."""
-    votes, unseen_votes, n_unseen = np.zeros((3, len(rows.ids)), np.int64)
-    for cells, nodes in all_branches:
-        cell, row = trunks.members(cells, rows.x)
-        cast = to_votes(trunks.trees.growths[0].share(nodes.tally)).take(nodes.descend(rows.x, row, cell))
-        is_unseen = (trunks.trees.draws(trunks.tree_of[cells][cell], rows.ids[row]) == 0).astype(np.int64)
-        for total, values in ((votes, cast), (unseen_votes, cast * is_unseen), (n_unseen, is_unseen)):
-            np.add.at(total, row, values)
-    return pa.table({"id": rows.ids, "votes": votes, "unseen_votes": unseen_votes, "n_unseen": n_unseen})
+    grafts = Grafts.joined(Grafts.of(trunks, branches) for branches in all_branches)
+    return pa.table([rows.ids, *grafts.votes(trunks, rows.x, rows.ids)], names=["id", *_SUMS])
+
+
+def _votes_in_place(trunks: Trunks, grafts: Broadcast, *key: Column) -> Column:
+    """The same sums as a struct, for a broadcast batch. Without a ``key`` it leaves the bootstraps aside."""
+    n_features = len(trunks.features)
+
+    def vote(*columns: pa.Array) -> pa.Array:
+        ids = (column.to_numpy() for column in columns[n_features:])
+        sums = Grafts(*grafts.value).votes(trunks, as_matrix(columns[:n_features]), *ids)
+        return pa.StructArray.from_arrays(list(sums), _SUMS)
+
+    # Marked so that Spark does not compute the votes once more for a later filter.
+    return F.arrow_udf(vote, _SUMS_SCHEMA).asNondeterministic()(*trunks.features, *key)
 
 
 @dataclass(frozen=True)
@@ -124,39 +150,97 @@ class Forest:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, the mean class-1 share of the leaves that a row reaches."""
-        return self.transform_out_of_bag(df).drop("oob_trees", "oob_probability")
+        return self._scored(df, out_of_bag=False)
 
     def transform_out_of_bag(self, df: DataFrame) -> DataFrame:
         """As ``transform``, with how many trees would not draw the row's key, and their mean alone.
 
-        For a training row those are the trees that have never seen it. Rows travel to the branches of their cells.
+        For a training row those are the trees that have never seen it.
         """
-        trunks, bare = self.trunks, self.trunks.bare_ends()
+        return self._scored(df, out_of_bag=True)
+
+    def _scored(self, df: DataFrame, out_of_bag: bool) -> DataFrame:
+        batches, copies = self._batches(), self.trunks.visit_rows.sum() / self.trunks.n_rows
+        if len(batches) <= max(copies, 1):
+            voted = self._bring_branches(df, batches, out_of_bag)
+        else:
+            voted = self._send_rows(df)
+        votes, unseen_votes, n_unseen = map(F.col, _SUMS)
+        means = {"probability": votes / (VOTE * len(self.trunks.trees.each))}
+        if out_of_bag:
+            means |= {"oob_trees": n_unseen.cast("int"), "oob_probability": F.try_divide(unseen_votes, VOTE * n_unseen)}
+        return voted.withColumns(means).drop(*_SUMS)
+
+    def _batches(self) -> list[range]:
+        """All visits, in runs whose stored branches fill ``BATCH_BYTES`` and one visit's at most."""
+        sizes = np.zeros(len(self.trunks.visit_rows), np.int64)
+        visits, n_bytes = self.branches.groupBy("cell").agg(F.sum(F.length("arrays"))).toArrow().columns
+        sizes[visits.to_numpy()] = n_bytes.to_numpy()
+        return runs_of(sizes, BATCH_BYTES.of(self.branches.sparkSession))
+
+    def _branches_of(self, visits: range) -> DataFrame:
+        return self.branches.where(F.col("cell").between(visits.start, visits.stop - 1))
+
+    def _broadcast(self, visits: range) -> Broadcast:
+        """The branches of some visits as one ``Grafts``. The trunks' bare ends go with the first visit."""
+        trunks = self.trunks
 
-        def send(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_batches(arrivals, trunks.features):
-                yield from trunks.parcels(batch)
+        def strip(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for arrival in arrivals:
+                grafts = Grafts.joined(Grafts.of(trunks, branches) for branches in _unpacked(arrival))
+                yield pa.record_batch({"arrays": [to_bytes(grafts)]})
+
+        stripped = self._branches_of(visits).mapInArrow(strip, "arrays binary").toArrow()["arrays"]
+        parts = [Grafts(*from_bytes(packed.as_py())) for packed in stripped]
+        if not visits.start:
+            parts += [Grafts.of(trunks, ends) for ends in trunks.bare_ends()]
+        return self.branches.sparkSession.sparkContext.broadcast(tuple(Grafts.joined(parts)))
+
+    def _bring_branches(self, df: DataFrame, batches: Sequence[range], out_of_bag: bool) -> DataFrame:
+        """Add the sums of votes in one pass per batch. Between passes the rows are stored with their sums so far."""
+        key, cores = [F.col(self.key).cast("long")] if out_of_bag else [], parallelism(df.sparkSession)
+        if len(self.trunks.trees.each) > 1 and df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, self.key)
+        voted = df.withColumns(dict.fromkeys(_SUMS, F.lit(0)))
+        for batch in batches:
+            grafts = self._broadcast(batch)
+            voted = voted.withColumn("_added", _votes_in_place(self.trunks, grafts, *key))
+            voted = voted.withColumns({name: F.col(name) + F.col("_added")[name] for name in _SUMS}).drop("_added")
+            if batch is not batches[-1]:
+                voted = materialize(voted)
+                grafts.destroy()
+        return voted
+
+    def _send_rows(self, df: DataFrame) -> DataFrame:
+        """Add the sums of votes by shuffling copies of the rows to the branches of their cells."""
+        spark, trunks, bare, schema = df.sparkSession, self.trunks, self.trunks.bare_ends(), f"id long, {_SUMS_SCHEMA}"
+        blanks = (F.lit(0).alias(name) for name in ("fold", "label", "draw"))
+        rows = materialize(df.select(F.col(self.key).cast("long").alias("id"), *blanks, *trunks.features))
+        sums = [F.sum(name).alias(name) for name in _SUMS]
+
+        def vote(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+            return _votes(trunks, trunks.unpack(parcels), _unpacked(stored))
 
-        def vote_in_place(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def vote_at_bare_ends(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_batches(arrivals, trunks.features):
                 yield from _votes(trunks, batch, bare).to_batches()
 
-        def vote(stored: pa.Table, parcels: pa.Table) -> pa.Table:
-            return _votes(trunks, trunks.unpack(parcels), _unpacked(stored))
+        def visited(wave: range) -> DataFrame:
+            def send(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in in_batches(arrivals, trunks.features):
+                    yield from trunks.parcels(batch, wave)
 
-        blanks = (F.lit(0).alias(name) for name in ("fold", "label", "draw"))
-        rows = df.select(F.col(self.key).cast("long").alias("id"), *blanks, *trunks.features)
-        n_rows = F.expr(f"length(rows) DIV {trunks.row_type.itemsize}")
-        parcels = rows.mapInArrow(send, PARCELS).withColumn("sender", F.spark_partition_id())
-        votes = probe_cells(self.branches, parcels, "sender", vote, _VOTES, n_rows)
+            parcels = rows.mapInArrow(send, PARCELS).withColumn("sender", F.spark_partition_id())
+            n_rows = F.expr(f"length(rows) DIV {trunks.row_type.itemsize}")
+            votes = probe_cells(self._branches_of(wave), parcels, "sender", vote, schema, n_rows)
+            return votes.groupBy("id").agg(*sums)
+
+        copies_at_once = max(WAVE_ROWS.of(spark) // max(rows.count(), 1), 1)
+        votes = in_waves(spark, runs_of(trunks.visit_rows, copies_at_once * trunks.n_rows), visited)
         if bare:
-            votes = votes.union(rows.mapInArrow(vote_in_place, _VOTES))
-        means = votes.groupBy(F.col("id").alias(self.key)).agg(
-            (F.sum("votes") / (VOTE * len(trunks.trees.each))).alias("probability"),
-            F.sum("n_unseen").cast("int").alias("oob_trees"),
-            F.try_divide(F.sum("unseen_votes"), VOTE * F.sum("n_unseen")).alias("oob_probability"),
-        )
-        return df.join(means, self.key)
+            votes = votes.union(rows.mapInArrow(vote_at_bare_ends, schema))
+        totals = votes.groupBy(F.col("id").alias(self.key)).agg(*sums)
+        return df.join(totals, self.key).select(*map(quoted, df.columns), *_SUMS)
 
     def importances(self) -> DataFrame:
         """The features, ranked by their share of all the impurity that the forest's splits remove."""

@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from matchform.models.training import Batch, TrainingSet, in_batches
 from matchform.models.trees.branches import Grower, Members
@@ -89,6 +89,11 @@ class Trunks:
     def row_type(self) -> np.dtype:
         return np.dtype([("id", "i8"), ("fold", "i4"), ("label", "i4"), ("x", "f8", (len(self.features),))])
 
+    @property
+    def n_rows(self) -> int:
+        """About how many rows the trees were grown from."""
+        return max(int(self.nodes.tally[0, 1:].sum()), 1)
+
     def tree_above(self, branches: Branches) -> Tree:
         return self.trees.each[self.tree_of[branches.cells[0]]]
 
@@ -135,10 +140,10 @@ class Trunks:
                 pairs = np.sort(self.visit_of[ends[tree, row]].astype(np.int64) << 32 | first + row)
                 yield np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
 
-    def parcels(self, batch: Batch, wave: range | None = None) -> Iterator[pa.RecordBatch]:
-        """For each visit of a wave or of all, called ``cell`` here, rows that it needs as one binary value."""
+    def parcels(self, batch: Batch, wave: range) -> Iterator[pa.RecordBatch]:
+        """For each visit of a wave, called ``cell`` here, rows that it needs as one binary value."""
         rows = np.rec.fromarrays([batch.ids, batch.folds, batch.labels, batch.x], self.row_type)
-        for visit, row in self._routes(batch.x, wave or range(len(self.visit_rows))):
+        for visit, row in self._routes(batch.x, wave):
             starts = np.flatnonzero(np.diff(visit, prepend=-1))
             ends = np.append(starts, len(row)).astype(np.int32) * rows.itemsize
             buffers = [None, pa.py_buffer(ends), pa.py_buffer(rows.take(row).tobytes())]
@@ -292,6 +297,20 @@ def _grown(trunks: Trunks, quantiles: Quantiles, visit: int, rows: Batch) -> Ite
         yield Branches(cells, grower.grow(members, tally, trunks.keys[cells], tree.growth, depth))
 
 
+def runs_of(sizes: np.ndarray, limit: int) -> list[range]:
+    """All visits in at least one run. Within a run, the ``sizes`` after the first add up to less than ``limit``."""
+    cuts = np.flatnonzero(np.diff(sizes.cumsum() // limit)) + 1
+    return [range(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)])]
+
+
+def in_waves(spark: SparkSession, waves: Sequence[range], visited: Callable[[range], DataFrame]) -> DataFrame:
+    """The rows that ``visited`` gives for all waves. Each wave is finished and stored before the next one starts."""
+    if len(waves) == 1:
+        return visited(waves[0])
+    with freeing_shuffles(spark):
+        return reduce(DataFrame.union, (materialize(visited(wave)) for wave in waves))
+
+
 Visitor = Callable[[Batch, Iterable[Branches]], pa.Table]
 
 
@@ -314,12 +333,8 @@ def visit_cells(
         parcels = training.rows.mapInArrow(send, PARCELS).repartitionById(max(n_tasks, 1), "cell")
         return parcels.groupBy("cell").applyInArrow(visit, schema)
 
-    wave_of = trunks.visit_rows.cumsum() // max(WAVE_ROWS.of(training.spark), training.n_rows)
-    ends = [0, *(np.flatnonzero(np.diff(wave_of)) + 1).tolist(), len(wave_of)]
-    if len(ends) == 2:
-        return visited(range(*ends))
-    with freeing_shuffles(training.spark):
-        return reduce(DataFrame.union, (materialize(visited(range(*wave))) for wave in pairwise(ends)))
+    waves = runs_of(trunks.visit_rows, max(WAVE_ROWS.of(training.spark), training.n_rows))
+    return in_waves(training.spark, waves, visited)
 
 
 def visit_all_ends(

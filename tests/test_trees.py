@@ -10,7 +10,7 @@ import pytest
 
 from matchform.models.search import grid, predict
 from matchform.models.trees.cuts import Quantiles
-from matchform.models.trees.forest import Forest, fit_balanced_forest, fit_forest, fit_tree
+from matchform.models.trees.forest import BATCH_BYTES, Forest, fit_balanced_forest, fit_forest, fit_tree
 from matchform.models.trees.histograms import Tree
 from matchform.models.trees.nodes import UNLIMITED_DEPTH, Growth
 from matchform.models.trees.pruning import PrunedTreeSearch, pruning_path
@@ -235,6 +235,26 @@ def test_overlapping_cells_share_their_rows_and_waves_change_nothing(spark, conf
     assert visits.n_rows.sum() < 15 * len(x)
 
 
+def test_branches_come_to_the_rows_while_that_takes_fewer_passes_than_copies(spark, configure):
+    """A third of the rows are equal, so the trunks have bare ends too."""
+    chance = np.random.default_rng(0)
+    x, labels = chance.normal(size=(3_000, 3)), chance.integers(0, 2, 3_000)
+    x[:1_000] = 9
+    configure(CELL_ROWS, 400)
+    with training_set(spark, x, labels) as training:
+        forest = fit_forest(training, Growth(max_depth=7, features_per_split=1), n_trees=20)
+    rows, n_bytes = feature_frame(spark, x, labels), forest.branches.selectExpr("sum(length(arrays))").first()[0]
+    configure(WAVE_ROWS, forest.trunks.visit_rows.sum() * 2 // 3)
+    scored = []
+    for batch_bytes in (2 * n_bytes, n_bytes * 2 // 3, 1):
+        configure(BATCH_BYTES, batch_bytes)
+        scored.append(forest.transform_out_of_bag(rows))
+    plans = [one._jdf.queryExecution().optimizedPlan().toString() for one in scored]
+    assert forest.trunks.bare_ends() and ["Join" in plan for plan in plans] == [False, False, True]
+    at_once, in_batches, sent = map(frame, scored)
+    assert at_once.equals(in_batches) and at_once.equals(sent) and len(at_once) == len(x)
+
+
 def test_a_full_tree_separates_thousands_of_distinct_values(spark):
     chance = np.random.default_rng(1)
     x, labels = np.column_stack([chance.normal(size=8_000), np.zeros(8_000)]), chance.integers(0, 2, 8_000)
