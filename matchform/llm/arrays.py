@@ -42,6 +42,24 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys in ascending order, and where each stood. Equal ones keep their order.
+
+    Sorting the leading bits with the positions attached is several times as fast as ``argsort``, which is left only
+    the rare work of ordering keys that differ in their last bits alone.
+    """
+    n_bits = len(keys).bit_length()
+    n_dropped = max(int(keys.max(initial=0)).bit_length() + n_bits - 64, 0)
+    packed = keys >> n_dropped << n_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (1 << n_bits) - 1).view(np.int64)
+    ordered = keys.take(order) if n_dropped else packed >> n_bits
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    mended = np.argsort(ordered, kind="stable")
+    return ordered[mended], order[mended]
+
+
 def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each row of a ragged array as its bytes."""
     buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]

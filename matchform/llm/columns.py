@@ -33,6 +33,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The same words joined by one space. Only the gaps that are not a single space already are replaced."""
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often and wherever the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

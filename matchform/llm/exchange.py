@@ -50,11 +50,11 @@ class Exchange:
         order = np.argsort(buckets, kind="stable")
         bounds = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
         # Equal bytes of a field are laid side by side, so that the ones that hardly vary compress to nothing.
-        fields = (records[name].astype(kind, copy=False)[order] for name, kind in self.fields.items())
+        fields = (records[name].astype(kind, copy=False).take(order) for name, kind in self.fields.items())
         planes = [values.view(np.uint8).reshape(-1, values.itemsize).T for values in fields]
         codec = pa.Codec("zstd", 1)
         payloads = [
-            codec.compress(b"".join(plane[:, first:last].tobytes() for plane in planes), asbytes=True)
+            codec.compress(b"".join(plane[:, first:last].copy() for plane in planes), asbytes=True)
             for first, last in zip(bounds, bounds[1:])
         ]
         return pa.table(

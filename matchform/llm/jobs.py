@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.literals import array_of
 from matchform.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
-from matchform.llm.columns import id_or_last, text_or_empty, words_of
+from matchform.llm.columns import id_or_last, single_spaced, text_or_empty
 from matchform.llm.decontamination import decontaminate
 from matchform.llm.html_text import extract_main_text
 from matchform.llm.licenses import scan_licenses
@@ -68,7 +68,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, a checksum of the others, and its longest repeat."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    kept = _sha256(words_of(text_or_empty()), " ")
+    kept = F.sha2(single_spaced(text_or_empty()), 256)
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"), "longest_repeat")
 
 

@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.hashing import scramble
-from matchform.llm.arrays import bounds_of, chunks, from_binary, owners, ranges, run_starts, to_binary, with_computed
+from matchform.llm.arrays import (
+    bounds_of,
+    chunks,
+    from_binary,
+    owners,
+    ranges,
+    run_starts,
+    sorted_with_order,
+    to_binary,
+    with_computed,
+)
 from matchform.llm.columns import free_name, id_or_last, spread
 from matchform.llm.exchange import PACKETS, Exchange, Records, select
 from matchform.llm.staging import Staged
@@ -28,18 +38,21 @@ from matchform.session import parallelism
 
 # What is known of a window: no repeat yet, the earliest of several, or a repeat of an earlier one.
 _SINGLE, _EARLIEST, _LATER = range(3)
-# ``tag`` tells apart the texts that share a ``doc``.
+# ``tag`` tells apart the texts that share a ``doc``. Both travel with every window, so in as few bytes as they need.
 _WINDOW = {"doc": "i8", "tag": "i8", "start": "i4", "name": "u8", "state": "u1"}
-_SURVIVORS = f"doc long, tag long, n_windows long, starts binary, names binary, spans {SPANS_TYPE}"
+_NARROWER = {"tinyint": "i1", "int": "i4"}
+_SURVIVORS = f"n_windows long, starts binary, names binary, spans {SPANS_TYPE}"
 _BYTES_PER_WORD = 6
 
 
 def _documents(doc: np.ndarray, tag: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number for each distinct pair, and one position of each number."""
-    encoded = to_binary(np.column_stack([doc, tag]).ravel(), 2 * np.arange(len(doc) + 1)).dictionary_encode()
+    firsts = np.flatnonzero(run_starts(doc) | run_starts(tag))
+    pairs = to_binary(np.column_stack([doc[firsts], tag[firsts]]).ravel(), 2 * np.arange(len(firsts) + 1))
+    encoded = pairs.dictionary_encode()
     numbers, examples = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int64)
-    examples[numbers] = np.arange(len(doc))
-    return numbers, examples
+    examples[numbers] = firsts
+    return numbers.repeat(np.diff(firsts, append=len(doc))), examples
 
 
 def _windows(chunk: pa.RecordBatch, row: np.ndarray, start: np.ndarray, name: np.ndarray) -> Records:
@@ -71,18 +84,18 @@ def _paired_windows(survivors: pa.RecordBatch, step: int) -> Records:
 
 def _mark_repeats(windows: Records) -> Records:
     """Raise the state of the windows that have an equal at another place among those given."""
-    order = np.argsort(windows["name"])
-    is_first = run_starts(windows["name"][order])
-    order = order[~(is_first & np.append(is_first[1:], True))]
-    is_first = run_starts(windows["name"][order])
+    names, order = sorted_with_order(windows["name"])
+    is_first = run_starts(names)
+    shared = np.flatnonzero(~(is_first & np.append(is_first[1:], True)))
+    order, is_first = order.take(shared), is_first.take(shared)
     if "half" in windows and (run_starts(windows["half"][order]) & ~is_first).any():
         order = order[np.lexsort((windows["half"][order], windows["name"][order]))]
         is_first = run_starts(windows["name"][order]) | run_starts(windows["half"][order])
     firsts, group = np.flatnonzero(is_first), np.cumsum(is_first) - 1
     is_earliest = np.ones(len(order), bool)
-    for field in ("doc", "tag", "start"):
-        values = np.where(is_earliest, windows[field][order], np.iinfo(windows[field].dtype).max)
-        is_earliest &= values == np.minimum.reduceat(values, firsts)[group]
+    for field in ("doc", "tag", "start") if windows["tag"].any() else ("doc", "start"):
+        values = np.where(is_earliest, windows[field].take(order), np.iinfo(windows[field].dtype).max)
+        is_earliest &= values == np.minimum.reduceat(values, firsts).take(group)
     has_later = np.logical_or.reduceat(~is_earliest, firsts)[group]
     found = np.where(is_earliest, np.where(has_later, _EARLIEST, _SINGLE), _LATER)
     windows["state"][order] = np.maximum(windows["state"][order], found)
@@ -90,7 +103,7 @@ def _mark_repeats(windows: Records) -> Records:
 
 
 def _document_key(windows: Records) -> np.ndarray:
-    return scramble((windows["doc"] + windows["tag"]).view(np.uint64))
+    return scramble(np.add(windows["doc"], windows["tag"], dtype=np.int64).view(np.uint64))
 
 
 def _meeting_key(windows: Records) -> np.ndarray:
@@ -103,10 +116,10 @@ def _meeting_key(windows: Records) -> np.ndarray:
 
 def _per_document(windows: Records, length: int) -> pa.Table:
     row, examples = _documents(windows["doc"], windows["tag"])
-    places = row << 32 | windows["start"]
-    order = np.argsort(places)
-    order = order[run_starts(places[order])]
-    row, start, is_later = row[order], windows["start"][order], windows["state"][order] == _LATER
+    places, order = sorted_with_order((row << 31 | windows["start"]).view(np.uint64))
+    is_new = run_starts(places)
+    places, order = places[is_new].view(np.int64), order[is_new]
+    row, start, is_later = places >> 31, (places & (1 << 31) - 1).astype(np.int32), windows["state"][order] == _LATER
     bounds = bounds_of(np.bincount(row))
     return pa.table(
         {
@@ -124,8 +137,10 @@ def _survivors(
     rows: DataFrame, source: str, candidates: Callable[[pa.RecordBatch], Records], length: int, n_buckets: int
 ) -> Staged:
     """One level: of the candidates that ``rows`` give, those that repeat, in one row for each document."""
-    by_name = Exchange(_WINDOW if source == "text" else _WINDOW | {"half": "u8"}, _meeting_key, n_buckets)
-    by_document = Exchange(_WINDOW, _document_key, n_buckets)
+    identity = rows.select("doc", "tag")
+    fields = _WINDOW | {name: _NARROWER[kind] for name, kind in identity.dtypes if kind in _NARROWER}
+    by_name = Exchange(fields if source == "text" else fields | {"half": "u8"}, _meeting_key, n_buckets)
+    by_document, schema = Exchange(fields, _document_key, n_buckets), f"{identity.schema.toDDL()}, {_SURVIVORS}"
 
     def propose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, source):
@@ -137,7 +152,7 @@ def _survivors(
     # Which windows are settled early depends on the chunks, so a task that is run again must see the same order.
     proposed = rows.sortWithinPartitions("doc", "tag").mapInArrow(propose, PACKETS)
     repeated = by_name.receive(proposed, compare, PACKETS)
-    return Staged(by_document.receive(repeated, lambda _, own: _per_document(own, length), _SURVIVORS), "repeats")
+    return Staged(by_document.receive(repeated, lambda _, own: _per_document(own, length), schema), "repeats")
 
 
 def _find_repeats(
@@ -189,9 +204,11 @@ def remove_repeated_passages(
     if window_words < 1:
         raise ValueError("a window has at least one word")
     docs = docs.withColumn("text", F.col("text").cast("string")).drop("spans", "longest_repeat")
-    by_id = docs.groupBy(id_or_last()).agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
-    most_per_id, n_bytes = by_id.agg(F.max("rows"), F.sum("bytes")).first()
-    doc, tag = id_or_last(), F.lit(0).cast("long") if most_per_id == 1 else F.xxhash64("text")
+    sizes = F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
+    by_id, fits_int = docs.groupBy(id_or_last().alias("doc")).agg(*sizes), F.col("doc").try_cast("int").isNotNull()
+    most_per_id, n_bytes, all_fit = by_id.agg(F.max("rows"), F.sum("bytes"), F.every(fits_int)).first()
+    doc = id_or_last().cast("int" if all_fit else "long")
+    tag = F.lit(0).cast("tinyint") if most_per_id == 1 else F.xxhash64("text")
     texts = spread(docs.select(doc.alias("doc"), tag.alias("tag"), "text"))
     repeats = _find_repeats(texts, (n_bytes or 0) // _BYTES_PER_WORD, window_words, longest_words, bucket_windows)
 

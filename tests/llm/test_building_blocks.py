@@ -1,6 +1,7 @@
 """Words, spans, the packet exchange, staged tables and connected components against plain Python."""
 
 import random
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,12 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchform.llm.arrays import chunks
+from matchform.llm.arrays import chunks, sorted_with_order
+from matchform.llm.columns import single_spaced, text_or_empty
 from matchform.llm.components import component_roots
 from matchform.llm.exchange import PACKETS, Exchange
 from matchform.llm.staging import Staged
 from matchform.llm.words import ASCII_NON_ALPHANUMERIC, Spans, Words
-from tests.llm.corpus import plain_words, spaced_words
+from tests.llm.corpus import documents, plain_words, spaced_words
 
 TEXTS = st.lists(st.none() | st.text("aB1 .\n\x0b\x00é 🎾"), max_size=6)
 
@@ -50,6 +52,19 @@ def test_cutting_spans_leaves_exactly_the_other_words(texts, chance):
         assert gone or text == texts[row]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_keys_that_differ_only_in_their_last_bits_are_sorted_too(keys):
+    ordered, order = sorted_with_order(np.array(keys, np.uint64))
+    assert ordered.tolist() == sorted(keys) and order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+def test_every_kind_of_gap_becomes_one_space(spark):
+    texts = [None, *map("".join, product("a \n\x0b\r\xa0\x1c", repeat=4))]
+    found = documents(spark, list(enumerate(texts))).select("text", single_spaced(text_or_empty())).collect()
+    assert all(spaced == " ".join(spaced_words(text)) for text, spaced in found)
+
+
 def test_chunks_are_bounded_unless_one_row_is_larger():
     batch = pa.record_batch({"text": ["a" * 100, None, "b" * 5_000, "c" * 100, "d" * 900]})
     assert [len(chunk) for chunk in chunks([batch], "text", 1_000)] == [2, 1, 1, 1]

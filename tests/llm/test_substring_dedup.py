@@ -64,6 +64,13 @@ def test_texts_that_share_an_id_keep_a_passage_once(spark):
     assert bag(cut, "n_removed") == Counter([(0,), (30,), (30,)])
 
 
+@pytest.mark.parametrize("ids", [(-(2**31), 2**31 - 1), (1, 2**32 + 1)])
+def test_ids_of_any_size_stay_apart_and_in_order(spark, ids):
+    docs = documents(spark, [(doc_id, "word") for doc_id in ids])
+    cut = remove_repeated_passages(docs, window_words=1, longest_words=1).collect()
+    assert {row.doc_id: row.n_removed for row in cut} == dict(zip(ids, (0, 1)))
+
+
 def test_equal_names_with_other_halves_are_no_repeats():
     places = {"doc": np.arange(3), "tag": np.zeros(3, int), "start": np.zeros(3, int), "state": np.zeros(3, np.uint8)}
     marked = _mark_repeats(places | {"name": np.full(3, 5, np.uint64), "half": np.array([1, 2, 1], np.uint64)})
