@@ -14,6 +14,7 @@ from matchform.models.training import TrainingSet
 from matchform.operators.metrics import probability_quality
 from matchform.operators.moments import moments_by_class
 from matchform.operators.preparation import Preparation, Reduction
+from matchform.operators.splits import Split
 from matchform.plans.features import store_features
 from matchform.plans.history import head_to_head, major_champion_flag
 from matchform.plans.model_table import N_FOLDS
@@ -33,6 +34,10 @@ UNUSED_FEATURES = (
     "h2h_diff",
     "grand_slam_diff",
 )
+_PER_PLAYER = {
+    "h2h_diff": (head_to_head, "2 * h2h_win_pct - 1"),
+    "grand_slam_diff": (major_champion_flag, "grand_slam_diff"),
+}
 _TESTED = f"test_year int, match_id bigint, {LABEL} int, probability double, rating_call int"
 
 
@@ -69,14 +74,17 @@ def walk_forward_backtest(
     return results.publish(yearly_quality=fits.join(quality, "test_year"))
 
 
-def _with_added(spark: SparkSession, data_dir: str, features: DataFrame, added: Sequence[str]) -> DataFrame:
+def _of_side_a(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``_PER_PLAYER`` features, by match and the player who might be its side A."""
+    job, value = _PER_PLAYER[name]
+    return materialize(job(spark, data_dir).selectExpr("match_id", "player_id AS playera_id", f"{value} AS {name}"))
+
+
+def _with_added(features: DataFrame, per_player: Sequence[DataFrame], added: Sequence[str]) -> DataFrame:
     """The feature table with those ``added`` features that it lacks, and with 0 where any of them is unknown."""
     features = features.withColumn("rank_diff", F.expr("playera_rank - playerb_rank"))
-    per_player = {"h2h_diff": (head_to_head, "2 * h2h_win_pct - 1"), "grand_slam_diff": (major_champion_flag, None)}
-    for name, (job, value) in per_player.items():
-        if name in added:
-            own = job(spark, data_dir).selectExpr("match_id", "player_id AS playera_id", f"{value or name} AS {name}")
-            features = features.join(own.hint("merge"), ["match_id", "playera_id"], "left")
+    for own in per_player:
+        features = features.join(own.hint("merge"), ["match_id", "playera_id"], "left")
     return features.withColumns({name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in added})
 
 
@@ -100,10 +108,15 @@ def feature_ablation_study(
     ``feature_rows`` and returns the stored ``trials``, in which a negative ``error_change`` is an improvement.
     """
     results, wanted = Output(spark, output, "ablation"), list(dict.fromkeys([*baseline, *added]))
-    features = store_features(load(spark, data_dir, RAW_MATCHES), results)
-    split = Preparation(features).clipped
     extra = [name for name in wanted if name not in (*NUMERIC_FEATURES, *CATEGORIES)]
-    rows = _with_added(spark, data_dir, split.rows, extra).select("split", LABEL, *_model_columns(wanted))
+
+    def prepare() -> Split:
+        return Preparation(store_features(load(spark, data_dir, RAW_MATCHES), results)).clipped
+
+    # The further histories use the cores that are idle while a large pool is rated slice after slice.
+    histories = [partial(_of_side_a, spark, data_dir, name) for name in _PER_PLAYER if name in extra]
+    split, *per_player = concurrently(spark, [prepare, *histories])
+    rows = _with_added(split.rows, per_player, extra).select("split", LABEL, *_model_columns(wanted))
     split = split.with_rows(materialize(rows))
 
     trials = {"baseline": baseline}

@@ -4,7 +4,7 @@ from threading import Barrier
 
 import pytest
 
-from matchform.plans import end_to_end
+from matchform.plans import end_to_end, experiments
 
 
 class BothStarted(Exception):
@@ -31,3 +31,8 @@ def meet(monkeypatch):
 def test_playing_days_do_not_wait_for_the_ratings(spark, small_dir, meet):
     with meet("operators.features", "_dated", "with_surface_ratings"):
         end_to_end.predict_winners_from_raw(spark, small_dir)
+
+
+def test_further_histories_do_not_wait_for_the_feature_table(spark, small_dir, meet):
+    with meet("plans.experiments", "store_features", "_of_side_a"):
+        experiments.feature_ablation_study(spark, small_dir, added=["h2h_diff"])
