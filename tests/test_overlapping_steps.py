@@ -4,7 +4,7 @@ from threading import Barrier
 
 import pytest
 
-from matchform.plans import end_to_end, experiments
+from matchform.plans import end_to_end, experiments, serving
 
 
 class BothStarted(Exception):
@@ -36,3 +36,8 @@ def test_playing_days_do_not_wait_for_the_ratings(spark, small_dir, meet):
 def test_further_histories_do_not_wait_for_the_feature_table(spark, small_dir, meet):
     with meet("plans.experiments", "store_features", "_of_side_a"):
         experiments.feature_ablation_study(spark, small_dir, added=["h2h_diff"])
+
+
+def test_the_features_of_pairings_do_not_wait_for_the_model(spark, small_dir, meet):
+    with meet("plans.serving", "_save_winner_model", "_pairing_features"):
+        serving.predict_upcoming_winners(spark, small_dir)
