@@ -109,21 +109,23 @@ class Points(NamedTuple):
     def take(self, chosen: np.ndarray | slice) -> Points:
         return Points(self.ids[chosen], self.x[chosen])
 
-    def nearest_among(self, members: Points, count: int) -> Links:
-        """The exact ``count`` nearest members of each point, other than itself."""
-        step = _VALUES_AT_ONCE // len(members.ids) + 1
-        blocks = (self.take(slice(first, first + step)) for first in range(0, len(self.ids), step))
-        return Links(*map(np.concatenate, zip(*(block._nearest(members, count) for block in blocks))))
-
-    def _nearest(self, members: Points, count: int) -> Links:
+    def nearest_among(self, members: Points, count: int, radii: np.ndarray | float = np.inf) -> Links:
+        """The exact ``count`` nearest members of each point, other than itself, as far as they are within ``radii``."""
+        step, radii = _VALUES_AT_ONCE // len(members.ids) + 1, np.broadcast_to(radii, len(self.ids))
+        blocks = (slice(first, first + step) for first in range(0, len(self.ids), step))
+        found = (self.take(block)._nearest(members, count, radii[block]) for block in blocks)
+        return Links(*map(np.concatenate, zip(*found)))
+
+    def _nearest(self, members: Points, count: int, radii: np.ndarray) -> Links:
         """A matrix product picks the pairs that rounding leaves in the running, and only those are measured."""
         rows, others = self.x - members.x[0], members.x - members.x[0]
         lengths = (others * others).sum(axis=1)
         excess = (-2 * rows) @ others.T + lengths
-        place = min(count, len(others) - 1)
-        limit = np.partition(excess, place, axis=1)[:, place]
-        slack = 1e-11 * ((rows * rows).sum(axis=1) + abs(limit))
+        place, own_lengths = min(count, len(others) - 1), (rows * rows).sum(axis=1)
+        limit = np.minimum(np.partition(excess, place, axis=1)[:, place], radii * radii - own_lengths)
+        slack = 1e-11 * (own_lengths + abs(limit))
         row, other = np.nonzero((excess <= (limit + slack)[:, None]) & (self.ids[:, None] != members.ids))
         pieces = np.array_split(np.arange(len(row)), len(row) * rows.shape[1] // _VALUES_AT_ONCE + 1)
         apart = np.concatenate([np.linalg.norm(self.x[row[own]] - members.x[other[own]], axis=1) for own in pieces])
-        return Links.best([Links(self.ids[row], apart, members.ids[other])], count)
+        near = apart <= radii[row]
+        return Links.best([Links(self.ids[row[near]], apart[near], members.ids[other[near]])], count)

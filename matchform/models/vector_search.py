@@ -5,6 +5,7 @@ again, around its own medians, so none is ever cut short. Equal vectors, which n
 
 How many tables and probes it takes depends on the data. So a few *audited* vectors are first searched exactly. They
 choose the effort, and tables are added until the share of their neighbours that is found reaches the wanted recall.
+A vector takes the distance of its last neighbour so far to the later tables, which report nothing beyond that *radius*.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ from matchform.session import materialize, small_table, task_count
 
 _log = logging.getLogger(__name__)
 
-_ENTRIES = "id long, vector binary, table int, bucket long, is_member boolean"
+_ENTRIES = "id long, vector binary, radius double, table int, bucket long, is_member boolean"
 _OVERFULL = 4
 _THRESHOLD_ROWS = 200
 _TRIAL_NEIGHBOURS = 8
@@ -82,7 +83,7 @@ class _Tasks(NamedTuple):
                 buckets = scramble(own["bucket"].to_numpy().view(np.uint64) + 1).view(np.int64)[:, None] + codes
                 is_member = own["is_member"].to_numpy(zero_copy_only=False)
                 for probe, bucket in enumerate(buckets.T):
-                    moved = own.select(["id", "vector", "table"]).append_column("bucket", pa.array(bucket))
+                    moved = own.select(["id", "vector", "radius", "table"]).append_column("bucket", pa.array(bucket))
                     moved = moved.append_column("is_member", pa.array(is_member & (probe == 0)))
                     yield moved.filter(is_member) if probe else moved
 
@@ -95,7 +96,7 @@ class _Tasks(NamedTuple):
         entries, is_member = self.unpack(bucket), bucket["is_member"].to_numpy()
         if not is_member.any():
             return Links(entries.ids[:0], np.zeros(0), entries.ids[:0]).to_lists()
-        return entries.nearest_among(entries.take(is_member), self.n_neighbours).to_lists()
+        return entries.nearest_among(entries.take(is_member), self.n_neighbours, bucket["radius"].to_numpy()).to_lists()
 
     def merge(self, lists: pa.Table) -> pa.Table:
         return Links.best([Links.from_lists(lists)], self.n_neighbours).to_lists()
@@ -148,12 +149,17 @@ class _Search:
         samples, split = lookup_in(full, "bucket", "id")(entries).where(is_drawn).groupBy("bucket"), self._tasks.split
         return samples.applyInArrow(lambda own: split(level, own), "bucket long, thresholds array<double>")
 
-    def _candidates(self, tables: range, n_probes: int, sample: np.ndarray) -> DataFrame:
-        """One list for each point, table and probe."""
+    def _candidates(self, tables: range, n_probes: int, sample: np.ndarray, lists: DataFrame) -> DataFrame:
+        """One list for each point, table and probe that finds anything as near as what ``lists`` already has."""
         planes = (Hyperplanes(self._tasks.seed, table, 0, self._n_bits) for table in tables)
         roots = [{"table": own.table, "thresholds": own.thresholds(sample).tolist()} for own in planes]
         in_each_table = F.inline(F.expr(array_of(roots, "struct<table: int, thresholds: array<double>>")))
-        waiting = self._points.select("*", in_each_table)
+        radii = lists.select("id", F.get("distances", self._tasks.n_neighbours - 1).alias("radius"))
+        points = self._points.join(radii.hint("merge"), "id", "left").fillna(math.inf, ["radius"])
+        # A stated number of tasks keeps Spark from merging these rows just before they multiply.
+        n_entries = self._n_points * len(tables) * n_probes
+        n_senders = task_count(self._spark, n_entries, _TASK_ENTRIES, 20 * _TASK_ENTRIES)
+        waiting = materialize(points.repartition(n_senders, "id")).select("*", in_each_table)
         waiting, settled = waiting.selectExpr("*", "bigint(table) AS bucket", "TRUE AS is_member"), []
         for level in count():
             entries = waiting.mapInArrow(partial(self._tasks.hash, level, n_probes), _ENTRIES)
@@ -162,7 +168,7 @@ class _Search:
             marked = lookup_in(splits, "bucket", "id", 8 * F.size("thresholds"))(entries)
             settled.append(marked.where("thresholds IS NULL").drop("thresholds"))
             waiting = materialize(marked.where("thresholds IS NOT NULL"))
-        n_tasks, search = self._n_tasks(self._n_points * len(tables) * n_probes), self._tasks.search
+        n_tasks, search = self._n_tasks(n_entries), self._tasks.search
         buckets = reduce(DataFrame.unionByName, settled, entries).repartition(n_tasks, "bucket").groupBy("bucket")
         return buckets.applyInArrow(lambda own: search(own), NEIGHBOUR_LISTS)
 
@@ -194,7 +200,7 @@ class _Search:
         per_wave = math.ceil(planned / math.ceil(planned / (MAX_PROBES // n_probes)))
         lists = small_table(self._spark, [], NEIGHBOUR_LISTS)
         for n_tables in range(per_wave, _MAX_EFFORT_FACTOR * planned + 1, per_wave):
-            candidates = self._candidates(range(n_tables - per_wave, n_tables), n_probes, audited.x)
+            candidates = self._candidates(range(n_tables - per_wave, n_tables), n_probes, audited.x, lists)
             lists = materialize(self._merged(lists.union(candidates), self._n_points * (1 + per_wave * n_probes)))
             found = Links.from_lists(self._of_ids(lists, audited.ids))
             n_right = np.count_nonzero(found.distance <= radii[audited.ids.searchsorted(found.query)])
