@@ -105,9 +105,11 @@ class MaxEntModel:
 
     def token_scores(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token, given its history."""
-        ones, probabilities = np.ones(self.weights.shape[2], np.float32), np.ones(len(tokens.words))
+        probabilities = np.ones(len(tokens.words))
         for _, at, _, odds, outcome in self._softmaxes(tokens):
-            probabilities[at] *= odds.take(np.arange(0, odds.size, len(ones)) + outcome) / (odds @ ones)
+            # einsum rounds every row alike, unlike a BLAS product, so a token's place in its batch does not matter.
+            totals = np.einsum("ij->i", odds)
+            probabilities[at] *= odds.take(np.arange(0, odds.size, odds.shape[1]) + outcome) / totals
         return np.log10(probabilities)
 
     def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray, marks: np.ndarray | None = None) -> np.ndarray:
