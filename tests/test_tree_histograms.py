@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from matchform.models.trees.cuts import Quantiles
+from matchform.models.trees.cuts import Quantiles, RangeGrid
 from matchform.models.trees.histograms import Tree, Trees, _Pass
 from matchform.models.trees.nodes import Growth, Level, Nodes
 
@@ -23,3 +23,8 @@ def test_counting_needs_little_more_memory_than_the_rows():
     answers, (held, fitted) = counting.decide(0, counts), np.bincount(ids[labels == 0] % 2)
     assert answers.threshold[4] == 0 and answers.left_tally[4].tolist() == [fitted, fitted, 0, held, 0]
     assert peak < 6 * x.nbytes
+
+
+def test_values_beyond_a_grid_count_in_its_outermost_bins():
+    grid = RangeGrid.over(np.array([1.0]), np.array([1.5]))
+    assert grid.bins(np.array([-3.0, 0.5, 1.0, 1.5, 9.0])).tolist() == [0, 0, 0, 128, 255]
